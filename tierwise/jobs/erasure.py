@@ -1,0 +1,75 @@
+"""Erase the recorded activity of users who asked for it, and everything derived from it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tierwise.columns import EVENT_TIME, RECEIVED_AT, START, TIER, USER
+from tierwise.functions.clock import period_start, utc_date
+from tierwise.jobs.reports import DAILY_FOLDER, WEEKLY_FOLDER
+from tierwise.jobs.session_store import SessionStore
+from tierwise.operators.joins import lookup_join
+from tierwise.operators.reports import daily_report, weekly_report
+from tierwise.rules import STANDARD, TierRule
+from tierwise.runtime import cached, checkpoint
+from tierwise.sources.csv_output import write_report
+from tierwise.sources.tables import PartitionedTable, distinct_values
+
+_ARRIVAL_MONTH = "received_month"
+
+
+class ActivityRecords:
+    """Under one root: the event `log` by month of arrival, its `sessions`, and both tier reports."""
+
+    def __init__(self, spark: SparkSession, root: str, rule: TierRule = STANDARD):
+        schema = f"{USER} string, {EVENT_TIME} timestamp, {RECEIVED_AT} timestamp, {_ARRIVAL_MONTH} date"
+        self.root = root
+        self.log = PartitionedTable(spark, f"{root}/log", schema, _ARRIVAL_MONTH)
+        self.sessions = SessionStore(spark, f"{root}/sessions", rule)
+
+    def rebuild(self, log: DataFrame) -> None:
+        """Store `log` and everything derived from it, in place of what was there."""
+        month = period_start(utc_date(RECEIVED_AT), "month").alias(_ARRIVAL_MONTH)
+        self.log.overwrite(log.select(USER, EVENT_TIME, RECEIVED_AT, month))
+        self.sessions.rebuild(log)
+        self._write_reports(self.sessions.read())
+
+    def erase(self, requests: DataFrame) -> DataFrame:
+        """Remove every row received at or before its user's latest `requested_at`.
+
+        Returns a receipt per requesting user: `rows_removed`, `rows_kept`, `sessions_left` and the
+        tier now held. Only partitions that hold affected rows are rewritten. The log goes last, so
+        a run that stops finds the same work to do when it is repeated, and a finished one finds none.
+        """
+        cutoffs = checkpoint(requests.dropna(subset=USER).groupBy(USER).agg(F.max("requested_at").alias("cutoff")))
+        erased = F.coalesce(F.col(RECEIVED_AT) <= F.col("cutoff"), F.lit(False))
+        theirs = lookup_join(self.log.read(), cutoffs, [USER], "inner")
+        tally = checkpoint(
+            theirs.groupBy(USER, _ARRIVAL_MONTH).agg(
+                F.count_if(erased).alias("rows_removed"), F.count_if(~erased).alias("rows_kept")
+            )
+        )
+        months = distinct_values(tally.where("rows_removed > 0"), _ARRIVAL_MONTH)
+        if months:
+            self.sessions.rebuild_users(cutoffs.select(USER), theirs.where(~erased))
+        sessions = self.sessions.read()
+        if months:
+            self._write_reports(sessions)
+            self.log.replace(months, lookup_join(self.log.read(months), cutoffs, [USER]).where(~erased).drop("cutoff"))
+        return checkpoint(_receipts(cutoffs.select(USER), tally, sessions))
+
+    def _write_reports(self, sessions: DataFrame) -> None:
+        with cached(sessions.repartition(USER)) as by_user:
+            write_report(daily_report(by_user), f"{self.root}/{DAILY_FOLDER}")
+            write_report(weekly_report(by_user), f"{self.root}/{WEEKLY_FOLDER}")
+
+
+def _receipts(users: DataFrame, tally: DataFrame, sessions: DataFrame) -> DataFrame:
+    rows = tally.groupBy(USER).agg(*(F.sum(name).alias(name) for name in ("rows_removed", "rows_kept")))
+    left = (
+        lookup_join(sessions, users, [USER], "left_semi")
+        .groupBy(USER)
+        .agg(F.count("*").cast("int").alias("sessions_left"), F.max_by(TIER, START).alias(TIER))
+    )
+    return users.join(rows, USER, "left").join(left, USER, "left").fillna(0)
