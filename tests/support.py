@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 from pathlib import Path
@@ -26,11 +28,15 @@ def at(text: str | None) -> dt.datetime | None:
     return dt.datetime.fromisoformat(text if "-" in text else f"2020-03-02 {text}")
 
 
-def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A DataFrame in which zoneless datetimes mean UTC."""
+def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    """Rows as an Arrow table of a Spark schema; zoneless datetimes mean UTC."""
     struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    return pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame; zoneless datetimes mean UTC."""
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
 def events_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -51,6 +57,18 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def data_files(folder: Path) -> dict[str, bytes]:
+    """The contents of every data file under `folder`, by relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in sorted(folder.rglob("part-*"))}
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with each Parquet table in `folder` as a view."""
     with duckdb.connect() as connection:

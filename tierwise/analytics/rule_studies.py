@@ -15,6 +15,7 @@ from tierwise.operators.running import percentile_of_counts
 from tierwise.operators.sessions import instants, length_ms, session_bounds, sessionize, sessionize_each_span
 from tierwise.operators.totals import history, label_sessions, recent_sessions, so_far, with_running_totals
 from tierwise.rules import LAST_30_DAYS, STANDARD, TIERS, TierRule
+from tierwise.sources.tables import empty_table
 
 # Rules are settings that become part of the query, not data.
 MOST_RULES = 1_000
@@ -35,7 +36,7 @@ def sweep_rules(events: DataFrame, rules: Mapping[str, TierRule]) -> DataFrame:
     """
     spark = events.sparkSession
     if not rules:
-        return spark.createDataFrame([], f"rule_name string, {TIER} string, sessions bigint, users bigint")
+        return empty_table(spark, f"rule_name string, {TIER} string, sessions bigint, users bigint")
     spans = {name: min(rule.span_hours, 24) for name, rule in rules.items()}
     counts = {f"in_{r.lookback_days}": recent_sessions(r.lookback_days, "span_hours") for r in rules.values()}
     sessions = with_running_totals(sessionize_each_span(events, list(spans.values())), "span_hours").withColumns(
@@ -62,17 +63,14 @@ def sweep_rules(events: DataFrame, rules: Mapping[str, TierRule]) -> DataFrame:
 def lifetime_against_lookback(events: DataFrame, rule: TierRule = LAST_30_DAYS) -> DataFrame:
     """Per month, the sessions and users by their tier without and with the rule's lookback."""
     lifetime = tier_of(F.col(SESSIONS_SO_FAR), F.col(HOURS_SO_FAR), rule)
+    group = {"month_start": period_start(DATE, "month"), "lifetime_status": lifetime, "trailing_status": F.col(TIER)}
     return (
         label_sessions(events, rule)
-        .groupBy(
-            period_start(DATE, "month").alias("month_start"),
-            lifetime.alias("lifetime_status"),
-            F.col(TIER).alias("trailing_status"),
-        )
-        .agg(F.count("*").alias("sessions"), F.count_distinct(USER).alias("named"), F.count(USER).alias("known"))
-        # `count_distinct` skips the null user.
-        .withColumn("users", F.col("named") + (F.col("known") < F.col("sessions")).cast("bigint"))
-        .drop("named", "known")
+        .withColumns(group)
+        .groupBy(USER, *group)
+        .count()
+        .groupBy(*group)
+        .agg(F.sum("count").alias("sessions"), F.count("*").alias("users"))
     )
 
 
@@ -104,12 +102,11 @@ def compare_session_rules(events: DataFrame) -> DataFrame:
         .select(USER, "first", "last", F.explode(F.map_from_arrays(F.lit(list(session_ids)), F.array(*session_ids))))
         .groupBy(USER, F.col("key").alias("rule"), "value")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumns(session_bounds(first, F.col("last")))
+        .selectExpr("rule", *session_bounds("first", "last"))
     )
     anchored = sessionize(events).withColumn("rule", F.lit("anchored"))
     return (
-        others.select("rule", START, END, HOURS)
-        .unionByName(anchored.select("rule", START, END, HOURS))
+        others.unionByName(anchored.select("rule", START, END, HOURS))
         .groupBy("rule", period_start(utc_date(START), "month").alias("month_start"))
         .agg(F.count("*").alias("sessions"), F.sum(HOURS).alias("hours"), F.max(length_ms()).alias("longest_ms"))
     )

@@ -52,7 +52,8 @@ def _reports(spark: SparkSession, args: Arguments) -> None:
 
 def _generate(spark: SparkSession, args: Arguments) -> None:
     """Fill a folder with seeded random CSV events."""
-    write_csv(generate_events(spark, args.rows, args.users, args.start, args.end, args.seed), args.output, args.single_file)
+    events = generate_events(spark, args.rows, args.users, args.start, args.end, args.seed)
+    write_csv(events, args.output, args.single_file)
 
 
 def _validate(spark: SparkSession, args: Arguments) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierwise.functions.clock import to_wall_clock
+from tierwise.functions.clock import SECOND_MS, cut_to_millis, to_wall_clock
 
 # A field is quoted with inner quotes doubled, or holds no quote and no comma. The quantifiers are
 # possessive so that very long fields neither backtrack nor overflow the regex engine's stack.
@@ -49,4 +49,6 @@ def parse_time(text: Column) -> Column:
 
 def format_time(instant: Column | str) -> Column:
     """An instant as UTC text to the millisecond, with one to three fraction digits: .0, .07, .125."""
-    return F.regexp_replace(F.date_format(to_wall_clock(instant), "yyyy-MM-dd HH:mm:ss.SSS"), "0{1,2}$", "")
+    # A cast drops trailing zeros by itself, and unlike `date_format` never consults the session's zone.
+    text = to_wall_clock(cut_to_millis(instant)).cast("string")
+    return F.concat(text, F.when(F.unix_millis(instant) % SECOND_MS == 0, ".0").otherwise(""))

@@ -1,81 +1,63 @@
-"""Expressions that cut a time-ordered array into consecutive runs.
+"""SQL expressions that cut a time-ordered array into consecutive runs.
 
-A cut is described by the positions at which the runs open. `time_at` maps a position to the epoch
-millisecond of the item there, so the items may be plain times or structs.
+They are built as SQL text because nested lambdas take hundreds of JVM calls to assemble from Column
+objects. A cut is described by the positions at which the runs open. `time_at` is a template such as
+`items[{}].ms` for the epoch millisecond at a position, so items may be plain times or structs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-TimeAt = Callable[[Column], Column]
-
-
-def session_openings(size: Column, time_at: TimeAt, span_ms: Column | int) -> Column:
+def session_openings(items: str, time_at: str, span_ms: int | str) -> str:
     """Where sessions open: at the first item, and at each one `span_ms` or more after an opening."""
-    return _openings(size, time_at, lambda time, earlier: time + span_ms, span_ms)
+    return _openings(items, time_at, closes_at=f"{time_at.format('i')} + {span_ms}", uncut_below_ms=span_ms)
 
 
-def burst_openings(size: Column, time_at: TimeAt, span_ms: int, cell_ms: int) -> Column:
+def burst_openings(items: str, time_at: str, span_ms: int, cell_ms: int) -> str:
     """Every position at which a session could open, seeing only the items of one lane.
 
     Items of other lanes may leave a session to open at the first item of any cell. From there on,
     the next opening is the first item `span_ms` or more later, and that instant is in this lane.
     """
+    now = time_at.format("i")
+    cell_end = f"{now} - pmod({now}, {cell_ms}) + {cell_ms}"
+    expiries = f"transform(run.openings, opening -> {time_at.format('opening')} + {span_ms})"
+    next_expiry = f"array_min(filter({expiries}, expiry -> expiry > {now}))"
+    return _openings(items, time_at, closes_at=f"least({cell_end}, {next_expiry})", uncut_below_ms=cell_ms)
 
-    def closes_at(time: Column, earlier: Column) -> Column:
-        cell_end = time - F.pmod(time, F.lit(cell_ms)) + cell_ms
-        expiries = F.transform(earlier, lambda position: time_at(position) + span_ms)
-        return F.least(cell_end, F.array_min(F.filter(expiries, lambda expiry: expiry > time)))
 
-    return _openings(size, time_at, closes_at, cell_ms)
+def _openings(items: str, time_at: str, closes_at: str, uncut_below_ms: int | str) -> str:
+    """One pass with one comparison per item.
 
-
-def _openings(
-    size: Column, time_at: TimeAt, closes_at: Callable[[Column, Column], Column], uncut_below_ms: Column | int
-) -> Column:
-    """One pass with one comparison per item; `closes_at(time, earlier openings)` runs only at cuts.
-
-    Most arrays cover less than `uncut_below_ms`, and these skip the pass altogether.
+    `closes_at` gives the time at which a run that opens at position `i` ends, and may look at the
+    earlier `run.openings`. Most arrays cover less than `uncut_below_ms` and skip the pass.
     """
-
-    def step(state: Column, position: Column) -> Column:
-        time, openings = time_at(position), state["openings"]
-        opened = F.struct(
-            F.array_append(openings, position).alias("openings"), closes_at(time, openings).alias("closes_at")
-        )
-        return F.when(time < state["closes_at"], state).otherwise(opened)
-
-    first, last = F.lit(0), size - 1
-    nothing_open = F.expr("named_struct('openings', CAST(array() AS ARRAY<INT>), 'closes_at', bigint(NULL))")
-    walked = F.aggregate(F.sequence(first, last), nothing_open, step)["openings"]
-    return F.when(time_at(last) - time_at(first) < uncut_below_ms, F.array(first)).otherwise(walked)
-
-
-def split_at(items: Column, openings: Column) -> Column:
-    """The runs of `items` that open at the given positions. Both arguments should be plain columns."""
-
-    def run(opening: Column, number: Column) -> Column:
-        following = F.coalesce(F.get(openings, number + 1), F.size(items))
-        return F.slice(items, opening + 1, following - opening)
-
-    return F.when(F.size(openings) == 1, F.array(items)).otherwise(F.transform(openings, run))
+    last = f"size({items}) - 1"
+    return f"""
+        IF({time_at.format(last)} - {time_at.format(0)} < {uncut_below_ms},
+           array(0),
+           aggregate(
+               sequence(0, {last}),
+               struct(CAST(array() AS ARRAY<INT>) AS openings, CAST(NULL AS BIGINT) AS closes_at),
+               (run, i) -> IF({time_at.format("i")} < run.closes_at,
+                              run,
+                              struct(array_append(run.openings, i) AS openings, {closes_at} AS closes_at)),
+               run -> run.openings))"""
 
 
-def between_neighbours(items: Column, measure: Callable[[Column, Column], Column]) -> Column:
-    """`measure(earlier, later)` for each pair of adjacent items in a non-empty array."""
-    pairs = F.size(items) - 1
-    return F.zip_with(F.slice(items, 1, pairs), F.slice(items, 2, pairs), measure)
+def split_at(items: str, openings: str) -> str:
+    """The runs of the array column `items` that open at the positions in the column `openings`."""
+    length = f"coalesce(get({openings}, n + 1), size({items})) - opening"
+    runs = f"transform({openings}, (opening, n) -> slice({items}, opening + 1, {length}))"
+    return f"IF(size({openings}) = 1, array({items}), {runs})"
 
 
-def gaps_between(times: Column) -> Column:
-    """The differences between adjacent times."""
-    return between_neighbours(times, lambda earlier, later: later - earlier)
+def gaps_between(items: str, gap: str = "later - earlier") -> str:
+    """The `gap` from each `earlier` item of a non-empty array to the `later` one beside it."""
+    pairs = f"size({items}) - 1"
+    return f"zip_with(slice({items}, 1, {pairs}), slice({items}, 2, {pairs}), (earlier, later) -> {gap})"
 
 
-def array_sum(numbers: Column) -> Column:
+def array_sum(numbers: str) -> str:
     """The sum of an array of integers; 0 if it is empty."""
-    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
+    return f"aggregate({numbers}, 0L, (total, number) -> total + number)"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierwise.columns import DATE, EVENT_TIME, USER
 from tierwise.functions.clock import cut_to_millis, utc_date
 from tierwise.jobs.uploads import quarantine
+from tierwise.runtime import checkpoint
 from tierwise.sources.csv_events import good_events
 from tierwise.sources.events import timeless
 from tierwise.sources.tables import PartitionedTable, distinct_values, save_table
@@ -39,6 +40,7 @@ class EventStore:
 
     def merge_files(self, parsed: DataFrame, quarantine_path: str) -> None:
         """Merge parsed CSV lines; those that give no event go to `quarantine_path`."""
+        parsed = checkpoint(parsed)
         quarantine(parsed, quarantine_path)
         self._merge(good_events(parsed), IN_FILES)
 
@@ -59,10 +61,8 @@ class EventStore:
             *(F.lit(flag == source).alias(flag) for flag in _SOURCES),
             utc_date(EVENT_TIME).alias(DATE),
         )
-        dates = distinct_values(incoming, DATE)
-        merged = (
-            incoming.unionByName(self.table.read(dates))
-            .groupBy(USER, EVENT_TIME, DATE)
+        self.table.update(
+            incoming.unionByName(self.table.read(distinct_values(incoming, DATE)))
+            .groupBy(EVENT_TIME, USER, DATE)
             .agg(*(F.bool_or(flag).alias(flag) for flag in _SOURCES))
         )
-        self.table.replace(dates, merged)

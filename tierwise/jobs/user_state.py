@@ -48,12 +48,12 @@ class UsageLedger:
     with the user table and with how far back its events reach, not with the whole history.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rule: TierRule = STANDARD, user_type: str = "string"):
+    def __init__(self, spark: SparkSession, root: str, rule: TierRule = STANDARD):
         rule.require_lifetime()
         self.rule = rule
 
         def table(name: str, columns: str, partition: str) -> PartitionedTable:
-            return PartitionedTable(spark, f"{root}/{name}", f"{USER} {user_type}, {columns}, {partition} int", partition)
+            return PartitionedTable(spark, f"{root}/{name}", f"{USER} string, {columns}, {partition} int", partition)
 
         self._events = table("events", f"{EVENT_TIME} timestamp", "batch")
         self._days = table("days", f"{DATE} date, {_USAGE}, sessions int, hours int", "batch")
@@ -66,16 +66,15 @@ class UsageLedger:
     def apply(self, batch_no: int, events: DataFrame) -> Revision:
         """Apply batch `batch_no`. Numbers must count up from 0 without gaps."""
         timed = events.where(F.col(EVENT_TIME).isNotNull()).select(USER, EVENT_TIME)
-        earlier_events = self._events.read().where(F.col("batch") < batch_no)
         batch = self._events.put(batch_no, timed)
         with cached(active_dates(batch)) as touched:
-            recut = recut_days(touched, batch, earlier_events, self.rule.span_hours)
+            recut = recut_days(touched, batch, self._events.read(range(batch_no)), self.rule.span_hours)
             days = self._revised_days(batch_no, self._days.put(batch_no, user_days(recut)))
         return Revision(self._users.put(batch_no % 2, self._upsert(self.users_after(batch_no - 1), days)), days)
 
     def _revised_days(self, batch_no: int, touched: DataFrame) -> DataFrame:
         since = touched.agg(F.min(DATE)).first()[0]
-        versions = self._days.read().where((F.col("batch") <= batch_no) & (F.col(DATE) >= F.lit(since)))
+        versions = self._days.read(range(batch_no + 1)).where(F.col(DATE) >= F.lit(since))
         earlier_batch = F.when(F.col("batch") < batch_no, F.col("batch"))
         return (
             lookup_join(versions, touched.select(USER).distinct(), [USER], "left_semi")
@@ -117,9 +116,9 @@ class UserState:
     stopped before it is therefore invisible, and is simply loaded again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rule: TierRule = STANDARD, user_type: str = "string"):
+    def __init__(self, spark: SparkSession, root: str, rule: TierRule = STANDARD):
         self._spark = spark
-        self._ledger = UsageLedger(spark, root, rule, user_type)
+        self._ledger = UsageLedger(spark, root, rule)
         self._record = f"{root}/done"
 
     def done(self) -> set[str]:

@@ -25,8 +25,8 @@ def score_churn(
 
     The model learns from the same question asked one to `training_periods` horizons earlier, whose
     answers are all known by `as_of`. Later events decide only `lapsed`, the outcome that the scores
-    are judged by. The model and that judgement are written to `model` and `quality` under
-    `output_root`.
+    are measured against. The model and its `score_quality` are written to `model` and `quality`
+    under `output_root`.
     """
     features = _features()
     snapshots = checkpoint(_snapshots(events, as_of, horizon_days, training_periods).withColumns(features))

@@ -1,4 +1,4 @@
-"""Train, store and judge a model of a yes-or-no outcome."""
+"""Train, store and assess a model of a yes-or-no outcome."""
 
 from __future__ import annotations
 

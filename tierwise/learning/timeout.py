@@ -16,7 +16,7 @@ from tierwise.columns import DATE, USER
 from tierwise.functions.clock import SECOND_MS, bucket
 from tierwise.functions.runs import gaps_between
 from tierwise.operators.running import TIME_BLOCK_MS
-from tierwise.operators.sessions import instants
+from tierwise.operators.sessions import gather, instants
 
 # Gaps last from a millisecond to a day, so bins of this width in log-seconds number under 19,000.
 _BIN_WIDTH = 0.001
@@ -37,15 +37,11 @@ class _Mixture(NamedTuple):
 
 def event_gaps(events: DataFrame) -> DataFrame:
     """One `gap_ms` per pair of consecutive distinct times of a user on one date."""
-    times = F.col("times")
-    blocks = (
-        instants(events)
-        .groupBy(bucket(F.col("ms"), TIME_BLOCK_MS).alias("block"), USER, DATE)
-        .agg(F.sort_array(F.collect_set("ms")).alias("times"))
-    )
-    ends = blocks.select(USER, DATE, times[0].alias("first"), F.element_at(times, -1).alias("last"))
+    blocked = instants(events).withColumn("block", bucket(F.col("ms"), TIME_BLOCK_MS))
+    blocks = gather(blocked, [DATE, USER, "block"], "collect_set(ms)", "times")
+    ends = blocks.selectExpr(USER, DATE, "times[0] AS first", "element_at(times, -1) AS last")
     between_blocks = F.col("first") - F.lag("last").over(Window.partitionBy(USER, DATE).orderBy("first"))
-    within_blocks = blocks.select(F.explode(gaps_between(times)).alias("gap_ms"))
+    within_blocks = blocks.selectExpr(f"explode({gaps_between('times')}) AS gap_ms")
     return within_blocks.unionByName(ends.select(between_blocks.alias("gap_ms")).dropna())
 
 
@@ -57,11 +53,12 @@ def learn_timeout(events: DataFrame, first_guess_seconds: int = 1800) -> DataFra
     `first_guess_seconds`. With too few distinct gaps on either side, only `gaps` is given.
     """
     x, count = F.log(F.col("gap_ms") / SECOND_MS), F.col("count")
+    is_short = F.col("gap_ms") < first_guess_seconds * SECOND_MS
     bins = (
         event_gaps(events)
         .groupBy("gap_ms")
         .count()
-        .groupBy((F.col("gap_ms") < first_guess_seconds * SECOND_MS).alias("short"), F.floor(x / _BIN_WIDTH).alias("bin"))
+        .groupBy(is_short.alias("short"), F.floor(x / _BIN_WIDTH).alias("bin"))
         .agg(
             F.count("*").alias("distinct"),
             F.sum(count).alias("gaps"),

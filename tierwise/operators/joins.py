@@ -70,9 +70,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     return join_on(left, right, [*keys, "_shard"], how).drop("_shard")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure `frame` and tell whether it is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = _broadcast_limit(frame.sparkSession)
+def fits_broadcast(frame: DataFrame, allowance: int = 1) -> bool:
+    """Measure `frame`: is it within `allowance` times `spark.sql.autoBroadcastJoinThreshold`?"""
+    limit = allowance * _broadcast_limit(frame.sparkSession)
     if limit <= 0:
         return False
     row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(frame.columns)).cast("bigint")

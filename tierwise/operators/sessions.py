@@ -22,21 +22,14 @@ Rows without a time are ignored, times are cut to milliseconds, and null is a us
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, END, EVENT_TIME, HOURS, START, USER
-from tierwise.functions.clock import HOUR_MS, MINUTE_MS, bucket, utc_date, whole_hours
-from tierwise.functions.runs import (
-    array_sum,
-    between_neighbours,
-    burst_openings,
-    gaps_between,
-    session_openings,
-    split_at,
-)
+from tierwise.functions.clock import HOUR_MS, MINUTE_MS, utc_date
+from tierwise.functions.runs import array_sum, burst_openings, gaps_between, session_openings, split_at
 from tierwise.rules import STANDARD
 
 LANES = 60
@@ -44,42 +37,41 @@ LANES = 60
 # No calendar day in any zone is longer, so greater spans all give one session per day.
 LONGEST_DAY_HOURS = 48
 
+# Shorter spans make finer cells, and a shared login then has thousands of bursts a day.
+_SHORTEST_SPAN_CHAINED_BY_USER = 4
+
 SESSION_COLUMNS = (USER, DATE, START, END, HOURS)
 
 
-def sessionize(
-    events: DataFrame, span_hours: int = STANDARD.span_hours, day: Column | None = None
-) -> DataFrame:
+def sessionize(events: DataFrame, span_hours: int = STANDARD.span_hours, day: Column | None = None) -> DataFrame:
     """One row per session: user, date, first event, last event and completed hours.
 
     `day` gives the date of each event; the default is its UTC date.
     """
     bursts = _bursts(instants(events, day), [span_hours]).drop("items")
-    return _chain(bursts.repartition(USER), span_hours * HOUR_MS).select(*SESSION_COLUMNS)
+    return _chain(bursts, span_hours).drop("bursts")
 
 
 def sessionize_stream(events: DataFrame, span_hours: int = STANDARD.span_hours) -> DataFrame:
     """`sessionize` for a watermarked stream: a date's sessions appear once the watermark passes it."""
     bursts = _bursts(instants(events, F.window(EVENT_TIME, "1 day")), [span_hours]).drop("items")
-    return _chain(bursts, span_hours * HOUR_MS).withColumn(DATE, utc_date(START)).select(*SESSION_COLUMNS)
+    return _sessions(_days(bursts), span_hours).withColumn(DATE, utc_date(START)).drop("bursts")
 
 
 def sessionize_each_span(events: DataFrame, spans_hours: Sequence[int]) -> DataFrame:
     """The sessions under several spans, told apart by `span_hours`, for the shuffles of one."""
     spans = sorted(set(spans_hours))
-    days = _gather_days(_bursts(instants(events), spans).drop("items").repartition(USER))
-    days = days.withColumn("span_hours", F.explode(F.lit(spans)))
-    span_ms = F.col("span_hours").cast("bigint") * HOUR_MS
-    return _split_days(days, span_ms).select("span_hours", *SESSION_COLUMNS)
+    days = _days(_bursts(instants(events), spans).drop("items"))
+    return _sessions(days.withColumn("span_hours", F.explode(F.lit(spans))), "span_hours").drop("bursts")
 
 
 def sessionize_with_counts(events: DataFrame, span_hours: int = STANDARD.span_hours) -> DataFrame:
     """Sessions with `events`, the number of rows in each, repeats included."""
-    counted = instants(events).groupBy(USER, DATE, "ms").agg(F.count("*").alias("events"))
-    bursts = _bursts(counted, [span_hours], F.collect_list(F.struct("ms", "events")), lambda item: item["ms"])
-    bursts = bursts.withColumn("events", array_sum(F.col("items.events"))).drop("items")
-    sessions = _chain(bursts.repartition(USER), span_hours * HOUR_MS)
-    return sessions.select(*SESSION_COLUMNS, array_sum(F.col("bursts.events")).alias("events"))
+    counted = instants(events).groupBy("ms", USER, DATE).agg(F.count("*").alias("events"))
+    bursts = _bursts(counted, [span_hours], collect="collect_list(struct(ms, events))", time_at="items[{}].ms")
+    bursts = bursts.selectExpr("*", f"{array_sum('items.events')} AS events").drop("items")
+    sessions = _chain(bursts, span_hours)
+    return sessions.selectExpr(*SESSION_COLUMNS, f"{array_sum('bursts.events')} AS events")
 
 
 def sessionize_with_pauses(
@@ -88,27 +80,26 @@ def sessionize_with_pauses(
     """Sessions with their length divided into pauses and activity.
 
     A gap between consecutive events is a pause if it lasts `pause_minutes` or more. The added
-    columns are `pauses`, `idle_ms` (their sum), `busy_ms` (the rest) and `longest_gap_ms`.
+    columns are `pauses`, `idle_ms` (their sum), `busy_ms` (the rest) and `longest_gap_ms`. Gaps
+    within a burst are measured in its lane, and those between bursts in the session.
     """
-    gaps = F.col("gaps")
-    pauses = F.filter(gaps, lambda gap: gap >= pause_minutes * MINUTE_MS)
+    pauses = f"filter(gaps, gap -> gap >= {pause_minutes * MINUTE_MS})"
     bursts = (
         _bursts(instants(events), [span_hours])
-        .withColumn("gaps", gaps_between(F.col("items")))
-        .withColumns({"pauses": F.size(pauses), "idle_ms": array_sum(pauses), "longest": F.array_max(gaps)})
+        .selectExpr("*", f"{gaps_between('items')} AS gaps")
+        .selectExpr("*", f"size({pauses}) AS pauses", f"{array_sum(pauses)} AS idle_ms", "array_max(gaps) AS longest")
         .drop("items", "gaps")
     )
-    gaps_between_bursts = between_neighbours(F.col("bursts"), lambda a, b: b["first"] - a["last"])
     return (
-        _chain(bursts.repartition(USER), span_hours * HOUR_MS)
-        .withColumn("gaps", gaps_between_bursts)
-        .withColumn("idle_ms", array_sum(pauses) + array_sum(F.col("bursts.idle_ms")))
-        .select(
+        _chain(bursts, span_hours)
+        .selectExpr("*", f"{gaps_between('bursts', 'later.first - earlier.last')} AS gaps")
+        .selectExpr("*", f"{array_sum(pauses)} + {array_sum('bursts.idle_ms')} AS idle_ms")
+        .selectExpr(
             *SESSION_COLUMNS,
-            (F.size(pauses) + array_sum(F.col("bursts.pauses"))).cast("int").alias("pauses"),
+            f"CAST(size({pauses}) + {array_sum('bursts.pauses')} AS INT) AS pauses",
             "idle_ms",
-            (length_ms() - F.col("idle_ms")).alias("busy_ms"),
-            F.greatest(F.array_max(gaps), F.array_max("bursts.longest"), F.lit(0)).alias("longest_gap_ms"),
+            f"unix_millis({END}) - unix_millis({START}) - idle_ms AS busy_ms",
+            "greatest(array_max(gaps), array_max(bursts.longest), 0) AS longest_gap_ms",
         )
     )
 
@@ -116,17 +107,17 @@ def sessionize_with_pauses(
 def instants(events: DataFrame, day: Column | None = None) -> DataFrame:
     """The user, date and epoch millisecond (`ms`) of every event that has a time."""
     day = utc_date(EVENT_TIME) if day is None else day
-    timed = events.where(F.col(EVENT_TIME).isNotNull())
-    return timed.select(USER, day.alias(DATE), F.unix_millis(EVENT_TIME).alias("ms"))
+    timed = events.where(f"{EVENT_TIME} IS NOT NULL")
+    return timed.select(USER, day.alias(DATE), F.expr(f"unix_millis({EVENT_TIME}) AS ms"))
 
 
-def session_bounds(first_ms: Column, last_ms: Column) -> dict[str, Column]:
-    """The start, end and hours columns of a session with these first and last events."""
-    return {
-        START: F.timestamp_millis(first_ms),
-        END: F.timestamp_millis(last_ms),
-        HOURS: whole_hours(last_ms - first_ms),
-    }
+def session_bounds(first_ms: str, last_ms: str) -> list[str]:
+    """SQL for the start, end and hours of a session with these first and last events."""
+    return [
+        f"timestamp_millis({first_ms}) AS {START}",
+        f"timestamp_millis({last_ms}) AS {END}",
+        f"CAST(({last_ms} - {first_ms}) div {HOUR_MS} AS INT) AS {HOURS}",
+    ]
 
 
 def length_ms() -> Column:
@@ -134,58 +125,58 @@ def length_ms() -> Column:
     return F.unix_millis(END) - F.unix_millis(START)
 
 
+def gather(frame: DataFrame, keys: list[str], collect: str, name: str) -> DataFrame:
+    """One row per group, with the SQL aggregate `collect` as a sorted array. Groups must be bounded.
+
+    Spark sorts its input to build such arrays, so the groups are led by one number that decides
+    nearly every comparison. Its upper half comes from the first key alone: with the date first, a
+    log in time order stays close to its place in memory.
+    """
+    sort_key = F.expr(f"shiftleft(bigint(hash({keys[0]})), 32) ^ hash({', '.join(keys)}) AS sort_key")
+    return frame.groupBy(sort_key, *keys).agg(F.expr(f"sort_array({collect}) AS {name}")).drop("sort_key")
+
+
 def _bursts(
-    moments: DataFrame,
-    spans_hours: Sequence[int],
-    gather: Column | None = None,
-    time_of: Callable[[Column], Column] = lambda item: item,
+    moments: DataFrame, spans_hours: Sequence[int], collect: str = "collect_set(ms)", time_at: str = "items[{}]"
 ) -> DataFrame:
-    """Runs of events that none of the spans can divide, with their `first` and `last` millisecond.
+    """Runs of `items` that none of the spans can divide, with their `first` and `last` millisecond.
 
-    `gather` aggregates a lane into `items`, one per distinct millisecond, and `time_of` reads an
+    `collect` aggregates a lane into one item per distinct millisecond, and `time_at` reads an
     item's time. By default the items are the times themselves.
     """
     if min(spans_hours) < 1:
         raise ValueError(f"a session span must be at least 1 hour, not {min(spans_hours)}")
     spans_ms = sorted({min(hours, LONGEST_DAY_HOURS) * HOUR_MS for hours in spans_hours})
     cell_ms = math.gcd(*spans_ms) // LANES
-    laned = moments.withColumn("lane", F.pmod(bucket(F.col("ms"), cell_ms), F.lit(LANES)))
-    lanes = _gather(laned, [USER, DATE, "lane"], F.collect_set("ms") if gather is None else gather, "items")
-
-    items = F.col("items")
-    cuts = [burst_openings(F.size(items), lambda i: time_of(items[i]), span, cell_ms) for span in spans_ms]
-    openings = cuts[0] if len(cuts) == 1 else F.sort_array(F.array_distinct(F.concat(*cuts)))
+    cuts = [burst_openings("items", time_at, span_ms, cell_ms) for span_ms in spans_ms]
+    openings = cuts[0] if len(cuts) == 1 else f"sort_array(array_distinct(concat({', '.join(cuts)})))"
+    laned = moments.selectExpr("*", f"pmod(ms, {cell_ms * LANES}) div {cell_ms} AS lane")
     return (
-        lanes.withColumn("openings", openings)
-        .select(USER, DATE, F.explode(split_at(items, F.col("openings"))).alias("items"))
-        .withColumns({"first": time_of(items[0]), "last": time_of(F.element_at(items, -1))})
+        gather(laned, [DATE, USER, "lane"], collect, "items")
+        .selectExpr("*", f"{openings} AS openings")
+        .selectExpr(USER, DATE, f"explode({split_at('items', 'openings')}) AS items")
+        .selectExpr("*", f"{time_at.format(0)} AS first", f"{time_at.format('size(items) - 1')} AS last")
     )
 
 
-def _chain(bursts: DataFrame, span_ms: int) -> DataFrame:
-    return _split_days(_gather_days(bursts), span_ms)
+def _chain(bursts: DataFrame, span_hours: int) -> DataFrame:
+    """Bursts to sessions, shuffled by user where a user's bursts are few and else by user-day."""
+    if span_hours >= _SHORTEST_SPAN_CHAINED_BY_USER:
+        bursts = bursts.repartition(USER)
+    return _sessions(_days(bursts), span_hours)
 
 
-def _gather_days(bursts: DataFrame) -> DataFrame:
+def _days(bursts: DataFrame) -> DataFrame:
     """One row per user-day with its `bursts` in time order, each with all of its own columns."""
     fields = ["first", *(name for name in bursts.columns if name not in (USER, DATE, "first"))]
-    return _gather(bursts, [USER, DATE], F.collect_list(F.struct(*fields)), "bursts")
+    return gather(bursts, [DATE, USER], f"collect_list(struct({', '.join(fields)}))", "bursts")
 
 
-def _split_days(days: DataFrame, span_ms: Column | int) -> DataFrame:
+def _sessions(days: DataFrame, span_hours: int | str) -> DataFrame:
     """One row per session, with `bursts` narrowed to those that make it up."""
-    bursts = F.col("bursts")
+    openings = session_openings("bursts", "bursts[{}].first", f"{span_hours} * {HOUR_MS}L")
     return (
-        days.withColumn("openings", session_openings(F.size(bursts), lambda i: bursts[i]["first"], span_ms))
-        .withColumn("bursts", F.explode(split_at(bursts, F.col("openings"))))
-        .withColumns(session_bounds(bursts[0]["first"], F.element_at(bursts, -1)["last"]))
+        days.selectExpr("*", f"{openings} AS openings")
+        .selectExpr("* EXCEPT (bursts, openings)", f"explode({split_at('bursts', 'openings')}) AS bursts")
+        .selectExpr("*", *session_bounds("bursts[0].first", "element_at(bursts, -1).last"))
     )
-
-
-def _gather(frame: DataFrame, keys: list[str], collect: Column, name: str) -> DataFrame:
-    """Collect each group into a sorted array.
-
-    Spark sorts its input to build such arrays. Leading with a hash of the keys lets that sort
-    decide nearly every comparison on one long instead of on the id's text.
-    """
-    return frame.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys).agg(F.sort_array(collect).alias(name))

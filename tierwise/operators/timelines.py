@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.columns import END, HOURS, START, USER
+from tierwise.columns import END, START, USER
 from tierwise.functions.clock import HOUR_MS, bucket, utc_date
 from tierwise.functions.runs import session_openings, split_at
 from tierwise.operators.joins import join_on, lookup_join
 from tierwise.operators.running import as_of
-from tierwise.operators.sessions import instants, session_bounds
+from tierwise.operators.sessions import gather, instants, session_bounds
 from tierwise.rules import STANDARD
 from tierwise.runtime import checkpoint
 
@@ -44,18 +44,16 @@ def sessionize_timelines(
         walked = _walk(marked.where(F.col("origin").isNull()), span_ms)
         busy_times = checkpoint(marked.where(F.col("origin").isNotNull()).distinct())
         bounds = walked.unionByName(_scan(busy_times, origins, span_ms, (longest_ms // span_ms).bit_length()))
-    sessions = bounds.withColumns(session_bounds(F.col("first"), F.col("last")))
-    return sessions.select(USER, START, END, HOURS, (utc_date(START) != utc_date(END)).alias("crosses_midnight"))
+    sessions = bounds.selectExpr(USER, *session_bounds("first", "last"))
+    return sessions.withColumn("crosses_midnight", utc_date(START) != utc_date(END))
 
 
 def _walk(times: DataFrame, span_ms: int) -> DataFrame:
-    timeline, session = F.col("timeline"), F.col("session")
     return (
-        times.groupBy(USER)
-        .agg(F.sort_array(F.collect_set("ms")).alias("timeline"))
-        .withColumn("openings", session_openings(F.size(timeline), lambda i: timeline[i], span_ms))
-        .select(USER, F.explode(split_at(timeline, F.col("openings"))).alias("session"))
-        .select(USER, session[0].alias("first"), F.element_at(session, -1).alias("last"))
+        gather(times, [USER], "collect_set(ms)", "times")
+        .selectExpr("*", f"{session_openings('times', 'times[{}]', span_ms)} AS openings")
+        .selectExpr(USER, f"explode({split_at('times', 'openings')}) AS times")
+        .selectExpr(USER, "times[0] AS first", "element_at(times, -1) AS last")
     )
 
 

@@ -47,7 +47,8 @@ def sessions_sql(events: str, span_hours: str = "5") -> str:
 
 def tier_counts_sql(tier: str = "tier") -> str:
     """The four count columns of a tier report."""
-    return f"""count(*) FILTER ({tier} = 'AU')::INT AS active_user, count(*) FILTER ({tier} = 'EU')::INT AS engaged_user,
+    return f"""count(*) FILTER ({tier} = 'AU')::INT AS active_user,
+               count(*) FILTER ({tier} = 'EU')::INT AS engaged_user,
                count(*) FILTER ({tier} = 'PU')::INT AS power_user,
                count(*) FILTER ({tier} = 'UPU')::INT AS ultra_power_user"""
 
@@ -60,7 +61,7 @@ def report_sql(sessions: str, period: str, name: str) -> str:
         GROUP BY ALL"""
 
 
-def judged_lines_sql(source: str = "event_lines") -> str:
+def parsed_lines_sql(source: str = "event_lines") -> str:
     """Every line of the uploaded files with its `verdict`, `user_id` and time `event_timestamp`."""
     field = '("([^"\\r\\n]|"")*"|[^",\\r\\n]*)'
     time = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?"
@@ -104,7 +105,7 @@ def csv_record_sql(user: str, start: str, end: str, hours: str, tier: str) -> st
 
 EVENTS = events_sql()
 SESSIONS = sessions_sql(EVENTS)
-GOOD_LINES = f"SELECT * FROM ({judged_lines_sql()}) WHERE verdict = 'good'"
+GOOD_LINES = f"SELECT * FROM ({parsed_lines_sql()}) WHERE verdict = 'good'"
 LAST_DATE = f"(SELECT max(d) FROM ({EVENTS}))"
 ALL_DATES = f"SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS date FROM ({EVENTS})"
 

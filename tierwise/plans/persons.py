@@ -17,7 +17,9 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINKED_USER_GROUPS_SQL = """
     WITH RECURSIVE
-    edges AS (SELECT user_id AS a, linked_user_id AS b FROM user_links UNION SELECT linked_user_id, user_id FROM user_links),
+    edges AS (
+        SELECT user_id AS a, linked_user_id AS b FROM user_links
+        UNION SELECT linked_user_id, user_id FROM user_links),
     reach AS (
         SELECT a AS user_id, a AS other FROM edges WHERE a IS NOT NULL
         UNION

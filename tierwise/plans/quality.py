@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.analytics import quality
-from tierwise.plans.common_sql import EVENTS, cut_time, exact_time, judged_lines_sql
+from tierwise.plans.common_sql import EVENTS, cut_time, exact_time, parsed_lines_sql
 from tierwise.sources.csv_events import parse_line_table, validate_files
 from tierwise.sources.tables import load_table
 
@@ -21,7 +21,7 @@ CSV_FILE_VALIDATION_SQL = f"""
            count(*) FILTER (verdict = 'time') AS bad_time, count(*) FILTER (verdict = 'good') AS good_lines,
            count(*) FILTER (verdict = 'good' AND user_id IS NULL) AS missing_users,
            header_ok AND bad_shape = 0 AND bad_time = 0 AS accepted
-    FROM ({judged_lines_sql()}) GROUP BY file_id, header_ok"""
+    FROM ({parsed_lines_sql()}) GROUP BY file_id, header_ok"""
 
 
 def event_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def automated_user_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUTOMATED_USER_FLAGS_SQL = f"""
     SELECT user_id, d AS date, count(*) AS instants, max(in_minute)::INT AS peak_per_minute,
-           count(DISTINCT hour(t))::INT AS active_hours, peak_per_minute >= 30 AS too_fast, active_hours >= 20 AS all_day
+           count(DISTINCT hour(t))::INT AS active_hours,
+           peak_per_minute >= 30 AS too_fast, active_hours >= 20 AS all_day
     FROM (SELECT *, count(*) OVER (PARTITION BY user_id, d ORDER BY epoch_ms(t)
                                    RANGE BETWEEN CURRENT ROW AND 59999 FOLLOWING) AS in_minute
           FROM (SELECT DISTINCT * FROM ({EVENTS})))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import EVENT_TIME, PUBLISHED_USER, USER
 from tierwise.functions.csv_text import parse_time, split_line, unquote
-from tierwise.operators.joins import lookup_join
+from tierwise.operators.joins import fits_broadcast, lookup_join
 from tierwise.runtime import checkpoint, session_settings
 from tierwise.sources.events import RejectedInput
 
@@ -33,6 +33,10 @@ FAULTS = (BAD_HEADER, BAD_SHAPE, BAD_TIME)
 
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
+# The list of splits is about as large as the file listing that Spark holds anyway, and the other way
+# is to shuffle all of the text. By default this allows 320 MB, enough for over a million splits.
+_SPLIT_LIST_ALLOWANCE = 32
+
 
 def parse_folder(spark: SparkSession, path: str) -> DataFrame:
     """The parsed lines of every file under `path`, with the file's path in `file`."""
@@ -77,11 +81,13 @@ def parse_located_text(located: DataFrame) -> DataFrame:
             F.lit(1).alias("header_no"),
         )
     )
+    splits = checkpoint(_with_layout(splits))
+    if fits_broadcast(splits, _SPLIT_LIST_ALLOWANCE):
+        splits = F.broadcast(splits)
     changed = F.raise_error(F.concat(F.lit("file changed while it was being read: "), "file"))
-    numbered = lookup_join(rows, checkpoint(_with_layout(splits)), ["file", "split"]).withColumn(
-        "line_no", F.coalesce(F.col("row_id") + F.col("shift"), changed)
-    )
-    return checkpoint(_judge(numbered, "file"))
+    line_no = F.coalesce(F.col("row_id") + F.col("shift"), changed)
+    numbered = rows.join(splits, ["file", "split"], "left").withColumn("line_no", line_no)
+    return checkpoint(_classify(numbered, "file"))
 
 
 def parse_line_table(lines: DataFrame) -> DataFrame:
@@ -92,7 +98,7 @@ def parse_line_table(lines: DataFrame) -> DataFrame:
     headers = lines.groupBy("file_id").agg(
         F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
     )
-    return _judge(lookup_join(lines, checkpoint(_with_layout(headers)), ["file_id"]), "file_id")
+    return _classify(lookup_join(lines, checkpoint(_with_layout(headers)), ["file_id"]), "file_id")
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -152,7 +158,7 @@ def _with_layout(headers: DataFrame) -> DataFrame:
     )
 
 
-def _judge(lines: DataFrame, file_column: str) -> DataFrame:
+def _classify(lines: DataFrame, file_column: str) -> DataFrame:
     line, fields, time = F.col("line"), F.col("fields"), F.col(EVENT_TIME)
     header_ok = F.col("user_at").isNotNull() & F.col("time_at").isNotNull()
     verdict = (

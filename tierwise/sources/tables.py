@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierwise.runtime import checkpoint
+from tierwise.runtime import session_settings
+from tierwise.sources.folders import list_folder, path_exists
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,28 +23,14 @@ def save_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is at `path`, on whichever file system it names."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create the folder `path` unless it exists."""
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The table at `path`, or no rows if it has not been written yet."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else empty_table(spark, schema)
 
 
 def distinct_values(frame: DataFrame, partition_column: str) -> set:
@@ -62,46 +48,56 @@ class PartitionedTable:
     partition_column: str
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or those of the given partitions."""
-        rows = read_or_empty(self.spark, self.path, self.schema)
-        return rows if partitions is None else self._within(rows, partitions)
+        """All rows, or those of the given partitions. Files of other partitions are not even listed."""
+        names = {name for name in list_folder(self.spark, self.path) if name.startswith(self._name(""))}
+        if partitions is not None:
+            names &= set(map(self._name, partitions))
+        if not names:
+            return empty_table(self.spark, self.schema)
+        folders = [self.path] if partitions is None else [f"{self.path}/{name}" for name in sorted(names)]
+        # By default Spark would list each folder in a task of its own.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, "append")
+
+    def update(self, rows: DataFrame) -> None:
+        """Make `rows` the contents of the partitions that they fall in, and touch no other.
+
+        `rows` may be derived from this table: Spark swaps the files only after all are written.
+        """
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def replace(self, partitions: Collection, rows: DataFrame) -> None:
-        """Make `rows` the contents of the given partitions, and touch no other partition.
+        """Like `update`, but also empty those of `partitions` for which there are no rows.
 
-        `rows` may be derived from this table: it is checkpointed before any file is replaced.
+        `rows` is read twice, so checkpoint it if it is costly to compute.
         """
         if not partitions:
             return
-        rows = checkpoint(self._within(rows, partitions))
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # A dynamic overwrite leaves a partition as it was when it has no rows for it.
-        for emptied in set(partitions) - distinct_values(rows, self.partition_column):
-            if path_exists(self.spark, self._folder(emptied)):
-                self.put(emptied, rows.limit(0))
+        emptied = set(partitions) - distinct_values(rows, self.partition_column)
+        self.update(rows)
+        for partition in emptied:
+            if path_exists(self.spark, f"{self.path}/{self._name(partition)}"):
+                self.put(partition, empty_table(self.spark, self.schema))
 
     def put(self, partition: object, rows: DataFrame) -> DataFrame:
         """Make `rows` the contents of one partition and return them as stored."""
-        return save_table(rows.drop(self.partition_column), self._folder(partition))
+        return save_table(rows.drop(self.partition_column), f"{self.path}/{self._name(partition)}")
 
-    def _folder(self, partition: object) -> str:
-        return f"{self.path}/{self.partition_column}={partition}"
+    def _name(self, partition: object) -> str:
+        return f"{self.partition_column}={partition}"
 
-    def _within(self, rows: DataFrame, partitions: Collection) -> DataFrame:
-        if not partitions:
-            return rows.limit(0)
-        kind = rows.schema[self.partition_column].dataType.simpleString()
-        values = ", ".join(f"CAST('{partition}' AS {kind})" for partition in sorted(partitions))
-        return rows.where(F.expr(f"{self.partition_column} IN ({values})"))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small partition into one file but splits a large one over tasks.
-        return rows.hint("rebalance", self.partition_column).write.partitionBy(self.partition_column)
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        # Rebalancing gathers a small partition into one file but splits a large one over tasks. Many
+        # small files cost more to open than to fill, so their tasks are not merged for being small.
+        writer = rows.hint("rebalance", self.partition_column).write.partitionBy(self.partition_column)
+        with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            writer.mode(mode).options(**options).parquet(self.path)

@@ -13,7 +13,7 @@ from tierwise.jobs.user_state import Revision, UsageLedger
 from tierwise.operators.joins import join_on
 from tierwise.operators.reports import DAILY_SCHEMA
 from tierwise.rules import STANDARD, TIER_COLUMNS, TierRule
-from tierwise.sources.tables import PartitionedTable, distinct_values
+from tierwise.sources.tables import PartitionedTable
 from tierwise.streaming.control import StreamJob, triggered
 from tierwise.streaming.feed import EventFeed
 
@@ -48,9 +48,9 @@ class DailyReportStream(StreamJob):
         revision = UsageLedger(spark, f"{self.root}/ledger", self.rule).apply(batch_no, events)
         changes = PartitionedTable(spark, f"{self.root}/changes", f"{DAILY_SCHEMA}, batch int", "batch")
         month = period_start(DATE, "month").alias("month_start")
-        months = distinct_values(changes.put(batch_no, count_changes(revision, self.rule)).select(month), "month_start")
+        changed_months = changes.put(batch_no, count_changes(revision, self.rule)).select(month)
         rows = changes.read().groupBy(DATE, month).agg(*(F.sum(name).cast("int").alias(name) for name in _COUNTS))
-        self._report_table(spark).replace(months, rows)
+        self._report_table(spark).update(rows.join(changed_months, "month_start", "left_semi"))
 
     def _report_table(self, spark: SparkSession) -> PartitionedTable:
         return PartitionedTable(spark, f"{self.root}/report", f"{DAILY_SCHEMA}, month_start date", "month_start")
