@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, END, EVENT_TIME, HOURS, RECEIVED_AT, START, TIER, USER
 from tierwise.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, bucket, utc_date, whole_hours
+from tierwise.functions.reshape import one_row_each
 from tierwise.functions.tiers import tier_rank
 from tierwise.operators.running import TIME_BLOCK_MS, running_maxima
 from tierwise.operators.sessions import instants, length_ms
@@ -103,15 +104,15 @@ def audit_sessions(stored: DataFrame, span_hours: int = STANDARD.span_hours) ->
         *(F.count_if(test).alias(problem) for problem, test in own_problems.items()),
     )
     ms, previous, rows = F.col("ms"), F.col("ms_before"), F.col("rows")
-    row_counts = {
-        **{problem: F.col(problem) for problem in own_problems},
+    shared_problems = {
         "repeated": F.when(ms.isNotNull() & (rows > 1), rows),
         "too_close": F.when((ms - previous < span_ms) & (bucket(ms, DAY_MS) == bucket(previous, DAY_MS)), rows),
         "tier_fell": F.get("rows_up_to_rank", F.col("rank_before").cast("int") - 2),
     }
-    findings = F.explode(F.map_from_arrays(F.lit(list(row_counts)), F.array(*row_counts.values())))
+    findings = one_row_each([*own_problems, *shared_problems]).alias("problem", "row_count")
     return (
         running_maxima(starts, [USER], "ms", ["ms", "rank"], TIME_BLOCK_MS)
-        .select(USER, F.timestamp_millis(ms).alias(START), findings.alias("problem", "row_count"))
+        .withColumns(shared_problems)
+        .select(USER, F.timestamp_millis(ms).alias(START), findings)
         .where(F.col("row_count") > 0)
     )

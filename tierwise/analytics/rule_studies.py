@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, END, HOURS, HOURS_SO_FAR, SESSIONS_SO_FAR, START, TIER, USER
 from tierwise.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, bucket, period_start, utc_date
+from tierwise.functions.reshape import one_row_each
 from tierwise.functions.tiers import tier_of
 from tierwise.operators.running import percentile_of_counts
 from tierwise.operators.sessions import instants, length_ms, session_bounds, sessionize, sessionize_each_span
@@ -99,8 +100,8 @@ def compare_session_rules(events: DataFrame) -> DataFrame:
     others = (
         half_hours.withColumn("silence", first - F.lag("last").over(in_order))
         .withColumns(session_ids)
-        .select(USER, "first", "last", F.explode(F.map_from_arrays(F.lit(list(session_ids)), F.array(*session_ids))))
-        .groupBy(USER, F.col("key").alias("rule"), "value")
+        .select(USER, "first", "last", one_row_each(session_ids).alias("rule", "session"))
+        .groupBy(USER, "rule", "session")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .selectExpr("rule", *session_bounds("first", "last"))
     )

@@ -82,6 +82,11 @@ def _report_sessions(spark: SparkSession, args: Arguments) -> None:
     report_stored_sessions(spark.read.parquet(args.sessions), args.output, args.strict)
 
 
+def _store(spark: SparkSession, args: Arguments) -> None:
+    """Store a Parquet log under a root, with its session store (`sessions`) and both reports."""
+    ActivityRecords(spark, args.root, _rule(args)).rebuild(spark.read.parquet(args.log))
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild one date range of a session store from the log."""
     SessionStore(spark, args.store, _rule(args)).backfill(spark.read.parquet(args.log), args.first, args.last)
@@ -172,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     sessions.add_argument("--time-column", default=EVENT_TIME)
     command("export", _export, "sessions output", single_file)
     command("report-sessions", _report_sessions, "sessions output", strict)
+    command("store", _store, "log root", rule)
     backfill = command("backfill", _backfill, "log store", rule)
     for bound in ("--first", "--last"):
         backfill.add_argument(bound, type=dt.date.fromisoformat, required=True, metavar="DATE")

@@ -48,9 +48,11 @@ def as_of(probes: DataFrame, marks: DataFrame, keys: list[str], ms: str) -> Data
         .groupBy(*keys, ms)
         .agg(*(F.max(name).alias(name) for name in (*values, "_probed")))
     )
+    # With `_probed` among the values, block summaries and block scans need the same columns, so
+    # Spark shuffles the points once for both.
     return (
-        running_maxima(points, keys, ms, values, TIME_BLOCK_MS)
-        .where("_probed")
+        running_maxima(points, keys, ms, [*values, "_probed"], TIME_BLOCK_MS)
+        .where("_probed AND _probed_overall")
         .select(*keys, ms, *(F.greatest(name, f"{name}_before").alias(name) for name in values))
     )
 
