@@ -10,6 +10,7 @@ import pytest
 
 from tests import brute_force, odd_tables
 from tests.support import at, data_files, events_of, frame, in_order, rows_of
+from tierwise.cli import main
 from tierwise.jobs.erasure import ActivityRecords
 from tierwise.jobs.event_store import EventStore
 from tierwise.jobs.reports import DAILY_FOLDER, WEEKLY_FOLDER
@@ -165,3 +166,23 @@ def test_a_partitioned_table_reads_only_the_partitions_asked_for(spark, tmp_path
     table.overwrite(spark.range(6).selectExpr("id", "int(id % 3) AS part"))
     assert rows_of(table.read([1, 9])) == [(1, 1), (4, 1)]
     assert all("part=1" in path for path in table.read([1, 9]).inputFiles())
+
+
+def test_stores_are_maintained_from_the_command_line(spark, tmp_path):
+    def run(line):
+        main(line.format(tmp_path).split())
+
+    for name, events in (("log", LOG), ("late", LATE)):
+        events_of(spark, [(*event, at("12:00")) for event in events]).write.parquet(f"{tmp_path}/{name}")
+    requests = frame(spark, [(1, "bystander", at("13:00"))], odd_tables.SCHEMAS["erasure_requests"])
+    requests.write.parquet(f"{tmp_path}/requests")
+    store = SessionStore(spark, f"{tmp_path}/root/sessions")
+
+    run("store --log {0}/log --root {0}/root")
+    run("merge --batch {0}/late --log {0}/log --store {0}/root/sessions")
+    assert stored_sessions(store) == brute_force.labelled(LOG + LATE)
+    run("backfill --log {0}/log --store {0}/root/sessions --first 2020-03-02 --last 2020-03-03")
+    run("erase --requests {0}/requests --root {0}/root")
+    assert stored_sessions(store) == brute_force.labelled(LOG[:-1])
+    run("upsert-users --batch {0}/log --root {0}/users")
+    assert rows_of(UserState(spark, f"{tmp_path}/users").read()) == user_rows(LOG)

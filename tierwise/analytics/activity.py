@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, USER
 from tierwise.functions.clock import period_start
-from tierwise.operators.dates import active_dates, count_spells, last_event_date, pivot_users
+from tierwise.operators.dates import active_dates, last_event_date
 from tierwise.operators.sessions import instants
+from tierwise.operators.spells import count_spells, pivot_users
 
 
 def summarise_user_days(events: DataFrame) -> DataFrame:

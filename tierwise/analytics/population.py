@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tierwise.columns import DATE, TIER, USER
 from tierwise.functions.clock import period_start
 from tierwise.functions.tiers import tier_of
-from tierwise.operators.dates import count_spells, last_event_date, pivot_users
+from tierwise.operators.dates import last_event_date
 from tierwise.operators.reports import closing_tiers
 from tierwise.operators.sessions import sessionize
+from tierwise.operators.spells import count_spells, pivot_users
 from tierwise.operators.totals import label_sessions, so_far, user_days
 from tierwise.rules import STANDARD, TIER_COLUMNS, TIERS, TierRule
 
@@ -84,27 +85,26 @@ def project_tier_mix(transitions: DataFrame, weeks_ahead: int = 12) -> DataFrame
     """
     states = (*TIERS, IDLE)
 
-    def users(*conditions: Column) -> Column:
-        chosen = conditions[0] if len(conditions) == 1 else conditions[0] & conditions[1]
-        return F.coalesce(F.sum(F.when(chosen, F.col("users"))), F.lit(0)).cast("double")
+    def users_by_target(condition: str) -> str:
+        sums = (f"double(zeroifnull(sum(users) FILTER (WHERE {condition} AND to_state = '{to}')))" for to in states)
+        return f"array({', '.join(sums)})"
 
     def shares(moves: Column, origin: Column) -> Column:
-        total = F.aggregate(moves, F.lit(0.0), lambda a, b: a + b)
-        return F.transform(moves, lambda n, to: F.when(total > 0, n / total).otherwise((to == origin).cast("double")))
+        total = F.aggregate(moves, F.lit(0.0), lambda total, users: total + users)
+        return F.transform(moves, lambda users, to: F.coalesce(F.try_divide(users, total), (to == origin).cast("int")))
 
-    def add_week(mixes: Column, week: Column) -> Column:
+    def add_week(mixes: Column, _: Column) -> Column:
         mix, matrix = F.element_at(mixes, -1), F.col("matrix")
         following = F.transform(mix, lambda _, to: sum(mix[i] * matrix[i][to] for i in range(len(states))))
         return F.array_append(mixes, following)
 
-    origin, target = F.col("from_state"), F.col("to_state")
     # The window runs over at most 30 rows per week.
-    is_last = F.col("week_start") == F.max("week_start").over(Window.partitionBy())
+    is_last_week = F.col("week_start") == F.max("week_start").over(Window.partitionBy())
     return (
-        transitions.withColumn("is_last", is_last)
+        transitions.withColumn("is_last_week", is_last_week)
         .agg(
-            F.array(*(users(F.col("is_last"), target == state) for state in states)).alias("mix"),
-            F.array(*(F.array(*(users(origin == a, target == b) for b in states)) for a in states)).alias("moves"),
+            F.expr(users_by_target("is_last_week")).alias("mix"),
+            F.array(*(F.expr(users_by_target(f"from_state = '{origin}'")) for origin in states)).alias("moves"),
         )
         .withColumn("matrix", F.transform("moves", shares))
         .withColumn("mixes", F.aggregate(F.array_repeat(F.lit(0), weeks_ahead), F.array("mix"), add_week))

@@ -100,6 +100,37 @@ def lapsed_users(events: DataFrame, idle_days: int = 30, rule: TierRule = STANDA
     )
 
 
+def near_promotion(events: DataFrame, days: int = 28, rule: TierRule = STANDARD) -> DataFrame:
+    """Users who would reach their next power tier within `days` at the pace of the log's last `days`.
+
+    `sessions_to_go` is what they lack for `next_status`, and `days_to_go` how long that would take.
+    """
+    rule.require_lifetime()
+    sessions, pace, to_go = F.col("sessions"), F.col("recent_sessions"), F.col("sessions_to_go")
+    goal = F.least(*(F.when(sessions < needed, needed) for needed in (rule.power_sessions, rule.ultra_sessions)))
+    return (
+        sessionize(events, rule.span_hours)
+        .withColumn("is_recent", F.datediff(last_event_date(events), DATE) < days)
+        .groupBy(USER)
+        .agg(
+            F.count("*").cast("int").alias("sessions"),
+            F.sum(HOURS).alias("hours"),
+            F.count_if("is_recent").cast("int").alias("recent_sessions"),
+        )
+        .withColumn("sessions_to_go", goal - sessions)
+        .where((sessions < rule.ultra_sessions) & (to_go <= pace))
+        .select(
+            USER,
+            tier_of(sessions, F.col("hours"), rule).alias(TIER),
+            tier_of(goal, F.col("hours"), rule).alias("next_status"),
+            sessions,
+            pace,
+            to_go,
+            F.ceil(to_go * days / pace).cast("int").alias("days_to_go"),
+        )
+    )
+
+
 def weekly_leaders(events: DataFrame, top: int = 10, rule: TierRule = STANDARD) -> DataFrame:
     """The `top` users of each week and closing tier, by hours, then sessions, then id.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, END, EVENT_TIME, HOURS, RECEIVED_AT, START, TIER, USER
@@ -11,7 +11,8 @@ from tierwise.functions.reshape import one_row_each
 from tierwise.functions.tiers import tier_rank
 from tierwise.operators.running import TIME_BLOCK_MS, running_maxima
 from tierwise.operators.sessions import instants, length_ms
-from tierwise.rules import STANDARD, TIERS
+from tierwise.operators.totals import label_sessions
+from tierwise.rules import STANDARD, TIERS, TierRule
 
 
 def feed_quality(log: DataFrame, late_hours: int = 24) -> DataFrame:
@@ -44,6 +45,25 @@ def feed_quality(log: DataFrame, late_hours: int = 24) -> DataFrame:
     )
 
 
+def settling_curve(log: DataFrame) -> DataFrame:
+    """How complete a daily report is when it is made `days_after` days after the end of its date.
+
+    A user shows in a date's report once their first event of that date has arrived. `user_days`
+    counts those that first show after that wait, and `share_visible` is the share showing by then.
+    The wait at which it is close enough to 1 is how far back routine backfills should reach.
+    """
+    waits = (
+        log.dropna(subset=EVENT_TIME)
+        .groupBy(USER, utc_date(EVENT_TIME).alias(DATE))
+        .agg(F.min(RECEIVED_AT).alias(RECEIVED_AT))
+        .groupBy(F.greatest(F.datediff(utc_date(RECEIVED_AT), DATE), F.lit(0)).alias("days_after"))
+        .agg(F.count("*").alias("user_days"))
+    )
+    # Both windows run over at most one row per day of the log.
+    visible, everyone = (F.sum("user_days").over(rows) for rows in (Window.orderBy("days_after"), Window.partitionBy()))
+    return waits.withColumn("share_visible", visible / everyone)
+
+
 def automation_flags(events: DataFrame, per_minute: int = 30, hours_per_day: int = 20) -> DataFrame:
     """The user-days with `per_minute` events in some 60 seconds or activity in `hours_per_day` hours.
 
@@ -116,3 +136,16 @@ def audit_sessions(stored: DataFrame, span_hours: int = STANDARD.span_hours) ->
         .select(USER, F.timestamp_millis(ms).alias(START), findings)
         .where(F.col("row_count") > 0)
     )
+
+
+def repair_sessions(stored: DataFrame, rule: TierRule = STANDARD) -> DataFrame:
+    """A session table that keeps all the rules, rebuilt from a stored one whose events are gone.
+
+    A stored start or end is still the time of a real event, so sessions are cut again from these,
+    and hours and tiers worked out afresh. An end is believed only if it fits its own start. A table
+    that is already sound comes back unchanged.
+    """
+    fits_start = length_ms().between(0, rule.span_hours * HOUR_MS - 1) & (utc_date(END) == utc_date(START))
+    known_times = F.array(F.col(START), F.when(fits_start, F.col(END)))
+    events = stored.select(USER, F.explode(known_times).alias(EVENT_TIME))
+    return label_sessions(events, rule).select(USER, START, END, HOURS, TIER)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,18 +38,21 @@ def sweep_rules(events: DataFrame, rules: Mapping[str, TierRule]) -> DataFrame:
     spark = events.sparkSession
     if not rules:
         return empty_table(spark, f"rule_name string, {TIER} string, sessions bigint, users bigint")
-    spans = {name: min(rule.span_hours, 24) for name, rule in rules.items()}
-    counts = {f"in_{r.lookback_days}": recent_sessions(r.lookback_days, "span_hours") for r in rules.values()}
-    sessions = with_running_totals(sessionize_each_span(events, list(spans.values())), "span_hours").withColumns(
-        {**counts, "is_last": F.lead(START).over(history("span_hours")).isNull()}
+    # Every span of a day or more gives the same sessions.
+    clamped = [replace(rule, span_hours=min(rule.span_hours, 24)) for rule in rules.values()]
+    sessions = with_running_totals(sessionize_each_span(events, [rule.span_hours for rule in clamped]), "span_hours")
+
+    def tier_under(rule: TierRule) -> Column:
+        tier = tier_of(F.col(f"within_{rule.lookback_days}"), F.col(HOURS_SO_FAR), rule)
+        return F.when(F.col("span_hours") == rule.span_hours, tier)
+
+    lookbacks = {rule.lookback_days for rule in clamped}
+    counts = {f"within_{days}": recent_sessions(days, "span_hours") for days in lookbacks}
+    labelled = (
+        sessions.withColumns({**counts, "is_last": F.lead(START).over(history("span_hours")).isNull()})
+        .select(F.posexplode(F.array(*map(tier_under, clamped))).alias("rule", TIER), "is_last")
+        .dropna(subset=TIER)
     )
-    tier_by_rule = F.array(
-        *(
-            F.when(F.col("span_hours") == spans[name], tier_of(F.col(f"in_{r.lookback_days}"), F.col(HOURS_SO_FAR), r))
-            for name, r in rules.items()
-        )
-    )
-    labelled = sessions.select(F.posexplode(tier_by_rule).alias("rule", TIER), "is_last").dropna(subset=TIER)
     every_tier = spark.range(len(rules), numPartitions=1).select(
         F.col("id").cast("int").alias("rule"), F.explode(F.lit(list(TIERS))).alias(TIER)
     )

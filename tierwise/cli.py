@@ -110,9 +110,9 @@ def _erase(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on a watched folder."""
-    feed = EventFeed(spark, args.input, args.tolerance_hours)
+    feed = EventFeed(spark, args.input, args.tolerance_hours, files_per_batch=args.files_per_batch)
     job = {
-        "csv": lambda: CsvIngestStream(spark, args.input, args.root),
+        "csv": lambda: CsvIngestStream(spark, args.input, args.root, args.files_per_batch),
         "sessions": lambda: SessionStream(feed, args.root, _rule(args)),
         "promotions": lambda: PromotionStream(feed, args.root, _rule(args)),
         "daily-report": lambda: DailyReportStream(feed, args.root, _rule(args)),
@@ -120,8 +120,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         "inactivity": lambda: InactivityStream(feed, args.root),
     }[args.job]()
     if args.every:
-        job.start(args.every)
-        spark.streams.awaitAnyTermination()
+        job.run(args.every)
     elif args.finish:
         job.finish()
     else:
@@ -187,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "input root", rule)
     stream.add_argument("job", choices=["csv", "sessions", "promotions", "daily-report", "active-users", "inactivity"])
     stream.add_argument("--tolerance-hours", type=int, default=EventFeed.tolerance_hours, metavar="N")
+    stream.add_argument("--files-per-batch", type=int, metavar="N", help="work off a backlog in batches of this size")
     mode = stream.add_mutually_exclusive_group()
     mode.add_argument("--every", metavar="INTERVAL", help="keep running with a batch per interval, such as '1 minute'")
     mode.add_argument("--finish", action="store_true", help="the feed has ended: release open results too")

@@ -27,8 +27,8 @@ def split_fields(record: Column) -> Column:
 
 
 def split_line(line: Column) -> Column:
-    """Like `split_fields`, for files with one record per line: null if the text has a line break."""
-    return F.when(~line.contains("\n") & ~line.contains("\r"), split_fields(line))
+    """Like `split_fields`, for files with one record per line: also null for a line break or bad UTF-8."""
+    return F.when(~line.contains("\n") & ~line.contains("\r") & F.is_valid_utf8(line), split_fields(line))
 
 
 def unquote(field: Column) -> Column:

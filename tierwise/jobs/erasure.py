@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.columns import EVENT_TIME, RECEIVED_AT, START, TIER, USER
@@ -14,7 +16,7 @@ from tierwise.operators.reports import daily_report, weekly_report
 from tierwise.rules import STANDARD, TierRule
 from tierwise.runtime import cached, checkpoint
 from tierwise.sources.csv_output import write_report
-from tierwise.sources.tables import PartitionedTable, distinct_values
+from tierwise.sources.tables import PartitionedTable
 
 _ARRIVAL_MONTH = "received_month"
 
@@ -33,7 +35,7 @@ class ActivityRecords:
         month = period_start(utc_date(RECEIVED_AT), "month").alias(_ARRIVAL_MONTH)
         self.log.overwrite(log.select(USER, EVENT_TIME, RECEIVED_AT, month))
         self.sessions.rebuild(log)
-        self._write_reports(self.sessions.read())
+        self._write_reports()
 
     def erase(self, requests: DataFrame) -> DataFrame:
         """Remove every row received at or before its user's latest `requested_at`.
@@ -43,28 +45,36 @@ class ActivityRecords:
         a run that stops finds the same work to do when it is repeated, and a finished one finds none.
         """
         cutoffs = checkpoint(requests.dropna(subset=USER).groupBy(USER).agg(F.max("requested_at").alias("cutoff")))
-        erased = F.coalesce(F.col(RECEIVED_AT) <= F.col("cutoff"), F.lit(False))
-        theirs = lookup_join(self.log.read(), cutoffs, [USER], "inner")
+        their_rows = lookup_join(self.log.read(), cutoffs, [USER], "inner")
         tally = checkpoint(
-            theirs.groupBy(USER, _ARRIVAL_MONTH).agg(
-                F.count_if(erased).alias("rows_removed"), F.count_if(~erased).alias("rows_kept")
+            their_rows.groupBy(USER, _ARRIVAL_MONTH).agg(
+                F.count_if(_is_erased()).alias("rows_removed"), F.count_if(~_is_erased()).alias("rows_kept")
             )
         )
-        months = distinct_values(tally.where("rows_removed > 0"), _ARRIVAL_MONTH)
-        if months:
-            self.sessions.rebuild_users(cutoffs.select(USER), theirs.where(~erased))
-        sessions = self.sessions.read()
-        if months:
-            self._write_reports(sessions)
-            self.log.replace(months, lookup_join(self.log.read(months), cutoffs, [USER]).where(~erased).drop("cutoff"))
-        return checkpoint(_receipts(cutoffs.select(USER), tally, sessions))
-
-    def _write_reports(self, sessions: DataFrame) -> None:
-        with cached(sessions.repartition(USER)) as by_user:
+        removals = dict(tally.where("rows_removed > 0").groupBy(_ARRIVAL_MONTH).sum("rows_removed").collect())
+        if removals:
+            self.sessions.rebuild_users(cutoffs.select(USER), their_rows.where(~_is_erased()))
+            self._write_reports()
+            self._remove_from_log(cutoffs, removals)
+        return checkpoint(_receipts(cutoffs.select(USER), tally, self.sessions.read()))
+
+    def _remove_from_log(self, cutoffs: DataFrame, removals: dict[dt.date, int]) -> None:
+        """Rewrite the months in `removals`, which says how many rows each of them loses."""
+        rows = self.log.read(removals)
+        sizes = dict(rows.groupBy(_ARRIVAL_MONTH).count().collect())
+        self.log.update(lookup_join(rows, cutoffs, [USER]).where(~_is_erased()).drop("cutoff"))
+        self.log.clear([month for month, removed in removals.items() if removed == sizes[month]])
+
+    def _write_reports(self) -> None:
+        with cached(self.sessions.read().repartition(USER)) as by_user:
             write_report(daily_report(by_user), f"{self.root}/{DAILY_FOLDER}")
             write_report(weekly_report(by_user), f"{self.root}/{WEEKLY_FOLDER}")
 
 
+def _is_erased() -> Column:
+    return F.col("cutoff").isNotNull() & (F.col(RECEIVED_AT) <= F.col("cutoff"))
+
+
 def _receipts(users: DataFrame, tally: DataFrame, sessions: DataFrame) -> DataFrame:
     rows = tally.groupBy(USER).agg(*(F.sum(name).alias(name) for name in ("rows_removed", "rows_kept")))
     left = (

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tierwise.columns import DATE, EVENT_TIME, RECEIVED_AT, TIER, USER
 from tierwise.functions.clock import midnight, period_start, utc_date
 from tierwise.functions.tiers import tier_of
-from tierwise.jobs.session_store import recut_days
-from tierwise.operators.dates import active_dates
+from tierwise.operators.dates import active_dates, recut_days
 from tierwise.operators.joins import lookup_join
+from tierwise.operators.sessions import sessionize
 from tierwise.operators.totals import user_days
 from tierwise.rules import STANDARD, TierRule
-from tierwise.runtime import cached
+from tierwise.runtime import checkpoint
 from tierwise.sources.tables import PartitionedTable, distinct_values, read_or_empty
 
 _USAGE = "first_event timestamp, last_event timestamp"
@@ -67,9 +67,12 @@ class UsageLedger:
         """Apply batch `batch_no`. Numbers must count up from 0 without gaps."""
         timed = events.where(F.col(EVENT_TIME).isNotNull()).select(USER, EVENT_TIME)
         batch = self._events.put(batch_no, timed)
-        with cached(active_dates(batch)) as touched:
-            recut = recut_days(touched, batch, self._events.read(range(batch_no)), self.rule.span_hours)
-            days = self._revised_days(batch_no, self._days.put(batch_no, user_days(recut)))
+        if batch_no == 0:
+            sessions = sessionize(batch, self.rule.span_hours)
+        else:
+            touched = checkpoint(active_dates(batch))
+            sessions = recut_days(touched, batch, self._events.read(range(batch_no)), self.rule.span_hours)
+        days = self._revised_days(batch_no, self._days.put(batch_no, user_days(sessions)))
         return Revision(self._users.put(batch_no % 2, self._upsert(self.users_after(batch_no - 1), days)), days)
 
     def _revised_days(self, batch_no: int, touched: DataFrame) -> DataFrame:

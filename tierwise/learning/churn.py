@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, USER
-from tierwise.learning.classifier import score_quality, train_classifier, with_probability
+from tierwise.learning.classifier import report_quality, train_classifier, with_probability
 from tierwise.operators.dates import events_between
 from tierwise.operators.sessions import sessionize
 from tierwise.operators.totals import user_days
 from tierwise.runtime import checkpoint
-from tierwise.sources.tables import save_table
 
 _LOOKBACKS_DAYS = (7, 14, 28, 56, 112)
 
@@ -25,14 +24,14 @@ def score_churn(
 
     The model learns from the same question asked one to `training_periods` horizons earlier, whose
     answers are all known by `as_of`. Later events decide only `lapsed`, the outcome that the scores
-    are measured against. The model and its `score_quality` are written to `model` and `quality`
+    are measured against. The model and its quality are written to `model` and `quality`
     under `output_root`.
     """
     features = _features()
     snapshots = checkpoint(_snapshots(events, as_of, horizon_days, training_periods).withColumns(features))
     train_classifier(snapshots.where("periods_ago > 0"), list(features), "lapsed", f"{output_root}/model")
     scores = with_probability(snapshots.where("periods_ago = 0"), f"{output_root}/model", "risk")
-    save_table(score_quality(scores, "lapsed", "risk", baseline="idle_days"), f"{output_root}/quality")
+    report_quality(scores, "lapsed", "risk", baseline="idle_days", path=f"{output_root}/quality")
     return scores.select(USER, "idle_days", "lapsed", "risk")
 
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.running import running_sums
+from tierwise.sources.tables import save_table
 
 # Probabilities are kept to this many digits; later ones depend on the order in which tasks finish.
 SCORE_DIGITS = 6
 
+# The ridge penalty on the summed log-likelihood: it steadies small samples and fades in large ones.
+_RIDGE = 10
+
+logger = logging.getLogger(__name__)
+
 
 def train_classifier(examples: DataFrame, features: list[str], outcome: str, model_path: str) -> None:
     """Fit a ridge logistic regression to the boolean `outcome` and save it at `model_path`.
@@ -28,7 +36,7 @@ def train_classifier(examples: DataFrame, features: list[str], outcome: str, mod
         F.lit(0.1).alias("weight"),
     )
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=10 / (examples.count() + 1), tol=1e-5, maxIter=25
+        family="binomial", weightCol="weight", regParam=_RIDGE / (examples.count() + 1), tol=1e-5, maxIter=25
     )
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression])
     pipeline.fit(seen.unionByName(prior)).write().overwrite().save(model_path)
@@ -40,29 +48,27 @@ def with_probability(rows: DataFrame, model_path: str, name: str) -> DataFrame:
     return scored.select(*rows.columns, F.round("prediction", SCORE_DIGITS).alias(name))
 
 
-def score_quality(scored: DataFrame, outcome: str, probability: str, baseline: str) -> DataFrame:
-    """One row that compares `probability` with naive rivals, over the rows whose outcome is known.
+def report_quality(scored: DataFrame, outcome: str, probability: str, baseline: str, path: str) -> None:
+    """Log and store one row that compares `probability` with naive rivals where the outcome is known.
 
     `auc` and `baseline_auc` are exact areas under the ROC curve of the model and of the column
     `baseline`. `squared_error` should be below `constant_error`, that of the best constant guess.
     """
-    known, truth = scored.dropna(subset=outcome), F.col(outcome).cast("double")
+    known = scored.dropna(subset=outcome).withColumn("truth", F.col(outcome).cast("double"))
     errors = known.agg(
         F.count("*").alias("users"),
         F.count_if(outcome).alias("positives"),
-        F.avg((F.col(probability) - truth) ** 2).alias("squared_error"),
-        F.var_pop(truth).alias("constant_error"),
-    )
-    rivals = {"auc": probability, "baseline_auc": baseline}
-    levels = [F.round(F.col(column) * 10.0**SCORE_DIGITS).cast("bigint").alias(name) for name, column in rivals.items()]
-    histogram = (
-        known.unpivot(outcome, levels, "scorer", "level")
-        .groupBy("scorer", "level")
-        .agg(F.sum(truth).alias("yes"), F.sum(1 - truth).alias("no"))
+        F.avg((F.col(probability) - F.col("truth")) ** 2).alias("squared_error"),
+        F.var_pop("truth").alias("constant_error"),
     )
-    pairs_won = F.try_divide(F.col("yes") * (F.col("no_before") + F.col("no") / 2), F.expr("yes_overall * no_overall"))
-    areas = running_sums(histogram, ["scorer"], "level", ["yes", "no"], 10_000).agg(
-        *(F.sum(F.when(F.col("scorer") == name, pairs_won)).alias(name) for name in rivals)
-    )
-    both = errors.unionByName(areas, allowMissingColumns=True)
-    return both.agg(*(F.max(name).alias(name) for name in both.columns))
+    areas = {"auc": _area_under_roc(known, probability), "baseline_auc": _area_under_roc(known, baseline)}
+    quality = save_table(errors.withColumns(areas), path).first()
+    logger.info("quality of %s on held-out users: %s", probability, quality.asDict())
+
+
+def _area_under_roc(known: DataFrame, score: str) -> Column:
+    """The chance that a positive outscores a negative, ties counting half, as a scalar subquery."""
+    level = F.round(F.col(score) * 10.0**SCORE_DIGITS).cast("bigint").alias("level")
+    histogram = known.groupBy(level).agg(F.sum("truth").alias("yes"), F.sum(1 - F.col("truth")).alias("no"))
+    pairs_won = F.expr("try_divide(yes * (no_before + no / 2), yes_overall * no_overall)")
+    return running_sums(histogram, [], "level", ["yes", "no"], block_width=10_000).agg(F.sum(pairs_won)).scalar()

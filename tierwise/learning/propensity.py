@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, USER
-from tierwise.learning.classifier import score_quality, train_classifier, with_probability
+from tierwise.learning.classifier import report_quality, train_classifier, with_probability
 from tierwise.operators.sessions import sessionize
 from tierwise.operators.totals import user_days
 from tierwise.rules import STANDARD, TierRule
 from tierwise.runtime import checkpoint
-from tierwise.sources.tables import save_table
 
 
 def score_propensity(
@@ -67,5 +66,5 @@ def score_propensity(
         "became_power", F.when(outcome_is_known(users), F.col("reached"))
     )
     scores = with_probability(newcomers, f"{output_root}/model", "propensity")
-    save_table(score_quality(scores, "became_power", "propensity", baseline="early_sessions"), f"{output_root}/quality")
+    report_quality(scores, "became_power", "propensity", baseline="early_sessions", path=f"{output_root}/quality")
     return scores.select(USER, "first_date", "early_sessions", "became_power", "propensity")

@@ -8,13 +8,16 @@ Spark sums them. Only these few dozen sums are collected.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, HOURS, USER
@@ -29,6 +32,8 @@ _MEASURES = ("sessions", "hours")
 # Added to every expected count, so that no probability or rate becomes exactly zero.
 _SMOOTHING = 1e-3
 
+logger = logging.getLogger(__name__)
+
 
 class StateModel(NamedTuple):
     """First-week probabilities, week-to-week probabilities, and weekly (sessions, hours) per state."""
@@ -43,22 +48,30 @@ def learn_states(
 ) -> DataFrame:
     """One row per user and week: `sessions`, `hours`, the likeliest `state` and its `probability`.
 
-    States are numbered from the least to the most active. The model is written to `model_path`,
-    one row per state.
+    States are numbered from the least to the most active, and each row says what its state means:
+    the `typical_sessions` and `typical_hours` of a week in it, and the `stay_probability` of being
+    in it again next week. The whole model is written to `model_path`, one row per state.
     """
     histories = checkpoint(weekly_histories(events))
     model = fit_states(histories, states, max_passes, tolerance)
     description = pa.table(
         {
             "state": pa.array(range(states), pa.int32()),
-            "weekly_sessions": model.rates[:, 0].tolist(),
-            "weekly_hours": model.rates[:, 1].tolist(),
+            "typical_sessions": model.rates[:, 0].tolist(),
+            "typical_hours": model.rates[:, 1].tolist(),
             "first_week_probability": model.initial.tolist(),
             "next_state_probabilities": model.transitions.tolist(),
         }
     )
     save_table(events.sparkSession.createDataFrame(description).coalesce(1), model_path)
-    return label_weeks(histories, model)
+    meanings = {
+        "typical_sessions": model.rates[:, 0],
+        "typical_hours": model.rates[:, 1],
+        "stay_probability": model.transitions.diagonal(),
+    }
+    return label_weeks(histories, model).withColumns(
+        {name: F.lit(by_state.round(6).tolist())[F.col("state")] for name, by_state in meanings.items()}
+    )
 
 
 def weekly_histories(events: DataFrame) -> DataFrame:
@@ -66,8 +79,8 @@ def weekly_histories(events: DataFrame) -> DataFrame:
     first_week = F.col("weeks")[0]["week"]
     following = F.array_append(F.slice("weeks.week", 2, F.size("weeks")), F.date_add("last_week", 7))
 
-    def with_idle_weeks(measure: str):
-        def padded(active, next_week):
+    def with_idle_weeks(measure: str) -> Column:
+        def padded(active: Column, next_week: Column) -> Column:
             idle_weeks = (F.datediff(next_week, active["week"]) / 7).cast("int") - 1
             return F.array_prepend(F.array_repeat(F.lit(0), idle_weeks), active[measure])
 
@@ -95,15 +108,19 @@ def fit_states(histories: DataFrame, states: int = 4, max_passes: int = 40, tole
         np.outer(np.r_[0.02, np.geomspace(1, 14, states - 1)], np.ones(len(_MEASURES))),
     )
     previous = -np.inf
-    for _ in range(max_passes):
-        counts = histories.select(*_MEASURES).mapInArrow(partial(_expected_counts, model=model), "i bigint, n double")
-        sums = np.array([total for _, total in sorted(counts.groupBy("i").sum("n").collect())])
-        if not len(sums):
+    for number in range(1, max_passes + 1):
+        counts = _sum_expected_counts(histories, model)
+        if not counts:
             break
-        (log_likelihood,), first, weeks, moves, usage = np.split(sums, np.cumsum([1, states, states, states**2]))
-        first, weeks, moves, usage = (part.reshape(states, -1) + _SMOOTHING for part in (first, weeks, moves, usage))
-        model = StateModel(first.ravel() / first.sum(), moves / moves.sum(axis=1, keepdims=True), usage / weeks)
-        if log_likelihood - previous < tolerance * weeks.sum():
+        log_likelihood = counts.pop("log_likelihood").item() / counts["weeks"].sum()
+        logger.info("pass %d: log-likelihood per user-week %.5f, up to a constant", number, log_likelihood)
+        counts = {name: values.reshape(states, -1) + _SMOOTHING for name, values in counts.items()}
+        model = StateModel(
+            initial=counts["first_weeks"].ravel() / counts["first_weeks"].sum(),
+            transitions=counts["moves"] / counts["moves"].sum(axis=1, keepdims=True),
+            rates=counts["usage"] / counts["weeks"],
+        )
+        if log_likelihood - previous < tolerance:
             break
         previous = log_likelihood
     order = np.argsort(model.rates[:, 0])
@@ -123,6 +140,14 @@ def label_weeks(histories: DataFrame, model: StateModel) -> DataFrame:
     )
 
 
+def _sum_expected_counts(histories: DataFrame, model: StateModel) -> dict[str, np.ndarray]:
+    per_batch = histories.select(*_MEASURES).mapInArrow(
+        partial(_expected_counts, model=model), "name string, values array<double>"
+    )
+    sums = per_batch.select("name", F.posexplode("values")).groupBy("name", "pos").sum("col").collect()
+    return {name: np.array([total for *_, total in rows]) for name, rows in groupby(sorted(sums), itemgetter(0))}
+
+
 class _Inference(NamedTuple):
     """A batch of histories laid end to end, one row per user-week, and what the model makes of it."""
 
@@ -158,10 +183,15 @@ def _infer(batch: pa.RecordBatch, model: StateModel) -> _Inference:
 
 def _expected_counts(batches: Iterator[pa.RecordBatch], model: StateModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        starts, usage, beliefs, moves, log_likelihood = _infer(batch, model)
-        parts = (log_likelihood, beliefs[starts].sum(axis=0), beliefs.sum(axis=0), moves, beliefs.T @ usage)
-        counts = np.concatenate([np.ravel(part) for part in parts])
-        yield pa.record_batch({"i": np.arange(len(counts)), "n": counts})
+        inferred = _infer(batch, model)
+        counts = {
+            "log_likelihood": inferred.log_likelihood,
+            "first_weeks": inferred.beliefs[inferred.starts].sum(axis=0),
+            "weeks": inferred.beliefs.sum(axis=0),
+            "moves": inferred.moves,
+            "usage": inferred.beliefs.T @ inferred.usage,
+        }
+        yield pa.record_batch({"name": list(counts), "values": [np.ravel(values) for values in counts.values()]})
 
 
 def _label(batches: Iterator[pa.RecordBatch], model: StateModel) -> Iterator[pa.RecordBatch]:

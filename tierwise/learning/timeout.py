@@ -21,7 +21,17 @@ from tierwise.operators.sessions import gather, instants
 # Gaps last from a millisecond to a day, so bins of this width in log-seconds number under 19,000.
 _BIN_WIDTH = 0.001
 _MIN_DISTINCT_GAPS = 10
-_FITTED = ("short_weight", "short_mean", "short_sd", "long_mean", "long_sd", "timeout_seconds")
+_MAX_STEPS = 20_000
+
+
+class _Histogram(NamedTuple):
+    """Per bin: its side of the first split, its distinct and total gaps, and their moments in log-seconds."""
+
+    short: np.ndarray
+    distinct: np.ndarray
+    gaps: np.ndarray
+    mean: np.ndarray
+    mean_square: np.ndarray
 
 
 class _Mixture(NamedTuple):
@@ -52,13 +62,26 @@ def learn_timeout(events: DataFrame, first_guess_seconds: int = 1800) -> DataFra
     expectation-maximisation then runs on that histogram alone, starting from a split at
     `first_guess_seconds`. With too few distinct gaps on either side, only `gaps` is given.
     """
+    bins = _histogram(event_gaps(events), first_guess_seconds)
+    fitted = dict.fromkeys(("short_weight", "short_mean", "short_sd", "long_mean", "long_sd", "timeout_seconds"))
+    if min(bins.distinct[bins.short].sum(), bins.distinct[~bins.short].sum()) >= _MIN_DISTINCT_GAPS:
+        mixture = _fit(bins)
+        fitted["short_weight"], _ = mixture.weight.ravel().tolist()
+        fitted["short_mean"], fitted["long_mean"] = mixture.mean.ravel().tolist()
+        fitted["short_sd"], fitted["long_sd"] = mixture.sd.ravel().tolist()
+        fitted["timeout_seconds"] = _even_point_seconds(mixture)
+    return events.sparkSession.range(1, numPartitions=1).select(
+        F.lit(int(bins.gaps.sum())).cast("bigint").alias("gaps"),
+        *(F.lit(value).cast("double").alias(name) for name, value in fitted.items()),
+    )
+
+
+def _histogram(gaps: DataFrame, split_seconds: int) -> _Histogram:
     x, count = F.log(F.col("gap_ms") / SECOND_MS), F.col("count")
-    is_short = F.col("gap_ms") < first_guess_seconds * SECOND_MS
     bins = (
-        event_gaps(events)
-        .groupBy("gap_ms")
+        gaps.groupBy("gap_ms")
         .count()
-        .groupBy(is_short.alias("short"), F.floor(x / _BIN_WIDTH).alias("bin"))
+        .groupBy(F.floor(x / _BIN_WIDTH).alias("bin"), (F.col("gap_ms") < split_seconds * SECOND_MS).alias("short"))
         .agg(
             F.count("*").alias("distinct"),
             F.sum(count).alias("gaps"),
@@ -66,35 +89,24 @@ def learn_timeout(events: DataFrame, first_guess_seconds: int = 1800) -> DataFra
             (F.sum(count * x * x) / F.sum(count)).alias("mean_square"),
         )
         .toArrow()
-        .sort_by([("bin", "ascending"), ("short", "descending")])
-    )
-    short, distinct, gaps, mean, mean_square = (
-        bins[name].to_numpy() for name in ("short", "distinct", "gaps", "mean", "mean_square")
-    )
-    values = [None] * len(_FITTED)
-    if min(distinct[short].sum(), distinct[~short].sum()) >= _MIN_DISTINCT_GAPS:
-        mixture = _fit(np.array([short, ~short]), gaps, mean, mean_square)
-        (short_weight, _), (short_mean, long_mean), (short_sd, long_sd) = (part.ravel().tolist() for part in mixture)
-        values = [short_weight, short_mean, short_sd, long_mean, long_sd, _even_point_seconds(mixture)]
-    return events.sparkSession.range(1, numPartitions=1).select(
-        F.lit(int(gaps.sum())).cast("bigint").alias("gaps"),
-        *(F.lit(value).cast("double").alias(name) for name, value in zip(_FITTED, values)),
+        .sort_by("mean")
     )
+    return _Histogram(*(bins[name].to_numpy() for name in _Histogram._fields))
 
 
-def _fit(memberships: np.ndarray, gaps: np.ndarray, mean: np.ndarray, mean_square: np.ndarray) -> _Mixture:
-    """The mixture of greatest likelihood near the given memberships, the shorter component first."""
-    previous = np.inf
-    for _ in range(20_000):
-        mass = memberships * gaps
+def _fit(bins: _Histogram) -> _Mixture:
+    """The mixture of greatest likelihood, climbing from the first split; the shorter part comes first."""
+    memberships, previous = np.array([bins.short, ~bins.short]), np.inf
+    for _ in range(_MAX_STEPS):
+        mass = memberships * bins.gaps
         total = mass.sum(axis=1, keepdims=True)
-        centre = (mass * mean).sum(axis=1, keepdims=True) / total
-        variance = (mass * mean_square).sum(axis=1, keepdims=True) / total - centre**2
-        mixture = _Mixture(total / gaps.sum(), centre, np.sqrt(np.maximum(variance, _BIN_WIDTH**2)))
+        mean = (mass * bins.mean).sum(axis=1, keepdims=True) / total
+        variance = (mass * bins.mean_square).sum(axis=1, keepdims=True) / total - mean**2
+        mixture = _Mixture(total / total.sum(), mean, np.sqrt(np.maximum(variance, _BIN_WIDTH**2)))
         if np.abs(np.array(mixture) - previous).max() < 1e-8:
             break
         previous = np.array(mixture)
-        log_densities = mixture.log_densities(mean)
+        log_densities = mixture.log_densities(bins.mean)
         memberships = np.exp(log_densities - np.logaddexp(*log_densities))
     order = np.argsort(mixture.mean.ravel())
     return _Mixture(*(part[order] for part in mixture))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.analytics import quality
-from tierwise.plans.common_sql import EVENTS, cut_time, exact_time, parsed_lines_sql
+from tierwise.plans.common_sql import EVENTS, cut_time, exact_time, parsed_lines_sql, sessions_sql
 from tierwise.sources.csv_events import parse_line_table, validate_files
 from tierwise.sources.tables import load_table
 
@@ -40,6 +40,20 @@ EVENT_FEED_QUALITY_SQL = f"""
     GROUP BY ALL"""
 
 
+def report_settling_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete a daily report is after each day of waiting, to size routine backfills."""
+    return quality.settling_curve(load_table(spark, data_dir, "user_events"))
+
+
+REPORT_SETTLING_CURVE_SQL = f"""
+    SELECT DISTINCT days_after, count(*) OVER (PARTITION BY days_after) AS user_days,
+           cume_dist() OVER (ORDER BY days_after) AS share_visible
+    FROM (SELECT user_id, {exact_time("event_timestamp")}::DATE AS d,
+                 min(greatest({exact_time("received_at")}::DATE - {exact_time("event_timestamp")}::DATE, 0))::INT
+                     AS days_after
+          FROM user_events WHERE event_timestamp IS NOT NULL GROUP BY user_id, d)"""
+
+
 def automated_user_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-days that look like scripts or shared logins and would inflate the tiers."""
     return quality.automation_flags(load_table(spark, data_dir, "user_events"))
@@ -82,3 +96,18 @@ STORED_SESSION_AUDIT_SQL = f"""
         FROM stored a)
     SELECT user_id, s AS session_start_timestamp, problem, count(*) AS row_count
     FROM findings WHERE problem IS NOT NULL GROUP BY ALL"""
+
+
+def stored_session_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived session table rebuilt from its believable starts and ends, so that it keeps the rules."""
+    return quality.repair_sessions(load_table(spark, data_dir, "archived_sessions"))
+
+
+_BELIEVED_TIMES = f"""
+    SELECT user_id, s::DATE AS d, unnest([s, if(e > s AND e < s + INTERVAL 5 HOUR AND e::DATE = d, e, s)]) AS t
+    FROM (SELECT user_id, {cut_time("session_start_timestamp")} AS s, {cut_time("session_end_timestamp")} AS e
+          FROM archived_sessions WHERE s IS NOT NULL)"""
+STORED_SESSION_REPAIR_SQL = f"""
+    SELECT user_id, s AS session_start_timestamp, e AS session_end_timestamp, hours AS session_active_time,
+           tier AS cohort_status
+    FROM ({sessions_sql(_BELIEVED_TIMES)})"""

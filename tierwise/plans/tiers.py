@@ -148,6 +148,21 @@ LAPSED_POWER_USERS_SQL = f"""
     GROUP BY user_id HAVING max(n) >= 40 AND max(d) <= {LAST_DATE} - 30"""
 
 
+def next_tier_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who would reach their next power tier within four weeks at their recent pace."""
+    return progression.near_promotion(load_table(spark, data_dir, "user_events"))
+
+
+NEXT_TIER_CANDIDATES_SQL = f"""
+    SELECT user_id, cohort_status, if(sessions < 40, 'PU', 'UPU') AS next_status, sessions, recent_sessions,
+           if(sessions < 40, 40, 100) - sessions AS sessions_to_go,
+           (28 * sessions_to_go + recent_sessions - 1) // recent_sessions AS days_to_go
+    FROM (SELECT user_id, arg_max(tier, s) AS cohort_status, max(n) AS sessions,
+                 count(*) FILTER (d > {LAST_DATE} - 28)::INT AS recent_sessions
+          FROM ({SESSIONS}) GROUP BY user_id)
+    WHERE sessions_to_go BETWEEN 1 AND recent_sessions"""
+
+
 def weekly_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active users of each tier in each week."""
     return progression.weekly_leaders(load_table(spark, data_dir, "user_events"))

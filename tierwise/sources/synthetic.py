@@ -13,6 +13,9 @@ from tierwise.functions.hashing import integer_draw
 DEFAULT_START = dt.datetime(2019, 6, 1)
 DEFAULT_END = dt.datetime(2019, 7, 1)
 
+# About 128 MB of CSV.
+_ROWS_PER_TASK = 4_000_000
+
 
 def generate_events(
     spark: SparkSession,
@@ -31,6 +34,7 @@ def generate_events(
     first_ms, last_ms = _epoch_ms(start), _epoch_ms(end)
     if rows < 0 or users < 1 or last_ms < first_ms:
         raise ValueError("need rows >= 0, users >= 1 and start <= end")
+    partitions = partitions or max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
     number = F.col("id")
     user = 1 + integer_draw(number, seed, "user", users)
     ms = first_ms + integer_draw(number, seed, "time", last_ms - first_ms + 1)

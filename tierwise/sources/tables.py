@@ -49,12 +49,13 @@ class PartitionedTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of the given partitions. Files of other partitions are not even listed."""
-        names = {name for name in list_folder(self.spark, self.path) if name.startswith(self._name(""))}
-        if partitions is not None:
-            names &= set(map(self._name, partitions))
-        if not names:
+        if partitions is None:
+            folders = [self.path] if path_exists(self.spark, self.path) else []
+        else:
+            existing = {f"{self.path}/{name}" for name in list_folder(self.spark, self.path)}
+            folders = sorted(existing.intersection(map(self._folder, partitions)))
+        if not folders:
             return empty_table(self.spark, self.schema)
-        folders = [self.path] if partitions is None else [f"{self.path}/{name}" for name in sorted(names)]
         # By default Spark would list each folder in a task of its own.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
@@ -84,16 +85,20 @@ class PartitionedTable:
             return
         emptied = set(partitions) - distinct_values(rows, self.partition_column)
         self.update(rows)
-        for partition in emptied:
-            if path_exists(self.spark, f"{self.path}/{self._name(partition)}"):
+        self.clear(emptied)
+
+    def clear(self, partitions: Collection) -> None:
+        """Leave the given partitions without rows."""
+        for partition in partitions:
+            if path_exists(self.spark, self._folder(partition)):
                 self.put(partition, empty_table(self.spark, self.schema))
 
     def put(self, partition: object, rows: DataFrame) -> DataFrame:
         """Make `rows` the contents of one partition and return them as stored."""
-        return save_table(rows.drop(self.partition_column), f"{self.path}/{self._name(partition)}")
+        return save_table(rows.drop(self.partition_column), self._folder(partition))
 
-    def _name(self, partition: object) -> str:
-        return f"{self.partition_column}={partition}"
+    def _folder(self, partition: object) -> str:
+        return f"{self.path}/{self.partition_column}={partition}"
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         # Rebalancing gathers a small partition into one file but splits a large one over tasks. Many
