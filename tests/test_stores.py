@@ -17,7 +17,7 @@ from tierwise.jobs.reports import DAILY_FOLDER, WEEKLY_FOLDER
 from tierwise.jobs.session_store import SessionStore
 from tierwise.jobs.user_state import UsageLedger, UserState
 from tierwise.sources.csv_events import parse_line_table
-from tierwise.sources.tables import PartitionedTable
+from tierwise.sources.tables import PartitionedTable, RollingTable
 
 # With 06:00 as its first event, "a" has 4 hours on the first day and becomes engaged on the second.
 LOG = [
@@ -186,3 +186,11 @@ def test_stores_are_maintained_from_the_command_line(spark, tmp_path):
     assert stored_sessions(store) == brute_force.labelled(LOG[:-1])
     run("upsert-users --batch {0}/log --root {0}/users")
     assert rows_of(UserState(spark, f"{tmp_path}/users").read()) == user_rows(LOG)
+
+
+def test_a_rolling_table_keeps_the_version_that_a_repeated_batch_starts_from(spark, tmp_path):
+    table = RollingTable(spark, str(tmp_path / "table"), "id bigint")
+    for batch_no in (2, 2, 9, 10, 10, 10):
+        table.write(batch_no, table.before(batch_no).union(spark.range(batch_no, batch_no + 1)))
+    assert rows_of(table.before(10)) == [(2,), (9,)]
+    assert rows_of(table.before(11)) == [(2,), (9,), (10,)]

@@ -17,10 +17,12 @@ from tierwise.operators.sessions import sessionize
 from tierwise.operators.totals import user_days
 from tierwise.rules import STANDARD, TierRule
 from tierwise.runtime import checkpoint
-from tierwise.sources.tables import PartitionedTable, distinct_values, read_or_empty
+from tierwise.sources.tables import PartitionedTable, RollingTable, distinct_values, read_or_empty
 
-_USAGE = "first_event timestamp, last_event timestamp"
-_USER_COLUMNS = (USER, "first_event", "last_event", "active_days", "sessions", "hours", TIER)
+_SEEN = "first_event timestamp, last_event timestamp"
+_EVENTS_SCHEMA = f"{USER} string, {EVENT_TIME} timestamp, batch int"
+_DAYS_SCHEMA = f"{USER} string, {DATE} date, {_SEEN}, sessions int, hours int, batch int"
+_USERS_SCHEMA = f"{USER} string, {_SEEN}, active_days int, sessions int, hours int, {TIER} string"
 
 
 class Revision(NamedTuple):
@@ -41,7 +43,7 @@ class UsageLedger:
 
     - `events` keeps each batch, since a late event makes its whole user-day be cut again.
     - `days` keeps each batch's version of the user-days that it touched; the latest one counts.
-    - `users` has two slots that batches write in turn, each from the other.
+    - `users` holds the totals, which each batch rewrites from the version before it.
 
     A batch writes only its own partitions and reads only those of earlier batches, so the latest
     batch can be applied again, or after a stop at any point, with the same outcome. Its cost grows
@@ -51,20 +53,12 @@ class UsageLedger:
     def __init__(self, spark: SparkSession, root: str, rule: TierRule = STANDARD):
         rule.require_lifetime()
         self.rule = rule
-
-        def table(name: str, columns: str, partition: str) -> PartitionedTable:
-            return PartitionedTable(spark, f"{root}/{name}", f"{USER} string, {columns}, {partition} int", partition)
-
-        self._events = table("events", f"{EVENT_TIME} timestamp", "batch")
-        self._days = table("days", f"{DATE} date, {_USAGE}, sessions int, hours int", "batch")
-        self._users = table("users", f"{_USAGE}, active_days int, sessions int, hours int, {TIER} string", "slot")
-
-    def users_after(self, batch_no: int) -> DataFrame:
-        """The user table after the latest batch or the one before it; empty for batch -1."""
-        return self._users.read([batch_no % 2] if batch_no >= 0 else []).select(*_USER_COLUMNS)
+        self._events = PartitionedTable(spark, f"{root}/events", _EVENTS_SCHEMA, "batch")
+        self._days = PartitionedTable(spark, f"{root}/days", _DAYS_SCHEMA, "batch")
+        self.users = RollingTable(spark, f"{root}/users", _USERS_SCHEMA)
 
     def apply(self, batch_no: int, events: DataFrame) -> Revision:
-        """Apply batch `batch_no`. Numbers must count up from 0 without gaps."""
+        """Apply batch `batch_no`. Numbers must count up from 0."""
         timed = events.where(F.col(EVENT_TIME).isNotNull()).select(USER, EVENT_TIME)
         batch = self._events.put(batch_no, timed)
         if batch_no == 0:
@@ -73,7 +67,7 @@ class UsageLedger:
             touched = checkpoint(active_dates(batch))
             sessions = recut_days(touched, batch, self._events.read(range(batch_no)), self.rule.span_hours)
         days = self._revised_days(batch_no, self._days.put(batch_no, user_days(sessions)))
-        return Revision(self._users.put(batch_no % 2, self._upsert(self.users_after(batch_no - 1), days)), days)
+        return Revision(self.users.write(batch_no, self._upsert(self.users.before(batch_no), days)), days)
 
     def _revised_days(self, batch_no: int, touched: DataFrame) -> DataFrame:
         since = touched.agg(F.min(DATE)).first()[0]
@@ -130,7 +124,7 @@ class UserState:
 
     def read(self) -> DataFrame:
         """One row per user: first and last event, `active_days`, `sessions`, `hours` and tier."""
-        return self._ledger.users_after(len(self.done()) - 1)
+        return self._ledger.users.before(len(self.done()))
 
     def load(self, name: str, events: DataFrame) -> bool:
         """Upsert a batch unless one of this name is done; tell whether it was loaded."""

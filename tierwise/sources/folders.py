@@ -11,12 +11,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The names directly in the folder `path`; none if it does not exist."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+def list_folder(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The names in the folder `path` that start with `prefix`; none if the folder does not exist."""
+    file_system, pattern = _resolve(spark, f"{path}/{prefix}*")
+    return [entry.getPath().getName() for entry in file_system.globStatus(pattern) or []]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

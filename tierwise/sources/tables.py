@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierwise.runtime import session_settings
-from tierwise.sources.folders import list_folder, path_exists
+from tierwise.sources.folders import list_folder, make_folder, path_exists
+
+# Marks a finished version of a `RollingTable`. Spark does not read names that start with an underscore.
+_WRITTEN_BY = "_written-by-batch-"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,7 +55,8 @@ class PartitionedTable:
         if partitions is None:
             folders = [self.path] if path_exists(self.spark, self.path) else []
         else:
-            existing = {f"{self.path}/{name}" for name in list_folder(self.spark, self.path)}
+            names = list_folder(self.spark, self.path, prefix=f"{self.partition_column}=")
+            existing = {f"{self.path}/{name}" for name in names}
             folders = sorted(existing.intersection(map(self._folder, partitions)))
         if not folders:
             return empty_table(self.spark, self.schema)
@@ -106,3 +110,40 @@ class PartitionedTable:
         writer = rows.hint("rebalance", self.partition_column).write.partitionBy(self.partition_column)
         with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
             writer.mode(mode).options(**options).parquet(self.path)
+
+
+@dataclass(frozen=True)
+class RollingTable:
+    """A Parquet table that each numbered batch rewrites from the version before it.
+
+    Two folders take turns, so the version being read is never the one being written. The latest
+    batch can therefore be run again, whether or not it had finished.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str | StructType
+
+    def before(self, batch_no: int) -> DataFrame:
+        """The table as the last earlier batch left it."""
+        folder = self._folder_before(batch_no)
+        return self.spark.read.schema(self.schema).parquet(folder) if folder else empty_table(self.spark, self.schema)
+
+    def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        """Make `rows` the version of this batch and return them as stored."""
+        first, second = self._folders()
+        folder = second if self._folder_before(batch_no) == first else first
+        stored = save_table(rows, folder)
+        make_folder(self.spark, f"{folder}/{_WRITTEN_BY}{batch_no}")
+        return stored
+
+    def _folders(self) -> tuple[str, str]:
+        return f"{self.path}/a", f"{self.path}/b"
+
+    def _folder_before(self, batch_no: int) -> str | None:
+        versions = {
+            int(name.removeprefix(_WRITTEN_BY)): folder
+            for folder in self._folders()
+            for name in list_folder(self.spark, folder, prefix=_WRITTEN_BY)
+        }
+        return versions.get(max((number for number in versions if number < batch_no), default=None))
