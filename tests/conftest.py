@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests import odd_tables
@@ -38,3 +40,23 @@ def no_broadcast(spark):
     """Make every lookup too large to broadcast, as it would be on a full-size log."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, spark):
+    """Run `check(session, **parameters)` for all selected cases of a test, several at a time.
+
+    Small queries spend most of their time waiting for the scheduler. The first case starts them all,
+    each in a session of its own, and every case then waits only for its own outcome.
+    """
+    pool, outcomes = ThreadPoolExecutor(4), {}
+
+    def run(case, check):
+        if case not in outcomes:
+            for item in request.session.items:
+                if item.function is case.function:
+                    outcomes[item] = pool.submit(check, spark.newSession(), **item.callspec.params)
+        outcomes[case].result()
+
+    yield run
+    pool.shutdown(cancel_futures=True)

@@ -30,9 +30,9 @@ _HOUR, _DAY = dt.timedelta(hours=1), dt.timedelta(days=1)
 _MS, _MICRO = dt.timedelta(milliseconds=1), dt.timedelta(microseconds=1)
 
 
-def build() -> dict[str, list[tuple]]:
+def build(seed: int = 11) -> dict[str, list[tuple]]:
     """The rows of every table."""
-    rng = random.Random(11)
+    rng = random.Random(seed)
     log = deliveries(rng)
     return {
         "user_events": log,

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-import io
 import math
 import os
 from pathlib import Path
@@ -59,9 +57,7 @@ def in_order(rows) -> list[tuple]:
 
 def physical_plan(result: DataFrame) -> str:
     """The text of the plan that Spark would run."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def data_files(folder: Path) -> dict[str, bytes]:

@@ -46,6 +46,12 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_line_that_is_not_utf8_is_rejected_rather_than_garbled(spark, tmp_path):
+    # The Latin-1 line is made up for the test.
+    (tmp_path / "a").write_bytes("user,event_timestamp\nécole,2020-03-02 09:00:00".encode("latin-1"))
+    assert rows_of(parse_folder(spark, str(tmp_path)), "line_no", "verdict") == [(1, "header"), (2, "bad_shape")]
+
+
 def test_lines_keep_their_numbers_and_header_when_a_file_is_read_in_many_splits(spark, tmp_path):
     lines = [f"2020-03-02 09:00:00,{n}{' ' * (3000 if n % 100 == 0 else 0)}" for n in range(2, 600)]
     folder = write_files(tmp_path, {name: "\n".join(["event_timestamp,user", *lines]) for name in ("a", "b")})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 
 import pytest
@@ -19,11 +20,14 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("tables", ["generated", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, folders, name, tables):
-    result = QUERIES[name](spark, folders[tables])
-    plan = physical_plan(result)
-    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
-    assert_matches_sql(result, STATEMENTS[name], folders[tables])
+def test_query_equals_its_sql(request, side_by_side, folders, name, tables):
+    def check(spark, name, tables):
+        result = QUERIES[name](spark, folders[tables])
+        plan = physical_plan(result)
+        assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+        assert_matches_sql(result, STATEMENTS[name], folders[tables])
+
+    side_by_side(request.node, check)
 
 
 @pytest.mark.parametrize(
@@ -35,7 +39,10 @@ def test_query_is_the_same_when_its_lookup_is_too_large_to_broadcast(spark, fold
 
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
-def test_estimates_and_models_cope_with_little_or_no_data(spark, folders, name, tables):
-    rows = QUERIES[name](spark, folders[tables]).toArrow().to_pylist()
-    assert all(value == value for row in rows for value in row.values()), "a value is NaN"
-    assert rows or tables == "empty"
+def test_estimates_and_models_cope_with_little_or_no_data(request, side_by_side, folders, name, tables):
+    def check(spark, name, tables):
+        rows = QUERIES[name](spark, folders[tables]).toArrow().to_pylist()
+        assert not any(isinstance(value, float) and math.isnan(value) for row in rows for value in row.values())
+        assert rows or tables == "empty"
+
+    side_by_side(request.node, check)
