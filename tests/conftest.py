@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and with clock changes: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # The tables are tiny, so small pages spare the JVM from clearing memory it never fills.
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",

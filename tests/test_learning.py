@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, odd_tables
 from tests.support import at, data_dir, events_of, frame, in_order, rows_of
+from tierwise.cli import main
 from tierwise.learning.churn import score_churn
 from tierwise.learning.forecast import forecast_report, forecast_tiers
 from tierwise.learning.propensity import score_propensity
@@ -215,3 +216,11 @@ def test_every_week_from_a_users_first_is_labelled_and_the_model_is_written(spar
     assert [row[:4] for row in rows] == in_order((*key, sessions[key], hours[key]) for key in weeks)
     _, weekly_sessions, _, _, transitions = zip(*rows_of(spark.read.parquet(str(tmp_path))))
     assert list(weekly_sessions) == sorted(weekly_sessions) and np.allclose(np.sum(transitions, axis=1), 1)
+
+
+@pytest.mark.parametrize("command", ["learn timeout", "predict tiers --as-of 2020-06-01"])
+def test_models_run_from_the_command_line_on_a_panel(spark, tmp_path, command):
+    panel, output = f"{tmp_path}/panel", f"{tmp_path}/output"
+    main(["panel", "--log", f"{data_dir('sf0.01')}/user_events.parquet", "--output", panel])
+    main([*command.split(), "--log", panel, "--output", output])
+    assert not spark.read.parquet(f"{output}/result").dropna().isEmpty()

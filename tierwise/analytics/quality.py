@@ -10,7 +10,7 @@ from tierwise.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, bucket, utc_dat
 from tierwise.functions.reshape import one_row_each
 from tierwise.functions.tiers import tier_rank
 from tierwise.operators.running import TIME_BLOCK_MS, running_maxima
-from tierwise.operators.sessions import instants, length_ms
+from tierwise.operators.sessions import gather, instants, length_ms
 from tierwise.operators.totals import label_sessions
 from tierwise.rules import STANDARD, TIERS, TierRule
 
@@ -73,20 +73,17 @@ def automation_flags(events: DataFrame, per_minute: int = 30, hours_per_day: int
     ms, times, block_end = F.col("ms"), F.col("times"), (F.col("block") + 1) * TIME_BLOCK_MS
 
     def widen(peak: Column, last: Column) -> Column:
+        """The peak grows by one if this event and the `peak` before it fit into a minute."""
         return F.when(times[last] - times[last - peak] < MINUTE_MS, peak + 1).otherwise(peak)
 
-    blocks = (
-        instants(events)
-        .withColumn("block", F.explode(F.sequence(bucket(ms - MINUTE_MS, TIME_BLOCK_MS), bucket(ms, TIME_BLOCK_MS))))
-        .groupBy("block", USER, DATE)
-        .agg(F.sort_array(F.collect_set(ms)).alias("times"))
-        .select(
-            USER,
-            DATE,
-            F.size(F.filter(times, lambda time: time < block_end)).alias("instants"),
-            F.aggregate(F.sequence(F.lit(0), F.size(times) - 1), F.lit(0), widen).alias("peak"),
-            F.pmod(bucket(times[0], HOUR_MS), F.lit(24)).cast("int").alias("hour"),
-        )
+    blocks_served = F.sequence(bucket(ms - MINUTE_MS, TIME_BLOCK_MS), bucket(ms, TIME_BLOCK_MS))
+    blocked = instants(events).withColumn("block", F.explode(blocks_served))
+    blocks = gather(blocked, [DATE, "block"], "collect_set(ms)", "times").select(
+        USER,
+        DATE,
+        F.size(F.filter(times, lambda time: time < block_end)).alias("instants"),
+        F.aggregate(F.sequence(F.lit(0), F.size(times) - 1), F.lit(0), widen).alias("peak"),
+        F.pmod(bucket(times[0], HOUR_MS), F.lit(24)).cast("int").alias("hour"),
     )
     return (
         blocks.groupBy(USER, DATE)

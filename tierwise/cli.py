@@ -12,11 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.columns import EVENT_TIME, USER
 from tierwise.jobs.erasure import ActivityRecords
+from tierwise.jobs.panel import write_panel
 from tierwise.jobs.reports import export_sessions, report_stored_sessions, run_reports_job
 from tierwise.jobs.session_store import SessionStore
 from tierwise.jobs.session_table import write_session_table
 from tierwise.jobs.uploads import load_uploads
 from tierwise.jobs.user_state import UserState
+from tierwise.learning.churn import score_churn
+from tierwise.learning.forecast import forecast_tiers
+from tierwise.learning.propensity import score_propensity
+from tierwise.learning.rhythms import segment_rhythms
+from tierwise.learning.states import learn_states
+from tierwise.learning.timeout import learn_timeout
 from tierwise.plans import named_queries
 from tierwise.rules import TierRule
 from tierwise.runtime import build_session
@@ -127,6 +134,33 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         job.catch_up()
 
 
+def _panel(spark: SparkSession, args: Arguments) -> None:
+    """Copy the whole histories of a stable share of the users."""
+    write_panel(spark.read.parquet(args.log), args.output, args.share, args.seed)
+
+
+def _learn(spark: SparkSession, args: Arguments) -> None:
+    """Describe a Parquet log with a learned model; the rows go to `result` under the output root."""
+    log, model_path = spark.read.parquet(args.log), f"{args.output}/model"
+    result = {
+        "rhythms": lambda: segment_rhythms(log, model_path),
+        "states": lambda: learn_states(log, model_path),
+        "timeout": lambda: learn_timeout(log),
+    }[args.model]()
+    save_table(result, f"{args.output}/result")
+
+
+def _predict(spark: SparkSession, args: Arguments) -> None:
+    """Predict from a Parquet log as of a date; the rows go to `result` under the output root."""
+    log = spark.read.parquet(args.log)
+    result = {
+        "churn": lambda: score_churn(log, args.as_of, args.output),
+        "propensity": lambda: score_propensity(log, args.as_of, args.output),
+        "tiers": lambda: forecast_tiers(log, args.as_of, f"{args.output}/quality"),
+    }[args.target]()
+    save_table(result, f"{args.output}/result")
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of Parquet tables."""
     _deliver(named_queries()[args.name](spark, args.data), args)
@@ -190,5 +224,12 @@ def _parser() -> argparse.ArgumentParser:
     mode = stream.add_mutually_exclusive_group()
     mode.add_argument("--every", metavar="INTERVAL", help="keep running with a batch per interval, such as '1 minute'")
     mode.add_argument("--finish", action="store_true", help="the feed has ended: release open results too")
+    panel = command("panel", _panel, "log output")
+    panel.add_argument("--share", type=float, default=0.1)
+    panel.add_argument("--seed", type=int, default=0)
+    command("learn", _learn, "log output").add_argument("model", choices=["rhythms", "states", "timeout"])
+    predict = command("predict", _predict, "log output")
+    predict.add_argument("target", choices=["churn", "propensity", "tiers"])
+    predict.add_argument("--as-of", type=dt.date.fromisoformat, required=True, metavar="DATE")
     command("query", _query, "data", result).add_argument("name", choices=named_queries(), metavar="NAME")
     return parser

@@ -43,6 +43,9 @@ class ActivityRecords:
         Returns a receipt per requesting user: `rows_removed`, `rows_kept`, `sessions_left` and the
         tier now held. Only partitions that hold affected rows are rewritten. The log goes last, so
         a run that stops finds the same work to do when it is repeated, and a finished one finds none.
+
+        No erased event is copied anywhere, but the users' old sessions pass through checkpoints in
+        the shared folder, whose expiry should therefore be shorter than the deadline for erasure.
         """
         cutoffs = checkpoint(requests.dropna(subset=USER).groupBy(USER).agg(F.max("requested_at").alias("cutoff")))
         their_rows = lookup_join(self.log.read(), cutoffs, [USER], "inner")

@@ -48,7 +48,7 @@ class _Mixture(NamedTuple):
 def event_gaps(events: DataFrame) -> DataFrame:
     """One `gap_ms` per pair of consecutive distinct times of a user on one date."""
     blocked = instants(events).withColumn("block", bucket(F.col("ms"), TIME_BLOCK_MS))
-    blocks = gather(blocked, [DATE, USER, "block"], "collect_set(ms)", "times")
+    blocks = gather(blocked, [DATE, "block"], "collect_set(ms)", "times")
     ends = blocks.selectExpr(USER, DATE, "times[0] AS first", "element_at(times, -1) AS last")
     between_blocks = F.col("first") - F.lag("last").over(Window.partitionBy(USER, DATE).orderBy("first"))
     within_blocks = blocks.selectExpr(f"explode({gaps_between('times')}) AS gap_ms")

@@ -16,6 +16,10 @@ done in two steps, and both are exact:
    default span, and they are chained into sessions. This shuffle is by user alone, so running
    totals and other per-user steps that follow need no further one.
 
+For example, 01:00-01:05 and 06:00-06:05 are cells of one lane. With events at 01:02, 06:00, 06:01,
+06:03 and 06:04, a session might open at 01:02 or 06:00, the first of their cells, or at 06:03, when
+one from 01:02 has expired. The bursts are therefore 01:02, 06:00-06:01 and 06:03-06:04.
+
 Rows without a time are ignored, times are cut to milliseconds, and null is a user like any other.
 """
 
@@ -125,15 +129,16 @@ def length_ms() -> Column:
     return F.unix_millis(END) - F.unix_millis(START)
 
 
-def gather(frame: DataFrame, keys: list[str], collect: str, name: str) -> DataFrame:
-    """One row per group, with the SQL aggregate `collect` as a sorted array. Groups must be bounded.
+def gather(frame: DataFrame, parts: list[str], collect: str, name: str) -> DataFrame:
+    """One row per user and value of `parts`, with the SQL aggregate `collect` as a sorted array.
 
-    Spark sorts its input to build such arrays, so the groups are led by one number that decides
-    nearly every comparison. Its upper half comes from the first key alone: with the date first, a
-    log in time order stays close to its place in memory.
+    The caller must know the groups to be bounded. Spark sorts its input to build such arrays, so the
+    keys are led by one number that decides nearly every comparison. Its upper half comes from
+    `parts`, which are periods of time, so a log in time order stays close to its place in memory.
     """
-    sort_key = F.expr(f"shiftleft(bigint(hash({keys[0]})), 32) ^ hash({', '.join(keys)}) AS sort_key")
-    return frame.groupBy(sort_key, *keys).agg(F.expr(f"sort_array({collect}) AS {name}")).drop("sort_key")
+    period = f"shiftleft(bigint(hash({', '.join(parts) or 0})), 32)"
+    groups = frame.groupBy(F.expr(f"{period} + hash({USER}) AS sort_key"), USER, *parts)
+    return groups.agg(F.expr(f"sort_array({collect}) AS {name}")).drop("sort_key")
 
 
 def _bursts(
@@ -152,7 +157,7 @@ def _bursts(
     openings = cuts[0] if len(cuts) == 1 else f"sort_array(array_distinct(concat({', '.join(cuts)})))"
     laned = moments.selectExpr("*", f"pmod(ms, {cell_ms * LANES}) div {cell_ms} AS lane")
     return (
-        gather(laned, [DATE, USER, "lane"], collect, "items")
+        gather(laned, [DATE, "lane"], collect, "items")
         .selectExpr("*", f"{openings} AS openings")
         .selectExpr(USER, DATE, f"explode({split_at('items', 'openings')}) AS items")
         .selectExpr("*", f"{time_at.format(0)} AS first", f"{time_at.format('size(items) - 1')} AS last")
@@ -169,7 +174,7 @@ def _chain(bursts: DataFrame, span_hours: int) -> DataFrame:
 def _days(bursts: DataFrame) -> DataFrame:
     """One row per user-day with its `bursts` in time order, each with all of its own columns."""
     fields = ["first", *(name for name in bursts.columns if name not in (USER, DATE, "first"))]
-    return gather(bursts, [DATE, USER], f"collect_list(struct({', '.join(fields)}))", "bursts")
+    return gather(bursts, [DATE], f"collect_list(struct({', '.join(fields)}))", "bursts")
 
 
 def _sessions(days: DataFrame, span_hours: int | str) -> DataFrame:

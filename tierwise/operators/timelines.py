@@ -50,7 +50,7 @@ def sessionize_timelines(
 
 def _walk(times: DataFrame, span_ms: int) -> DataFrame:
     return (
-        gather(times, [USER], "collect_set(ms)", "times")
+        gather(times, [], "collect_set(ms)", "times")
         .selectExpr("*", f"{session_openings('times', 'times[{}]', span_ms)} AS openings")
         .selectExpr(USER, f"explode({split_at('times', 'openings')}) AS times")
         .selectExpr(USER, "times[0] AS first", "element_at(times, -1) AS last")
@@ -78,10 +78,19 @@ def _scan(times: DataFrame, origins: DataFrame, span_ms: int, depth: int) -> Dat
             .select(USER, both_halves)
             .where(F.col("entry").isNotNull())
         )
+    return _with_ends(entries.select(USER, F.col("entry").alias("first")).distinct(), times, span_ms)
 
-    last_chance = entries.select(USER, (F.col("entry") + (span_ms - 1)).alias("ms"))
-    ends = as_of(last_chance, times.select(USER, "ms", F.col("ms").alias("last")), [USER], "ms")
-    return ends.select(USER, (F.col("ms") - (span_ms - 1)).alias("first"), "last")
+
+def _with_ends(starts: DataFrame, times: DataFrame, span_ms: int) -> DataFrame:
+    """Add each session's `last` event. A session reaches into two span-long slots at most."""
+    first, ms = F.col("first"), F.col("ms")
+    slots = starts.withColumn("slot", F.explode(F.array(bucket(first, span_ms), bucket(first, span_ms) + 1)))
+    return (
+        lookup_join(times.withColumn("slot", bucket(ms, span_ms)), checkpoint(slots), [USER, "slot"], "inner")
+        .where((ms - first).between(0, span_ms - 1))
+        .groupBy(USER, "first")
+        .agg(F.max(ms).alias("last"))
+    )
 
 
 def _passages(times: DataFrame, span_ms: int) -> DataFrame:
