@@ -8,6 +8,7 @@ import pytest
 
 from tests import odd_tables
 from tests.support import data_dir
+from tierwise.operators.busy_users import BUSY_EVENTS_SETTING
 from tierwise.runtime import CHECKPOINT_SETTING, build_session, session_settings
 
 
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and with clock changes: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # Low enough for the test tables to have users on both sides of it.
+        BUSY_EVENTS_SETTING: "100",
         # The tables are tiny, so small pages spare the JVM from clearing memory it never fills.
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",

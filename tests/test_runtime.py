@@ -7,6 +7,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support import rows_of
+from tierwise.plans import named_queries
 from tierwise.runtime import CHECKPOINT_SETTING, checkpoint, scratch_folder, session_settings, shared_folder
 
 
@@ -31,3 +33,15 @@ def test_settings_are_put_back_even_after_a_failure(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
         raise ZeroDivisionError
     assert [spark.conf.get(name, None) for name in settings] == ["8", None]
+
+
+@pytest.mark.parametrize("name", ["event_session_tagging", "linked_person_tiers"])
+def test_a_result_survives_the_loss_of_everything_that_executors_hold(spark, folders, no_broadcast, name):
+    result = named_queries()[name](spark, folders["odd"])
+    expected = rows_of(result)
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for stored in list(spark._jsc.getPersistentRDDs().values()):
+        environment.blockManager().master().removeRdd(stored.id(), True)
+    assert rows_of(result) == expected

@@ -16,9 +16,12 @@ from tests import brute_force
 from tests.support import at, data_dir, events_of, frame, in_order, physical_plan, rows_of
 from tierwise import as_events, label_sessions, sessionize
 from tierwise.columns import DATE, END, HOURS, START, USER
+from tierwise.operators import busy_users
 from tierwise.operators import sessions as sessionizer
+from tierwise.operators.busy_users import EVERYBODY, NOBODY
 from tierwise.operators.local_days import label_local_sessions, usable_zones
 from tierwise.operators.timelines import sessionize_timelines
+from tierwise.runtime import session_settings
 from tierwise.sources.tables import load_table
 
 BOUNDS = (USER, START, END, HOURS)
@@ -55,10 +58,16 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def case_sessions(spark):
+@pytest.fixture(params=[1, 100, 10**9], ids=["all thinned", "some thinned", "none thinned"])
+def every_route(request, spark):
+    with session_settings(spark, {busy_users.BUSY_EVENTS_SETTING: str(request.param)}):
+        yield
+
+
+@pytest.fixture(scope="module", params=[EVERYBODY, NOBODY], ids=["thinned", "not thinned"])
+def case_sessions(request, spark):
     events = [(case, at(time)) for case, (times, _) in CASES.items() for time in times]
-    return rows_of(sessionize(events_of(spark, events)), *BOUNDS)
+    return rows_of(sessionize(events_of(spark, events), busy=request.param), *BOUNDS)
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +88,7 @@ def test_boundary_case(case_sessions, case):
 
 
 @pytest.mark.parametrize("span_hours", [1, 5, 7, 24, 1000])
-def test_sessions_equal_a_plain_walk(spark, crowded, span_hours):
+def test_sessions_equal_a_plain_walk(spark, crowded, every_route, span_hours):
     sessions = sessionize(events_of(spark, crowded), span_hours)
     assert rows_of(sessions, *BOUNDS) == brute_force.sessions(crowded, span_hours)
 
@@ -88,23 +97,23 @@ def test_sessions_equal_a_plain_walk(spark, crowded, span_hours):
 @given(st.lists(st.tuples(st.sampled_from([None, "", "a"]), st.integers(0, 9), st.integers(-3, 3)), min_size=20))
 def test_order_repeats_and_partitioning_change_nothing(spark, draws):
     rows = [(user, at("00:02") + dt.timedelta(hours=5 * span, milliseconds=ms)) for user, span, ms in draws]
-    sessions = sessionize(events_of(spark, rows + rows[::-2]).repartition(3))
+    sessions = sessionize(events_of(spark, rows + rows[::-2]).repartition(3), busy="user_id <=> 'a'")
     assert rows_of(sessions, *BOUNDS) == brute_force.sessions(rows)
 
 
-def test_several_spans_at_once_equal_each_alone(spark, crowded):
+def test_several_spans_at_once_equal_each_alone(spark, crowded, every_route):
     sessions = sessionizer.sessionize_each_span(events_of(spark, crowded), [2, 3, 5, 24])
     expected = [(span, *row) for span in (2, 3, 5, 24) for row in brute_force.sessions(crowded, span)]
     assert rows_of(sessions, "span_hours", *BOUNDS) == expected
 
 
-def test_every_row_is_counted_in_exactly_one_session(spark, crowded):
+def test_every_row_is_counted_in_exactly_one_session(spark, crowded, every_route):
     expected = in_order((user, times[0], len(times)) for user, times in brute_force.session_events(crowded))
     assert rows_of(sessionizer.sessionize_with_counts(events_of(spark, crowded)), USER, START, "events") == expected
 
 
 @pytest.mark.parametrize("pause_minutes", [2, 30])
-def test_pauses_equal_a_plain_walk(spark, crowded, pause_minutes):
+def test_pauses_equal_a_plain_walk(spark, crowded, every_route, pause_minutes):
     expected = []
     for user, times in brute_force.session_events(crowded):
         gaps = [(later - earlier) // dt.timedelta(milliseconds=1) for earlier, later in pairwise(times)]
@@ -148,9 +157,20 @@ def test_a_shared_logins_day_shrinks_to_a_bounded_number_of_bursts(spark):
     assert count <= 900 and covered == events.count()
 
 
-def test_labelling_takes_one_pruned_scan_and_two_shuffles_and_no_python(spark):
-    plan = physical_plan(label_sessions(load_table(spark, data_dir("sf0.001"), "user_events")))
-    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2
+def test_busy_users_are_found_from_a_sample(spark, monkeypatch):
+    events = spark.range(900_000).selectExpr("CASE id % 3 WHEN 0 THEN 'kiosk' WHEN 1 THEN string(id) END AS user_id")
+    with session_settings(spark, {busy_users.BUSY_EVENTS_SETTING: "100000"}):
+        assert rows_of(events.where(busy_users.find_busy_users(events)).distinct()) == [(None,), ("kiosk",)]
+        assert busy_users.find_busy_users(events.limit(90_000)) == NOBODY
+        monkeypatch.setattr(busy_users, "_LONGEST_LIST", 1)
+        assert busy_users.find_busy_users(events) == EVERYBODY
+
+
+@pytest.mark.parametrize(("busy_events", "passes"), [(100_000, 1), (100, 2)], ids=["no busy users", "busy users"])
+def test_labelling_takes_one_pruned_scan_and_one_shuffle_per_kind_of_user(spark, busy_events, passes):
+    with session_settings(spark, {busy_users.BUSY_EVENTS_SETTING: str(busy_events)}):
+        plan = physical_plan(label_sessions(load_table(spark, data_dir("sf0.001"), "user_events")))
+    assert plan.count("FileScan") == plan.count("Exchange") == passes
     assert "received_at" not in plan and "Python" not in plan
     assert "PushedFilters: [IsNotNull(event_timestamp)]" in plan
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.columns import EVENT_TIME, TIER, USER
+from tierwise.operators.busy_users import busy_among, estimate_events
 from tierwise.operators.components import connected_components
 from tierwise.operators.joins import join_on, lookup_join
 from tierwise.operators.sessions import sessionize
@@ -36,6 +37,7 @@ def person_tiers(events: DataFrame, persons: DataFrame, rule: TierRule = STANDAR
     timed = events.where(F.col(EVENT_TIME).isNotNull()).select(USER, EVENT_TIME)
     mapping, person = persons.select(USER, PERSON), F.coalesce(PERSON, USER).alias(USER)
     merged = lookup_join(timed, mapping, [USER]).select(person, EVENT_TIME)
-    totals = user_totals(sessionize(merged, rule.span_hours), rule)
+    busy = busy_among(estimate_events(timed).join(mapping, USER, "left").select(person, "events"))
+    totals = user_totals(sessionize(merged, rule.span_hours, busy=busy), rule)
     ids = timed.select(USER).distinct().join(mapping, USER, "left").groupBy(person).agg(F.count("*").alias("ids"))
     return join_on(totals, ids, [USER]).select(F.col(USER).alias(PERSON), "ids", "sessions", "hours", TIER)

@@ -56,7 +56,7 @@ class ActivityRecords:
         )
         removals = dict(tally.where("rows_removed > 0").groupBy(_ARRIVAL_MONTH).sum("rows_removed").collect())
         if removals:
-            self.sessions.rebuild_users(cutoffs.select(USER), their_rows.where(~_is_erased()))
+            self.sessions.rebuild_users(cutoffs.select(USER), checkpoint(their_rows.where(~_is_erased())))
             self._write_reports()
             self._remove_from_log(cutoffs, removals)
         return checkpoint(_receipts(cutoffs.select(USER), tally, self.sessions.read()))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, EVENT_TIME, USER
 from tierwise.functions.clock import midnight, utc_date
+from tierwise.operators.busy_users import find_busy_users
 from tierwise.operators.joins import lookup_join
 from tierwise.operators.sessions import instants, sessionize
 
@@ -38,9 +39,10 @@ def recut_days(days: DataFrame, batch: DataFrame, log: DataFrame, span_hours: in
     A late event can move every later start of its day, so stored sessions are not enough. Only the
     touched range of dates is read from `log`.
     """
-    events = batch.select(USER, EVENT_TIME)
+    new = batch.select(USER, EVENT_TIME)
     first, last = days.agg(F.min(DATE), F.max(DATE)).first()
-    if first is not None:
-        in_range = events_between(log, first, last).select(USER, EVENT_TIME, utc_date(EVENT_TIME).alias(DATE))
-        events = events.unionByName(lookup_join(in_range, days, [USER, DATE], "left_semi").drop(DATE))
-    return sessionize(events, span_hours)
+    if first is None:
+        return sessionize(new, span_hours)
+    nearby = events_between(log, first, last).select(USER, EVENT_TIME)
+    known = lookup_join(nearby.withColumn(DATE, utc_date(EVENT_TIME)), days, [USER, DATE], "left_semi").drop(DATE)
+    return sessionize(new.unionByName(known), span_hours, busy=find_busy_users(new.unionByName(nearby)))

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.columns import EVENT_TIME, USER
-from tierwise.functions.clock import local_date
+from tierwise.functions.clock import local_date, utc_date
+from tierwise.operators.busy_users import find_busy_users
 from tierwise.operators.joins import lookup_join
-from tierwise.operators.totals import label_sessions
+from tierwise.operators.sessions import sessionize
+from tierwise.operators.totals import with_tiers
 from tierwise.rules import STANDARD, TierRule
 
 # IANA names that the JVM knows only under another name.
@@ -24,7 +26,8 @@ def label_local_sessions(events: DataFrame, accounts: DataFrame, rule: TierRule
     Only the dates are local: spans and hours stay elapsed time across clock changes.
     """
     zoned = lookup_join(events.select(USER, EVENT_TIME), usable_zones(accounts), [USER])
-    return label_sessions(zoned, rule, local_date(EVENT_TIME, F.coalesce("time_zone", F.lit("UTC"))))
+    day = F.coalesce(local_date(EVENT_TIME, F.col("time_zone")), utc_date(EVENT_TIME))
+    return with_tiers(sessionize(zoned, rule.span_hours, day, find_busy_users(events)), rule)
 
 
 def usable_zones(accounts: DataFrame) -> DataFrame:

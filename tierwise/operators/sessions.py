@@ -4,17 +4,15 @@ On each date a user's first event opens a session, and so does every event that
 (five hours by default) or more after the open session's *start*. That is not an idle gap, so
 `session_window` does not apply, and each boundary depends on the one before it.
 
-Walking a whole user-day in one place would let a shared login stall the job. The work is therefore
-done in two steps, and both are exact:
-
-1. *Bursts.* Time is divided into cells of a sixtieth of the span, and cells that lie whole spans
-   apart form a lane. A session that opens in one lane also expires in it, so each lane can tell by
-   itself which of its events could open a session, and cuts itself into bursts there. No session
-   boundary falls inside a burst. The group is one lane of one user-day: at most 1.5 million
-   distinct milliseconds at the default span, with repeats removed before the shuffle.
-2. *Sessions.* Only the two ends of each burst move on, at most 900 bursts per user-day at the
-   default span, and they are chained into sessions. This shuffle is by user alone, so running
-   totals and other per-user steps that follow need no further one.
+Events are shuffled once, by user, and each user-day is walked in time order. Running totals and
+other per-user steps that follow need no further shuffle.
+
+A shared login would stall that walk, so the events of busy users are first thinned to *bursts*:
+runs of events that no session boundary can fall inside, of which only the two ends move on. Time is
+divided into cells of a sixtieth of the span, and cells that lie whole spans apart form a *lane*. A
+session that opens in one lane also expires in it, so each lane of a user-day can tell by itself
+which of its events could open a session, and cuts itself into bursts there. At the default span a
+lane holds at most 1.5 million distinct milliseconds, and a user-day at most 900 bursts.
 
 For example, 01:00-01:05 and 06:00-06:05 are cells of one lane. With events at 01:02, 06:00, 06:01,
 06:03 and 06:04, a session might open at 01:02 or 06:00, the first of their cells, or at 06:03, when
@@ -26,7 +24,7 @@ Rows without a time are ignored, times are cut to milliseconds, and null is a us
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +32,8 @@ from pyspark.sql import functions as F
 from tierwise.columns import DATE, END, EVENT_TIME, HOURS, START, USER
 from tierwise.functions.clock import HOUR_MS, MINUTE_MS, utc_date
 from tierwise.functions.runs import array_sum, burst_openings, gaps_between, session_openings, split_at
-from tierwise.rules import STANDARD
+from tierwise.operators.busy_users import NOBODY, find_busy_users
+from tierwise.rules import STANDARD, checked_span
 
 LANES = 60
 
@@ -47,34 +46,46 @@ _SHORTEST_SPAN_CHAINED_BY_USER = 4
 SESSION_COLUMNS = (USER, DATE, START, END, HOURS)
 
 
-def sessionize(events: DataFrame, span_hours: int = STANDARD.span_hours, day: Column | None = None) -> DataFrame:
+def sessionize(
+    events: DataFrame, span_hours: int = STANDARD.span_hours, day: Column | None = None, busy: str | None = None
+) -> DataFrame:
     """One row per session: user, date, first event, last event and completed hours.
 
     `day` gives the date of each event; the default is its UTC date.
+
+    `busy` is the condition for users to thin. By default `find_busy_users` is run on `events`, which
+    are then read once more for the busy users, if any, and once for the others. Where they are
+    costly to compute, find the busy users further upstream, or pass `EVERYBODY` for a single read.
     """
-    bursts = _bursts(instants(events, day), [span_hours]).drop("items")
+    bursts = _thin_busy_users(instants(events, day), lambda moments: _bursts(moments, [span_hours]), busy)
     return _chain(bursts, span_hours).drop("bursts")
 
 
 def sessionize_stream(events: DataFrame, span_hours: int = STANDARD.span_hours) -> DataFrame:
-    """`sessionize` for a watermarked stream: a date's sessions appear once the watermark passes it."""
+    """`sessionize` for a watermarked stream: a date's sessions appear once the watermark passes it.
+
+    Anybody may turn busy while a stream runs, so everybody is thinned.
+    """
     bursts = _bursts(instants(events, F.window(EVENT_TIME, "1 day")), [span_hours]).drop("items")
     return _sessions(_days(bursts), span_hours).withColumn(DATE, utc_date(START)).drop("bursts")
 
 
 def sessionize_each_span(events: DataFrame, spans_hours: Sequence[int]) -> DataFrame:
     """The sessions under several spans, told apart by `span_hours`, for the shuffles of one."""
-    spans = sorted(set(spans_hours))
-    days = _days(_bursts(instants(events), spans).drop("items"))
+    spans = sorted(set(map(checked_span, spans_hours)))
+    days = _days(_thin_busy_users(instants(events), lambda moments: _bursts(moments, spans)))
     return _sessions(days.withColumn("span_hours", F.explode(F.lit(spans))), "span_hours").drop("bursts")
 
 
 def sessionize_with_counts(events: DataFrame, span_hours: int = STANDARD.span_hours) -> DataFrame:
     """Sessions with `events`, the number of rows in each, repeats included."""
-    counted = instants(events).groupBy("ms", USER, DATE).agg(F.count("*").alias("events"))
-    bursts = _bursts(counted, [span_hours], collect="collect_list(struct(ms, events))", time_at="items[{}].ms")
-    bursts = bursts.selectExpr("*", f"{array_sum('items.events')} AS events").drop("items")
-    sessions = _chain(bursts, span_hours)
+
+    def thin(moments: DataFrame) -> DataFrame:
+        counted = moments.groupBy("ms", USER, DATE).agg(F.count("*").alias("events"))
+        bursts = _bursts(counted, [span_hours], collect="collect_list(struct(ms, events))", time_at="items[{}].ms")
+        return bursts.selectExpr("*", f"{array_sum('items.events')} AS events")
+
+    sessions = _chain(_thin_busy_users(instants(events), thin, of_lone_event=["1L AS events"]), span_hours)
     return sessions.selectExpr(*SESSION_COLUMNS, f"{array_sum('bursts.events')} AS events")
 
 
@@ -83,17 +94,18 @@ def sessionize_with_pauses(
 ) -> DataFrame:
     """Sessions with their length divided into pauses and activity.
 
-    A gap between consecutive events is a pause if it lasts `pause_minutes` or more. The added
-    columns are `pauses`, `idle_ms` (their sum), `busy_ms` (the rest) and `longest_gap_ms`. Gaps
-    within a burst are measured in its lane, and those between bursts in the session.
+    A gap between consecutive distinct times is a pause if it lasts `pause_minutes` or more. The
+    added columns are `pauses`, `idle_ms` (their sum), `busy_ms` (the rest) and `longest_gap_ms`.
+    Gaps within a burst are measured in its lane, and those between bursts in the session.
     """
-    pauses = f"filter(gaps, gap -> gap >= {pause_minutes * MINUTE_MS})"
-    bursts = (
-        _bursts(instants(events), [span_hours])
-        .selectExpr("*", f"{gaps_between('items')} AS gaps")
-        .selectExpr("*", f"size({pauses}) AS pauses", f"{array_sum(pauses)} AS idle_ms", "array_max(gaps) AS longest")
-        .drop("items", "gaps")
-    )
+    pauses = f"filter(gaps, gap -> gap >= {max(math.ceil(pause_minutes * MINUTE_MS), 1)})"
+
+    def thin(moments: DataFrame) -> DataFrame:
+        measures = [f"size({pauses}) AS pauses", f"{array_sum(pauses)} AS idle_ms", "array_max(gaps) AS longest"]
+        gaps = _bursts(moments, [span_hours]).selectExpr("*", f"{gaps_between('items')} AS gaps")
+        return gaps.selectExpr("*", *measures)
+
+    bursts = _thin_busy_users(instants(events), thin, of_lone_event=["0 AS pauses", "0L AS idle_ms", "0L AS longest"])
     return (
         _chain(bursts, span_hours)
         .selectExpr("*", f"{gaps_between('bursts', 'later.first - earlier.last')} AS gaps")
@@ -141,6 +153,21 @@ def gather(frame: DataFrame, parts: list[str], collect: str, name: str) -> DataF
     return groups.agg(F.expr(f"sort_array({collect}) AS {name}")).drop("sort_key")
 
 
+def _thin_busy_users(
+    moments: DataFrame,
+    thin: Callable[[DataFrame], DataFrame],
+    busy: str | None = None,
+    of_lone_event: Sequence[str] = (),
+) -> DataFrame:
+    """The bursts that `thin` makes for busy users, and one for each event of everybody else.
+
+    `of_lone_event` is SQL for any further columns that `thin` gives a burst.
+    """
+    busy = busy or find_busy_users(moments)
+    lone = moments.where(f"NOT ({busy})").selectExpr(USER, DATE, "ms AS first", "ms AS last", *of_lone_event)
+    return lone if busy == NOBODY else lone.union(thin(moments.where(busy)).select(*lone.columns))
+
+
 def _bursts(
     moments: DataFrame, spans_hours: Sequence[int], collect: str = "collect_set(ms)", time_at: str = "items[{}]"
 ) -> DataFrame:
@@ -149,9 +176,7 @@ def _bursts(
     `collect` aggregates a lane into one item per distinct millisecond, and `time_at` reads an
     item's time. By default the items are the times themselves.
     """
-    if min(spans_hours) < 1:
-        raise ValueError(f"a session span must be at least 1 hour, not {min(spans_hours)}")
-    spans_ms = sorted({min(hours, LONGEST_DAY_HOURS) * HOUR_MS for hours in spans_hours})
+    spans_ms = sorted({min(checked_span(hours), LONGEST_DAY_HOURS) * HOUR_MS for hours in spans_hours})
     cell_ms = math.gcd(*spans_ms) // LANES
     cuts = [burst_openings("items", time_at, span_ms, cell_ms) for span_ms in spans_ms]
     openings = cuts[0] if len(cuts) == 1 else f"sort_array(array_distinct(concat({', '.join(cuts)})))"
@@ -166,7 +191,7 @@ def _bursts(
 
 def _chain(bursts: DataFrame, span_hours: int) -> DataFrame:
     """Bursts to sessions, shuffled by user where a user's bursts are few and else by user-day."""
-    if span_hours >= _SHORTEST_SPAN_CHAINED_BY_USER:
+    if checked_span(span_hours) >= _SHORTEST_SPAN_CHAINED_BY_USER:
         bursts = bursts.repartition(USER)
     return _sessions(_days(bursts), span_hours)
 

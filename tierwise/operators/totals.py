@@ -70,9 +70,9 @@ def with_tiers(sessions: DataFrame, rule: TierRule = STANDARD) -> DataFrame:
     )
 
 
-def label_sessions(events: DataFrame, rule: TierRule = STANDARD, day: Column | None = None) -> DataFrame:
+def label_sessions(events: DataFrame, rule: TierRule = STANDARD) -> DataFrame:
     """Events to sessions with their running totals and tiers."""
-    return with_tiers(sessionize(events, rule.span_hours, day), rule)
+    return with_tiers(sessionize(events, rule.span_hours), rule)
 
 
 def user_days(sessions: DataFrame) -> DataFrame:

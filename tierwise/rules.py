@@ -15,6 +15,13 @@ TIERS = tuple(TIER_COLUMNS)
 ACTIVE, ENGAGED, POWER, ULTRA = TIERS
 
 
+def checked_span(span_hours: int) -> int:
+    """The span itself, if sessions can be cut by it."""
+    if span_hours < 1:
+        raise ValueError(f"a session span must be at least 1 hour, not {span_hours}")
+    return span_hours
+
+
 @dataclass(frozen=True)
 class TierRule:
     """How events become sessions and sessions earn tiers.
@@ -34,8 +41,7 @@ class TierRule:
     lookback_days: int | None = None
 
     def __post_init__(self) -> None:
-        if self.span_hours < 1:
-            raise ValueError(f"span_hours must be at least 1, not {self.span_hours}")
+        checked_span(self.span_hours)
         if self.lookback_days is not None and self.lookback_days < 1:
             raise ValueError(f"lookback_days must be at least 1 or None, not {self.lookback_days}")
 
