@@ -7,19 +7,29 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, USER
 from tierwise.functions.clock import period_start
+from tierwise.operators.busy_users import find_busy_users
 from tierwise.operators.dates import active_dates, last_event_date
 from tierwise.operators.sessions import instants
 from tierwise.operators.spells import count_spells, pivot_users
 
 
 def summarise_user_days(events: DataFrame) -> DataFrame:
-    """Per user and date: the first and last event, the rows, and their distinct milliseconds."""
-    return instants(events).groupBy(USER, DATE).agg(
-        F.timestamp_millis(F.min("ms")).alias("first_event"),
-        F.timestamp_millis(F.max("ms")).alias("last_event"),
-        F.count("*").alias("events"),
-        F.count_distinct("ms").alias("instants"),
-    )
+    """Per user and date: the first and last event, the rows, and their distinct milliseconds.
+
+    Spark counts distinct values with two shuffles, the first of them by value. Only busy users need
+    to be spread like that; for the others one shuffle by user is enough.
+    """
+
+    def summarise(moments: DataFrame) -> DataFrame:
+        return moments.groupBy(USER, DATE).agg(
+            F.timestamp_millis(F.min("ms")).alias("first_event"),
+            F.timestamp_millis(F.max("ms")).alias("last_event"),
+            F.count("*").alias("events"),
+            F.count_distinct("ms").alias("instants"),
+        )
+
+    moments, busy = instants(events), find_busy_users(events)
+    return summarise(moments.where(f"NOT ({busy})").repartition(USER)).unionByName(summarise(moments.where(busy)))
 
 
 def rolling_users(events: DataFrame, spans_days: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
