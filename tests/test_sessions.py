@@ -166,11 +166,11 @@ def test_busy_users_are_found_from_a_sample(spark, monkeypatch):
         assert busy_users.find_busy_users(events) == EVERYBODY
 
 
-@pytest.mark.parametrize(("busy_events", "passes"), [(100_000, 1), (100, 2)], ids=["no busy users", "busy users"])
-def test_labelling_takes_one_pruned_scan_and_one_shuffle_per_kind_of_user(spark, busy_events, passes):
+@pytest.mark.parametrize(("busy_events", "scans", "shuffles"), [(100_000, 1, 1), (100, 2, 3)])
+def test_labelling_takes_one_pruned_scan_and_one_shuffle_unless_users_are_busy(spark, busy_events, scans, shuffles):
     with session_settings(spark, {busy_users.BUSY_EVENTS_SETTING: str(busy_events)}):
         plan = physical_plan(label_sessions(load_table(spark, data_dir("sf0.001"), "user_events")))
-    assert plan.count("FileScan") == plan.count("Exchange") == passes
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (scans, shuffles)
     assert "received_at" not in plan and "Python" not in plan
     assert "PushedFilters: [IsNotNull(event_timestamp)]" in plan
 

@@ -7,12 +7,15 @@ On each date a user's first event opens a session, and so does every event that
 Events are shuffled once, by user, and each user-day is walked in time order. Running totals and
 other per-user steps that follow need no further shuffle.
 
-A shared login would stall that walk, so the events of busy users are first thinned to *bursts*:
-runs of events that no session boundary can fall inside, of which only the two ends move on. Time is
-divided into cells of a sixtieth of the span, and cells that lie whole spans apart form a *lane*. A
-session that opens in one lane also expires in it, so each lane of a user-day can tell by itself
-which of its events could open a session, and cuts itself into bursts there. At the default span a
-lane holds at most 1.5 million distinct milliseconds, and a user-day at most 900 bursts.
+A shared login would stall that walk, so the sessions of busy users are cut beforehand, in parallel,
+and enter the shuffle in place of their events. That rests on *bursts*: runs of events that no session
+boundary can fall inside, so that only their two ends matter. One event is a burst, and so is a whole
+session.
+
+To find bursts, time is divided into cells of a sixtieth of the span, and cells that lie whole spans
+apart form a *lane*. A session that opens in one lane also expires in it, so each lane of a user-day
+can tell by itself which of its events could open a session, and cuts itself there. At the default
+span a lane holds at most 1.5 million distinct milliseconds, and a user-day at most 900 bursts.
 
 For example, 01:00-01:05 and 06:00-06:05 are cells of one lane. With events at 01:02, 06:00, 06:01,
 06:03 and 06:04, a session might open at 01:02 or 06:00, the first of their cells, or at 06:03, when
@@ -40,9 +43,6 @@ LANES = 60
 # No calendar day in any zone is longer, so greater spans all give one session per day.
 LONGEST_DAY_HOURS = 48
 
-# Shorter spans make finer cells, and a shared login then has thousands of bursts a day.
-_SHORTEST_SPAN_CHAINED_BY_USER = 4
-
 SESSION_COLUMNS = (USER, DATE, START, END, HOURS)
 
 
@@ -53,40 +53,47 @@ def sessionize(
 
     `day` gives the date of each event; the default is its UTC date.
 
-    `busy` is the condition for users to thin. By default `find_busy_users` is run on `events`, which
+    `busy` is the condition for busy users. By default `find_busy_users` is run on `events`, which
     are then read once more for the busy users, if any, and once for the others. Where they are
     costly to compute, find the busy users further upstream, or pass `EVERYBODY` for a single read.
     """
-    bursts = _thin_busy_users(instants(events, day), lambda moments: _bursts(moments, [span_hours]), busy)
-    return _chain(bursts, span_hours).drop("bursts")
+
+    def cut_in_parallel(moments: DataFrame) -> DataFrame:
+        return _chain(_days(_bursts(moments, [span_hours])), span_hours)
+
+    bursts = _thin_busy_users(instants(events, day), cut_in_parallel, busy)
+    return _as_sessions(_chain(_days(bursts.repartition(USER)), span_hours))
 
 
 def sessionize_stream(events: DataFrame, span_hours: int = STANDARD.span_hours) -> DataFrame:
     """`sessionize` for a watermarked stream: a date's sessions appear once the watermark passes it.
 
-    Anybody may turn busy while a stream runs, so everybody is thinned.
+    Anybody may turn busy while a stream runs, so everybody is treated as busy.
     """
-    bursts = _bursts(instants(events, F.window(EVENT_TIME, "1 day")), [span_hours]).drop("items")
-    return _sessions(_days(bursts), span_hours).withColumn(DATE, utc_date(START)).drop("bursts")
+    bursts = _bursts(instants(events, F.window(EVENT_TIME, "1 day")), [span_hours])
+    return _as_sessions(_chain(_days(bursts), span_hours)).withColumn(DATE, utc_date(START))
 
 
 def sessionize_each_span(events: DataFrame, spans_hours: Sequence[int]) -> DataFrame:
-    """The sessions under several spans, told apart by `span_hours`, for the shuffles of one."""
+    """The sessions under several spans, told apart by `span_hours`, from one shuffle by user-day."""
     spans = sorted(set(map(checked_span, spans_hours)))
     days = _days(_thin_busy_users(instants(events), lambda moments: _bursts(moments, spans)))
-    return _sessions(days.withColumn("span_hours", F.explode(F.lit(spans))), "span_hours").drop("bursts")
+    return _as_sessions(_chain(days.withColumn("span_hours", F.explode(F.lit(spans))), "span_hours"), "span_hours")
 
 
 def sessionize_with_counts(events: DataFrame, span_hours: int = STANDARD.span_hours) -> DataFrame:
     """Sessions with `events`, the number of rows in each, repeats included."""
 
-    def thin(moments: DataFrame) -> DataFrame:
+    def chain(bursts: DataFrame) -> DataFrame:
+        return _chain(_days(bursts, "events"), span_hours).selectExpr("*", f"{array_sum('bursts.events')} AS events")
+
+    def cut_in_parallel(moments: DataFrame) -> DataFrame:
         counted = moments.groupBy("ms", USER, DATE).agg(F.count("*").alias("events"))
         bursts = _bursts(counted, [span_hours], collect="collect_list(struct(ms, events))", time_at="items[{}].ms")
-        return bursts.selectExpr("*", f"{array_sum('items.events')} AS events")
+        return chain(bursts.selectExpr("*", f"{array_sum('items.events')} AS events"))
 
-    sessions = _chain(_thin_busy_users(instants(events), thin, of_lone_event=["1L AS events"]), span_hours)
-    return sessions.selectExpr(*SESSION_COLUMNS, f"{array_sum('bursts.events')} AS events")
+    bursts = _thin_busy_users(instants(events), cut_in_parallel, of_lone_event=["1L AS events"])
+    return _as_sessions(chain(bursts.repartition(USER)), "events")
 
 
 def sessionize_with_pauses(
@@ -96,28 +103,28 @@ def sessionize_with_pauses(
 
     A gap between consecutive distinct times is a pause if it lasts `pause_minutes` or more. The
     added columns are `pauses`, `idle_ms` (their sum), `busy_ms` (the rest) and `longest_gap_ms`.
-    Gaps within a burst are measured in its lane, and those between bursts in the session.
+    Gaps within a burst are measured in its lane, and those between bursts when they are chained.
     """
     pauses = f"filter(gaps, gap -> gap >= {max(math.ceil(pause_minutes * MINUTE_MS), 1)})"
+    measures = ("pauses", "idle_ms", "longest_gap_ms")
+
+    def chain(bursts: DataFrame) -> DataFrame:
+        sessions = _chain(_days(bursts, *measures), span_hours)
+        return sessions.selectExpr("*", f"{gaps_between('bursts', 'later.first - earlier.last')} AS gaps").selectExpr(
+            "*",
+            f"size({pauses}) + {array_sum('bursts.pauses')} AS pauses",
+            f"{array_sum(pauses)} + {array_sum('bursts.idle_ms')} AS idle_ms",
+            "greatest(array_max(gaps), array_max(bursts.longest_gap_ms), 0) AS longest_gap_ms",
+        )
 
-    def thin(moments: DataFrame) -> DataFrame:
-        measures = [f"size({pauses}) AS pauses", f"{array_sum(pauses)} AS idle_ms", "array_max(gaps) AS longest"]
-        gaps = _bursts(moments, [span_hours]).selectExpr("*", f"{gaps_between('items')} AS gaps")
-        return gaps.selectExpr("*", *measures)
+    def cut_in_parallel(moments: DataFrame) -> DataFrame:
+        bursts = _bursts(moments, [span_hours]).selectExpr("*", f"{gaps_between('items')} AS gaps")
+        within = [f"size({pauses}) AS pauses", f"{array_sum(pauses)} AS idle_ms", "array_max(gaps) AS longest_gap_ms"]
+        return chain(bursts.selectExpr("*", *within))
 
-    bursts = _thin_busy_users(instants(events), thin, of_lone_event=["0 AS pauses", "0L AS idle_ms", "0L AS longest"])
-    return (
-        _chain(bursts, span_hours)
-        .selectExpr("*", f"{gaps_between('bursts', 'later.first - earlier.last')} AS gaps")
-        .selectExpr("*", f"{array_sum(pauses)} + {array_sum('bursts.idle_ms')} AS idle_ms")
-        .selectExpr(
-            *SESSION_COLUMNS,
-            f"CAST(size({pauses}) + {array_sum('bursts.pauses')} AS INT) AS pauses",
-            "idle_ms",
-            f"unix_millis({END}) - unix_millis({START}) - idle_ms AS busy_ms",
-            "greatest(array_max(gaps), array_max(bursts.longest), 0) AS longest_gap_ms",
-        )
-    )
+    bursts = _thin_busy_users(instants(events), cut_in_parallel, of_lone_event=[f"0L AS {name}" for name in measures])
+    results = ("int(pauses) AS pauses", "idle_ms", "last - first - idle_ms AS busy_ms", "longest_gap_ms")
+    return _as_sessions(chain(bursts.repartition(USER)), *results)
 
 
 def instants(events: DataFrame, day: Column | None = None) -> DataFrame:
@@ -189,24 +196,24 @@ def _bursts(
     )
 
 
-def _chain(bursts: DataFrame, span_hours: int) -> DataFrame:
-    """Bursts to sessions, shuffled by user where a user's bursts are few and else by user-day."""
-    if checked_span(span_hours) >= _SHORTEST_SPAN_CHAINED_BY_USER:
-        bursts = bursts.repartition(USER)
-    return _sessions(_days(bursts), span_hours)
-
+def _days(bursts: DataFrame, *measures: str) -> DataFrame:
+    """One row per user-day with its `bursts` in time order, each with its ends and `measures`."""
+    return gather(bursts, [DATE], f"collect_list(struct({', '.join(['first', 'last', *measures])}))", "bursts")
 
-def _days(bursts: DataFrame) -> DataFrame:
-    """One row per user-day with its `bursts` in time order, each with all of its own columns."""
-    fields = ["first", *(name for name in bursts.columns if name not in (USER, DATE, "first"))]
-    return gather(bursts, [DATE], f"collect_list(struct({', '.join(fields)}))", "bursts")
 
+def _chain(days: DataFrame, span_hours: int | str) -> DataFrame:
+    """One row per session, with its `first` and `last` millisecond and the `bursts` that make it up.
 
-def _sessions(days: DataFrame, span_hours: int | str) -> DataFrame:
-    """One row per session, with `bursts` narrowed to those that make it up."""
-    openings = session_openings("bursts", "bursts[{}].first", f"{span_hours} * {HOUR_MS}L")
+    The span is a number of hours, or the name of a column that holds it.
+    """
+    hours = span_hours if isinstance(span_hours, str) else checked_span(span_hours)
+    openings = session_openings("bursts", "bursts[{}].first", f"{hours} * {HOUR_MS}L")
     return (
         days.selectExpr("*", f"{openings} AS openings")
         .selectExpr("* EXCEPT (bursts, openings)", f"explode({split_at('bursts', 'openings')}) AS bursts")
-        .selectExpr("*", *session_bounds("bursts[0].first", "element_at(bursts, -1).last"))
+        .selectExpr("*", "bursts[0].first AS first", "element_at(bursts, -1).last AS last")
     )
+
+
+def _as_sessions(chained: DataFrame, *more: str) -> DataFrame:
+    return chained.selectExpr(USER, DATE, *session_bounds("first", "last"), *more)

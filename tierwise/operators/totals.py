@@ -71,7 +71,7 @@ def with_tiers(sessions: DataFrame, rule: TierRule = STANDARD) -> DataFrame:
 
 
 def label_sessions(events: DataFrame, rule: TierRule = STANDARD) -> DataFrame:
-    """Events to sessions with their running totals and tiers."""
+    """Events to sessions with their running totals and tiers. Only the search for busy users runs at once."""
     return with_tiers(sessionize(events, rule.span_hours), rule)
 
 
