@@ -109,6 +109,7 @@ def test_written_text_and_its_exact_way_back(spark, tmp_path):
         ('"\n\n"', None): '"""\n\n""",',
         ("a\rb\r\n", None): '"a\rb\r\n",',
         ("🦉\t", None): "🦉\t,",
+        ("a\0b", None): "a\0b,",
         (None, None): ",",
     }
     rows = [(n, *row) for n, row in enumerate(records)]

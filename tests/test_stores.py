@@ -121,6 +121,15 @@ def test_user_state_survives_a_stop_and_counts_no_batch_twice(spark, tmp_path):
     assert rows_of(state.read()) == user_rows(LOG + LATE)
 
 
+def test_the_ledger_opens_only_batches_that_reach_the_new_events(spark, tmp_path):
+    ledger = UsageLedger(spark, str(tmp_path))
+    batches = [LOG[:2], LOG[2:3], [], LOG[3:4]]
+    for number, events in enumerate(batches):
+        revision = ledger.apply(number, events_of(spark, events))
+    assert {path.split("/")[-2] for path in revision.days.inputFiles()} == {"batch=1", "batch=3"}
+    assert rows_of(revision.users) == user_rows(LOG[:4])
+
+
 def test_loading_by_quarter_skips_finished_quarters_unless_they_have_grown(spark, tmp_path):
     log = [(user, time, at("2020-03-31 23:59:59.999999")) for user, time in LOG] + [(*LATE[0], at("2020-10-01"))]
     state = UserState(spark, str(tmp_path))

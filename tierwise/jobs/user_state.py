@@ -17,6 +17,7 @@ from tierwise.operators.sessions import sessionize
 from tierwise.operators.totals import user_days
 from tierwise.rules import STANDARD, TierRule
 from tierwise.runtime import checkpoint
+from tierwise.sources.folders import list_folder, make_folder
 from tierwise.sources.tables import PartitionedTable, RollingTable, distinct_values, read_or_empty
 
 _SEEN = "first_event timestamp, last_event timestamp"
@@ -39,10 +40,11 @@ class Revision(NamedTuple):
 
 
 class UsageLedger:
-    """The three tables under `root` from which numbered batches update the users' totals.
+    """What is kept under `root` so that numbered batches can update the users' totals.
 
     - `events` keeps each batch, since a late event makes its whole user-day be cut again.
     - `days` keeps each batch's version of the user-days that it touched; the latest one counts.
+    - `reach` names each batch's last event date, so that batches too old to matter are never opened.
     - `users` holds the totals, which each batch rewrites from the version before it.
 
     A batch writes only its own partitions and reads only those of earlier batches, so the latest
@@ -53,37 +55,33 @@ class UsageLedger:
     def __init__(self, spark: SparkSession, root: str, rule: TierRule = STANDARD):
         rule.require_lifetime()
         self.rule = rule
+        self.users = RollingTable(spark, f"{root}/users", _USERS_SCHEMA)
+        self._spark = spark
         self._events = PartitionedTable(spark, f"{root}/events", _EVENTS_SCHEMA, "batch")
         self._days = PartitionedTable(spark, f"{root}/days", _DAYS_SCHEMA, "batch")
-        self.users = RollingTable(spark, f"{root}/users", _USERS_SCHEMA)
+        self._reach = f"{root}/reach"
 
     def apply(self, batch_no: int, events: DataFrame) -> Revision:
-        """Apply batch `batch_no`. Numbers must count up from 0."""
-        timed = events.where(F.col(EVENT_TIME).isNotNull()).select(USER, EVENT_TIME)
-        batch = self._events.put(batch_no, timed)
-        if batch_no == 0:
-            sessions = sessionize(batch, self.rule.span_hours)
-        else:
+        """Apply batch `batch_no`. Numbers must rise from batch to batch."""
+        batch = self._events.put(batch_no, events.where(F.col(EVENT_TIME).isNotNull()).select(USER, EVENT_TIME))
+        first, last = batch.agg(utc_date(F.min(EVENT_TIME)), utc_date(F.max(EVENT_TIME))).first()
+        earlier = self._batches_reaching(first, before=batch_no) if first else []
+        if last:
+            make_folder(self._spark, f"{self._reach}/batch_{batch_no}_{last}")
+
+        if earlier:
             touched = checkpoint(active_dates(batch))
-            sessions = recut_days(touched, batch, self._events.read(range(batch_no)), self.rule.span_hours)
-        days = self._revised_days(batch_no, self._days.put(batch_no, user_days(sessions)))
+            sessions = recut_days(touched, batch, self._events.read(earlier), self.rule.span_hours)
+        else:
+            sessions = sessionize(batch, self.rule.span_hours)
+        touched_users = self._days.put(batch_no, user_days(sessions)).select(USER).distinct()
+        versions = self._days.read([*earlier, batch_no]).where(F.col(DATE) >= F.lit(first))
+        days = _old_and_new(lookup_join(versions, touched_users, [USER], "left_semi"), batch_no)
         return Revision(self.users.write(batch_no, self._upsert(self.users.before(batch_no), days)), days)
 
-    def _revised_days(self, batch_no: int, touched: DataFrame) -> DataFrame:
-        since = touched.agg(F.min(DATE)).first()[0]
-        versions = self._days.read(range(batch_no + 1)).where(F.col(DATE) >= F.lit(since))
-        earlier_batch = F.when(F.col("batch") < batch_no, F.col("batch"))
-        return (
-            lookup_join(versions, touched.select(USER).distinct(), [USER], "left_semi")
-            .repartition(USER)
-            .groupBy(USER, DATE)
-            .agg(
-                F.min("first_event").alias("first_event"),
-                F.max("last_event").alias("last_event"),
-                *(F.max_by(name, "batch").alias(name) for name in ("sessions", "hours")),
-                *(F.zeroifnull(F.max_by(name, earlier_batch)).alias(f"old_{name}") for name in ("sessions", "hours")),
-            )
-        )
+    def _batches_reaching(self, date: dt.date, before: int) -> list[int]:
+        entries = (name.split("_") for name in list_folder(self._spark, self._reach, prefix="batch_"))
+        return [int(number) for _, number, last in entries if int(number) < before and last >= date.isoformat()]
 
     def _upsert(self, users: DataFrame, days: DataFrame) -> DataFrame:
         gains = days.select(
@@ -106,6 +104,21 @@ class UsageLedger:
         )
 
 
+def _old_and_new(versions: DataFrame, batch_no: int) -> DataFrame:
+    """Reduce the versions of each user-day to the latest one and the latest before this batch."""
+    earlier_batch = F.when(F.col("batch") < batch_no, F.col("batch"))
+    return (
+        versions.repartition(USER)
+        .groupBy(USER, DATE)
+        .agg(
+            F.min("first_event").alias("first_event"),
+            F.max("last_event").alias("last_event"),
+            *(F.max_by(name, "batch").alias(name) for name in ("sessions", "hours")),
+            *(F.zeroifnull(F.max_by(name, earlier_batch)).alias(f"old_{name}") for name in ("sessions", "hours")),
+        )
+    )
+
+
 class UserState:
     """A `UsageLedger` fed with named batches, with a record of those that are done.
 

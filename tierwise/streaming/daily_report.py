@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierwise.columns import DATE, USER
+from tierwise.columns import DATE, RECEIVED_AT, USER
 from tierwise.functions.clock import period_start
 from tierwise.functions.tiers import tier_of
 from tierwise.jobs.user_state import Revision, UsageLedger
 from tierwise.operators.joins import join_on
 from tierwise.operators.reports import DAILY_SCHEMA
 from tierwise.rules import STANDARD, TIER_COLUMNS, TierRule
-from tierwise.sources.tables import PartitionedTable
+from tierwise.runtime import checkpoint
+from tierwise.sources.tables import PartitionedTable, RollingTable
 from tierwise.streaming.control import StreamJob, triggered
 from tierwise.streaming.feed import EventFeed
 
@@ -24,8 +25,8 @@ class DailyReportStream(StreamJob):
     """Upserts the dates that each batch changes into `<root>/report`, partitioned by month.
 
     With no limit on lateness the state is the whole history, so it lives in a `UsageLedger` on
-    storage and not in the executors. Each batch stores what it adds to and takes from each date's
-    counts, and a date's row is the sum of these, so a replayed batch is not counted twice.
+    storage and not in the executors. Each batch applies its changes to the counts as the batch
+    before left them, so a replayed batch is not counted twice.
     """
 
     def __init__(self, feed: EventFeed, root: str, rule: TierRule = STANDARD):
@@ -35,7 +36,7 @@ class DailyReportStream(StreamJob):
         self.rule = rule
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        writer = self.feed.stream().drop("received_at").writeStream.foreachBatch(self.apply_batch)
+        writer = self.feed.stream().drop(RECEIVED_AT).writeStream.foreachBatch(self.apply_batch)
         return [triggered(writer, f"{self.root}/checkpoints/report", every).start()]
 
     def report(self) -> DataFrame:
@@ -46,11 +47,14 @@ class DailyReportStream(StreamJob):
         """Bring the ledger and the report up to date with one batch."""
         spark = events.sparkSession
         revision = UsageLedger(spark, f"{self.root}/ledger", self.rule).apply(batch_no, events)
-        changes = PartitionedTable(spark, f"{self.root}/changes", f"{DAILY_SCHEMA}, batch int", "batch")
+        changes = checkpoint(count_changes(revision, self.rule))
+        counts = RollingTable(spark, f"{self.root}/counts", DAILY_SCHEMA)
+        sums = [F.sum(name).cast("int").alias(name) for name in _COUNTS]
+        rows = counts.write(batch_no, counts.before(batch_no).unionByName(changes).groupBy(DATE).agg(*sums))
+
         month = period_start(DATE, "month").alias("month_start")
-        changed_months = changes.put(batch_no, count_changes(revision, self.rule)).select(month)
-        rows = changes.read().groupBy(DATE, month).agg(*(F.sum(name).cast("int").alias(name) for name in _COUNTS))
-        self._report_table(spark).update(rows.join(changed_months, "month_start", "left_semi"))
+        changed_months = rows.select("*", month).join(changes.select(month), "month_start", "left_semi")
+        self._report_table(spark).update(changed_months)
 
     def _report_table(self, spark: SparkSession) -> PartitionedTable:
         return PartitionedTable(spark, f"{self.root}/report", f"{DAILY_SCHEMA}, month_start date", "month_start")
