@@ -85,6 +85,11 @@ def test_a_stopped_run_is_marked_unfinished_and_repaired_by_the_next(spark, tmp_
     assert records(tmp_path / reports.WEEKLY_FOLDER) == [["10", "1", "1", "0", "0"]]
 
 
+def test_republishing_where_nothing_was_published_counts_from_zero(spark, tmp_path):
+    moves = reports.republish(events_of(spark, [("a", at("09:00"))]), str(tmp_path))
+    assert rows_of(moves) == [(dt.date(2020, 3, 2), "AU", 0, 1)]
+
+
 def test_stored_sessions_with_an_unknown_label_fail_a_strict_run_before_it_writes(spark, tmp_path):
     rows = [("a", at(day), at(day), tier) for day, tier in (("2020-03-09", "EU"), ("2020-02-24", "gold"))]
     stored = frame(spark, rows, f"user_id string, {START} timestamp, {END} timestamp, {TIER} string")
@@ -124,6 +129,14 @@ def test_commands_chain_from_uploads_to_reports(spark, tmp_path):
     assert records(tmp_path / "reports" / reports.DAILY_FOLDER) == as_text(brute_force.report(events))
 
 
+def test_a_command_refuses_to_write_over_its_own_input(spark, tmp_path):
+    events_of(spark, [("a", at("09:00"))]).write.parquet(f"{tmp_path}/root/log")
+    before = data_files(tmp_path)
+    with pytest.raises(SystemExit, match="--log must not lie within --output"):
+        main(["sessions", "--log", f"{tmp_path}/root/log", "--output", f"file://{tmp_path}/root/log/../"])
+    assert data_files(tmp_path) == before
+
+
 def test_a_named_query_runs_from_the_command_line(spark, capsys):
     main(["query", "rolling_active_users", "--data", data_dir("sf0.001")])
     assert "stickiness" in capsys.readouterr().out

@@ -7,6 +7,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,7 @@ from tierwise.runtime import build_session
 from tierwise.sources.csv_events import parse_folder, validate_files
 from tierwise.sources.csv_output import write_csv
 from tierwise.sources.events import RejectedInput
+from tierwise.sources.folders import lies_within
 from tierwise.sources.synthetic import DEFAULT_END, DEFAULT_START, generate_events
 from tierwise.sources.tables import save_table
 from tierwise.streaming.csv_ingest import CsvIngestStream
@@ -40,14 +42,28 @@ from tierwise.streaming.sessions import PromotionStream, SessionStream
 
 Arguments = argparse.Namespace
 
+# The options that name what a command only reads, and what it writes over.
+_INPUTS = ("input", "log", "sessions", "batch", "requests", "data")
+_OUTPUTS = ("output", "quarantine", "root", "store", "save")
+
+_RULE_HELP = {
+    "span_hours": "an event this long after a session's start opens the next session",
+    "engaged_hours": "session hours needed for the engaged tier",
+    "power_sessions": "sessions needed for the power tier",
+    "ultra_sessions": "sessions needed for the ultra power tier",
+    "lookback_days": "how long a session counts towards the power tiers, if not for life",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that `argv` names, in the active Spark session or a new one."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tierwise").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    _protect_inputs(spark, args)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        args.run(spark, args)
     except RejectedInput as rejection:
         raise SystemExit(f"input rejected: {rejection}") from None
 
@@ -166,6 +182,14 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(named_queries()[args.name](spark, args.data), args)
 
 
+def _protect_inputs(spark: SparkSession, args: Arguments) -> None:
+    """Spark empties an output folder before it reads anything, so an input inside one would be lost."""
+    given = vars(args)
+    for source, target in product(_INPUTS, _OUTPUTS):
+        if given.get(source) and given.get(target) and lies_within(spark, given[source], given[target]):
+            raise SystemExit(f"--{source} must not lie within --{target}")
+
+
 def _rule(args: Arguments) -> TierRule:
     return TierRule(**{field.name: getattr(args, field.name) for field in fields(TierRule)})
 
@@ -180,8 +204,8 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     rule, strict, single_file, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     for field in fields(TierRule):
-        option = "--" + field.name.replace("_", "-")
-        rule.add_argument(option, type=int, default=field.default, metavar="N", help="default: %(default)s")
+        option, meaning = "--" + field.name.replace("_", "-"), f"{_RULE_HELP[field.name]} (default: %(default)s)"
+        rule.add_argument(option, type=int, default=field.default, metavar="N", help=meaning)
     strict.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
     single_file.add_argument("--single-file", action="store_true", help="write one file; for small data only")
     result.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its first rows")

@@ -23,6 +23,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or something under it, however the two are spelled."""
+
+    def in_full(spelling: str) -> str:
+        file_system, location = _resolve(spark, spelling)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
