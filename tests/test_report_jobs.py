@@ -119,12 +119,14 @@ def test_commands_chain_from_uploads_to_reports(spark, tmp_path):
     run("generate --output {0}/csv --rows 60")
     run("validate --input {0}/csv --save {0}/checked")
     run("load --input {0}/csv --output {0}/log --quarantine {0}/bad")
+    run("merge-events --input {0}/csv --store {0}/events --quarantine {0}/bad")
     run("sessions --log {0}/log --user-column user --output {0}/sessions")
     run("export --sessions {0}/sessions --output {0}/exported")
     run("report-sessions --sessions {0}/sessions --output {0}/reports --strict")
 
     events = [(user, at(time)) for user, time in records(tmp_path / "csv")]
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/checked"), "accepted")) == {(True,)}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/events"), "user_id", "event_timestamp") == in_order(events)
     assert len(records(tmp_path / "exported")) == len(brute_force.sessions(events))
     assert records(tmp_path / "reports" / reports.DAILY_FOLDER) == as_text(brute_force.report(events))
 

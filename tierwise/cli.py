@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.columns import EVENT_TIME, USER
 from tierwise.jobs.erasure import ActivityRecords
+from tierwise.jobs.event_store import EventStore
 from tierwise.jobs.panel import write_panel
 from tierwise.jobs.reports import export_sessions, report_stored_sessions, run_reports_job
 from tierwise.jobs.session_store import SessionStore
@@ -89,6 +90,15 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     load_uploads(spark, args.input, args.output, args.quarantine, args.strict)
 
 
+def _merge_events(spark: SparkSession, args: Arguments) -> None:
+    """Merge a Parquet log or a folder of CSV files into a dated store of distinct events."""
+    store = EventStore(spark, args.store)
+    if args.log:
+        store.merge_log(spark.read.parquet(args.log), args.quarantine)
+    else:
+        store.merge_files(parse_folder(spark, args.input), args.quarantine)
+
+
 def _sessions(spark: SparkSession, args: Arguments) -> None:
     """Turn a Parquet event log into a Parquet table of labelled sessions."""
     log = spark.read.parquet(args.log)
@@ -229,6 +239,9 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=0)
     command("validate", _validate, "input", result)
     command("load", _load, "input output quarantine", strict)
+    source = command("merge-events", _merge_events, "store quarantine").add_mutually_exclusive_group(required=True)
+    source.add_argument("--log", metavar="PATH")
+    source.add_argument("--input", metavar="PATH")
     sessions = command("sessions", _sessions, "log output", rule, strict)
     sessions.add_argument("--user-column", default=USER)
     sessions.add_argument("--time-column", default=EVENT_TIME)

@@ -27,27 +27,35 @@ NOBODY = "false"
 EVERYBODY = "true"
 
 
-def find_busy_users(events: DataFrame) -> str:
-    """A SQL condition that holds for the busy users. This runs a job over the user column."""
-    return busy_among(estimate_events(events))
+def find_busy_users(events: DataFrame, threshold: int | None = None) -> str:
+    """A SQL condition that holds for the busy users. This runs a job over the user column.
 
+    `threshold` is the number of events from which a user is busy, if not the session's setting.
+    """
+    return busy_among(estimate_events(events, threshold), threshold)
 
-def estimate_events(events: DataFrame) -> DataFrame:
+
+def estimate_events(events: DataFrame, threshold: int | None = None) -> DataFrame:
     """The estimated number of `events` of each user who shows in a sample."""
-    rate = min(1.0, _SAMPLED_AT_THRESHOLD / _threshold(events.sparkSession))
+    rate = _SAMPLED_AT_THRESHOLD / max(_or_setting(threshold, events.sparkSession), _SAMPLED_AT_THRESHOLD)
     return events.select(USER).sample(rate, seed=0).groupBy(USER).agg(F.expr(f"count(*) / {rate}D AS events"))
 
 
-def busy_among(estimates: DataFrame) -> str:
+def busy_among(estimates: DataFrame, threshold: int | None = None) -> str:
     """`find_busy_users` from the rows of `estimate_events`, of which a user may have several."""
     user_hash = f"xxhash64({USER})"
-    totals = estimates.groupBy(USER).agg(F.sum("events").alias("events"))
-    busy = totals.where(f"events >= {_threshold(estimates.sparkSession)}").selectExpr(user_hash).take(_LONGEST_LIST + 1)
+    busy = (
+        estimates.groupBy(USER)
+        .agg(F.sum("events").alias("events"))
+        .where(f"events >= {_or_setting(threshold, estimates.sparkSession)}")
+        .selectExpr(user_hash)
+        .take(_LONGEST_LIST + 1)
+    )
     if len(busy) > _LONGEST_LIST:
         return EVERYBODY
     hashes = ", ".join(f"{row[0]}L" for row in busy)
     return f"{user_hash} IN ({hashes})" if busy else NOBODY
 
 
-def _threshold(spark: SparkSession) -> int:
-    return int(spark.conf.get(BUSY_EVENTS_SETTING, str(_DEFAULT_BUSY_EVENTS)))
+def _or_setting(threshold: int | None, spark: SparkSession) -> int:
+    return int(spark.conf.get(BUSY_EVENTS_SETTING, str(_DEFAULT_BUSY_EVENTS))) if threshold is None else threshold

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tierwise.columns import END, START, USER
 from tierwise.functions.clock import HOUR_MS, bucket, utc_date
 from tierwise.functions.runs import session_openings, split_at
+from tierwise.operators.busy_users import NOBODY, find_busy_users
 from tierwise.operators.joins import join_on, lookup_join
 from tierwise.operators.running import as_of
 from tierwise.operators.sessions import gather, instants, session_bounds
-from tierwise.rules import STANDARD
+from tierwise.rules import STANDARD, checked_span
 from tierwise.runtime import checkpoint
 
 
@@ -26,24 +27,14 @@ def sessionize_timelines(
 ) -> DataFrame:
     """One row per session: user, start, end, completed hours and `crosses_midnight`.
 
-    Users with more than `longest_walk` events take the parallel way.
+    Users with about `longest_walk` events or more take the parallel way.
     """
-    span_ms = span_hours * HOUR_MS
+    span_ms = checked_span(span_hours) * HOUR_MS
     times = instants(events).select(USER, "ms")
-    busy = checkpoint(
-        times.groupBy(USER)
-        .agg(F.count("*").alias("events"), F.min("ms").alias("origin"), F.max("ms").alias("latest"))
-        .where(F.col("events") > longest_walk)
-    )
-    longest_ms = busy.agg(F.max(F.col("latest") - F.col("origin"))).first()[0]
-    if longest_ms is None:
-        bounds = _walk(times, span_ms)
-    else:
-        origins = busy.select(USER, "origin")
-        marked = lookup_join(times, origins, [USER])
-        walked = _walk(marked.where(F.col("origin").isNull()), span_ms)
-        busy_times = checkpoint(marked.where(F.col("origin").isNotNull()).distinct())
-        bounds = walked.unionByName(_scan(busy_times, origins, span_ms, (longest_ms // span_ms).bit_length()))
+    busy = find_busy_users(times, longest_walk)
+    bounds = _walk(times.where(f"NOT ({busy})"), span_ms)
+    if busy != NOBODY:
+        bounds = bounds.unionByName(_scan(times.where(busy), span_ms))
     sessions = bounds.selectExpr(USER, *session_bounds("first", "last"))
     return sessions.withColumn("crosses_midnight", utc_date(START) != utc_date(END))
 
@@ -57,16 +48,21 @@ def _walk(times: DataFrame, span_ms: int) -> DataFrame:
     )
 
 
-def _scan(times: DataFrame, origins: DataFrame, span_ms: int, depth: int) -> DataFrame:
-    """The `first` and `last` event of each session, for timelines of at most 2**depth spans.
+def _scan(times: DataFrame, span_ms: int) -> DataFrame:
+    """The `first` and `last` event of each session, in steps that grow with the log of the time covered.
 
     A timeline is divided into blocks of one span. A block's *entry* is the first session start at
     or after its beginning, and its *exit* is the next block's entry. Tables of possible entries and
     their exits are merged in pairs, halving at each level. Then the one true entry, the user's
     first event, is handed back down to find the true entry of every block.
     """
-    levels = [checkpoint(_passages(times, span_ms))]
-    while len(levels) < depth:
+    times = checkpoint(times.distinct())
+    extents = checkpoint(times.groupBy(USER).agg(F.min("ms").alias("origin"), F.max("ms").alias("latest")))
+    last_block = extents.agg(F.max(F.col("latest") - F.col("origin"))).first()[0] // span_ms
+    origins = extents.drop("latest")
+
+    levels = [checkpoint(_passages(lookup_join(times, origins, [USER], "inner"), span_ms))]
+    while 2 ** len(levels) <= last_block:
         levels.append(checkpoint(_merge_pairs(levels[-1])))
 
     entries = origins.select(USER, F.lit(0).cast("bigint").alias("block"), F.col("origin").alias("entry"))
