@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -49,7 +51,7 @@ def _assign(profiles: DataFrame, segments: int, restarts: int, seed: int) -> Dat
     if users == 0:
         return profiles.withColumn("segment", F.lit(0))
     # K-means draws its first centres by row position, so the layout must depend on the data alone.
-    laid_out = profiles.repartition(-(-users // _USERS_PER_TASK), USER).sortWithinPartitions(USER)
+    laid_out = profiles.repartition(math.ceil(users / _USERS_PER_TASK), USER).sortWithinPartitions(USER)
     points = checkpoint(laid_out.withColumn("features", array_to_vector("profile")))
     fits = [
         KMeans(k=segments, seed=seed + attempt, maxIter=100, predictionCol="segment").fit(points)

@@ -12,6 +12,7 @@ into the shuffle rather than one per edge.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -30,8 +31,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = 200_000) -> DataFr
     A component is named by one of its nodes. An edge from a node to itself just declares the node.
     """
     steps = [checkpoint(_choose_leaders(edges, 0, chunk_edges))]
-    while not (edges := checkpoint(_contract(edges, steps[-1]))).isEmpty():
-        steps.append(checkpoint(_choose_leaders(edges, len(steps), chunk_edges)))
+    while remaining := (edges := checkpoint(_contract(edges, steps[-1]))).count():
+        full_chunks = edges.coalesce(math.ceil(remaining / chunk_edges))
+        steps.append(checkpoint(_choose_leaders(full_chunks, len(steps), chunk_edges)))
 
     resolved = steps.pop()
     for leaders in reversed(steps):
