@@ -43,6 +43,16 @@ def connected_components(edges: DataFrame, chunk_edges: int = 200_000) -> DataFr
     return resolved.withColumnRenamed("leader", "component")
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Within one task: for each of the nodes 0, 1, ..., the lowest that the edges (`a`, `b`) connect it to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _choose_leaders(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:
     id_type = edges.schema["a"].dataType.simpleString()
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(step), end).alias(f"{end}_rank") for end in "ab"))
@@ -81,10 +91,5 @@ def _propose(chunk: pa.Table) -> pa.RecordBatch:
 
     by_rank = np.argsort(ranks)
     a, b = np.argsort(by_rank)[codes].reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    leaders = by_rank[root]
+    leaders = by_rank[lowest_connected(a, b, len(nodes))]
     return pa.record_batch({"node": nodes.take(by_rank), "leader": nodes.take(leaders), "rank": ranks[leaders]})

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DatetimeType, NumericType, StringType
 
 # Keys are counted in this many hash slots to find the hot ones. It bounds the table of hot slots.
 SLOTS = 65_536
@@ -15,6 +15,9 @@ SLOTS = 65_536
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
 
+# Spark cannot hash maps or variants, at any depth, so rows are told apart by their plain columns.
+_HASHABLE = (BinaryType, DatetimeType, NumericType, StringType)
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """`left.join(right, keys, how)`, except that null keys match each other."""
@@ -57,7 +60,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     )
     shards = F.coalesce("_shards", F.lit(1))
     # The partition number separates exact copies of a row, which no hash of their values could.
-    one_shard = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), shards)
+    plain = [facts[field.name] for field in facts.schema if isinstance(field.dataType, _HASHABLE)]
+    one_shard = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), shards)
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
 
     left, right = (

@@ -53,9 +53,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder and cut its lineage."""
+    """Compute `frame` once into the shared folder, cut its lineage and free the shuffle files behind it."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with session_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        # The projection gives the checkpoint shuffles of its own, so `frame` itself stays usable.
+        return frame.select("*").checkpoint()
 
 
 @contextmanager
