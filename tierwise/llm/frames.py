@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierwise.llm.texts import slices
+from tierwise.runtime import scratch_folder
+from tierwise.sources.tables import save_table
 
 # A document is known by its id and, to tell apart rows that share an id, a hash of its text.
 KEY = ["ident", "variant"]
@@ -47,11 +48,11 @@ def private_name() -> str:
 
 def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """Join `findings`, at most one row per `KEY`, to `docs` as a struct column; also return its name."""
-    key, found = private_name(), private_name()
-    values = [name for name in findings.columns if name not in KEY]
-    packed = findings.select(F.struct(*KEY).alias(key), F.struct(*values).alias(found))
-    matches = [mine == F.col(key)[name] for name, mine in zip(KEY, key_columns())]
-    return docs.join(packed, matches, "left").drop(key), found
+    keys, found = [private_name() for _ in KEY], private_name()
+    packed = findings.select(*KEY, F.struct(*findings.columns)).toDF(*keys, found)
+    # Findings are smaller than the texts that they describe, so hashing them spares sorting the texts.
+    joined = docs.withColumns(dict(zip(keys, key_columns()))).join(packed.hint("shuffle_hash"), keys, "left")
+    return joined.drop(*keys), found
 
 
 def with_fields(frame: DataFrame, record: Column) -> DataFrame:
@@ -70,7 +71,7 @@ def per_row(compute: Callable[..., Arrays], schema: str, *columns: Column | str)
         parts = [_batch(compute(*(array[rows] for array in arrays)), fields) for rows in slices(arrays[0])]
         return pa.concat_arrays([part.to_struct_array() for part in parts] or [pa.array([], pa.struct(fields))])
 
-    return F.arrow_udf(over_slices, struct, ArrowUDFType.SCALAR)(*columns)
+    return F.arrow_udf(over_slices, struct)(*columns)
 
 
 def flat_map(frame: DataFrame, compute: Callable[[pa.RecordBatch], Arrays], schema: str) -> DataFrame:
@@ -90,6 +91,11 @@ def keys_at(batch: pa.RecordBatch | pa.Table, rows: np.ndarray) -> dict[str, pa.
     return {name: batch[name].take(rows) for name in KEY}
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute `frame` once into Parquet in the shared folder, from where single columns can be read."""
+    return save_table(frame, scratch_folder(frame.sparkSession, purpose))
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Hand texts to Python 4 MB at a time, unless the session has chosen a size. This only saves memory."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import os
 from pathlib import Path
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+from tokenizers import Encoding, Tokenizer
 
 from tierwise.llm.texts import Ragged, Spans, Texts, factorize, ranges
 
@@ -15,7 +15,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _CACHE_SLOTS = 1 << 21
 _CACHE_IDS = 1 << 23
-_SPANS_PER_CALL = 256
+_WORDS_PER_CALL = 256
 
 
 def default_tokenizer_path() -> str:
@@ -26,56 +26,79 @@ def default_tokenizer_path() -> str:
 class SubwordEncoder:
     """Gives the ids that a `tokenizers` file gives without special tokens.
 
-    The file is read where the job is submitted and travels with the tasks. A tokenizer that marks
-    word ends and drops white space encodes words independently, so their ids are kept in a cache of
-    fixed size. Any other tokenizer is given whole texts.
+    The file is read where the job is submitted and travels with the tasks. A tokenizer that lower-cases,
+    drops white space and splits off punctuation encodes words independently, so their ids are kept
+    in a cache of fixed size. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, path: str | None = None):
         self._definition = Path(path or default_tokenizer_path()).read_text(encoding="utf-8")
-        tokenizer = Tokenizer.from_str(self._definition)
-        marks_word_ends = bool(json.loads(self._definition)["model"].get("end_of_word_suffix"))
-        self._by_word = marks_word_ends and not tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
-        self.vocabulary_size = tokenizer.get_vocab_size()
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        apart = [token for word in ("one", ",", "two", ".") for token in self._encoding(word).ids]
+        self._by_word = self._encoding(" One, \t\n\v\f\rTwo. ").ids == apart
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.id_type = "<u2" if self.vocabulary_size < 1 << 16 else "<u4"
         self._tokenizer = None
 
-    def encode(self, texts: Texts, end_id: int) -> Ragged:
+    def encode(self, column: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by `end_id`."""
         if self._tokenizer is None or len(self._pool) > _CACHE_IDS:
             self._start_afresh()
-        spans = texts.words() if self._by_word else texts.wholes()
-        hashes = spans.hashes()
+        if self._by_word:
+            ids = self._word_ids(_plain_words(Texts(column)))
+        else:
+            lists = [np.array(self._encoding(text or "").ids, self.id_type) for text in column.to_pylist()]
+            ids = Ragged.of_sizes(np.concatenate(lists), [len(each) for each in lists])
+        return Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes() + 1)
+
+    def _start_afresh(self) -> None:
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._cache = np.zeros(_CACHE_SLOTS, [("hash", "u8"), ("start", "i4"), ("length", "i4")])
+        self._pool = np.empty(0, self.id_type)
+
+    def _encoding(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
+    def _word_ids(self, words: Spans) -> Ragged:
+        hashes = words.hashes()
         slots = (hashes.values & np.uint64(_CACHE_SLOTS - 1)).view(np.int64)
         entries = self._cache.take(slots)
 
         missed = np.flatnonzero(entries["hash"] != hashes.values)
         codes, examples = factorize(hashes.values[missed])
         new = missed[examples]
-        learned = self._learn(spans, new, hashes.values[new])
+        learned = self._learn(words.strings(new).to_pylist(), hashes.values[new])
         entries[missed] = learned[codes]
         self._cache[slots[new]] = learned
 
         lengths = entries["length"].astype(np.int64)
-        ids = Ragged.of_sizes(self._pool[ranges(entries["start"], lengths)], hashes.holding(lengths).sums())
-        return Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes() + 1)
-
-    def _start_afresh(self) -> None:
-        self._tokenizer = Tokenizer.from_str(self._definition)
-        self._cache = np.zeros(_CACHE_SLOTS, [("hash", "u8"), ("start", "i4"), ("length", "i4")])
-        self._pool = np.empty(0, self.id_type)
-
-    def _learn(self, spans: Spans, chosen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Encode the chosen spans into the pool and return their cache entries."""
-        entries, ids = np.zeros(len(chosen), self._cache.dtype), [self._pool]
-        strings = spans.strings(chosen).to_pylist()
-        for first in range(0, len(strings), _SPANS_PER_CALL):
-            some = strings[first : first + _SPANS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        return Ragged.of_sizes(self._pool[ranges(entries["start"], lengths)], hashes.holding(lengths).sums())
+
+    def _learn(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
+        """Encode new words into the pool and return their cache entries."""
+        entries, ids = np.zeros(len(words), self._cache.dtype), [self._pool]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            encoding = self._encoding(" ".join(some))
             ids.append(np.array(encoding.ids, self.id_type))
-            owners = np.array(encoding.word_ids, np.int64)
-            entries["length"][first : first + len(some)] = np.bincount(owners, minlength=len(some))
+            next_word = np.cumsum([len(word) + 1 for word in some])
+            ids_so_far = np.searchsorted([start for start, _ in encoding.offsets], next_word)
+            entries["length"][first : first + len(some)] = np.diff(ids_so_far, prepend=0)
         entries["hash"] = hashes
         entries["start"] = len(self._pool) + np.cumsum(entries["length"]) - entries["length"]
         self._pool = np.concatenate(ids)
         return entries
+
+
+def _plain_words(texts: Texts) -> Spans:
+    """Words without an ASCII initial capital, cut before a comma or full stop that follows a letter.
+
+    "Word", "word," and "word." then share one cache entry.
+    """
+    words, data = texts.words(), texts.bytes.values.copy()
+    initials = words.starts[(data[words.starts] - np.uint8(ord("A")) < 26) & (data[words.starts + 1] < 0x80)]
+    data[initials] |= 0x20
+    last, before = data[words.ends - 1], data[words.ends - 2]
+    cut = np.flatnonzero(((last == ord(",")) | (last == ord("."))) & (before - np.uint8(ord("a")) < 26))
+    at = words.ends[cut] - 1
+    return Spans(texts.bytes.holding(data), np.insert(words.starts, cut + 1, at), np.insert(words.ends, cut, at))

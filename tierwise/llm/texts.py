@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -51,6 +51,11 @@ class Ragged:
         """Lists of the same sizes with other values."""
         return Ragged(values, self.bounds)
 
+    def take(self, rows: np.ndarray) -> Ragged:
+        """The given lists."""
+        sizes = self.bounds[rows + 1] - self.bounds[rows]
+        return Ragged.of_sizes(self.values[ranges(self.bounds[rows], sizes)], sizes)
+
     def where(self, keep: np.ndarray) -> Ragged:
         """The lists with only the flagged values."""
         kept = np.flatnonzero(keep)
@@ -97,6 +102,12 @@ class Texts:
         """Each text as one span."""
         return Spans(self.bytes, self.bytes.bounds[:-1], self.bytes.bounds[1:] - 1)
 
+    def without(self, cut: np.ndarray) -> pa.StringArray:
+        """The texts without the flagged bytes."""
+        keep = ~cut
+        keep[self.bytes.bounds[1:] - 1] = False
+        return pack(self.bytes.where(keep)).view(pa.string())
+
 
 class Spans:
     """Byte ranges of a batch of texts, in order; `bounds` groups them by text."""
@@ -142,7 +153,7 @@ def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return sliding(hashes, width, lambda left, right: (left ^ (left >> np.uint64(29))) * _ODD + right)
 
 
-def sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Fold every `width` consecutive values by doubling: `combine` joins two stretches, which may overlap."""
     covered = 1
     while covered < width:
