@@ -21,17 +21,17 @@ import numpy as np
 
 from tierwise.llm.texts import Ragged, ranges
 
-_WINDOWS_PER_BATCH = 512
+_WINDOWS_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
 class ModelShape:
     """The sizes of a model. The defaults let one core train on about a million tokens a second."""
 
-    window: int = 12
-    stride: int = 8
-    embedding: int = 16
-    head: int = 8
+    window: int = 8
+    stride: int = 6
+    embedding: int = 12
+    head: int = 4
     branches: int = 16
 
     @property

@@ -30,7 +30,7 @@ def score_documents(
     docs: DataFrame,
     held_out: Column,
     shape: ModelShape = ModelShape(),
-    learning_rate: float = 0.02,
+    learning_rate: float = 0.04,
     shard_tokens: int = 2_000_000,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
