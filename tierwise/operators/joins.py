@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DatetimeType, NumericType, StringType
 
-# Keys are counted in this many hash slots to find the hot ones. It bounds the table of hot slots.
+from tierwise.functions.names import column, quoted
+
+# Keys are counted in this many hash slots to find the hot ones. It bounds what is collected.
 SLOTS = 65_536
 
 # What a row and each of its fields take in a hash table, beside variable-length contents.
@@ -43,34 +46,19 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as its share of `facts` needs.
 
-    An extra pass over the keys of `facts` counts rows per hash slot. A slot holding more than a
-    quarter of an average shuffle partition is divided into shards: each of its facts goes to one
-    shard and each of its lookup rows to all of them. Other rows are not copied.
+    A job over the keys of `facts` first counts rows per hash slot. A slot holding more than a quarter
+    of an average shuffle partition is divided into shards: each of its facts goes to one shard and
+    each of its lookup rows to all of them. Other rows are not copied.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
-    share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    hot_slots = F.broadcast(
-        facts.groupBy(slot.alias("_slot"))
-        .count()
-        .select("_slot", F.ceil(share * min(4 * partitions, SLOTS // 2)).alias("_shards"))
-        .where(F.col("_shards") > 1)
-    )
-    shards = F.coalesce("_shards", F.lit(1))
+    shards = _shards_per_key(facts, keys)
+    if shards is None:
+        return join_on(facts, lookup, keys, how)
     # The partition number separates exact copies of a row, which no hash of their values could.
-    plain = [facts[field.name] for field in facts.schema if isinstance(field.dataType, _HASHABLE)]
-    one_shard = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), shards)
-    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-
-    left, right = (
-        side.withColumn("_slot", slot)
-        .join(hot_slots, "_slot", "left")
-        .withColumn("_shard", shard)
-        .drop("_slot", "_shards")
-        for side, shard in ((facts, one_shard), (lookup, every_shard))
-    )
+    plain = [column(field.name) for field in facts.schema if isinstance(field.dataType, _HASHABLE)]
+    left = facts.withColumn("_shard", F.pmod(F.xxhash64(F.spark_partition_id(), *plain), shards))
+    right = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return join_on(left, right, [*keys, "_shard"], how).drop("_shard")
 
 
@@ -88,6 +76,19 @@ def fits_broadcast(frame: DataFrame, allowance: int = 1) -> bool:
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _shards_per_key(facts: DataFrame, keys: list[str]) -> Column | None:
+    """Over how many shards, a power of two, a row's key is spread; None if no key is hot."""
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = f"pmod(xxhash64({', '.join(map(quoted, keys))}), {SLOTS})"
+    slots, rows = (values.to_numpy() for values in facts.groupBy(F.expr(slot)).count().toArrow().columns)
+    needed = 2 ** np.ceil(np.log2(rows * min(4 * partitions, SLOTS // 2) / max(rows.sum(), 1)))
+    cases = [
+        f"WHEN {slot} IN ({', '.join(map(str, sorted(slots[needed == shards])))}) THEN {shards:.0f}"
+        for shards in np.unique(needed[needed > 1])
+    ]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

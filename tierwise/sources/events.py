@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampT
 from tierwise.columns import EVENT_TIME, USER
 from tierwise.functions.clock import from_wall_clock
 from tierwise.functions.csv_text import parse_time
+from tierwise.functions.names import column
 
 
 class RejectedInput(ValueError):
@@ -33,7 +34,7 @@ def as_events(log: DataFrame, user_column: str = USER, time_column: str = EVENT_
     a real yyyy-MM-dd HH:mm:ss[.fraction] becomes a missing time.
     """
     require_columns(log, user_column, time_column)
-    user, time = (F.col("`" + name.replace("`", "``") + "`") for name in (user_column, time_column))
+    user, time = column(user_column), column(time_column)
     time_type = log.schema[time_column].dataType
     if isinstance(time_type, (TimestampNTZType, DateType)):
         time = from_wall_clock(time.cast("timestamp_ntz"))
