@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.functions.names import column
 from tierwise.llm.decontamination import flag_contamination
 from tierwise.llm.frames import use_small_batches
 from tierwise.llm.jaccard_join import drop_near_duplicates
@@ -79,6 +80,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply `step` with the other columns tucked away, so that none is replaced by a column that it adds."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    tucked = F.struct("doc_id", *(docs["`" + name.replace("`", "``") + "`"] for name in others))
+    tucked = F.struct("doc_id", *map(column, others))
     result = step(docs.select("doc_id", "text", tucked.alias("others")))
     return result.select(*(F.col("others")[name].alias(name) if name in others else name for name in docs.columns))

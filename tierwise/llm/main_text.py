@@ -125,10 +125,11 @@ class _Densities:
 
     def _path_to_heart(self) -> list[int]:
         """The container with the greatest density sum, or the article around it, and then its ancestors."""
-        marked = [False]
+        # Where the page marks its main part, or better still an article with a title, the heart lies there.
+        marked = [0]
         for number, each in enumerate(self.elements[1:], 1):
-            is_main = each.tag == "main" or (each.tag == "article" and self.titles[number] > 0)
-            marked.append(marked[each.parent] or (is_main and self.chars[number] > 0))
+            mark = 2 if each.tag == "article" and self.titles[number] else int(each.tag == "main")
+            marked.append(max(marked[each.parent], mark if self.chars[number] else 0))
         containers = [number for number, each in enumerate(self.elements) if _is_container(each)]
         path = [max(containers, key=lambda number: (marked[number], self.sums[number]))]
         while path[-1]:

@@ -174,3 +174,19 @@ rests AS (SELECT row, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS res
 SELECT doc_id, len(words) AS n_words, n_words - coalesce(n, 0) AS n_removed, sha256(coalesce(rest, '')) AS kept_sha256
 FROM texts LEFT JOIN rests USING (row)
 """
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        page_main_texts,
+        url_verdicts,
+        quality_verdicts,
+        language_model_scores,
+        aligned_line_dedup,
+        repeated_passage_removal,
+        near_duplicate_classes,
+        benchmark_contamination,
+        personal_data_spans,
+        curve_packing,
+    )
+}
