@@ -30,9 +30,9 @@ def test_windows_have_equal_fingerprints_exactly_if_they_have_equal_words(texts,
 
 
 @pytest.mark.parametrize("file", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
-def test_subword_ids_are_those_of_the_tokenizer(file):
+def test_subword_ids_are_those_of_the_tokenizer(spark, file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
-    tokenizer, encoder = Tokenizer.from_file(path), SubwordEncoder(path)
+    tokenizer, encoder = Tokenizer.from_file(path), SubwordEncoder(spark, path)
 
     def compare(texts):
         found = encoder.encode(pa.array(texts, pa.string()), end_id=2)

@@ -41,7 +41,7 @@ def score_documents(
     A null or empty text is just an end. Repeated rows are each learned from and scored. With nothing
     to learn from, all subwords are equally likely. Other columns of `docs` are not carried over.
     """
-    encoder = SubwordEncoder(tokenizer_path)
+    encoder = SubwordEncoder(docs.sparkSession, tokenizer_path)
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text().alias("text"))
     unigrams = UnigramModel(texts.where("NOT held_out"))
     encoded = texts.select(

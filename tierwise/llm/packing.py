@@ -48,7 +48,7 @@ def pack_along_curve(
     Ties in `curve_key` are ordered by id, and repeated rows are each packed. The result does not
     depend on how the input is partitioned. Other columns of `docs` are not carried over.
     """
-    encoder = SubwordEncoder(tokenizer_path)
+    encoder = SubwordEncoder(docs.sparkSession, tokenizer_path)
     projection = np.random.default_rng(seed).standard_normal((dimensions, _FEATURES))
     encode = partial(_encode, encoder=encoder, end_id=end_id, projection=projection)
     encoded = with_fields(keyed_texts(docs), per_row(encode, "ids binary, doc_tokens bigint, curve_key bigint", "text"))

@@ -1,4 +1,4 @@
-"""Subword ids from a tokenizer file, with each distinct word encoded only once per task."""
+"""Subword ids from a tokenizer file, with a cache that spares encoding a word again."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
 from tierwise.llm.texts import Ragged, Spans, Texts, factorize, ranges
@@ -26,61 +27,68 @@ def default_tokenizer_path() -> str:
 class SubwordEncoder:
     """Gives the ids that a `tokenizers` file gives without special tokens.
 
-    The file is read where the job is submitted and travels with the tasks. A tokenizer that lower-cases,
-    drops white space and splits off punctuation encodes words independently, so their ids are kept
-    in a cache of fixed size. Any other tokenizer is given whole texts.
+    The file is read where the job is submitted and broadcast. A tokenizer that lower-cases, drops white
+    space and splits off punctuation encodes words independently, so their ids are kept in a cache of
+    fixed size. The cache hangs on the broadcast value, which a Python worker keeps from task to task.
+    Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, path: str | None = None):
-        self._definition = Path(path or default_tokenizer_path()).read_text(encoding="utf-8")
-        self._tokenizer = Tokenizer.from_str(self._definition)
-        apart = [token for word in ("one", ",", "two", ".") for token in self._encoding(word).ids]
-        self._by_word = self._encoding(" One, \t\n\v\f\rTwo. ").ids == apart
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        definition = Path(path or default_tokenizer_path()).read_text(encoding="utf-8")
+        tokenizer = Tokenizer.from_str(definition)
+        apart = [token for word in ("one", ",", "two", ".") for token in _encoding(tokenizer, word).ids]
+        self._by_word = _encoding(tokenizer, " One, \t\n\v\f\rTwo. ").ids == apart
+        self.vocabulary_size = tokenizer.get_vocab_size()
         self.id_type = "<u2" if self.vocabulary_size < 1 << 16 else "<u4"
-        self._tokenizer = None
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, column: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by `end_id`."""
-        if self._tokenizer is None or len(self._pool) > _CACHE_IDS:
-            self._start_afresh()
+        shared = self._shared.value
+        if "cache" not in shared or shared["cache"].is_full():
+            shared["cache"] = _WordCache(Tokenizer.from_str(shared["definition"]), self.id_type)
+        cache = shared["cache"]
         if self._by_word:
-            ids = self._word_ids(_plain_words(Texts(column)))
+            ids = cache.ids_of(_plain_words(Texts(column)))
         else:
-            lists = [np.array(self._encoding(text or "").ids, self.id_type) for text in column.to_pylist()]
+            lists = [np.array(_encoding(cache.tokenizer, text or "").ids, self.id_type) for text in column.to_pylist()]
             ids = Ragged.of_sizes(np.concatenate(lists), [len(each) for each in lists])
         return Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes() + 1)
 
-    def _start_afresh(self) -> None:
-        self._tokenizer = Tokenizer.from_str(self._definition)
-        self._cache = np.zeros(_CACHE_SLOTS, [("hash", "u8"), ("start", "i4"), ("length", "i4")])
-        self._pool = np.empty(0, self.id_type)
 
-    def _encoding(self, text: str) -> Encoding:
-        return self._tokenizer.encode(text, add_special_tokens=False)
+class _WordCache:
+    """A pool of ids, and a table that says where in it the latest word of each hash slot has its own."""
 
-    def _word_ids(self, words: Spans) -> Ragged:
+    def __init__(self, tokenizer: Tokenizer, id_type: str):
+        self.tokenizer = tokenizer
+        self._table = np.zeros(_CACHE_SLOTS, [("hash", "u8"), ("start", "i4"), ("length", "i4")])
+        self._pool = np.empty(0, id_type)
+
+    def is_full(self) -> bool:
+        return len(self._pool) > _CACHE_IDS
+
+    def ids_of(self, words: Spans) -> Ragged:
         hashes = words.hashes()
         slots = (hashes.values & np.uint64(_CACHE_SLOTS - 1)).view(np.int64)
-        entries = self._cache.take(slots)
+        entries = self._table.take(slots)
 
         missed = np.flatnonzero(entries["hash"] != hashes.values)
         codes, examples = factorize(hashes.values[missed])
         new = missed[examples]
         learned = self._learn(words.strings(new).to_pylist(), hashes.values[new])
         entries[missed] = learned[codes]
-        self._cache[slots[new]] = learned
+        self._table[slots[new]] = learned
 
         lengths = entries["length"].astype(np.int64)
         return Ragged.of_sizes(self._pool[ranges(entries["start"], lengths)], hashes.holding(lengths).sums())
 
     def _learn(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
-        """Encode new words into the pool and return their cache entries."""
-        entries, ids = np.zeros(len(words), self._cache.dtype), [self._pool]
+        """Encode new words into the pool and return their entries."""
+        entries, ids = np.zeros(len(words), self._table.dtype), [self._pool]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._encoding(" ".join(some))
-            ids.append(np.array(encoding.ids, self.id_type))
+            encoding = _encoding(self.tokenizer, " ".join(some))
+            ids.append(np.array(encoding.ids, self._pool.dtype))
             next_word = np.cumsum([len(word) + 1 for word in some])
             ids_so_far = np.searchsorted([start for start, _ in encoding.offsets], next_word)
             entries["length"][first : first + len(some)] = np.diff(ids_so_far, prepend=0)
@@ -90,6 +98,10 @@ class SubwordEncoder:
         return entries
 
 
+def _encoding(tokenizer: Tokenizer, text: str) -> Encoding:
+    return tokenizer.encode(text, add_special_tokens=False)
+
+
 def _plain_words(texts: Texts) -> Spans:
     """Words without an ASCII initial capital, cut before a comma or full stop that follows a letter.
 
