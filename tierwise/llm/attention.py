@@ -22,6 +22,8 @@ import numpy as np
 from tierwise.llm.texts import Ragged, ranges
 
 _WINDOWS_PER_BATCH = 1000
+_WARM_UP_STEPS = 5
+_QUERY_RATE = 0.05
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,7 @@ class AttentionModel:
 
         weights = np.zeros(sum(map(math.prod, shape.layout().values())), np.float32)
         parts, random = shape.parts(weights), np.random.default_rng(seed)
-        for name in ("embedding", "query", "key_value", "output"):
+        for name in ("embedding", "key_value", "output"):
             parts[name][:] = random.normal(0, shape.embedding**-0.5, parts[name].shape)
         parts["distance_bias"][:] = -0.5 * np.abs(np.arange(shape.window) - 1)
         by_group = mass.reshape(shape.branches, shape.branches, 1)
@@ -103,13 +105,17 @@ class AttentionModel:
         stream, starts = self.lay_out(ids)
         weights = self.weights.copy()
         parts, mean, square = self.shape.parts(weights), np.zeros_like(weights), np.zeros_like(weights)
+        # Queries learn slowly, or attention locks on to one position before it has found the useful ones.
+        rates = np.full_like(weights, learning_rate)
+        self.shape.parts(rates)["query"][:] *= _QUERY_RATE
         steps = math.ceil(len(starts.values) / _WINDOWS_PER_BATCH)
         for step, batch in enumerate(np.array_split(np.random.default_rng(seed).permutation(starts.values), steps), 1):
             gradient = Pass(self.shape, parts, stream, batch).gradient()
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
-            rate = learning_rate * (1 - (step - 1) / steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights -= rate * mean / (np.sqrt(square) + 1e-3)
+            schedule = min(step / _WARM_UP_STEPS, 1 - (step - 1) / steps)
+            unbiased = math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            weights -= schedule * unbiased * rates * mean / (np.sqrt(square) + 1e-3)
         return weights
 
     def lay_out(self, ids: Ragged) -> tuple[np.ndarray, Ragged]:
@@ -143,49 +149,52 @@ class Pass:
         self.distances = np.arange(overlap, shape.window)[:, None] - np.arange(shape.window)
         scores = np.einsum("hqb,hkb->qkb", self.queries, self.keys)
         scores += np.where(self.distances >= 0, parts["distance_bias"][self.distances], -np.inf)[:, :, None]
-        self.attention = _softmax(scores, axis=1)
+        self.attention, totals = _odds(scores)
+        self.attention *= 1 / totals
         self.read = np.einsum("qkb,hkb->hqb", self.attention, self.values).reshape(shape.head, -1)
         hidden = parts["output"] @ self.read
         hidden += self.current
 
         # Sorted by their target's group, the positions of a group are one slice and padding comes last.
-        groups, members = np.divmod(targets, shape.branches)
-        self.order = np.argsort(groups.astype(np.int16), kind="stable")
-        edges = np.searchsorted(groups[self.order], np.arange(shape.branches + 1)).tolist()
+        self.order = np.argsort((targets // shape.branches).astype(np.min_scalar_type(shape.branches)), kind="stable")
+        targets = targets[self.order]
+        groups = targets // shape.branches
+        edges = np.searchsorted(groups, np.arange(shape.branches + 1)).tolist()
         real = self.order[: edges[-1]]
         self.by_group = [slice(*edge) for edge in pairwise(edges)]
-        self.hidden = hidden.take(real, axis=1, mode="clip")
-        self.true_group, self.true_member = ((each[real], np.arange(len(real))) for each in (groups, members))
-
-        logits = parts["group"] @ self.hidden
-        logits += parts["group_bias"]
-        self.group_odds = _softmax(logits, axis=0)
-        logits = np.empty_like(logits)
+        true_rows = np.stack([groups, targets + (1 - groups) * shape.branches])[:, : len(real)]
+        self.true_cells = true_rows * len(real) + np.arange(len(real))
+
+        # A last row of ones lets the products add the biases.
+        self.hidden = np.ones((shape.embedding + 1, len(real)), hidden.dtype)
+        hidden.take(real, axis=1, mode="clip", out=self.hidden[:-1])
+        to_group, to_member = (np.concatenate([parts[name], parts[f"{name}_bias"]], -1) for name in ("group", "member"))
+        logits = np.empty((2, shape.branches, len(real)), hidden.dtype)
+        np.matmul(to_group, self.hidden, out=logits[0])
         for group, some in enumerate(self.by_group):
-            np.add(parts["member"][group] @ self.hidden[:, some], parts["member_bias"][group], out=logits[:, some])
-        self.member_odds = _softmax(logits, axis=0)
+            np.matmul(to_member[group], self.hidden[:, some], out=logits[1, :, some])
+        self.odds, self.totals = _odds(logits)
 
     def log_likelihoods(self) -> np.ndarray:
         """For each window, the natural log of the probability of the symbols that it predicts."""
-        chances = self.group_odds[self.true_group].astype(np.float64) * self.member_odds[self.true_member]
+        odds = self.odds.take(self.true_cells) / self.totals[:, 0]
         logs = np.zeros(len(self.order))
-        logs[self.order[: len(chances)]] = np.log(np.maximum(chances, np.finfo(np.float64).tiny))
+        logs[self.order[: odds.shape[1]]] = np.log(np.maximum(odds.prod(0, np.float64), np.finfo(np.float64).tiny))
         return logs.reshape(-1, self.batch).sum(axis=0)
 
     def gradient(self) -> np.ndarray:
         """The gradient of the summed negative log likelihood. This uses up the pass."""
         shape, parts, d = self.shape, self.parts, {}
-        d_group, d_member = self.group_odds, self.member_odds
-        d_group[self.true_group] -= 1
-        d_member[self.true_member] -= 1
-        d["group"], d["group_bias"] = d_group @ self.hidden.T, d_group.sum(axis=1)
-        d["member"] = [d_member[:, some] @ self.hidden[:, some].T for some in self.by_group]
-        d["member_bias"] = [d_member[:, some].sum(axis=1) for some in self.by_group]
-
-        d_sorted = np.zeros(self.current.shape, self.hidden.dtype)
-        np.matmul(parts["group"].T, d_group, out=d_sorted[:, : d_group.shape[1]])
+        d_group, d_member = np.multiply(self.odds, 1 / self.totals, out=self.odds)
+        self.odds.ravel()[self.true_cells] -= 1
+        d["group"], d["group_bias"] = np.split(d_group @ self.hidden.T, [-1], axis=-1)
+        of_members = np.stack([d_member[:, some] @ self.hidden[:, some].T for some in self.by_group])
+        d["member"], d["member_bias"] = np.split(of_members, [-1], axis=-1)
+
+        d_logits, d_sorted = self.odds.reshape(2 * shape.branches, -1), np.zeros(self.current.shape, self.hidden.dtype)
+        to_logits = np.concatenate([np.broadcast_to(parts["group"], parts["member"].shape), parts["member"]], axis=1)
         for group, some in enumerate(self.by_group):
-            d_sorted[:, some] += parts["member"][group].T @ d_member[:, some]
+            np.matmul(to_logits[group].T, d_logits[:, some], out=d_sorted[:, some])
         places = np.empty_like(self.order)
         places[self.order] = np.arange(len(places))
         d_hidden = d_sorted.take(places, axis=1, mode="clip")
@@ -210,9 +219,7 @@ class Pass:
         return np.concatenate([np.ravel(d[name]) for name in parts], dtype=self.hidden.dtype)
 
 
-def _softmax(logits: np.ndarray, axis: int) -> np.ndarray:
-    """Turn `logits` into probabilities in place."""
-    logits -= logits.max(axis=axis, keepdims=True)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=axis, keepdims=True)
-    return logits
+def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators, in place of `logits`, and the denominators of a softmax along the middle axis."""
+    logits -= logits.max(axis=1, keepdims=True)
+    return np.exp(logits, out=logits), logits.sum(axis=1, keepdims=True)
