@@ -10,6 +10,7 @@ from tests import odd_tables
 from tests.support import data_dir
 from tierwise.operators.busy_users import BUSY_EVENTS_SETTING
 from tierwise.runtime import CHECKPOINT_SETTING, build_session, session_settings
+from tierwise.sources.buckets import BUCKETS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,11 @@ def spark(tmp_path_factory):
         BUSY_EVENTS_SETTING: "100",
         # The tables are tiny, so small pages spare the JVM from clearing memory it never fills.
         "spark.buffer.pageSize": "1m",
+        # Nearly all of the time goes into compiling, so generated code is kept and shared between sessions.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
     }
@@ -46,6 +52,13 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def four_buckets(spark):
+    """Divide new stores by user, as on a larger cluster."""
+    with session_settings(spark, {BUCKETS_SETTING: "4"}):
+        yield
+
+
 @pytest.fixture(scope="module")
 def side_by_side(request, spark):
     """Run `check(session, **parameters)` for all selected cases of a test, several at a time.

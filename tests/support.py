@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -60,6 +64,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Count what the jobs of a block do: `text_lines` and `rows_read` from files, and `rows_shuffled`."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = store.lastStageAttempt(number)
+        steps = spark._jvm.org.apache.spark.ui.scope.RDDOperationGraph.makeDotFile(store.operationGraphForStage(number))
+        work["text_lines" if "Scan text" in steps else "rows_read"] += stage.inputRecords()
+        work["rows_shuffled"] += stage.shuffleWriteRecords()
+
+
 def data_files(folder: Path) -> dict[str, bytes]:
     """The contents of every data file under `folder`, by relative path."""
     return {str(path.relative_to(folder)): path.read_bytes() for path in sorted(folder.rglob("part-*"))}

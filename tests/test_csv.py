@@ -9,7 +9,8 @@ from collections import Counter
 
 import pytest
 
-from tests.support import at, data_files, frame, in_order, rows_of
+from tests.support import at, data_files, frame, in_order, rows_of, work_done
+from tierwise.jobs.reports import run_reports_job
 from tierwise.jobs.uploads import load_uploads
 from tierwise.runtime import session_settings
 from tierwise.sources.csv_events import good_lines, parse_folder, validate_files
@@ -57,12 +58,20 @@ def test_lines_keep_their_numbers_and_header_when_a_file_is_read_in_many_splits(
     folder = write_files(tmp_path, {name: "\n".join(["event_timestamp,user", *lines]) for name in ("a", "b")})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
         parsed = parse_folder(spark, folder)
-    assert parsed.rdd.getNumPartitions() > 20
+    assert len(parsed.inputFiles()) > 20
     assert [(n, int(user)) for n, user in rows_of(good_lines(parsed), "line_no", "user")] == [
         (n, n) for n in range(2, 600) for _ in "ab"
     ]
 
 
+def test_the_main_job_reads_each_line_of_text_once(spark, tmp_path):
+    text = "\n".join(["user,event_timestamp", "bad", *(f"{n},2020-03-02 09:00:00" for n in range(998))])
+    folder = write_files(tmp_path / "in", dict.fromkeys("abc", text))
+    with work_done(spark) as work:
+        run_reports_job(spark, folder, str(tmp_path / "out"))
+    assert work["text_lines"] == 3 * (1000 + 1)
+
+
 def test_every_data_line_is_stored_or_quarantined_with_its_reason(spark, tmp_path):
     # The corrupted lines are made up for the test.
     header = "user,event_timestamp"
@@ -120,6 +129,8 @@ def test_written_text_and_its_exact_way_back(spark, tmp_path):
     assert [text.decode() for text in data_files(tmp_path).values()] == ["\n".join(["n,text,time", *lines, ""])]
     assert rows_of(read_numbered_records(spark, str(tmp_path))) == list(enumerate(lines, start=1))
     assert rows_of(read_csv(spark, str(tmp_path), table.schema)) == in_order(rows)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "7"}):
+        assert rows_of(read_csv(spark, str(tmp_path), table.schema)) == in_order(rows)
 
 
 def test_writing_replaces_the_folder_and_gives_every_file_a_header(spark, tmp_path):

@@ -7,9 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, in_order, physical_plan, rows_of
+from tests.support import frame, in_order, physical_plan, rows_of, work_done
 from tierwise.operators.components import connected_components
-from tierwise.operators.joins import fits_broadcast, join_on, lookup_join, salted_join
+from tierwise.operators.joins import fits_broadcast, join_on, lookup_join, rows_matching, salted_join
 from tierwise.operators.running import as_of, running_maxima, running_sums
 from tierwise.runtime import session_settings
 
@@ -35,11 +35,18 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     wide = narrow.withColumn("value", F.repeat("value", 1000))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
         assert fits_broadcast(narrow) and not fits_broadcast(wide)
-        facts = spark.range(1000).selectExpr("id AS key")
+        facts = spark.range(1000).selectExpr("id % 3 AS key")
         assert "_shard" not in physical_plan(lookup_join(facts, narrow, ["key"]))
         assert "_shard" in physical_plan(lookup_join(facts, wide, ["key"]))
 
 
+def test_a_semi_join_shuffles_little_more_than_what_is_wanted(spark, no_broadcast):
+    facts, wanted = (spark.range(0, 50_000, step).selectExpr("nullif(id, 0) AS key") for step in (1, 100))
+    with work_done(spark) as work:
+        assert rows_of(rows_matching(facts, wanted, ["key"])) == rows_of(wanted)
+    assert work["rows_shuffled"] < 10 * 500
+
+
 def test_null_keys_match_each_other_but_not_empty_text(spark):
     left = frame(spark, [(None, 1), ("a", 2)], "key string, x int")
     right = frame(spark, [(None, 3), ("", 4)], "key string, y int")

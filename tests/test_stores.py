@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
+from contextlib import contextmanager
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 
 from tests import brute_force, odd_tables
-from tests.support import at, data_files, events_of, frame, in_order, rows_of
+from tests.support import at, data_files, events_of, frame, in_order, rows_of, work_done
 from tierwise.cli import main
-from tierwise.jobs.erasure import ActivityRecords
+from tierwise.jobs.compaction import compact
 from tierwise.jobs.event_store import EventStore
+from tierwise.jobs.records import ActivityRecords
 from tierwise.jobs.reports import DAILY_FOLDER, WEEKLY_FOLDER
+from tierwise.jobs.retention import RetainedLog
 from tierwise.jobs.session_store import SessionStore
-from tierwise.jobs.user_state import UsageLedger, UserState
+from tierwise.jobs.user_state import UserState
+from tierwise.operators.totals import label_sessions
+from tierwise.rules import TierRule
+from tierwise.sources import journal
 from tierwise.sources.csv_events import parse_line_table
 from tierwise.sources.tables import PartitionedTable, RollingTable
 
@@ -39,31 +47,73 @@ def files_of_dates(folder, *days):
     return [data_files(folder / f"date=2020-03-{day:02}") for day in days]
 
 
+def delivered(spark, events):
+    return events_of(spark, [(*event, at("12:00")) for event in events])
+
+
+def assert_equals_a_rebuild(spark, root, log):
+    records = ActivityRecords(spark, str(root))
+    assert rows_of(records.log.read(), "user_id", "event_timestamp") == in_order(row[:2] for row in log)
+    assert stored_sessions(records.sessions) == brute_force.labelled(log)
+    for folder, period in ((DAILY_FOLDER, dt.datetime.date), (WEEKLY_FOLDER, brute_force.week_number)):
+        report = spark.read.csv(str(root / folder), header=True, inferSchema=True)
+        assert rows_of(report) == brute_force.report(log, period)
+
+
+@contextmanager
+def crash_while_swapping():
+    """Stop the first overwrite at its worst moment: its partitions' old files are gone and the new ones missing."""
+
+    def half_done(table, rows, rows_per_file):
+        for partition in rows.select(*table.partition_columns).distinct().collect():
+            for file in Path(table.path, table.folder_of(tuple(partition))).glob("part-*"):
+                file.unlink()
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "update", half_done)
+        yield
+
+
 def test_a_late_event_moves_starts_and_relabels_later_dates(spark, tmp_path):
-    store = SessionStore(spark, str(tmp_path))
-    store.rebuild(events_of(spark, LOG))
-    untouched = files_of_dates(tmp_path, 4)
+    records = ActivityRecords(spark, str(tmp_path))
+    records.rebuild(delivered(spark, LOG))
+    untouched = files_of_dates(tmp_path / "sessions", 4)
 
-    assert rows_of(store.merge(events_of(spark, LATE), events_of(spark, LOG))) == [
+    assert rows_of(records.merge("late", delivered(spark, LATE))) == [
         (None, at("09:00"), "update", at("09:00"), "AU", at("10:00"), "AU"),
         ("a", at("05:15"), "insert", None, None, at("06:00"), "AU"),
         ("a", at("06:00"), "delete", at("10:30"), "AU", None, None),
         ("a", at("10:30"), "insert", None, None, at("10:30"), "AU"),
         ("a", at("2020-03-03 09:00"), "update", at("2020-03-03 10:00"), "EU", at("2020-03-03 10:00"), "AU"),
     ]
-    assert stored_sessions(store) == brute_force.labelled(LOG + LATE)
-    assert files_of_dates(tmp_path, 4) == untouched
+    assert_equals_a_rebuild(spark, tmp_path, LOG + LATE)
+    assert files_of_dates(tmp_path / "sessions", 4) == untouched != [{}]
 
     merged = data_files(tmp_path)
-    assert store.merge(events_of(spark, LATE), events_of(spark, LOG + LATE)).isEmpty()
+    assert records.merge("late", delivered(spark, LATE)).isEmpty()
     assert data_files(tmp_path) == merged
 
 
-def test_merging_odd_batches_into_nothing_equals_a_rebuild(spark, tmp_path, no_broadcast):
-    log, store = odd_tables.deliveries(random.Random(1)), SessionStore(spark, str(tmp_path / "store"))
-    store.merge(events_of(spark, log[:1500]), events_of(spark, []))
-    store.merge(events_of(spark, log[1500:]), events_of(spark, log[:1500]))
-    assert stored_sessions(store) == brute_force.labelled(log)
+def test_merging_odd_batches_into_nothing_equals_a_rebuild(spark, tmp_path, no_broadcast, four_buckets):
+    log = sorted(odd_tables.deliveries(random.Random(1)), key=lambda row: row[2])
+    for name, batch in (("first", log[:1500]), ("second", log[1500:])):
+        ActivityRecords(spark, str(tmp_path)).merge(name, events_of(spark, batch))
+    assert_equals_a_rebuild(spark, tmp_path, log)
+
+
+def test_a_merge_reads_no_sessions_from_before_its_lookback(spark, tmp_path):
+    rule = TierRule(engaged_hours=3, power_sessions=3, lookback_days=3)
+    log = [("a", at(f"2020-03-{day:02} {hour}:00")) for day in (1, 2, 3, 10, 11, 14) for hour in (10, 11)]
+    late = [("a", at("2020-03-13 09:00"))]
+    records = ActivityRecords(spark, str(tmp_path), rule)
+    records.rebuild(delivered(spark, log + [(str(user), at("09:00")) for user in range(2000)]))
+    with work_done(spark) as work:
+        records.merge("late", delivered(spark, late))
+    stored = records.sessions.read().where("user_id = 'a'")
+    assert rows_of(stored) == rows_of(label_sessions(events_of(spark, log + late), rule), *stored.columns)
+    # The totals are read once; the 2,000 sessions of March 2 are not read at all.
+    assert work["rows_read"] < 2500
 
 
 def test_a_backfill_rewrites_its_range_only_and_can_empty_a_date(spark, tmp_path):
@@ -92,8 +142,9 @@ def test_the_event_store_ignores_load_order_and_repeated_loads(spark, tmp_path,
             store.merge_files(parsed, str(tmp_path / "rejected"))
     assert rows_of(store.daily_sources()) == [(dt.date(2020, 3, 2), 3, 1, 0, 2), (dt.date(2020, 3, 3), 1, 0, 1, 0)]
     assert all(files_of_dates(tmp_path / "store", 2, 3))
-    assert rows_of(spark.read.parquet(str(tmp_path / "timeless"))) == [("a", None)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "rejected"))) == [(1, 4, "bad_shape", "a")]
+    store.merge_log(events_of(spark, [("b", None)]), str(tmp_path / "timeless"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "timeless")).drop("load")) == [("a", None), ("b", None)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejected")).drop("load")) == [(1, 4, "bad_shape", "a")]
 
 
 def user_rows(events):
@@ -105,29 +156,40 @@ def user_rows(events):
     return rows
 
 
-def test_user_state_survives_a_stop_and_counts_no_batch_twice(spark, tmp_path):
-    root = str(tmp_path / "state")
-    assert UserState(spark, root).read().isEmpty()
-    assert UserState(spark, root).load("first", events_of(spark, LOG))
+def test_user_state_survives_a_stop_and_counts_no_batch_twice(spark, tmp_path, monkeypatch):
+    state = UserState(spark, str(tmp_path))
+    assert state.read().isEmpty() and state.load("first", events_of(spark, LOG))
 
-    # A run that stopped after writing its tables, but before recording the batch as done.
-    UsageLedger(spark, root).apply(1, events_of(spark, [*LATE, ("never recorded", at("09:00"))]))
-    state = UserState(spark, root)
-    assert state.done() == {"first"} and rows_of(state.read()) == user_rows(LOG)
+    def crash(*_):
+        raise InterruptedError
 
-    assert state.load("second", events_of(spark, LATE))
-    assert not state.load("first", events_of(spark, LOG))
+    with pytest.raises(InterruptedError):
+        state.load("abandoned", events_of(spark, [*LATE, ("never recorded", at("09:00"))]), also=crash)
+    assert "abandoned" not in state.done and rows_of(state.read()) == user_rows(LOG)
+
+    monkeypatch.setattr(journal, "MOST_SMALL_FILES", 1)
+    with crash_while_swapping():
+        state.load("second", events_of(spark, LATE))
+    assert not state.load("second", events_of(spark, LATE)) and not state.load("first", events_of(spark, LOG))
     assert state.load("first under another name", events_of(spark, LOG))
     assert rows_of(state.read()) == user_rows(LOG + LATE)
+    folders = Counter(Path(file).parent for file in data_files(tmp_path) if not file.startswith("_journal"))
+    assert set(folders.values()) == {1}
+
 
+def test_a_batch_opens_only_its_own_dates_and_writes_only_its_own_users(spark, tmp_path, four_buckets):
+    log = [(f"user {user}", at("09:00") + dt.timedelta(day)) for user in range(12) for day in range(0, 61, 10)]
+    batch = [("user 1", at("11:00")), ("user 2", at("11:00") + dt.timedelta(60))]
+    state = UserState(spark, str(tmp_path))
+    state.load("history", events_of(spark, log))
+    for file in tmp_path.glob("*/date=*/*/part-*"):
+        if file.parts[-3] not in ("date=2020-03-02", "date=2020-05-01"):
+            file.write_text("Deliberately corrupted, so that opening this file fails the test.")
+    before = data_files(tmp_path)
 
-def test_the_ledger_opens_only_batches_that_reach_the_new_events(spark, tmp_path):
-    ledger = UsageLedger(spark, str(tmp_path))
-    batches = [LOG[:2], LOG[2:3], [], LOG[3:4]]
-    for number, events in enumerate(batches):
-        revision = ledger.apply(number, events_of(spark, events))
-    assert {path.split("/")[-2] for path in revision.days.inputFiles()} == {"batch=1", "batch=3"}
-    assert rows_of(revision.users) == user_rows(LOG[:4])
+    state.load("batch", events_of(spark, batch))
+    assert rows_of(state.read()) == user_rows(log + batch)
+    assert before.items() <= data_files(tmp_path).items() and state.users.read().count() == 12 + 2
 
 
 def test_loading_by_quarter_skips_finished_quarters_unless_they_have_grown(spark, tmp_path):
@@ -138,7 +200,7 @@ def test_loading_by_quarter_skips_finished_quarters_unless_they_have_grown(spark
     assert rows_of(state.read()) == user_rows(LOG + LATE)
 
 
-def test_erasure_reaches_the_log_the_sessions_and_the_reports(spark, tmp_path, monkeypatch):
+def test_erasure_reaches_the_log_the_sessions_and_the_reports(spark, tmp_path, four_buckets):
     asked = at("2020-03-03 09:00:00.000005")
     removed = [("a", at("2020-02-10"), at("2020-02-10")), ("a", at("06:00"), asked), ("a", None, asked)]
     kept = [("a", at("10:30"), asked + dt.timedelta(microseconds=1)), (None, at("09:00"), at("09:00"))]
@@ -147,22 +209,15 @@ def test_erasure_reaches_the_log_the_sessions_and_the_reports(spark, tmp_path, m
     requests = frame(spark, requests, odd_tables.SCHEMAS["erasure_requests"])
     records = ActivityRecords(spark, str(tmp_path))
     records.rebuild(events_of(spark, removed + kept))
-    april = data_files(tmp_path / "log" / "received_month=2020-04-01")
+    before = data_files(tmp_path)
+    (bucket,), *_ = rows_of(records.log.read().where("user_id = 'a'"), "bucket")
 
-    def crash(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ActivityRecords, "_write_reports", crash)
+    with crash_while_swapping():
         records.erase(requests)
-    assert rows_of(records.erase(requests)) == [("a", 3, 1, 1, "AU"), ("stranger", 0, 0, 0, None)]
-
-    assert rows_of(records.log.read().drop("received_month")) == in_order(kept)
-    assert stored_sessions(records.sessions) == brute_force.labelled(kept)
-    for folder, period in ((DAILY_FOLDER, dt.datetime.date), (WEEKLY_FOLDER, brute_force.week_number)):
-        report = spark.read.csv(str(tmp_path / folder), header=True, inferSchema=True)
-        assert rows_of(report) == brute_force.report(kept, period)
-    assert data_files(tmp_path / "log" / "received_month=2020-04-01") == april
+    assert rows_of(records.erase(requests)) == [("a", 0, 1, 1, "AU"), ("stranger", 0, 0, 0, None)]
+    assert_equals_a_rebuild(spark, tmp_path, kept)
+    unaffected = {file for file in before if "date=" in file and (f"bucket={bucket}" not in file or "04-04" in file)}
+    assert len(unaffected) > 2 and all(data_files(tmp_path)[file] == before[file] for file in unaffected)
 
     erased = data_files(tmp_path)
     assert rows_of(records.erase(requests)) == [("a", 0, 1, 1, "AU"), ("stranger", 0, 0, 0, None)]
@@ -172,29 +227,80 @@ def test_erasure_reaches_the_log_the_sessions_and_the_reports(spark, tmp_path, m
 def test_a_partitioned_table_reads_only_the_partitions_asked_for(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path / "table"), "id bigint, part int", "part")
     assert table.read().isEmpty()
-    table.overwrite(spark.range(6).selectExpr("id", "int(id % 3) AS part"))
+    table.append(spark.range(6).selectExpr("id", "int(id % 3) AS part"))
     assert rows_of(table.read([1, 9])) == [(1, 1), (4, 1)]
     assert all("part=1" in path for path in table.read([1, 9]).inputFiles())
 
 
-def test_stores_are_maintained_from_the_command_line(spark, tmp_path):
+def test_no_correction_from_the_command_line_undoes_an_earlier_one(spark, tmp_path):
     def run(line):
         main(line.format(tmp_path).split())
 
-    for name, events in (("log", LOG), ("late", LATE)):
-        events_of(spark, [(*event, at("12:00")) for event in events]).write.parquet(f"{tmp_path}/{name}")
+    batches = {"log": [*LOG, ("b", at("06:00"))], "one": [*LATE, ("b", at("10:00"))], "two": [("b", at("07:00"))]}
+    for name, events in batches.items():
+        delivered(spark, events).write.parquet(f"{tmp_path}/{name}")
     requests = frame(spark, [(1, "bystander", at("13:00"))], odd_tables.SCHEMAS["erasure_requests"])
     requests.write.parquet(f"{tmp_path}/requests")
-    store = SessionStore(spark, f"{tmp_path}/root/sessions")
 
     run("store --log {0}/log --root {0}/root")
-    run("merge --batch {0}/late --log {0}/log --store {0}/root/sessions")
-    assert stored_sessions(store) == brute_force.labelled(LOG + LATE)
-    run("backfill --log {0}/log --store {0}/root/sessions --first 2020-03-02 --last 2020-03-03")
-    run("erase --requests {0}/requests --root {0}/root")
-    assert stored_sessions(store) == brute_force.labelled(LOG[:-1])
+    run("merge --batch {0}/one --root {0}/root")
+    run("merge --batch {0}/two --root {0}/root")
+    run("backfill --root {0}/root --first 2020-03-02 --last 2020-03-03")
+    run("erase --requests {0}/requests --root {0}/root --save {0}/receipts")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/receipts")) == [("bystander", 1, 0, 0, None)]
+    kept = [event for events in batches.values() for event in events if event[0] != "bystander"]
+    assert_equals_a_rebuild(spark, tmp_path / "root", kept)
     run("upsert-users --batch {0}/log --root {0}/users")
-    assert rows_of(UserState(spark, f"{tmp_path}/users").read()) == user_rows(LOG)
+    assert rows_of(UserState(spark, f"{tmp_path}/users").read()) == user_rows(batches["log"])
+
+
+def test_compaction_keeps_every_row_through_a_stop_and_a_running_ingest(spark, tmp_path, monkeypatch):
+    first, second, third = (dt.date(2020, 3, day) for day in (2, 3, 4))
+    table, rows = PartitionedTable(spark, str(tmp_path / "store"), "n int, date date", "date"), []
+
+    def ingest(*dates):
+        rows.extend((7, date) for date in dates)
+        table.append(frame(spark, [(7, date) for date in dates], "n int, date date"))
+
+    def stage_while_ingesting(step, *args, stage=journal.Step.replace):
+        monkeypatch.undo()
+        stage(step, *args)
+        ingest(first)
+
+    for dates in ([first, second, None, None], [first, None], [first, first], [first, third], [first, third]):
+        ingest(*dates)
+    compact_already = files_of_dates(tmp_path / "store", 3)
+    monkeypatch.setattr(journal.Step, "replace", stage_while_ingesting)
+    with crash_while_swapping():
+        compact(table, rows_per_file=3, partitions_per_step=1)
+
+    assert rows_of(compact(table, rows_per_file=3)) == [(None, 2, 1), (first, 3, 3), (second, 1, 1), (third, 2, 1)]
+    assert rows_of(table.read()) == in_order(rows) and files_of_dates(tmp_path / "store", 3) == compact_already
+    compacted = data_files(tmp_path)
+    main(["compact", "--store", table.path, "--rows-per-file", "3"])
+    assert data_files(tmp_path) == compacted
+
+
+def test_expiry_carries_totals_once_and_refuses_rows_for_expired_dates(spark, tmp_path):
+    root = tmp_path / "root"
+    log = RetainedLog(spark, str(root))
+    assert log.load("first", delivered(spark, LOG)) == 0
+    later = files_of_dates(root / "events", 3, 4)
+    with crash_while_swapping():
+        log.expire(dt.date(2020, 3, 3))
+    log.expire(dt.date(2020, 3, 3))
+    assert files_of_dates(root / "events", 3, 4) == later
+    assert min(rows_of(log.events.read(), "date")) == (dt.date(2020, 3, 3),)
+
+    batch = delivered(spark, [*LATE, ("too late", at("23:59:59.999999")), ("a", at("2020-03-03 00:00"))])
+    assert [log.load("second", batch) for _ in range(2)] == [3, 0]
+    main(["retain", "--root", str(root), "--cutoff", "2020-03-01", "--save", str(tmp_path / "totals")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "totals"))) == [
+        (None, 1, 1, 0, 1, 0, 1, 0, "AU"),
+        ("a", 2, 1, 3, 1, 4, 3, 5, "EU"),
+        ("bystander", 0, 0, 1, 0, 0, 1, 0, "AU"),
+        ("too late", 0, 1, 0, 0, 0, 0, 0, None),
+    ]
 
 
 def test_a_rolling_table_keeps_the_version_that_a_repeated_batch_starts_from(spark, tmp_path):

@@ -11,12 +11,13 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.columns import EVENT_TIME, USER
-from tierwise.jobs.erasure import ActivityRecords
+from tierwise.columns import DATE, EVENT_TIME, USER
+from tierwise.jobs.compaction import compact
 from tierwise.jobs.event_store import EventStore
 from tierwise.jobs.panel import write_panel
+from tierwise.jobs.records import ActivityRecords
 from tierwise.jobs.reports import export_sessions, report_stored_sessions, run_reports_job
-from tierwise.jobs.session_store import SessionStore
+from tierwise.jobs.retention import RetainedLog
 from tierwise.jobs.session_table import write_session_table
 from tierwise.jobs.uploads import load_uploads
 from tierwise.jobs.user_state import UserState
@@ -34,7 +35,7 @@ from tierwise.sources.csv_output import write_csv
 from tierwise.sources.events import RejectedInput
 from tierwise.sources.folders import lies_within
 from tierwise.sources.synthetic import DEFAULT_END, DEFAULT_START, generate_events
-from tierwise.sources.tables import save_table
+from tierwise.sources.tables import PartitionedTable, save_table
 from tierwise.streaming.csv_ingest import CsvIngestStream
 from tierwise.streaming.daily_report import DailyReportStream
 from tierwise.streaming.feed import EventFeed
@@ -121,14 +122,29 @@ def _store(spark: SparkSession, args: Arguments) -> None:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild one date range of a session store from the log."""
-    SessionStore(spark, args.store, _rule(args)).backfill(spark.read.parquet(args.log), args.first, args.last)
+    """Cut one date range of the sessions under a root again from its log."""
+    _deliver(ActivityRecords(spark, args.root, _rule(args)).backfill(args.first, args.last), args)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
-    """Merge a batch of new and late events into a session store."""
-    store = SessionStore(spark, args.store, _rule(args))
-    _deliver(store.merge(spark.read.parquet(args.batch), spark.read.parquet(args.log)), args)
+    """Add a batch of new and late events to the log, sessions and reports under a root, once per batch path."""
+    _deliver(ActivityRecords(spark, args.root, _rule(args)).merge(args.batch, spark.read.parquet(args.batch)), args)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a Parquet table that is partitioned by date."""
+    table = PartitionedTable(spark, args.store, spark.read.parquet(args.store).schema, DATE)
+    _deliver(compact(table, args.rows_per_file), args)
+
+
+def _retain(spark: SparkSession, args: Arguments) -> None:
+    """Add a batch to a log that keeps only recent dates, expire older ones, and give the users' totals."""
+    log = RetainedLog(spark, args.root, _rule(args))
+    if args.batch:
+        log.load(args.batch, spark.read.parquet(args.batch))
+    if args.cutoff:
+        log.expire(args.cutoff)
+    _deliver(log.totals(), args)
 
 
 def _upsert_users(spark: SparkSession, args: Arguments) -> None:
@@ -248,10 +264,14 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, "sessions output", single_file)
     command("report-sessions", _report_sessions, "sessions output", strict)
     command("store", _store, "log root", rule)
-    backfill = command("backfill", _backfill, "log store", rule)
+    backfill = command("backfill", _backfill, "root", rule, result)
     for bound in ("--first", "--last"):
         backfill.add_argument(bound, type=dt.date.fromisoformat, required=True, metavar="DATE")
-    command("merge", _merge, "batch log store", rule, result)
+    command("merge", _merge, "batch root", rule, result)
+    command("compact", _compact, "store", result).add_argument("--rows-per-file", type=int, default=1_000_000)
+    retain = command("retain", _retain, "root", rule, result)
+    retain.add_argument("--batch", metavar="PATH")
+    retain.add_argument("--cutoff", type=dt.date.fromisoformat, metavar="DATE", help="the first date to keep")
     command("upsert-users", _upsert_users, "batch root", rule)
     command("erase", _erase, "requests root", rule, result)
     stream = command("stream", _stream, "input root", rule)

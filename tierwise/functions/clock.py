@@ -55,6 +55,12 @@ def midnight(date: dt.date, days_later: int = 0) -> Column:
     return F.timestamp_millis(F.lit(((date - dt.date(1970, 1, 1)).days + days_later) * DAY_MS))
 
 
+def within_quarter(instant: str, first: dt.date) -> Column:
+    """Whether a timestamp lies in the calendar quarter that begins on `first`."""
+    following = (first + dt.timedelta(days=92)).replace(day=1)
+    return (F.col(instant) >= midnight(first)) & (F.col(instant) < midnight(following))
+
+
 def to_wall_clock(instant: Column | str) -> Column:
     """A timestamp as the zoneless time that UTC clocks show."""
     return F.expr(_WALL_CLOCK_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(instant)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, EVENT_TIME, USER
 from tierwise.functions.clock import cut_to_millis, utc_date
-from tierwise.jobs.uploads import quarantine
-from tierwise.runtime import checkpoint
-from tierwise.sources.csv_events import good_events
+from tierwise.sources.csv_events import good_events, rejected_lines
 from tierwise.sources.events import timeless
+from tierwise.sources.journal import Journal
 from tierwise.sources.tables import PartitionedTable, distinct_values, save_table
 
 # One flag per source that an event may come from.
@@ -34,14 +33,13 @@ class EventStore:
         return self.table.read()
 
     def merge_log(self, log: DataFrame, quarantine_path: str) -> None:
-        """Merge an event log; its rows without a time go to `quarantine_path`."""
-        save_table(timeless(log), quarantine_path)
+        """Merge an event log; its rows without a time are added to `quarantine_path`."""
+        _add_to_quarantine(timeless(log), quarantine_path)
         self._merge(log.where(F.col(EVENT_TIME).isNotNull()), IN_LOG)
 
     def merge_files(self, parsed: DataFrame, quarantine_path: str) -> None:
-        """Merge parsed CSV lines; those that give no event go to `quarantine_path`."""
-        parsed = checkpoint(parsed)
-        quarantine(parsed, quarantine_path)
+        """Merge parsed CSV lines, which are read several times; those that give no event go to `quarantine_path`."""
+        _add_to_quarantine(rejected_lines(parsed), quarantine_path)
         self._merge(good_events(parsed), IN_FILES)
 
     def daily_sources(self) -> DataFrame:
@@ -61,8 +59,14 @@ class EventStore:
             *(F.lit(flag == source).alias(flag) for flag in _SOURCES),
             utc_date(EVENT_TIME).alias(DATE),
         )
-        self.table.update(
-            incoming.unionByName(self.table.read(distinct_values(incoming, DATE)))
-            .groupBy(EVENT_TIME, USER, DATE)
-            .agg(*(F.bool_or(flag).alias(flag) for flag in _SOURCES))
-        )
+        dates = distinct_values(incoming, DATE)
+        with Journal(self.table.spark, self.table.path).step() as step:
+            both = incoming.unionByName(self.table.read(dates))
+            merged = both.groupBy(EVENT_TIME, USER, DATE).agg(*(F.bool_or(flag).alias(flag) for flag in _SOURCES))
+            step.replace(self.table, dates, self.table.gathered(merged))
+
+
+def _add_to_quarantine(rows: DataFrame, path: str) -> None:
+    """Store `rows` in a partition `load` named by their contents, so that only a repeat of them replaces it."""
+    total = F.sum(F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(38, 0)"))
+    save_table(rows, f"{path}/load={rows.agg(F.xxhash64(total)).first()[0]}")

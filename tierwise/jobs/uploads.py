@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.runtime import working_folder
 from tierwise.sources.csv_events import good_lines, parse_folder, rejected_lines, require_faultless
 from tierwise.sources.tables import save_table
 
@@ -19,9 +20,10 @@ def load_uploads(
 
     Every other data line goes to `quarantine_path`.
     """
-    parsed = parse_folder(spark, input_path)
-    quarantine(parsed, quarantine_path, strict)
-    return save_table(good_lines(parsed), table_path)
+    with working_folder(spark, "parsed-lines") as folder:
+        parsed = parse_folder(spark, input_path, folder)
+        quarantine(parsed, quarantine_path, strict)
+        return save_table(good_lines(parsed), table_path)
 
 
 def quarantine(parsed: DataFrame, path: str, strict: bool = False) -> None:

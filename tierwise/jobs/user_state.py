@@ -3,150 +3,77 @@
 from __future__ import annotations
 
 import datetime as dt
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, EVENT_TIME, RECEIVED_AT, TIER, USER
-from tierwise.functions.clock import midnight, period_start, utc_date
+from tierwise.functions.clock import period_start, utc_date, within_quarter
 from tierwise.functions.tiers import tier_of
-from tierwise.operators.dates import active_dates, recut_days
-from tierwise.operators.joins import lookup_join
-from tierwise.operators.sessions import sessionize
-from tierwise.operators.totals import user_days
+from tierwise.operators.dates import recut_days
+from tierwise.operators.joins import join_on, rows_matching
+from tierwise.operators.totals import summed, user_days
 from tierwise.rules import STANDARD, TierRule
 from tierwise.runtime import checkpoint
-from tierwise.sources.folders import list_folder, make_folder
-from tierwise.sources.tables import PartitionedTable, RollingTable, distinct_values, read_or_empty
+from tierwise.sources.buckets import BUCKET, UserBuckets, partitions_from
+from tierwise.sources.journal import Journal, LoadRecord, Step
+from tierwise.sources.tables import PartitionedTable, distinct_values
 
+_CELL = f"{DATE} date, {BUCKET} int"
+_EVENTS_SCHEMA = f"{USER} string, {EVENT_TIME} timestamp, {_CELL}"
+_DAYS_SCHEMA = f"{USER} string, sessions int, hours int, {_CELL}"
 _SEEN = "first_event timestamp, last_event timestamp"
-_EVENTS_SCHEMA = f"{USER} string, {EVENT_TIME} timestamp, batch int"
-_DAYS_SCHEMA = f"{USER} string, {DATE} date, {_SEEN}, sessions int, hours int, batch int"
-_USERS_SCHEMA = f"{USER} string, {_SEEN}, active_days int, sessions int, hours int, {TIER} string"
+_USERS_SCHEMA = f"{USER} string, {_SEEN}, active_days int, sessions int, hours int, {BUCKET} int"
 
 
-class Revision(NamedTuple):
-    """What one batch did.
-
-    Attributes:
-        users: The whole user table after the batch.
-        days: The touched users' days from the batch's earliest date on, with `sessions` and `hours`
-            after the batch and `old_sessions` and `old_hours` before it (0 for a new day).
-    """
-
-    users: DataFrame
-    days: DataFrame
-
-
-class UsageLedger:
-    """What is kept under `root` so that numbered batches can update the users' totals.
+class UserState:
+    """What is kept under `root` so that named batches can update the users' totals.
 
-    - `events` keeps each batch, since a late event makes its whole user-day be cut again.
-    - `days` keeps each batch's version of the user-days that it touched; the latest one counts.
-    - `reach` names each batch's last event date, so that batches too old to matter are never opened.
-    - `users` holds the totals, which each batch rewrites from the version before it.
+    - `events`, by date and user bucket, since a late event makes its whole user-day be cut again.
+    - `days`, laid out likewise, with the sessions and hours that each batch added to a user-day.
+    - `users`, by bucket, with what each batch added to a user's totals.
+    - `done`, the names of the batches.
 
-    A batch writes only its own partitions and reads only those of earlier batches, so the latest
-    batch can be applied again, or after a stop at any point, with the same outcome. Its cost grows
-    with the user table and with how far back its events reach, not with the whole history.
+    A batch opens only the dates and buckets of its own events, and appends rows only for its own
+    users. Now and then a partition's additions are summed up, which bounds the number of files. All
+    of it is one journal step, so a batch counts exactly once wherever a run stops.
     """
 
     def __init__(self, spark: SparkSession, root: str, rule: TierRule = STANDARD):
         rule.require_lifetime()
         self.rule = rule
-        self.users = RollingTable(spark, f"{root}/users", _USERS_SCHEMA)
-        self._spark = spark
-        self._events = PartitionedTable(spark, f"{root}/events", _EVENTS_SCHEMA, "batch")
-        self._days = PartitionedTable(spark, f"{root}/days", _DAYS_SCHEMA, "batch")
-        self._reach = f"{root}/reach"
-
-    def apply(self, batch_no: int, events: DataFrame) -> Revision:
-        """Apply batch `batch_no`. Numbers must rise from batch to batch."""
-        batch = self._events.put(batch_no, events.where(F.col(EVENT_TIME).isNotNull()).select(USER, EVENT_TIME))
-        first, last = batch.agg(utc_date(F.min(EVENT_TIME)), utc_date(F.max(EVENT_TIME))).first()
-        earlier = self._batches_reaching(first, before=batch_no) if first else []
-        if last:
-            make_folder(self._spark, f"{self._reach}/batch_{batch_no}_{last}")
-
-        if earlier:
-            touched = checkpoint(active_dates(batch))
-            sessions = recut_days(touched, batch, self._events.read(earlier), self.rule.span_hours)
-        else:
-            sessions = sessionize(batch, self.rule.span_hours)
-        touched_users = self._days.put(batch_no, user_days(sessions)).select(USER).distinct()
-        versions = self._days.read([*earlier, batch_no]).where(F.col(DATE) >= F.lit(first))
-        days = _old_and_new(lookup_join(versions, touched_users, [USER], "left_semi"), batch_no)
-        return Revision(self.users.write(batch_no, self._upsert(self.users.before(batch_no), days)), days)
-
-    def _batches_reaching(self, date: dt.date, before: int) -> list[int]:
-        entries = (name.split("_") for name in list_folder(self._spark, self._reach, prefix="batch_"))
-        return [int(number) for _, number, last in entries if int(number) < before and last >= date.isoformat()]
-
-    def _upsert(self, users: DataFrame, days: DataFrame) -> DataFrame:
-        gains = days.select(
-            USER,
-            "first_event",
-            "last_event",
-            (F.col("old_sessions") == 0).cast("int").alias("active_days"),
-            *((F.col(name) - F.col(f"old_{name}")).alias(name) for name in ("sessions", "hours")),
-        )
-        return (
-            users.drop(TIER)
-            .unionByName(gains)
-            .groupBy(USER)
-            .agg(
-                F.min("first_event").alias("first_event"),
-                F.max("last_event").alias("last_event"),
-                *(F.sum(name).cast("int").alias(name) for name in ("active_days", "sessions", "hours")),
-            )
-            .withColumn(TIER, tier_of(F.col("sessions"), F.col("hours"), self.rule))
-        )
-
-
-def _old_and_new(versions: DataFrame, batch_no: int) -> DataFrame:
-    """Reduce the versions of each user-day to the latest one and the latest before this batch."""
-    earlier_batch = F.when(F.col("batch") < batch_no, F.col("batch"))
-    return (
-        versions.repartition(USER)
-        .groupBy(USER, DATE)
-        .agg(
-            F.min("first_event").alias("first_event"),
-            F.max("last_event").alias("last_event"),
-            *(F.max_by(name, "batch").alias(name) for name in ("sessions", "hours")),
-            *(F.zeroifnull(F.max_by(name, earlier_batch)).alias(f"old_{name}") for name in ("sessions", "hours")),
-        )
-    )
-
-
-class UserState:
-    """A `UsageLedger` fed with named batches, with a record of those that are done.
-
-    The record is written last and decides which version of the user table is current. A batch that
-    stopped before it is therefore invisible, and is simply loaded again.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, rule: TierRule = STANDARD):
-        self._spark = spark
-        self._ledger = UsageLedger(spark, root, rule)
-        self._record = f"{root}/done"
-
-    def done(self) -> set[str]:
-        """The names of the batches loaded so far."""
-        return distinct_values(read_or_empty(self._spark, self._record, "name string"), "name")
+        self.events = PartitionedTable(spark, f"{root}/events", _EVENTS_SCHEMA, DATE, BUCKET)
+        self.days = PartitionedTable(spark, f"{root}/days", _DAYS_SCHEMA, DATE, BUCKET)
+        self.users = PartitionedTable(spark, f"{root}/users", _USERS_SCHEMA, BUCKET)
+        self.done = LoadRecord(spark, f"{root}/done")
+        self._buckets, self._journal = UserBuckets(spark, root), Journal(spark, root)
 
     def read(self) -> DataFrame:
         """One row per user: first and last event, `active_days`, `sessions`, `hours` and tier."""
-        return self._ledger.users.before(len(self.done()))
-
-    def load(self, name: str, events: DataFrame) -> bool:
-        """Upsert a batch unless one of this name is done; tell whether it was loaded."""
-        done = self.done()
-        if name in done:
-            return False
-        self._ledger.apply(len(done), events)
-        entry = self._spark.range(1, numPartitions=1).select(F.lit(name).alias("name"))
-        entry.write.mode("append").parquet(self._record)
+        totals = _per_user(self.users.read()).drop(BUCKET)
+        return totals.withColumn(TIER, tier_of(F.col("sessions"), F.col("hours"), self.rule))
+
+    def load(self, name: str, events: DataFrame, also: Callable[[Step, DataFrame], None] | None = None) -> bool:
+        """Upsert a batch unless one of this name is done; tell whether it was loaded.
+
+        `also` may add changes of its own to the step. It is given the `sessions` and `hours` that each
+        user-day gains, while the tables still read as before the batch.
+        """
+        with self._journal.step() as step:
+            if name in self.done:
+                return False
+            timed = events.dropna(subset=EVENT_TIME).select(F.col(USER).cast("string"), EVENT_TIME)
+            batch = checkpoint(self._buckets.added_to(timed.withColumn(DATE, utc_date(EVENT_TIME))))
+            partitions = distinct_values(batch, DATE, BUCKET)
+            gains = checkpoint(self._gains(batch, partitions))
+            changed_days = gains.where("sessions != 0 OR hours != 0").select(*self.days.schema.names)
+            step.add(self.events, partitions, batch, lambda rows: rows.distinct())
+            step.add(self.days, partitions, changed_days, _per_day)
+            step.add(self.users, {bucket for _, bucket in partitions}, _per_user(gains), _per_user)
+            self.done.add(step, name)
+            if also:
+                also(step, changed_days)
         return True
 
     def load_by_quarter(self, log: DataFrame) -> list[str]:
@@ -154,12 +81,40 @@ class UserState:
 
         Batches are named by quarter and size, so a quarter that has grown since is loaded again.
         """
-        quarters = log.groupBy(period_start(utc_date(RECEIVED_AT), "quarter").alias("quarter")).count()
-        loaded = []
-        for quarter, rows in sorted(quarters.collect()):
-            following = (quarter + dt.timedelta(days=92)).replace(day=1)
-            name = f"{quarter.year}-Q{quarter.month // 3 + 1} ({rows} rows)"
-            arrived = (F.col(RECEIVED_AT) >= midnight(quarter)) & (F.col(RECEIVED_AT) < midnight(following))
-            if self.load(name, log.where(arrived)):
-                loaded.append(name)
-        return loaded
+
+        def name_of(quarter: dt.date, rows: int) -> str:
+            return f"{quarter.year}-Q{quarter.month // 3 + 1} ({rows} rows)"
+
+        quarters = sorted(log.groupBy(period_start(utc_date(RECEIVED_AT), "quarter")).count().collect())
+        batches = {name_of(first, rows): log.where(within_quarter(RECEIVED_AT, first)) for first, rows in quarters}
+        return [name for name, batch in batches.items() if self.load(name, batch)]
+
+    def days_from(self, touched: DataFrame) -> DataFrame:
+        """The stored days of the users in `touched`, from the earliest date that it has in their bucket."""
+        return _per_day(rows_matching(self.days.read(partitions_from(self.days, touched)), touched, [USER]))
+
+    def totals_of(self, touched: DataFrame) -> DataFrame:
+        """The stored totals of the users in `touched`."""
+        return _per_user(rows_matching(self.users.read(distinct_values(touched, BUCKET)), touched, [USER]))
+
+    def _gains(self, batch: DataFrame, partitions: set[tuple]) -> DataFrame:
+        """What each user-day of the batch adds to its user's totals."""
+        touched = checkpoint(batch.select(USER, DATE).distinct())
+        now = user_days(recut_days(touched, batch, self.events.read(partitions), self.rule.span_hours))
+        before = _per_day(rows_matching(self.days.read(partitions), touched, [USER, DATE]))
+        before = before.select(USER, DATE, F.struct("sessions", "hours").alias("before"))
+        gained = {name: F.col(name) - F.zeroifnull(f"before.{name}") for name in ("sessions", "hours")}
+        compared = self._buckets.added_to(join_on(now, before, [USER, DATE], "left"))
+        return compared.withColumns({**gained, "active_days": F.isnull("before").cast("int")}).drop("before")
+
+
+def _per_day(additions: DataFrame) -> DataFrame:
+    return additions.groupBy(USER, DATE, BUCKET).agg(*summed("sessions", "hours"))
+
+
+def _per_user(additions: DataFrame) -> DataFrame:
+    return additions.groupBy(USER, BUCKET).agg(
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+        *summed("active_days", "sessions", "hours"),
+    )

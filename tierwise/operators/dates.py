@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.columns import DATE, EVENT_TIME, USER
+from tierwise.columns import DATE, EVENT_TIME, RECEIVED_AT, USER
 from tierwise.functions.clock import midnight, utc_date
-from tierwise.operators.busy_users import find_busy_users
-from tierwise.operators.joins import lookup_join
+from tierwise.operators.joins import rows_matching
 from tierwise.operators.sessions import instants, sessionize
+from tierwise.runtime import checkpoint
 
 
 def events_between(events: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
@@ -33,16 +33,19 @@ def last_event_date(events: DataFrame) -> Column:
     return events.agg(utc_date(F.max(EVENT_TIME))).scalar()
 
 
+def last_arrival_date(events: DataFrame) -> dt.date | None:
+    """The log's "today" by the collector's clock, which no device can set wrong; None for an empty log.
+
+    A log without arrival times has only its event times to go by.
+    """
+    return events.agg(utc_date(F.max(RECEIVED_AT if RECEIVED_AT in events.columns else EVENT_TIME))).first()[0]
+
+
 def recut_days(days: DataFrame, batch: DataFrame, log: DataFrame, span_hours: int) -> DataFrame:
     """The sessions of the user-days `days` that `batch` touches, from both its events and `log`'s.
 
-    A late event can move every later start of its day, so stored sessions are not enough. Only the
-    touched range of dates is read from `log`.
+    A late event can move every later start of its day, so stored sessions are not enough. `log`
+    need only hold the touched dates.
     """
-    new = batch.select(USER, EVENT_TIME)
-    first, last = days.agg(F.min(DATE), F.max(DATE)).first()
-    if first is None:
-        return sessionize(new, span_hours)
-    nearby = events_between(log, first, last).select(USER, EVENT_TIME)
-    known = lookup_join(nearby.withColumn(DATE, utc_date(EVENT_TIME)), days, [USER, DATE], "left_semi").drop(DATE)
-    return sessionize(new.unionByName(known), span_hours, busy=find_busy_users(new.unionByName(nearby)))
+    known = rows_matching(log.withColumn(DATE, utc_date(EVENT_TIME)), days, [USER, DATE])
+    return sessionize(checkpoint(batch.select(USER, EVENT_TIME).union(known.select(USER, EVENT_TIME))), span_hours)

@@ -14,6 +14,10 @@ from tierwise.functions.names import column, quoted
 # Keys are counted in this many hash slots to find the hot ones. It bounds what is collected.
 SLOTS = 65_536
 
+# The most 64-bit cells in a Bloom filter, and the most values in a filter that is pushed into a scan.
+_FILTER_CELLS = 1 << 21
+_PUSHED_VALUES = 100
+
 # What a row and each of its fields take in a hash table, beside variable-length contents.
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
@@ -43,17 +47,19 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     return salted_join(facts, lookup, keys, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left", shards: Column | None = None
+) -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as its share of `facts` needs.
 
     A job over the keys of `facts` first counts rows per hash slot. A slot holding more than a quarter
     of an average shuffle partition is divided into shards: each of its facts goes to one shard and
-    each of its lookup rows to all of them. Other rows are not copied.
+    each of its lookup rows to all of them. Other rows are not copied. A caller who already knows the
+    hot keys can give the number of `shards` as an expression on the keys, and save that job.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
-    shards = _shards_per_key(facts, keys)
-    if shards is None:
+    if shards is None and (shards := _shards_per_key(facts, keys)) is None:
         return join_on(facts, lookup, keys, how)
     # The partition number separates exact copies of a row, which no hash of their values could.
     plain = [column(field.name) for field in facts.schema if isinstance(field.dataType, _HASHABLE)]
@@ -62,6 +68,33 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     return join_on(left, right, [*keys, "_shard"], how).drop("_shard")
 
 
+def likely_among(facts: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """All `facts` whose keys are in `wanted`, and a few others, without shuffling `facts`.
+
+    The keys are summed up in a Bloom filter of bounded size, so this can go before a join of any size.
+    """
+    code = f"xxhash64({', '.join(map(quoted, keys))})"
+    cell = F.expr(f"pmod({code}, {_FILTER_CELLS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned({code}, {at}) & 63))" for at in (46, 52, 58)))
+    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    return facts.join(F.broadcast(cells), [cell == F.col("_cell"), bits.bitwiseAND(F.col("_bits")) == bits], "semi")
+
+
+def rows_matching(facts: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """A semi-join whose cost follows `wanted`, which is read several times, rather than `facts`.
+
+    A few wanted rows have their first key pushed into the scan of `facts` as well.
+    """
+    wanted = wanted.select(*keys)
+    values = [row[0] for row in wanted.take(_PUSHED_VALUES + 1)]
+    if few := len(values) <= _PUSHED_VALUES:
+        listed = column(keys[0]).isin(list(set(values) - {None}))
+        facts = facts.where(listed | column(keys[0]).isNull() if None in values else listed)
+    if few or fits_broadcast(wanted):
+        return join_on(facts, F.broadcast(wanted), keys, "left_semi")
+    return salted_join(likely_among(facts, wanted, keys), wanted, keys, "left_semi")
+
+
 def fits_broadcast(frame: DataFrame, allowance: int = 1) -> bool:
     """Measure `frame`: is it within `allowance` times `spark.sql.autoBroadcastJoinThreshold`?"""
     limit = allowance * _broadcast_limit(frame.sparkSession)

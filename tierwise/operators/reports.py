@@ -20,7 +20,9 @@ WEEK_NUMBER = "month"
 
 UNKNOWN_USERS = "unknown_user"
 
-DAILY_SCHEMA = ", ".join([f"{DATE} date", *(f"{name} int" for name in TIER_COLUMNS.values())])
+_COUNTS_SCHEMA = ", ".join(f"{name} int" for name in TIER_COLUMNS.values())
+DAILY_SCHEMA = f"{DATE} date, {_COUNTS_SCHEMA}"
+WEEKLY_SCHEMA = f"{WEEK_NUMBER} int, {_COUNTS_SCHEMA}"
 
 
 def closing_tiers(sessions: DataFrame, *period: Column | str) -> DataFrame:
@@ -67,5 +69,6 @@ def dated_report(
     sessions: DataFrame, grains: tuple[str, ...] = ("week", "month", "quarter", "year")
 ) -> DataFrame:
     """Users per tier by `grain` and `period_start`, which keeps different years apart."""
-    periods = sessions.select(USER, END, TIER, each_period(DATE, grains))
+    days = closing_tiers(sessions, DATE).withColumnRenamed("closed_at", END)
+    periods = days.select(USER, END, TIER, each_period(DATE, grains))
     return tier_distribution(periods, "grain", "period_start")

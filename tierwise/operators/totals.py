@@ -70,9 +70,12 @@ def with_tiers(sessions: DataFrame, rule: TierRule = STANDARD) -> DataFrame:
     )
 
 
-def label_sessions(events: DataFrame, rule: TierRule = STANDARD) -> DataFrame:
-    """Events to sessions with their running totals and tiers. Only the search for busy users runs at once."""
-    return with_tiers(sessionize(events, rule.span_hours), rule)
+def label_sessions(events: DataFrame, rule: TierRule = STANDARD, busy: str | None = None) -> DataFrame:
+    """Events to sessions with their running totals and tiers.
+
+    Only the search for busy users runs at once, and not even that if the caller knows who is `busy`.
+    """
+    return with_tiers(sessionize(events, rule.span_hours, busy=busy), rule)
 
 
 def user_days(sessions: DataFrame) -> DataFrame:
@@ -87,6 +90,11 @@ def user_totals(sessions: DataFrame, rule: TierRule = STANDARD) -> DataFrame:
     return totals.withColumn(TIER, tier_of(F.col("sessions"), F.col("hours"), rule))
 
 
+def summed(*names: str) -> list[Column]:
+    """The sums of integer columns, under their own names and type."""
+    return [F.sum(name).cast("int").alias(name) for name in names]
+
+
 def _usage() -> list[Column]:
     return [
         F.min(START).alias("first_event"),

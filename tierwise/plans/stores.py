@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tierwise.columns import RECEIVED_AT
+from tierwise.functions.clock import midnight
 from tierwise.jobs.event_store import EventStore
 from tierwise.jobs.reports import export_sessions, published_sessions
+from tierwise.jobs.retention import RetainedLog
 from tierwise.jobs.user_state import UserState
-from tierwise.plans.common_sql import EVENTS, GOOD_LINES, SESSIONS, csv_record_sql, cut_time, events_sql
-from tierwise.runtime import scratch_folder
+from tierwise.plans.common_sql import (
+    EVENTS,
+    GOOD_LINES,
+    SESSIONS,
+    csv_record_sql,
+    cut_time,
+    events_sql,
+    exact_time,
+    sessions_sql,
+)
+from tierwise.runtime import checkpoint, scratch_folder
 from tierwise.sources.csv_events import parse_line_table
 from tierwise.sources.csv_output import read_csv, read_records, write_csv
 from tierwise.sources.synthetic import generate_events
@@ -45,7 +60,8 @@ def event_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "event-store")
     store = EventStore(spark, f"{root}/events")
     store.merge_log(load_table(spark, data_dir, "user_events"), f"{root}/timeless_rows")
-    store.merge_files(parse_line_table(load_table(spark, data_dir, "event_lines")), f"{root}/rejected_lines")
+    parsed = checkpoint(parse_line_table(load_table(spark, data_dir, "event_lines")))
+    store.merge_files(parsed, f"{root}/rejected_lines")
     return store.daily_sources()
 
 
@@ -69,3 +85,32 @@ USER_STATE_UPSERT_SQL = f"""
     SELECT user_id, min(s) AS first_event, max(e) AS last_event, count(DISTINCT d)::INT AS active_days,
            max(n) AS sessions, max(h) AS hours, arg_max(tier, s) AS cohort_status
     FROM ({SESSIONS}) GROUP BY ALL"""
+
+
+def event_store_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's lifetime totals and tier from a log that keeps only 30 days of raw events, expired twice."""
+    log, store = load_table(spark, data_dir, "user_events"), RetainedLog(spark, scratch_folder(spark, "retained-log"))
+    early = F.col(RECEIVED_AT) < midnight(dt.date(2021, 1, 1))
+    store.load("through 2020", log.where(early))
+    store.expire(dt.date(2020, 12, 2))
+    store.load("from 2021", log.where(~early))
+    store.expire(dt.date(2021, 1, 2))
+    return store.totals()
+
+
+EVENT_STORE_EXPIRY_SQL = f"""
+    WITH fates AS (
+        SELECT user_id, event_timestamp, {exact_time("event_timestamp")} AS time,
+               CASE WHEN {exact_time("received_at")} >= '2021-01-01' AND time < '2020-12-02' THEN 'refused'
+                    WHEN time < '2021-01-02' THEN 'expired' ELSE 'kept' END AS fate
+        FROM user_events WHERE event_timestamp IS NOT NULL),
+    counted AS (
+        SELECT user_id, count(*) FILTER (fate = 'expired') AS rows_expired,
+               count(*) FILTER (fate = 'refused') AS rows_refused, count(*) FILTER (fate = 'kept') AS rows_kept
+        FROM fates GROUP BY ALL)
+    SELECT counted.*, count(*) FILTER (d < '2021-01-02')::INT AS carried_sessions,
+           coalesce(max(h) FILTER (d < '2021-01-02'), 0) AS carried_hours,
+           count(s)::INT AS sessions, coalesce(max(h), 0) AS hours, arg_max(tier, s) AS cohort_status
+    FROM counted LEFT JOIN ({sessions_sql(events_sql("fates", "fate <> 'refused'"))}) AS found
+        ON counted.user_id IS NOT DISTINCT FROM found.user_id
+    GROUP BY ALL"""

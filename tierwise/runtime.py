@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.sources.folders import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _DEFAULT_SETTINGS = {
@@ -49,7 +50,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder, for outputs that the caller gave no place."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return OwnFolder(spark, shared_folder(spark), purpose).path
+
+
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder that is removed again after the block."""
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A file's first line is its header and must name `user` and `event_timestamp` exactly once each, in
 any order and among any other columns. Both readers here return *parsed lines*: the file, `line_no`,
-a `verdict`, the `user` and `event_timestamp` of good lines, and the text (`line`) of the others.
+a `verdict`, the `user` and `event_timestamp` of `good` lines, and the text (`line`) of the others.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierwise.columns import EVENT_TIME, PUBLISHED_USER, USER
 from tierwise.functions.csv_text import parse_time, split_line, unquote
 from tierwise.operators.joins import fits_broadcast, lookup_join
-from tierwise.runtime import checkpoint, session_settings
+from tierwise.runtime import checkpoint, scratch_folder, session_settings
 from tierwise.sources.events import RejectedInput
 
 # Verdicts on a file's first line.
@@ -31,23 +31,49 @@ GOOD = "good"
 # Verdicts that mean an event may have been lost. Blank lines and repeated headers lose nothing.
 FAULTS = (BAD_HEADER, BAD_SHAPE, BAD_TIME)
 
-_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+# With these, every file is one split in a task of its own.
+_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
-# The list of splits is about as large as the file listing that Spark holds anyway, and the other way
-# is to shuffle all of the text. By default this allows 320 MB, enough for over a million splits.
-_SPLIT_LIST_ALLOWANCE = 32
+# The lists of headers and splits are about as large as the file listing that Spark holds anyway, and the
+# other way is to shuffle all of the text. By default this allows 320 MB, enough for over a million files.
+_FILE_LIST_ALLOWANCE = 32
+_MOST_BROADCAST_TASKS = 1_000_000
 
 
-def parse_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed lines of every file under `path`, with the file's path in `file`."""
-    # Spark sizes splits by the number of cores, which may change between two passes over the files.
-    splits = spark.conf.get(_SPLIT_COUNT_SETTING, None) or str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {_SPLIT_COUNT_SETTING: splits}):
-        return parse_located_text(locate_text(spark.read.text(path, recursiveFileLookup=True)))
+def parse_folder(spark: SparkSession, path: str | list[str], store_at: str | None = None) -> DataFrame:
+    """The parsed lines of every file under one or more paths, with the file's path in `file`.
+
+    After a look at each file's first line, the text is read once, in parallel splits. It is parsed into
+    Parquet at `store_at`, by default in the shared folder, with the good lines apart from the others.
+    Line numbers are worked out from the sizes of the splits, and only for results that use them.
+    """
+    text = locate_text(spark.read.text(path, recursiveFileLookup=True))
+    with session_settings(spark, _WHOLE_FILES):
+        firsts = _first_row_of_each_task(text).where("split = 0")
+        headers = checkpoint(_with_layout(firsts.select("file", F.col("line").alias("header"))))
+    few = fits_broadcast(headers, _FILE_LIST_ALLOWANCE) and text.rdd.getNumPartitions() <= _MOST_BROADCAST_TASKS
+    sized = F.broadcast if few else lambda table: table
+
+    lines = text.withColumn("row_id", F.monotonically_increasing_id()).join(sized(headers), "file", "left")
+    parsed = _classify(lines, ["file", "split", "row_id"])
+    store_at = store_at or scratch_folder(spark, "parsed-lines")
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        parsed.write.partitionBy("good").parquet(store_at)
+    stored = spark.read.schema(parsed.schema).parquet(store_at)
+
+    # Row ids count up by one within a split.
+    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
+    splits = (
+        stored.groupBy("file", "split")
+        .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_row_id"))
+        .select("file", "split", (lines_before - F.col("first_row_id") + 1).alias("shift"))
+    )
+    numbered = stored.join(sized(splits), ["file", "split"], "left")
+    return _mark_headers(numbered.withColumn("line_no", F.col("row_id") + F.col("shift")), "file", F.lit(1))
 
 
 def locate_text(text: DataFrame) -> DataFrame:
-    """Give each `line` of a batch or streaming text source its `file` and the `split` it was read in."""
+    """Give each `line` of a text source its `file` and the `split` it was read in."""
     return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -55,41 +81,6 @@ def locate_text(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_located_text(located: DataFrame) -> DataFrame:
-    """Number and parse the result of `locate_text`, into a checkpoint that is cheap to read twice.
-
-    Large files are read in parallel splits. A first pass counts the lines of each split and notes
-    its first line, which tells the second pass every line's number and header.
-    """
-    rows = located.withColumn("row_id", F.monotonically_increasing_id())
-    in_file = Window.partitionBy("file").orderBy("split")
-    splits = (
-        rows.groupBy("file", F.col("split").alias("offset"))
-        # With a collecting aggregate present, Spark hashes the few groups of a task; without one,
-        # it would sort all of the text to find the first line.
-        .agg(
-            F.collect_set("split")[0].alias("split"),
-            F.count("*").alias("lines"),
-            F.min("row_id").alias("first_row_id"),
-            F.min_by("line", "row_id").alias("first_line"),
-        )
-        .select(
-            "file",
-            "split",
-            (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_row_id") + 1).alias("shift"),
-            F.first("first_line").over(in_file).alias("header"),
-            F.lit(1).alias("header_no"),
-        )
-    )
-    splits = checkpoint(_with_layout(splits))
-    if fits_broadcast(splits, _SPLIT_LIST_ALLOWANCE):
-        splits = F.broadcast(splits)
-    changed = F.raise_error(F.concat(F.lit("file changed while it was being read: "), "file"))
-    line_no = F.coalesce(F.col("row_id") + F.col("shift"), changed)
-    numbered = rows.join(splits, ["file", "split"], "left").withColumn("line_no", line_no)
-    return checkpoint(_classify(numbered, "file"))
-
-
 def parse_line_table(lines: DataFrame) -> DataFrame:
     """The parsed lines of files held as rows of `file_id`, `line_no` and `line`.
 
@@ -98,12 +89,13 @@ def parse_line_table(lines: DataFrame) -> DataFrame:
     headers = lines.groupBy("file_id").agg(
         F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
     )
-    return _classify(lookup_join(lines, checkpoint(_with_layout(headers)), ["file_id"]), "file_id")
+    lines = lookup_join(lines, checkpoint(_with_layout(headers)), ["file_id"])
+    return _mark_headers(_classify(lines, ["file_id", "line_no", "header_no"]), "file_id", F.col("header_no"))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The file, `line_no`, `user` and `event_timestamp` of each usable line."""
-    return parsed.where(F.col("verdict") == GOOD).drop("verdict", "line")
+    return parsed.where("good").drop("verdict", "line", "good")
 
 
 def good_events(parsed: DataFrame) -> DataFrame:
@@ -113,13 +105,13 @@ def good_events(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The file, `line_no`, `reason` and text of each data line that gave no event."""
-    rejected = parsed.where(~F.col("verdict").isin(GOOD, HEADER, BAD_HEADER))
-    return rejected.drop(PUBLISHED_USER, EVENT_TIME).withColumnRenamed("verdict", "reason")
+    rejected = parsed.where(~F.col("good") & ~F.col("verdict").isin(HEADER, BAD_HEADER))
+    return rejected.drop(PUBLISHED_USER, EVENT_TIME, "good").withColumnRenamed("verdict", "reason")
 
 
 def require_faultless(parsed: DataFrame) -> None:
     """Fail on a line that `validate_files` would reject its file for."""
-    fault = parsed.where(F.col("verdict").isin(*FAULTS)).first()
+    fault = parsed.where(~F.col("good") & F.col("verdict").isin(*FAULTS)).first()
     if fault is not None:
         raise RejectedInput(f"{fault['verdict']} in line {fault['line_no']} of {fault[0]}: {fault['line']!r}")
 
@@ -143,6 +135,12 @@ def validate_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
+    """The half of a LIMIT that runs in each task, and stops its reading. DataFrames offer only the whole."""
+    spark, per_task = rows.sparkSession, rows.limit(1)._jdf.queryExecution().analyzed().child()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, per_task), spark)
+
+
 def _with_layout(headers: DataFrame) -> DataFrame:
     """Add the `width` of each `header` and where it has the two columns; null unless exactly once."""
     names = F.col("names")
@@ -158,30 +156,35 @@ def _with_layout(headers: DataFrame) -> DataFrame:
     )
 
 
-def _classify(lines: DataFrame, file_column: str) -> DataFrame:
-    line, fields, time = F.col("line"), F.col("fields"), F.col(EVENT_TIME)
-    header_ok = F.col("user_at").isNotNull() & F.col("time_at").isNotNull()
+def _classify(lines: DataFrame, place: list[str]) -> DataFrame:
+    """Judge every line as a data line, keeping the columns that say where it is."""
+    line, fields, time, good = F.col("line"), F.col("fields"), F.col(EVENT_TIME), F.col("good")
     verdict = (
-        F.when(F.col("line_no") == F.col("header_no"), F.when(header_ok, HEADER).otherwise(BAD_HEADER))
-        .when(~header_ok, UNREADABLE_FILE)
+        F.when(F.col("user_at").isNull() | F.col("time_at").isNull(), UNREADABLE_FILE)
         .when(line == "", BLANK_LINE)
         .when(line == F.col("header"), REPEATED_HEADER)
         .when(fields.isNull() | (F.size(fields) != F.col("width")), BAD_SHAPE)
         .when(time.isNull(), BAD_TIME)
         .otherwise(GOOD)
     )
-    good = F.col("verdict") == GOOD
     return (
         lines.withColumn("fields", split_line(line))
         .withColumns({name: unquote(F.get(fields, f"{name}_at")) for name in ("user", "time")})
         .withColumn(EVENT_TIME, parse_time(F.col("time")))
         .withColumn("verdict", verdict)
+        .withColumn("good", F.col("verdict") == GOOD)
         .select(
-            file_column,
-            "line_no",
+            *place,
             "verdict",
             F.when(good & (F.col("user") != ""), F.col("user")).alias(PUBLISHED_USER),
             F.when(good, time).alias(EVENT_TIME),
             F.when(~good, line).alias("line"),
+            good,
         )
     )
+
+
+def _mark_headers(judged: DataFrame, file_column: str, header_no: Column) -> DataFrame:
+    of_header = F.when(F.col("verdict") == UNREADABLE_FILE, BAD_HEADER).otherwise(HEADER)
+    verdict = F.when(F.col("line_no") == header_no, of_header).otherwise(F.col("verdict"))
+    return judged.select(file_column, "line_no", verdict.alias("verdict"), PUBLISHED_USER, EVENT_TIME, "line", "good")

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -11,10 +16,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """The names in the folder `path` that start with `prefix`; none if the folder does not exist."""
-    file_system, pattern = _resolve(spark, f"{path}/{prefix}*")
-    return [entry.getPath().getName() for entry in file_system.globStatus(pattern) or []]
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under `folder`, relative to it, that match a glob `pattern`; none if it does not exist."""
+    file_system, location = _resolve(spark, f"{as_literal_pattern(folder)}/{pattern}")
+    if not (found := spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))):
+        return []
+    # One string is one call into the JVM, where a list would be several per entry.
+    paths = spark._jvm.scala.collection.mutable.ArraySeq.make(found).mkString("\n").split("\n")
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+
+def as_literal_pattern(path: str) -> str:
+    """A glob pattern that matches just `path`."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -23,6 +37,48 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move_files(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Move each file to its new path on the same file system, making folders as needed."""
+    to_path, file_system = spark._jvm.org.apache.hadoop.fs.Path, None
+    for source, target in moves:
+        file_system, destination = file_system or _resolve(spark, source)[0], to_path(target)
+        if not (file_system.mkdirs(destination.getParent()) and file_system.rename(to_path(source), destination)):
+            raise OSError(f"could not move {source} to {target}")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the contents of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+class OwnFolder:
+    """A new, uniquely named folder under `parent`. Only the object that made a folder can remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self._spark, self._path = spark, f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+    @property
+    def path(self) -> str:
+        """Where the folder is."""
+        return self._path
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put in it."""
+        file_system, location = _resolve(self._spark, self._path)
+        file_system.delete(location, True)
+
+
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether `path` is `folder` or something under it, however the two are spelled."""
 

@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import datetime as dt
+from collections import Counter
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
-from tierwise.runtime import session_settings
-from tierwise.sources.folders import list_folder, make_folder, path_exists
+from tierwise.columns import USER
+from tierwise.operators.running import running_sums
+from tierwise.runtime import checkpoint, session_settings
+from tierwise.sources.folders import make_folder, matching_paths, path_exists
+
+# Many small files cost more to open than to fill, so the tasks that write them are not merged for being small.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+# The columns of Spark's binaryFile source, which opens no file unless `content` is asked for.
+FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITES_AT_ONCE = 8
 
 # Marks a finished version of a `RollingTable`. Spark does not read names that start with an underscore.
 _WRITTEN_BY = "_written-by-batch-"
@@ -28,7 +43,7 @@ def save_table(frame: DataFrame, path: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet().limit(0)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -36,80 +51,129 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> D
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else empty_table(spark, schema)
 
 
-def distinct_values(frame: DataFrame, partition_column: str) -> set:
-    """The values of a column that has as few of them as a table has partitions, such as dates."""
-    return {row[0] for row in frame.select(partition_column).distinct().collect()}
+def distinct_values(frame: DataFrame, *partition_columns: str) -> set:
+    """The values, or tuples of values, of columns that have as few as a table has partitions, such as dates."""
+    rows = frame.select(*partition_columns).distinct().collect()
+    return {tuple(row) if len(row) > 1 else row[0] for row in rows}
+
+
+def in_full_files(rows: DataFrame, keys: Sequence[str], rows_per_file: int) -> DataFrame:
+    """Deal out each key's rows so that a writer with that limit makes the fewest files, in parallel."""
+    numbered = checkpoint(rows.withColumns({"_place": F.monotonically_increasing_id(), "_rows": F.lit(1)}))
+    counted = running_sums(numbered, list(keys), "_place", ["_rows"], block_width=1 << 20)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counted.repartition(tasks, *keys, F.floor(F.col("_rows_before") / rows_per_file)).select(*rows.columns)
 
 
-@dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table with one folder per value of `partition_column`, a date or an integer."""
+    """A Parquet table with one level of folders per partition column, each a date or an integer.
 
-    spark: SparkSession
-    path: str
-    schema: str | StructType
-    partition_column: str
+    A partition is named by its value, or by the tuple of its values. Without partition columns the
+    whole table is the partition `()`. Rows that are stored only here should be replaced through a
+    `Journal`, since a stop in the middle of an overwrite can lose a partition.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, *partition_columns: str):
+        self.spark, self.path, self.partition_columns = spark, path, partition_columns
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def partitions(self) -> set:
+        """The partitions that have a folder."""
+        pattern = "/".join(f"{name}=*" for name in self.partition_columns)
+        return set(map(self.partition_in, matching_paths(self.spark, self.path, pattern)))
+
+    def existing(self, folders: set[str]) -> list[str]:
+        """Those of the partition `folders` that exist. Only the top level and the folders above them are listed."""
+        first, *deeper = self.partition_columns
+        found = {folder.split("/")[0] for folder in folders} & set(matching_paths(self.spark, self.path, f"{first}=*"))
+        if found and deeper:
+            found = folders.intersection(self._below(found, ""))
+        return sorted(found)
+
+    def with_many_files(self, partitions: Collection, at_least: int) -> list:
+        """Those of `partitions` that have `at_least` data files."""
+        files = self._below({self.folder_of(partition).split("/")[0] for partition in partitions}, "part-*")
+        counts = Counter(file.rpartition("/")[0] for file in files)
+        return [partition for partition in partitions if counts[self.folder_of(partition)] >= at_least]
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of the given partitions. Files of other partitions are not even listed."""
-        if partitions is None:
-            folders = [self.path] if path_exists(self.spark, self.path) else []
-        else:
-            names = list_folder(self.spark, self.path, prefix=f"{self.partition_column}=")
-            existing = {f"{self.path}/{name}" for name in names}
-            folders = sorted(existing.intersection(map(self._folder, partitions)))
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        # By default Spark would list each folder in a task of its own.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return self._load("parquet", self.schema, partitions).select(*self.schema.names)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+    def files(self, partitions: Collection | None = None) -> DataFrame:
+        """The `length` in bytes and the partition columns of every data file."""
+        return self._load("binaryFile", self._listing_schema(), partitions).select("length", *self.partition_columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
-        self._write(rows, "append")
+        self._write(self.gathered(rows), "append")
 
-    def update(self, rows: DataFrame) -> None:
+    def update(self, rows: DataFrame, rows_per_file: int = 0) -> None:
         """Make `rows` the contents of the partitions that they fall in, and touch no other.
 
-        `rows` may be derived from this table: Spark swaps the files only after all are written.
+        They are written from the tasks that hold them, or else in the fewest files of `rows_per_file`.
         """
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-
-    def replace(self, partitions: Collection, rows: DataFrame) -> None:
-        """Like `update`, but also empty those of `partitions` for which there are no rows.
-
-        `rows` is read twice, so checkpoint it if it is costly to compute.
-        """
-        if not partitions:
-            return
-        emptied = set(partitions) - distinct_values(rows, self.partition_column)
-        self.update(rows)
-        self.clear(emptied)
+        if rows_per_file:
+            rows = in_full_files(rows, self.partition_columns, rows_per_file)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic", maxRecordsPerFile=str(rows_per_file))
 
     def clear(self, partitions: Collection) -> None:
         """Leave the given partitions without rows."""
-        for partition in partitions:
-            if path_exists(self.spark, self._folder(partition)):
-                self.put(partition, empty_table(self.spark, self.schema))
+        nothing = empty_table(self.spark, self.schema)
+        with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
+            list(pool.map(lambda partition: self.put(partition, nothing), partitions))
 
     def put(self, partition: object, rows: DataFrame) -> DataFrame:
         """Make `rows` the contents of one partition and return them as stored."""
-        return save_table(rows.drop(self.partition_column), self._folder(partition))
-
-    def _folder(self, partition: object) -> str:
-        return f"{self.path}/{self.partition_column}={partition}"
+        return save_table(rows.drop(*self.partition_columns), f"{self.path}/{self.folder_of(partition)}")
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """`rows` with each small partition in one task, and each large one split over several."""
+        return rows.hint("rebalance", *self.partition_columns)
+
+    def folder_of(self, partition: object) -> str:
+        """A partition's folder, relative to the table."""
+        values = partition if isinstance(partition, tuple) else (partition,)
+        named = zip(self.partition_columns, values)
+        return "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in named)
+
+    def partition_in(self, folder: str) -> object:
+        """The inverse of `folder_of`."""
+        values = []
+        for name, text in (level.split("=") for level in folder.split("/")):
+            parse = dt.date.fromisoformat if isinstance(self.schema[name].dataType, DateType) else int
+            values.append(None if text == _NULL_PARTITION else parse(text))
+        return tuple(values) if len(values) > 1 else values[0]
+
+    def _below(self, top_folders: set[str], files: str) -> list[str]:
+        """The partition folders under the given top-level ones, or the `files` in them."""
+        levels = [f"{name}=*" for name in self.partition_columns]
+        if levels:
+            levels[0] = f"{{{','.join(top_folders)}}}"
+        return matching_paths(self.spark, self.path, "/".join([*levels, files]).rstrip("/")) if top_folders else []
+
+    def _listing_schema(self) -> StructType:
+        of_files = StructType.fromDDL(FILE_LISTING_SCHEMA)
+        return StructType([*of_files, *(self.schema[name] for name in self.partition_columns)])
+
+    def _load(self, source: str, schema: StructType, partitions: Collection | None) -> DataFrame:
+        if partitions is None or not self.partition_columns:
+            folders = [self.path] if path_exists(self.spark, self.path) else []
+        else:
+            folders = [f"{self.path}/{folder}" for folder in self.existing(set(map(self.folder_of, partitions)))]
+        if not folders:
+            return empty_table(self.spark, schema)
+        # By default Spark would list each folder in a task of its own.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            return self.spark.read.load(folders, source, schema, basePath=self.path)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        # Rebalancing gathers a small partition into one file but splits a large one over tasks. Many
-        # small files cost more to open than to fill, so their tasks are not merged for being small.
-        writer = rows.hint("rebalance", self.partition_column).write.partitionBy(self.partition_column)
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            writer.mode(mode).options(**options).parquet(self.path)
+        # In order of user, Parquet's statistics let a search for a few users skip most of a file.
+        if USER in rows.columns:
+            rows = rows.sortWithinPartitions(*self.partition_columns, USER)
+        with session_settings(rows.sparkSession, SMALL_TASKS):
+            rows.write.partitionBy(*self.partition_columns).mode(mode).options(**options).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -144,6 +208,6 @@ class RollingTable:
         versions = {
             int(name.removeprefix(_WRITTEN_BY)): folder
             for folder in self._folders()
-            for name in list_folder(self.spark, folder, prefix=_WRITTEN_BY)
+            for name in matching_paths(self.spark, folder, f"{_WRITTEN_BY}*")
         }
         return versions.get(max((number for number in versions if number < batch_no), default=None))

@@ -9,24 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 from tierwise.columns import DATE, RECEIVED_AT, USER
 from tierwise.functions.clock import period_start
 from tierwise.functions.tiers import tier_of
-from tierwise.jobs.user_state import Revision, UsageLedger
+from tierwise.jobs.user_state import UserState
 from tierwise.operators.joins import join_on
 from tierwise.operators.reports import DAILY_SCHEMA
+from tierwise.operators.totals import summed
 from tierwise.rules import STANDARD, TIER_COLUMNS, TierRule
 from tierwise.runtime import checkpoint
-from tierwise.sources.tables import PartitionedTable, RollingTable
+from tierwise.sources.journal import Step
+from tierwise.sources.tables import PartitionedTable, distinct_values
 from tierwise.streaming.control import StreamJob, triggered
 from tierwise.streaming.feed import EventFeed
 
 _COUNTS = tuple(TIER_COLUMNS.values())
+_USAGE = ("sessions", "hours")
 
 
 class DailyReportStream(StreamJob):
     """Upserts the dates that each batch changes into `<root>/report`, partitioned by month.
 
-    With no limit on lateness the state is the whole history, so it lives in a `UsageLedger` on
-    storage and not in the executors. Each batch applies its changes to the counts as the batch
-    before left them, so a replayed batch is not counted twice.
+    With no limit on lateness the state is the whole history, so it lives in a `UserState` on storage
+    and not in the executors. State and report change in one journal step per batch, so a replayed
+    batch is not counted twice.
     """
 
     def __init__(self, feed: EventFeed, root: str, rule: TierRule = STANDARD):
@@ -44,44 +47,50 @@ class DailyReportStream(StreamJob):
         return self._report_table(self.feed.spark).read().select(DATE, *_COUNTS)
 
     def apply_batch(self, events: DataFrame, batch_no: int) -> None:
-        """Bring the ledger and the report up to date with one batch."""
-        spark = events.sparkSession
-        revision = UsageLedger(spark, f"{self.root}/ledger", self.rule).apply(batch_no, events)
-        changes = checkpoint(count_changes(revision, self.rule))
-        counts = RollingTable(spark, f"{self.root}/counts", DAILY_SCHEMA)
-        sums = [F.sum(name).cast("int").alias(name) for name in _COUNTS]
-        rows = counts.write(batch_no, counts.before(batch_no).unionByName(changes).groupBy(DATE).agg(*sums))
-
-        month = period_start(DATE, "month").alias("month_start")
-        changed_months = rows.select("*", month).join(changes.select(month), "month_start", "left_semi")
-        self._report_table(spark).update(changed_months)
+        """Bring the state and the report up to date with one batch."""
+        state, report = UserState(events.sparkSession, self.root, self.rule), self._report_table(events.sparkSession)
+
+        def revise_report(step: Step, gains: DataFrame) -> None:
+            changes = count_changes(gains, state.days_from(gains), state.totals_of(gains), self.rule)
+            changes = checkpoint(changes.withColumn("month_start", period_start(DATE, "month")))
+            months = distinct_values(changes, "month_start")
+            rows = report.read(months).unionByName(changes).groupBy(DATE, "month_start").agg(*summed(*_COUNTS))
+            step.replace(report, months, report.gathered(rows))
+
+        state.load(f"batch {batch_no}", events, also=revise_report)
 
     def _report_table(self, spark: SparkSession) -> PartitionedTable:
         return PartitionedTable(spark, f"{self.root}/report", f"{DAILY_SCHEMA}, month_start date", "month_start")
 
 
-def count_changes(revision: Revision, rule: TierRule) -> DataFrame:
-    """What a batch adds to each tier's count, for the dates on which anything moves.
+def count_changes(gains: DataFrame, days: DataFrame, totals: DataFrame, rule: TierRule) -> DataFrame:
+    """What the `gains` of some user-days add to each tier's count, for the dates on which anything moves.
 
-    A day's closing totals are the user's lifetime totals less those of their later days. Working
-    backwards like this needs no day from before the batch's earliest event.
+    `totals` and `days` are those users' state before the gains. A day's closing totals are the lifetime
+    totals less those of later days, so no day from before a user's first gain is needed.
     """
-    lifetime = revision.users.select(USER, *(F.col(name).alias(f"all_{name}") for name in ("sessions", "hours")))
-    revised = Window.partitionBy(USER)
-
-    def closing_tier(version: str) -> Column:
-        sessions, hours = (
-            F.col(f"all_{name}") - F.sum(name).over(revised) + F.sum(version + name).over(revised.orderBy(DATE))
-            for name in ("sessions", "hours")
-        )
-        return F.when(F.col(f"{version}sessions") > 0, tier_of(sessions, hours, rule))
+    both = (
+        days.unionByName(gains.withColumnsRenamed({name: f"gained_{name}" for name in _USAGE}), True)
+        .repartition(USER)
+        .groupBy(USER, DATE)
+        .agg(*(F.zeroifnull(F.sum(kind + name)).alias(kind + name) for kind in ("", "gained_") for name in _USAGE))
+    )
+    lifetime = totals.select(USER, *(F.col(name).alias(f"all_{name}") for name in _USAGE))
+    whole, so_far = Window.partitionBy(USER), Window.partitionBy(USER).orderBy(DATE)
+    running = both.withColumns(
+        {f"later_{name}": F.sum(name).over(whole) - F.sum(name).over(so_far) for name in _USAGE}
+        | {f"more_{name}": F.sum(f"gained_{name}").over(so_far) for name in _USAGE}
+    )
+    before = [F.zeroifnull(f"all_{name}") - F.col(f"later_{name}") for name in _USAGE]
+    old = F.when(F.col("sessions") > 0, tier_of(*before, rule))
+    new = tier_of(*(total + F.col(f"more_{name}") for total, name in zip(before, _USAGE)), rule)
 
     def gain(tier: str) -> Column:
         return (F.count_if(F.col("new") == tier) - F.count_if(F.col("old") == tier)).cast("int")
 
     return (
-        join_on(revision.days, lifetime, [USER])
-        .select(DATE, closing_tier("old_").alias("old"), closing_tier("").alias("new"))
+        join_on(running, lifetime, [USER], "left")
+        .select(DATE, old.alias("old"), new.alias("new"))
         .where(~F.col("new").eqNullSafe(F.col("old")))
         .groupBy(DATE)
         .agg(*(gain(tier).alias(name) for tier, name in TIER_COLUMNS.items()))
