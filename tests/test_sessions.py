@@ -123,11 +123,16 @@ def test_pauses_equal_a_plain_walk(spark, crowded, every_route, pause_minutes):
     assert rows_of(sessions.drop(DATE, END, HOURS)) == in_order(expected)
 
 
-@pytest.mark.parametrize("longest_walk", [1_000_000, 100, 0], ids=["all walked", "mixed", "all scanned"])
-def test_whole_timelines_equal_a_plain_walk(spark, crowded, longest_walk):
+@pytest.mark.parametrize(
+    ("busy", "children"),
+    [(NOBODY, 64), (None, 64), (EVERYBODY, 64), (EVERYBODY, 3)],
+    ids=["all folded", "mixed", "all scanned", "a deep tree"],
+)
+def test_whole_timelines_equal_a_plain_walk(spark, crowded, busy, children):
     rows = crowded + [("once", at("09:00")), ("long away", at("09:00")), ("long away", at("2020-03-12 09:00"))]
+    rows += [("never silent", at("09:00") + dt.timedelta(minutes=37 * n + n * n % 31)) for n in range(1500)]
     expected = [(*row, row[1].date() != row[2].date()) for row in brute_force.sessions(rows, midnight=False)]
-    assert rows_of(sessionize_timelines(events_of(spark, rows), longest_walk=longest_walk)) == expected
+    assert rows_of(sessionize_timelines(events_of(spark, rows), busy=busy, most_children=children)) == expected
 
 
 def test_local_days_follow_the_zone_but_hours_stay_elapsed_time(spark):

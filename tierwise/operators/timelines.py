@@ -1,124 +1,160 @@
 """Anchored sessions over a user's whole timeline, with no reset at midnight.
 
-Without the daily reset, a boundary can depend on every earlier event of the user. Users with a
-bounded number of events are walked in one array. The rest, such as shared logins, are solved by a
-parallel prefix scan (Blelloch, "Prefix sums and their applications", 1990), in which no task sees
-a whole timeline. Both ways give the same sessions.
+Without the daily reset, a boundary can depend on every earlier event of the user. But a silence of a
+whole span always opens a session, so timelines are cut at such silences and each piece is folded
+alone, one span at a time.
+
+A shared login may never fall silent. Busy users are therefore solved by a parallel prefix scan
+(Blelloch, "Prefix sums and their applications", 1990) over a tree of time blocks, in which no task
+sees more than a few blocks. Both ways give the same sessions.
+
+All that a block needs to know of the past is its *entry*: when the session that is open at its
+beginning expires. Its *passages* say what becomes of each possible entry: the first row whose `upto`
+is not before the entry holds the `exit`, the expiry that the block hands on. One event is a passage
+from its own time to one span later, and passages in a row can be followed to give those of a whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.columns import END, START, USER
 from tierwise.functions.clock import HOUR_MS, bucket, utc_date
-from tierwise.functions.runs import session_openings, split_at
 from tierwise.operators.busy_users import NOBODY, find_busy_users
-from tierwise.operators.joins import join_on, lookup_join
-from tierwise.operators.running import as_of
 from tierwise.operators.sessions import gather, instants, session_bounds
 from tierwise.rules import STANDARD, checked_span
 from tierwise.runtime import checkpoint
 
+# A busy user's span is gathered in this many parts, which bounds the distinct milliseconds of each.
+_PARTS_PER_SPAN = 20
+_LONG_EXPIRED = -(2**62)
+_PASSAGES = "upto array<bigint>, exit array<bigint>"
+
 
 def sessionize_timelines(
-    events: DataFrame, span_hours: int = STANDARD.span_hours, longest_walk: int = 1_000_000
+    events: DataFrame,
+    span_hours: int = STANDARD.span_hours,
+    busy: str | None = None,
+    events_per_task: int = 1_000_000,
+    most_children: int = 64,
 ) -> DataFrame:
     """One row per session: user, start, end, completed hours and `crosses_midnight`.
 
-    Users with about `longest_walk` events or more take the parallel way.
+    `busy` is the condition for busy users, if already known. A block of their tree has as many
+    children as fit in `events_per_task`, but at least two and at most `most_children`.
     """
     span_ms = checked_span(span_hours) * HOUR_MS
-    times = instants(events).select(USER, "ms")
-    busy = find_busy_users(times, longest_walk)
-    bounds = _walk(times.where(f"NOT ({busy})"), span_ms)
+    times = instants(events).select(USER, "ms", bucket(F.col("ms"), span_ms).alias("block"))
+    busy = busy or find_busy_users(times)
+    parts = _fold_pieces(times.where(f"NOT ({busy})"), span_ms)
     if busy != NOBODY:
-        bounds = bounds.unionByName(_scan(times.where(busy), span_ms))
-    sessions = bounds.selectExpr(USER, *session_bounds("first", "last"))
+        parts = parts.unionByName(_scan(times.where(busy), span_ms, events_per_task, most_children))
+    sessions = parts.selectExpr(USER, *session_bounds("first", "last"))
     return sessions.withColumn("crosses_midnight", utc_date(START) != utc_date(END))
 
 
-def _walk(times: DataFrame, span_ms: int) -> DataFrame:
-    return (
-        gather(times, [], "collect_set(ms)", "times")
-        .selectExpr("*", f"{session_openings('times', 'times[{}]', span_ms)} AS openings")
-        .selectExpr(USER, f"explode({split_at('times', 'openings')}) AS times")
-        .selectExpr(USER, "times[0] AS first", "element_at(times, -1) AS last")
-    )
-
-
-def _scan(times: DataFrame, span_ms: int) -> DataFrame:
-    """The `first` and `last` event of each session, in steps that grow with the log of the time covered.
-
-    A timeline is divided into blocks of one span. A block's *entry* is the first session start at
-    or after its beginning, and its *exit* is the next block's entry. Tables of possible entries and
-    their exits are merged in pairs, halving at each level. Then the one true entry, the user's
-    first event, is handed back down to find the true entry of every block.
-    """
-    times = checkpoint(times.distinct())
-    extents = checkpoint(times.groupBy(USER).agg(F.min("ms").alias("origin"), F.max("ms").alias("latest")))
-    last_block = extents.agg(F.max(F.col("latest") - F.col("origin"))).first()[0] // span_ms
-    origins = extents.drop("latest")
-
-    levels = [checkpoint(_passages(lookup_join(times, origins, [USER], "inner"), span_ms))]
-    while 2 ** len(levels) <= last_block:
-        levels.append(checkpoint(_merge_pairs(levels[-1])))
-
-    entries = origins.select(USER, F.lit(0).cast("bigint").alias("block"), F.col("origin").alias("entry"))
-    for passages in reversed(levels):
-        first_halves = entries.withColumn("block", F.col("block") * 2)
-        both_halves = F.stack(F.lit(2), "block", "entry", F.col("block") + 1, "exit").alias("block", "entry")
-        entries = (
-            join_on(first_halves, passages, [USER, "block", "entry"], "left")
-            .select(USER, both_halves)
-            .where(F.col("entry").isNotNull())
-        )
-    return _with_ends(entries.select(USER, F.col("entry").alias("first")).distinct(), times, span_ms)
-
-
-def _with_ends(starts: DataFrame, times: DataFrame, span_ms: int) -> DataFrame:
-    """Add each session's `last` event. A session reaches into two span-long slots at most."""
-    first, ms = F.col("first"), F.col("ms")
-    slots = starts.withColumn("slot", F.explode(F.array(bucket(first, span_ms), bucket(first, span_ms) + 1)))
-    return (
-        lookup_join(times.withColumn("slot", bucket(ms, span_ms)), checkpoint(slots), [USER, "slot"], "inner")
-        .where((ms - first).between(0, span_ms - 1))
-        .groupBy(USER, "first")
-        .agg(F.max(ms).alias("last"))
-    )
-
-
-def _passages(times: DataFrame, span_ms: int) -> DataFrame:
-    """Every possible `entry` of each `block` with its `exit`; none where the timeline ends."""
-    ms = F.col("ms")
-    # With time reversed, the latest event at or before an expiry is the first at or after it.
-    following = as_of(
-        times.select(USER, (-ms - span_ms).alias("reversed")),
-        times.select(USER, (-ms).alias("reversed"), (-ms).alias("found"), "origin"),
-        [USER],
-        "reversed",
-    )
-    entry = -F.col("reversed") - span_ms
-    opened_inside = following.where(F.col("found").isNotNull()).select(
-        USER,
-        bucket(entry - F.col("origin"), span_ms).alias("block"),
-        entry.alias("entry"),
-        (-F.col("found")).alias("exit"),
-    )
-    # If no session opens in a block, its entry is the first event after it and passes through.
-    opened_later = (
-        times.groupBy(USER, bucket(ms - F.col("origin"), span_ms).alias("occupied"))
-        .agg(F.min(ms).alias("entry"))
-        .withColumn("previous", F.lag("occupied").over(Window.partitionBy(USER).orderBy("occupied")))
-        .withColumn("block", F.explode(F.sequence("previous", F.col("occupied") - 1)))
-        .select(USER, "block", "entry", F.col("entry").alias("exit"))
-    )
-    return opened_inside.unionByName(opened_later)
-
-
-def _merge_pairs(passages: DataFrame) -> DataFrame:
-    pair, is_first = F.shiftright("block", 1).alias("block"), F.col("block") % 2 == 0
-    firsts = passages.where(is_first).select(USER, pair, "entry", F.col("exit").alias("middle"))
-    seconds = passages.where(~is_first).select(USER, pair, F.col("entry").alias("middle"), "exit")
-    return join_on(firsts, seconds, ["middle", USER, "block"]).drop("middle")
+def _fold_pieces(times: DataFrame, span_ms: int) -> DataFrame:
+    """The `first` and `last` event of each session. A block is one span long, so at most one opens in it."""
+    in_order = Window.partitionBy(USER).orderBy("block")
+    silence = F.col("times")[0] - F.lag(F.element_at("times", -1)).over(in_order)
+    blocks = gather(times.repartition(USER), ["block"], "collect_set(ms)", "times").withColumn("silence", silence)
+    blocks = blocks.withColumn("piece", F.count_if(F.col("silence") >= span_ms).over(in_order))
+    pieces = blocks.groupBy(USER, "piece").agg(F.sort_array(F.collect_list("times")).alias("blocks"))
+
+    latest = "element_at(starts, -1)"
+    opening = f"array_min(filter(times, ms -> ms >= {latest} + {span_ms}))"
+    step = f"(starts, times) -> array_append(starts, coalesce({opening}, {latest}))"
+    # A block may end the session that was open before it, and holds the last event so far of the one after.
+    parts = f"""(times, n) -> array(
+        struct(starts[n] AS first, array_max(filter(times, ms -> ms < starts[n] + {span_ms})) AS last),
+        struct(starts[n + 1] AS first, element_at(times, -1) AS last))"""
+    folded = pieces.selectExpr(USER, "blocks", f"aggregate(blocks, array(blocks[0][0]), {step}) AS starts")
+    return _joined_up(folded.selectExpr(USER, f"inline(flatten(transform(blocks, {parts})))"))
+
+
+def _scan(times: DataFrame, span_ms: int, events_per_task: int, most_children: int) -> DataFrame:
+    """Merge passages up the tree until one block holds everything, then hand the entries back down."""
+    parted = times.withColumn("part", bucket(F.col("ms"), span_ms // _PARTS_PER_SPAN))
+    leaves = checkpoint(gather(parted, ["block", "part"], "collect_set(ms)", "upto").drop("part"))
+    sizes = leaves.groupBy(USER, "block").agg(F.sum(F.size("upto")).alias("events"))
+    first, last, fullest = sizes.agg(F.min("block"), F.max("block"), F.max("events")).fillna(1).first()
+    children = min(max(events_per_task // fullest, 2), most_children)
+
+    def per_parent(rows: DataFrame, compute: Callable[[pa.Table], dict], columns: str) -> DataFrame:
+        def with_user(group: pa.Table) -> pa.Table:
+            found = pa.table(compute(group))
+            return found.append_column(USER, group[USER].take(np.zeros(len(found), np.int64)))
+
+        user_type = rows.schema[USER].dataType.simpleString()
+        return rows.groupBy(USER, "parent").applyInArrow(with_user, f"{columns}, {USER} {user_type}")
+
+    def under_parents(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("parent", F.expr(f"block div {children}"))
+
+    levels = [under_parents(leaves.withColumn("block", F.col("block") - first))]
+    while children ** len(levels) <= last - first:
+        merged = per_parent(levels[-1], partial(_merge_passages, span_ms=span_ms), f"block bigint, {_PASSAGES}")
+        levels.append(under_parents(checkpoint(merged)))
+
+    known = levels.pop().withColumn("entry", F.lit(None).cast("bigint"))
+    for level in reversed(levels):
+        entries = per_parent(known, partial(_hand_down, span_ms=span_ms), "parent bigint, entry bigint")
+        known = level.unionByName(entries, allowMissingColumns=True)
+    return _joined_up(per_parent(known, partial(_cut, span_ms=span_ms), "first bigint, last bigint"))
+
+
+def _joined_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(USER, "first").agg(F.max("last").alias("last"))
+
+
+class _Block:
+    """The passages of a block's children in time order, and its entry once that is known."""
+
+    def __init__(self, rows: pa.Table, span_ms: int):
+        lists = rows["upto"].combine_chunks()
+        upto = lists.flatten().to_numpy()
+        order = np.argsort(upto, kind="stable")
+        exits = rows["exit"].combine_chunks().flatten().to_numpy() if "exit" in rows.column_names else upto + span_ms
+        self.upto, self.exits = upto[order], exits[order]
+        self.children = np.repeat(rows["block"].drop_null().to_numpy(), lists.drop_null().value_lengths())[order]
+        entries = rows["entry"].drop_null().to_pylist() if "entry" in rows.column_names else []
+        self.entry = entries[0] if entries else _LONG_EXPIRED
+
+    def expiries(self) -> np.ndarray:
+        """The entry, and the exit of each passage that is taken from it on."""
+        found = [self.entry]
+        while (taken := np.searchsorted(self.upto, found[-1])) < len(self.upto):
+            found.append(self.exits[taken])
+        return np.array(found)
+
+
+def _merge_passages(rows: pa.Table, span_ms: int) -> dict:
+    block = _Block(rows, span_ms)
+    # A session that is open before the block expires within a span of the block's first event.
+    upto = block.upto[: np.searchsorted(block.upto, block.upto[0] + span_ms) + 1]
+    exits = upto.copy()
+    while (inside := exits <= block.upto[-1]).any():
+        exits[inside] = block.exits[np.searchsorted(block.upto, exits[inside])]
+    last_of_exit = np.append(exits[1:] != exits[:-1], True)
+    return {"block": rows["parent"][:1], "upto": [upto[last_of_exit]], "exit": [exits[last_of_exit]]}
+
+
+def _hand_down(rows: pa.Table, span_ms: int) -> dict:
+    block = _Block(rows, span_ms)
+    children, first_rows = np.unique(block.children, return_index=True)
+    expiries = block.expiries()
+    return {"parent": children, "entry": expiries[np.searchsorted(np.searchsorted(block.upto, expiries), first_rows)]}
+
+
+def _cut(rows: pa.Table, span_ms: int) -> dict:
+    """The parts of sessions in a block of events, including the rest of the one that was open before it."""
+    block = _Block(rows, span_ms)
+    expiries = block.expiries()
+    expiries = expiries[expiries > block.upto[0]]
+    return {"first": expiries - span_ms, "last": block.upto[np.searchsorted(block.upto, expiries) - 1]}
