@@ -16,6 +16,8 @@ from tests import brute_force, odd_tables
 from tests.support import at, data_dir, events_of, frame, in_order, rows_of
 from tierwise.cli import main
 from tierwise.learning.churn import score_churn
+from tierwise.learning.classifier import train_classifier
+from tierwise.learning.convergence import NotConverged
 from tierwise.learning.forecast import forecast_report, forecast_tiers
 from tierwise.learning.propensity import score_propensity
 from tierwise.learning.rhythms import segment_rhythms
@@ -137,6 +139,35 @@ def test_an_outage_does_not_disturb_the_forecast_of_a_weekly_pattern(spark):
     assert forecasts == pytest.approx(actuals, abs=0.01)
 
 
+def test_a_weekday_pattern_from_long_ago_still_shapes_the_forecast(spark):
+    as_of = dt.date(2021, 1, 18)
+    dates = {as_of + dt.timedelta(n): n < -84 for n in range(-300, 0)}
+    rows = [(date, 50 if long_ago and date.weekday() == 6 else 100, 0, 0, 0) for date, long_ago in dates.items()]
+    forecast = forecast_report(frame(spark, rows, DAILY_SCHEMA), as_of, days=7).where("cohort_status = 'AU'")
+    *weekdays, sunday = (users for _, users in rows_of(forecast, "date", "forecast"))
+    assert 50 < sunday < 0.9 * min(weekdays)
+
+
+@pytest.mark.parametrize("model", ["states", "timeout", "rhythms", "classifier"])
+def test_a_fit_that_reaches_its_step_limit_is_an_error(spark, log, tmp_path, model):
+    examples = spark.range(99).selectExpr("id / 10 AS x", "id % 70 > 40 AS y")
+    fit = {
+        "states": lambda: learn_states(log, str(tmp_path), max_passes=2),
+        "timeout": lambda: learn_timeout(log, max_steps=2),
+        "rhythms": lambda: segment_rhythms(log, str(tmp_path), restarts=1, max_steps=1),
+        "classifier": lambda: train_classifier(examples, ["x"], "y", str(tmp_path), max_steps=1),
+    }[model]
+    with pytest.raises(NotConverged):
+        fit()
+    assert not list(tmp_path.iterdir())
+
+
+def test_one_wrong_device_clock_adds_no_idle_weeks(spark, tmp_path):
+    events = [("a", at("09:00"), at("09:00")), ("b", at("2099-01-01"), at("2020-03-09"))]
+    weeks = rows_of(learn_states(events_of(spark, events), str(tmp_path)), "user_id", "week_start", "sessions")
+    assert weeks == [("a", dt.date(2020, 3, 2), 1), ("a", dt.date(2020, 3, 9), 0)]
+
+
 def gaps_ms(events):
     days = defaultdict(set)
     for user, time, *_ in events:

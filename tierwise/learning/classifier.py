@@ -10,6 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.learning.convergence import require_convergence
 from tierwise.operators.running import running_sums
 from tierwise.sources.tables import save_table
 
@@ -22,12 +23,14 @@ _RIDGE = 10
 logger = logging.getLogger(__name__)
 
 
-def train_classifier(examples: DataFrame, features: list[str], outcome: str, model_path: str) -> None:
+def train_classifier(
+    examples: DataFrame, features: list[str], outcome: str, model_path: str, max_steps: int = 200
+) -> None:
     """Fit a ridge logistic regression to the boolean `outcome` and save it at `model_path`.
 
     Features should be of similar scale. Newton steps need only a handful of passes over the data.
     One faint example of each outcome is added, so that a history with one outcome or none still
-    gives a model, if a noncommittal one.
+    gives a model, if a noncommittal one. A fit that takes all of `max_steps` is an error.
     """
     seen = examples.select(*features, F.col(outcome).cast("double").alias("label"), F.lit(1.0).alias("weight"))
     prior = examples.sparkSession.range(2, numPartitions=1).select(
@@ -36,10 +39,13 @@ def train_classifier(examples: DataFrame, features: list[str], outcome: str, mod
         F.lit(0.1).alias("weight"),
     )
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=_RIDGE / (examples.count() + 1), tol=1e-5, maxIter=25
+        family="binomial", weightCol="weight", regParam=_RIDGE / (examples.count() + 1), tol=1e-5, maxIter=max_steps
     )
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression])
-    pipeline.fit(seen.unionByName(prior)).write().overwrite().save(model_path)
+    model = pipeline.fit(seen.unionByName(prior))
+    steps = model.stages[-1].summary.numIterations
+    require_convergence(f"the model of {outcome}", steps, steps < max_steps)
+    model.write().overwrite().save(model_path)
 
 
 def with_probability(rows: DataFrame, model_path: str, name: str) -> DataFrame:

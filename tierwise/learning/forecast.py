@@ -35,31 +35,40 @@ def forecast_tiers(
 
 
 def forecast_report(
-    report: DataFrame, as_of: dt.date, days: int = 14, history_weeks: int = 12, half_life_days: float = 3
+    report: DataFrame, as_of: dt.date, days: int = 14, pattern_half_life: float = 56, level_half_life: float = 3
 ) -> DataFrame:
     """Forecast a daily report as each tier's recent level times its weekday pattern.
 
-    The pattern is averaged over `history_weeks`, and the level is smoothed exponentially. Dates
-    with no row in the report are taken for outages and teach nothing. `last_week` is the naive rival.
+    Both are learned from the whole history, with weights that halve in the given numbers of days.
+    Dates with no row in the report are taken for outages and teach nothing. `last_week` is the naive rival.
     """
-    calendar = report.sparkSession.range(-7 * history_weeks, days, numPartitions=1).select(
-        F.col("id").alias("offset"), F.date_add(F.lit(as_of), F.col("id").cast("int")).alias(DATE)
+    ahead = report.sparkSession.range(days, numPartitions=1).select(
+        F.date_add(F.lit(as_of), F.col("id").cast("int")).alias(DATE)
     )
     tiers = [F.col(name).alias(tier) for tier, name in TIER_COLUMNS.items()]
     offset, seen, pattern = F.col("offset"), F.col("seen"), F.col("pattern")
-    # Every window runs over at most four rows per date of the calendar above.
+    # Every window runs over at most four rows per date.
     tier, tier_and_weekday = Window.partitionBy(TIER), Window.partitionBy(TIER, "weekday")
 
     def total(values: Column, window: WindowSpec) -> Column:
         return F.zeroifnull(F.sum(values).over(window))
 
-    shared_pattern = F.avg(seen).over(Window.partitionBy("weekday")) / F.avg(seen).over(Window.partitionBy())
-    observed = total(seen, tier_and_weekday) + _SHARED_PATTERN_WEIGHT * F.coalesce(shared_pattern, F.lit(1))
-    expected = F.avg(seen).over(tier) * F.count(seen).over(tier_and_weekday) + _SHARED_PATTERN_WEIGHT
-    weight = F.when(seen.isNotNull(), F.pow(F.lit(2), offset / half_life_days))
-    level = F.try_divide(total(weight * seen, tier), total(weight * pattern, tier))
+    def weight(half_life: float) -> Column:
+        return F.when(seen.isNotNull(), F.pow(F.lit(2), offset / half_life))
+
+    slow, fast = weight(pattern_half_life), weight(level_half_life)
+
+    def mean(window: WindowSpec) -> Column:
+        return F.try_divide(total(slow * seen, window), total(slow, window))
+
+    shared_pattern = F.try_divide(mean(Window.partitionBy("weekday")), mean(Window.partitionBy()))
+    observed = total(slow * seen, tier_and_weekday) + _SHARED_PATTERN_WEIGHT * F.coalesce(shared_pattern, F.lit(1))
+    expected = mean(tier) * total(slow, tier_and_weekday) + _SHARED_PATTERN_WEIGHT
+    level = F.try_divide(total(fast * seen, tier), total(fast * pattern, tier))
     return (
-        calendar.join(report, DATE, "left")
+        ahead.join(report, DATE, "full")
+        .withColumn("offset", F.datediff(DATE, F.lit(as_of)))
+        .where(offset < days)
         .unpivot(["offset", DATE], tiers, TIER, "users")
         .withColumns({"weekday": F.weekday(DATE), "seen": F.when(offset < 0, F.col("users"))})
         .withColumn("pattern", observed / expected)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import START, USER
 from tierwise.functions.clock import HOUR_MS, bucket
+from tierwise.learning.convergence import require_convergence
 from tierwise.operators.sessions import sessionize
 from tierwise.runtime import checkpoint
 from tierwise.sources.tables import save_table
@@ -19,13 +20,20 @@ _USERS_PER_TASK = 50_000
 
 
 def segment_rhythms(
-    events: DataFrame, summary_path: str, segments: int = 4, min_sessions: int = 10, restarts: int = 3, seed: int = 0
+    events: DataFrame,
+    summary_path: str,
+    segments: int = 4,
+    min_sessions: int = 10,
+    restarts: int = 3,
+    seed: int = 0,
+    max_steps: int = 2_000,
 ) -> DataFrame:
     """Per user: `sessions`, a k-means `segment`, and the squared `distance` to its mean profile.
 
     A profile is the shares of a user's sessions that start in each UTC hour. Below `min_sessions` it
     is mostly noise, so those users get no segment. The best of `restarts` fits is kept. Each
-    segment's `users` and `mean_profile` are written to `summary_path`.
+    segment's `users` and `mean_profile` are written to `summary_path`. A fit that takes all of
+    `max_steps` is an error.
     """
     shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in range(24))
     profiles = checkpoint(
@@ -35,7 +43,7 @@ def segment_rhythms(
         .agg(F.count("*").cast("int").alias("sessions"), F.expr(f"array({shares})").alias("profile"))
     )
     is_regular = F.col("sessions") >= min_sessions
-    assigned = _assign(profiles.where(is_regular), segments, restarts, seed)
+    assigned = _assign(profiles.where(is_regular), segments, restarts, seed, max_steps)
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(24))).alias("mean_profile")
     summary = save_table(assigned.groupBy("segment").agg(F.count("*").alias("users"), mean_profile), summary_path)
 
@@ -46,7 +54,7 @@ def segment_rhythms(
     return regulars.unionByName(profiles.where(~is_regular).select(USER, "sessions"), allowMissingColumns=True)
 
 
-def _assign(profiles: DataFrame, segments: int, restarts: int, seed: int) -> DataFrame:
+def _assign(profiles: DataFrame, segments: int, restarts: int, seed: int, max_steps: int) -> DataFrame:
     users = profiles.count()
     if users == 0:
         return profiles.withColumn("segment", F.lit(0))
@@ -54,9 +62,11 @@ def _assign(profiles: DataFrame, segments: int, restarts: int, seed: int) -> Dat
     laid_out = profiles.repartition(math.ceil(users / _USERS_PER_TASK), USER).sortWithinPartitions(USER)
     points = checkpoint(laid_out.withColumn("features", array_to_vector("profile")))
     fits = [
-        KMeans(k=segments, seed=seed + attempt, maxIter=100, predictionCol="segment").fit(points)
+        KMeans(k=segments, seed=seed + attempt, maxIter=max_steps, predictionCol="segment").fit(points)
         for attempt in range(restarts)
     ]
+    steps = max(model.summary.numIter for model in fits)
+    require_convergence("k-means", steps, steps < max_steps)
     # Fits that found the same segments differ only in the last digits of their cost; the first wins.
     best = min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return best.transform(points)

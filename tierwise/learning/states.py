@@ -1,6 +1,6 @@
 """Learn engagement states from weekly usage with a hidden Markov model, instead of setting thresholds.
 
-Each user is in one hidden state per week, from their first week through the log's last. A state has
+Each user is in one hidden state per week, from their first week through the current one. A state has
 a Poisson rate of sessions and one of hours. The model is fitted by Baum-Welch (Rabiner, "A tutorial
 on hidden Markov models", 1989): every pass computes expected counts for the users of each task, and
 Spark sums them. Only these few dozen sums are collected.
@@ -8,6 +8,7 @@ Spark sums them. Only these few dozen sums are collected.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Iterator
 from functools import partial
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, HOURS, USER
 from tierwise.functions.clock import period_start
-from tierwise.operators.dates import last_event_date
+from tierwise.learning.convergence import require_convergence
+from tierwise.operators.dates import events_between, last_arrival_date
 from tierwise.operators.sessions import sessionize
 from tierwise.runtime import checkpoint
 from tierwise.sources.tables import save_table
@@ -44,15 +46,22 @@ class StateModel(NamedTuple):
 
 
 def learn_states(
-    events: DataFrame, model_path: str, states: int = 4, max_passes: int = 40, tolerance: float = 1e-4
+    events: DataFrame,
+    model_path: str,
+    states: int = 4,
+    max_passes: int = 1_000,
+    tolerance: float = 1e-4,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """One row per user and week: `sessions`, `hours`, the likeliest `state` and its `probability`.
 
     States are numbered from the least to the most active, and each row says what its state means:
     the `typical_sessions` and `typical_hours` of a week in it, and the `stay_probability` of being
     in it again next week. The whole model is written to `model_path`, one row per state.
+
+    Weeks run through `as_of`, by default the date of the last arrival; events dated later are ignored.
     """
-    histories = checkpoint(weekly_histories(events))
+    histories = checkpoint(weekly_histories(events, as_of or last_arrival_date(events)))
     model = fit_states(histories, states, max_passes, tolerance)
     description = pa.table(
         {
@@ -74,7 +83,7 @@ def learn_states(
     )
 
 
-def weekly_histories(events: DataFrame) -> DataFrame:
+def weekly_histories(events: DataFrame, as_of: dt.date | None) -> DataFrame:
     """Per user: `first_week`, and arrays of `sessions` and `hours` with an entry for every week since."""
     first_week = F.col("weeks")[0]["week"]
     following = F.array_append(F.slice("weeks.week", 2, F.size("weeks")), F.date_add("last_week", 7))
@@ -87,18 +96,21 @@ def weekly_histories(events: DataFrame) -> DataFrame:
         return F.flatten(F.zip_with("weeks", following, padded)).alias(measure)
 
     return (
-        sessionize(events)
+        sessionize(events_between(events, last=as_of))
         .groupBy(USER, period_start(DATE, "week").alias("week"))
         .agg(F.count("*").cast("int").alias("sessions"), F.sum(HOURS).cast("int").alias("hours"))
         .groupBy(USER)
         .agg(F.sort_array(F.collect_list(F.struct("week", *_MEASURES))).alias("weeks"))
-        .withColumn("last_week", period_start(last_event_date(events), "week"))
+        .withColumn("last_week", period_start(F.lit(as_of), "week"))
         .select(USER, first_week.alias("first_week"), *map(with_idle_weeks, _MEASURES))
     )
 
 
-def fit_states(histories: DataFrame, states: int = 4, max_passes: int = 40, tolerance: float = 1e-4) -> StateModel:
-    """Fit the model, until a pass gains less than `tolerance` in log-likelihood per user-week."""
+def fit_states(histories: DataFrame, states: int = 4, max_passes: int = 1_000, tolerance: float = 1e-4) -> StateModel:
+    """Fit the model until a pass gains less than `tolerance` in log-likelihood per user-week.
+
+    It is an error if that takes more than `max_passes`.
+    """
     if states < 2:
         raise ValueError(f"need at least 2 states, not {states}")
     # The first guess spans absence to two sessions a day, and expects users to stay as they are.
@@ -107,11 +119,11 @@ def fit_states(histories: DataFrame, states: int = 4, max_passes: int = 40, tole
         0.9 * np.eye(states) + 0.1 / states,
         np.outer(np.r_[0.02, np.geomspace(1, 14, states - 1)], np.ones(len(_MEASURES))),
     )
-    previous = -np.inf
-    for number in range(1, max_passes + 1):
-        counts = _sum_expected_counts(histories, model)
+    previous, number, converged = -np.inf, 0, False
+    while not converged and number < max_passes:
+        number, counts = number + 1, _sum_expected_counts(histories, model)
         if not counts:
-            break
+            return model
         log_likelihood = counts.pop("log_likelihood").item() / counts["weeks"].sum()
         logger.info("pass %d: log-likelihood per user-week %.5f, up to a constant", number, log_likelihood)
         counts = {name: values.reshape(states, -1) + _SMOOTHING for name, values in counts.items()}
@@ -120,9 +132,8 @@ def fit_states(histories: DataFrame, states: int = 4, max_passes: int = 40, tole
             transitions=counts["moves"] / counts["moves"].sum(axis=1, keepdims=True),
             rates=counts["usage"] / counts["weeks"],
         )
-        if log_likelihood - previous < tolerance:
-            break
-        previous = log_likelihood
+        previous, converged = log_likelihood, log_likelihood - previous < tolerance
+    require_convergence("the state model", number, converged)
     order = np.argsort(model.rates[:, 0])
     return StateModel(model.initial[order], model.transitions[np.ix_(order, order)], model.rates[order])
 

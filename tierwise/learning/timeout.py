@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from tierwise.columns import DATE, USER
 from tierwise.functions.clock import SECOND_MS, bucket
 from tierwise.functions.runs import gaps_between
+from tierwise.learning.convergence import require_convergence
 from tierwise.operators.running import TIME_BLOCK_MS
 from tierwise.operators.sessions import gather, instants
 
 # Gaps last from a millisecond to a day, so bins of this width in log-seconds number under 19,000.
 _BIN_WIDTH = 0.001
 _MIN_DISTINCT_GAPS = 10
-_MAX_STEPS = 20_000
 
 
 class _Histogram(NamedTuple):
@@ -55,17 +55,18 @@ def event_gaps(events: DataFrame) -> DataFrame:
     return within_blocks.unionByName(ends.select(between_blocks.alias("gap_ms")).dropna())
 
 
-def learn_timeout(events: DataFrame, first_guess_seconds: int = 1800) -> DataFrame:
+def learn_timeout(events: DataFrame, first_guess_seconds: int = 1800, max_steps: int = 500_000) -> DataFrame:
     """One row: the number of `gaps`, the fitted mixture, and the gap at which its parts are even.
 
     Spark reduces the gaps to a fine histogram of exact moments in one pass, and
     expectation-maximisation then runs on that histogram alone, starting from a split at
     `first_guess_seconds`. With too few distinct gaps on either side, only `gaps` is given.
+    A fit that still moves after `max_steps` is an error.
     """
     bins = _histogram(event_gaps(events), first_guess_seconds)
     fitted = dict.fromkeys(("short_weight", "short_mean", "short_sd", "long_mean", "long_sd", "timeout_seconds"))
     if min(bins.distinct[bins.short].sum(), bins.distinct[~bins.short].sum()) >= _MIN_DISTINCT_GAPS:
-        mixture = _fit(bins)
+        mixture = _fit(bins, max_steps)
         fitted["short_weight"], _ = mixture.weight.ravel().tolist()
         fitted["short_mean"], fitted["long_mean"] = mixture.mean.ravel().tolist()
         fitted["short_sd"], fitted["long_sd"] = mixture.sd.ravel().tolist()
@@ -94,20 +95,21 @@ def _histogram(gaps: DataFrame, split_seconds: int) -> _Histogram:
     return _Histogram(*(bins[name].to_numpy() for name in _Histogram._fields))
 
 
-def _fit(bins: _Histogram) -> _Mixture:
+def _fit(bins: _Histogram, max_steps: int) -> _Mixture:
     """The mixture of greatest likelihood, climbing from the first split; the shorter part comes first."""
     memberships, previous = np.array([bins.short, ~bins.short]), np.inf
-    for _ in range(_MAX_STEPS):
+    steps, converged = 0, False
+    while not converged and steps < max_steps:
         mass = memberships * bins.gaps
         total = mass.sum(axis=1, keepdims=True)
         mean = (mass * bins.mean).sum(axis=1, keepdims=True) / total
         variance = (mass * bins.mean_square).sum(axis=1, keepdims=True) / total - mean**2
         mixture = _Mixture(total / total.sum(), mean, np.sqrt(np.maximum(variance, _BIN_WIDTH**2)))
-        if np.abs(np.array(mixture) - previous).max() < 1e-8:
-            break
+        steps, converged = steps + 1, np.abs(np.array(mixture) - previous).max() < 1e-8
         previous = np.array(mixture)
         log_densities = mixture.log_densities(bins.mean)
         memberships = np.exp(log_densities - np.logaddexp(*log_densities))
+    require_convergence("the mixture of gaps", steps, converged)
     order = np.argsort(mixture.mean.ravel())
     return _Mixture(*(part[order] for part in mixture))
 
