@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierwise.columns import DATE, END, EVENT_TIME, HOURS, HOURS_SO_FAR, SESSIONS_SO_FAR, START, TIER, USER
 from tierwise.functions.clock import cut_to_millis, utc_date, whole_hours
 from tierwise.functions.tiers import tier_of
+from tierwise.operators.busy_users import find_busy_users
 from tierwise.operators.joins import lookup_join, salted_join
 from tierwise.operators.running import as_of
 from tierwise.operators.sessions import instants, sessionize
@@ -15,16 +16,20 @@ from tierwise.operators.totals import START_MS, label_sessions, so_far, with_run
 from tierwise.rules import STANDARD, TierRule
 from tierwise.runtime import checkpoint
 
+_MOST_SHARDS = 256
+
 
 def tag_events(events: DataFrame, rule: TierRule = STANDARD) -> DataFrame:
     """Every row that has a time, unchanged, with its session's start, `session_no` and tier."""
     timed = events.where(F.col(EVENT_TIME).isNotNull()).withColumn("_date", utc_date(EVENT_TIME))
-    sessions = label_sessions(events, rule).select(
+    busy = find_busy_users(timed)
+    sessions = label_sessions(events, rule, busy).select(
         USER, F.col(DATE).alias("_date"), START, END, F.col(SESSIONS_SO_FAR).alias("session_no"), TIER
     )
-    # An event meets only the few sessions of its own user-day.
+    # An event meets only the few sessions of its own user-day, and only a busy user's day can be hot.
+    shards = F.when(F.expr(busy), min(events.sparkSession.sparkContext.defaultParallelism, _MOST_SHARDS)).otherwise(1)
     return (
-        salted_join(timed, sessions, [USER, "_date"], "inner")
+        salted_join(timed, sessions, [USER, "_date"], "inner", shards)
         .where(cut_to_millis(EVENT_TIME).between(F.col(START), F.col(END)))
         .drop("_date", END)
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, HOURS, SESSIONS_SO_FAR, START, TIER, USER
 from tierwise.functions.clock import period_start, utc_date
 from tierwise.functions.tiers import tier_of
-from tierwise.operators.dates import last_event_date
+from tierwise.operators.dates import events_between, last_arrival_date, last_event_date
 from tierwise.operators.sessions import sessionize
 from tierwise.operators.totals import history, label_sessions, user_days, user_totals, with_running_totals
 from tierwise.rules import ENGAGED, LAST_30_DAYS, POWER, STANDARD, ULTRA, TierRule
@@ -100,17 +102,21 @@ def lapsed_users(events: DataFrame, idle_days: int = 30, rule: TierRule = STANDA
     )
 
 
-def near_promotion(events: DataFrame, days: int = 28, rule: TierRule = STANDARD) -> DataFrame:
-    """Users who would reach their next power tier within `days` at the pace of the log's last `days`.
+def near_promotion(
+    events: DataFrame, days: int = 28, rule: TierRule = STANDARD, as_of: dt.date | None = None
+) -> DataFrame:
+    """Users who would reach their next power tier within `days` at the pace of the `days` through `as_of`.
 
     `sessions_to_go` is what they lack for `next_status`, and `days_to_go` how long that would take.
+    `as_of` is by default the date of the last arrival; events dated later are ignored.
     """
     rule.require_lifetime()
+    as_of = as_of or last_arrival_date(events)
     sessions, pace, to_go = F.col("sessions"), F.col("recent_sessions"), F.col("sessions_to_go")
     goal = F.least(*(F.when(sessions < needed, needed) for needed in (rule.power_sessions, rule.ultra_sessions)))
     return (
-        sessionize(events, rule.span_hours)
-        .withColumn("is_recent", F.datediff(last_event_date(events), DATE) < days)
+        sessionize(events_between(events, last=as_of), rule.span_hours)
+        .withColumn("is_recent", F.datediff(F.lit(as_of), DATE) < days)
         .groupBy(USER)
         .agg(
             F.count("*").cast("int").alias("sessions"),

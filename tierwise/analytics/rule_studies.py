@@ -2,65 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import fields, replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, END, HOURS, HOURS_SO_FAR, SESSIONS_SO_FAR, START, TIER, USER
 from tierwise.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, bucket, period_start, utc_date
 from tierwise.functions.reshape import one_row_each
-from tierwise.functions.tiers import tier_of
+from tierwise.functions.tiers import tier_by_thresholds, tier_of
+from tierwise.operators.joins import lookup_join
 from tierwise.operators.running import percentile_of_counts
 from tierwise.operators.sessions import instants, length_ms, session_bounds, sessionize, sessionize_each_span
-from tierwise.operators.totals import history, label_sessions, recent_sessions, so_far, with_running_totals
+from tierwise.operators.totals import START_MS, history, label_sessions, so_far, with_running_totals
 from tierwise.rules import LAST_30_DAYS, STANDARD, TIERS, TierRule
-from tierwise.sources.tables import empty_table
-
-# Rules are settings that become part of the query, not data.
-MOST_RULES = 1_000
-
+from tierwise.sources.tables import distinct_values
 
-def read_rules(table: DataFrame) -> dict[str, TierRule]:
-    """The rules in a table of `rule_name` and `TierRule`'s fields, less those that make no sense."""
-    rows = table.where("span_hours >= 1 AND coalesce(lookback_days, 1) >= 1").take(MOST_RULES + 1)
-    if len(rows) > MOST_RULES:
-        raise ValueError(f"more than {MOST_RULES} rules; compare them in several runs")
-    return {row["rule_name"]: TierRule(*(row[field.name] for field in fields(TierRule))) for row in rows}
 
-
-def sweep_rules(events: DataFrame, rules: Mapping[str, TierRule]) -> DataFrame:
+def sweep_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     """For every rule and tier: the sessions labelled with it, and the users who end up in it.
 
-    The log is read and shuffled once. Rules with the same span share their sessions and totals.
+    `rules` has a `rule_name` and `TierRule`'s fields, in any number of rows; those with a span or
+    lookback below 1 are skipped. The log is read and shuffled once. Sessions are cut once per span,
+    counted once per span and lookback, and reduced to a histogram of their totals before they meet
+    the rules' thresholds.
     """
-    spark = events.sparkSession
-    if not rules:
-        return empty_table(spark, f"rule_name string, {TIER} string, sessions bigint, users bigint")
-    # Every span of a day or more gives the same sessions.
-    clamped = [replace(rule, span_hours=min(rule.span_hours, 24)) for rule in rules.values()]
-    sessions = with_running_totals(sessionize_each_span(events, [rule.span_hours for rule in clamped]), "span_hours")
-
-    def tier_under(rule: TierRule) -> Column:
-        tier = tier_of(F.col(f"within_{rule.lookback_days}"), F.col(HOURS_SO_FAR), rule)
-        return F.when(F.col("span_hours") == rule.span_hours, tier)
-
-    lookbacks = {rule.lookback_days for rule in clamped}
-    counts = {f"within_{days}": recent_sessions(days, "span_hours") for days in lookbacks}
-    labelled = (
-        sessions.withColumns({**counts, "is_last": F.lead(START).over(history("span_hours")).isNull()})
-        .select(F.posexplode(F.array(*map(tier_under, clamped))).alias("rule", TIER), "is_last")
-        .dropna(subset=TIER)
-    )
-    every_tier = spark.range(len(rules), numPartitions=1).select(
-        F.col("id").cast("int").alias("rule"), F.explode(F.lit(list(TIERS))).alias(TIER)
+    basis = ["span_hours", "lookback_days"]
+    # Every span of a day or more gives the same sessions, so there are at most 24 to cut.
+    rules = rules.where("span_hours >= 1 AND coalesce(lookback_days, 1) >= 1")
+    rules = rules.withColumn("span_hours", F.least("span_hours", F.lit(24)))
+    spans = distinct_values(rules, "span_hours") or {STANDARD.span_hours}
+    sessions = with_running_totals(sessionize_each_span(events, list(spans)), "span_hours")
+    sessions = sessions.withColumn("is_last", F.lead(START).over(history("span_hours")).isNull())
+
+    # A session counts from its start until it expires. At equal times, expiries come first.
+    expiry = F.col(START_MS) + F.col("lookback_days").cast("bigint") * DAY_MS
+    steps = F.stack(F.lit(2), START_MS, F.lit(1), expiry, F.lit(-1)).alias("at", "step")
+    histogram = (
+        lookup_join(sessions, rules.select(*basis).distinct(), ["span_hours"], "inner")
+        .select(USER, *basis, HOURS_SO_FAR, "is_last", steps)
+        .dropna(subset="at")
+        .withColumn("counted", F.sum("step").over(so_far(Window.partitionBy(USER, *basis).orderBy("at", "step"))))
+        .where("step = 1")
+        .groupBy(*basis, "counted", HOURS_SO_FAR)
+        .agg(F.count("*").alias("sessions"), F.count_if("is_last").alias("users"))
     )
+    thresholds = map(F.col, ("engaged_hours", "power_sessions", "ultra_sessions"))
+    tier = tier_by_thresholds(F.col("counted"), F.col(HOURS_SO_FAR), *thresholds)
     return (
-        labelled.unionByName(every_tier, allowMissingColumns=True)
-        .groupBy("rule", TIER)
-        .agg(F.count("is_last").alias("sessions"), F.count_if("is_last").alias("users"))
-        .select(F.lit(list(rules))[F.col("rule")].alias("rule_name"), TIER, "sessions", "users")
+        lookup_join(histogram, rules, basis, "inner")
+        .select("rule_name", tier.alias(TIER), "sessions", "users")
+        .union(rules.select("rule_name", F.explode(F.lit(list(TIERS))), F.lit(0), F.lit(0)))
+        .groupBy("rule_name", TIER)
+        .agg(F.sum("sessions").alias("sessions"), F.sum("users").alias("users"))
     )
 
 

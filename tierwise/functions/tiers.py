@@ -10,10 +10,17 @@ from tierwise.rules import ACTIVE, ENGAGED, POWER, TIERS, ULTRA, TierRule
 
 def tier_of(sessions: Column, hours: Column, rule: TierRule) -> Column:
     """The tier for these totals. Sessions outrank hours, so a user can skip the engaged tier."""
+    return tier_by_thresholds(sessions, hours, rule.engaged_hours, rule.power_sessions, rule.ultra_sessions)
+
+
+def tier_by_thresholds(
+    sessions: Column, hours: Column, engaged: Column | int, power: Column | int, ultra: Column | int
+) -> Column:
+    """`tier_of` for thresholds that may differ from row to row."""
     return (
-        F.when(sessions >= rule.ultra_sessions, ULTRA)
-        .when(sessions >= rule.power_sessions, POWER)
-        .when(hours >= rule.engaged_hours, ENGAGED)
+        F.when(sessions >= ultra, ULTRA)
+        .when(sessions >= power, POWER)
+        .when(hours >= engaged, ENGAGED)
         .otherwise(ACTIVE)
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.analytics import quality
+from tierwise.analytics import quality, settling
 from tierwise.plans.common_sql import EVENTS, cut_time, exact_time, parsed_lines_sql, sessions_sql
 from tierwise.sources.csv_events import parse_line_table, validate_files
 from tierwise.sources.tables import load_table
@@ -42,16 +42,7 @@ EVENT_FEED_QUALITY_SQL = f"""
 
 def report_settling_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete a daily report is after each day of waiting, to size routine backfills."""
-    return quality.settling_curve(load_table(spark, data_dir, "user_events"))
-
-
-REPORT_SETTLING_CURVE_SQL = f"""
-    SELECT DISTINCT days_after, count(*) OVER (PARTITION BY days_after) AS user_days,
-           cume_dist() OVER (ORDER BY days_after) AS share_visible
-    FROM (SELECT user_id, {exact_time("event_timestamp")}::DATE AS d,
-                 min(greatest({exact_time("received_at")}::DATE - {exact_time("event_timestamp")}::DATE, 0))::INT
-                     AS days_after
-          FROM user_events WHERE event_timestamp IS NOT NULL GROUP BY user_id, d)"""
+    return settling.settling_curve(load_table(spark, data_dir, "user_events"))
 
 
 def automated_user_flags(spark: SparkSession, data_dir: str) -> DataFrame:

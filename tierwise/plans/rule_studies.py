@@ -11,7 +11,7 @@ from tierwise.sources.tables import load_table
 
 def tier_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier sizes under each setting of span, thresholds and lookback in the table `tier_rules`."""
-    rules = rule_studies.read_rules(load_table(spark, data_dir, "tier_rules"))
+    rules = load_table(spark, data_dir, "tier_rules")
     return rule_studies.sweep_rules(load_table(spark, data_dir, "user_events"), rules)
 
 

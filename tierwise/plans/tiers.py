@@ -153,13 +153,14 @@ def next_tier_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return progression.near_promotion(load_table(spark, data_dir, "user_events"))
 
 
+_LAST_ARRIVAL = f"(SELECT max({exact_time('received_at')})::DATE FROM user_events)"
 NEXT_TIER_CANDIDATES_SQL = f"""
     SELECT user_id, cohort_status, if(sessions < 40, 'PU', 'UPU') AS next_status, sessions, recent_sessions,
            if(sessions < 40, 40, 100) - sessions AS sessions_to_go,
            (28 * sessions_to_go + recent_sessions - 1) // recent_sessions AS days_to_go
     FROM (SELECT user_id, arg_max(tier, s) AS cohort_status, max(n) AS sessions,
-                 count(*) FILTER (d > {LAST_DATE} - 28)::INT AS recent_sessions
-          FROM ({SESSIONS}) GROUP BY user_id)
+                 count(*) FILTER (d > {_LAST_ARRIVAL} - 28)::INT AS recent_sessions
+          FROM ({SESSIONS}) WHERE d <= {_LAST_ARRIVAL} GROUP BY user_id)
     WHERE sessions_to_go BETWEEN 1 AND recent_sessions"""
 
 
