@@ -6,7 +6,9 @@ rarer the line, the better the evidence that two documents overlap: a document i
 the partner behind its rarest shared line, and turns to more common lines only while they still stand.
 No line is too common to count.
 
-Partners travel as arrays of line hashes. Only the document being rewritten brings its text.
+Partners travel as arrays of line hashes, and only the stretch that the later document could lie over,
+so a huge document with a common line costs its many partners little. Only the document being
+rewritten brings its text.
 """
 
 from __future__ import annotations
@@ -21,11 +23,11 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.frames import KEY, Arrays, attach, keyed_texts, per_row, with_fields
 from tierwise.llm.patience import align, places_of
-from tierwise.llm.texts import Texts, pack
+from tierwise.llm.texts import Texts
 from tierwise.operators.joins import salted_join
 from tierwise.runtime import checkpoint
 
-_OUTLINE = "lines binary, clue array<bigint>, line_no array<int>"
+_OUTLINE = "lines array<bigint>, clue array<bigint>, line_no array<int>"
 _RESULT = "text string, removed_lines array<int>, source_ids array<bigint>"
 
 
@@ -51,22 +53,31 @@ def remove_shared_blocks(docs: DataFrame, min_block_bytes: int = 20) -> DataFram
 
 def _partners(outlines: DataFrame) -> DataFrame:
     """For each document, the earlier ones that first held any of its lines, by their rarest such line."""
-    clues = outlines.select(*KEY, F.inline(F.arrays_zip("clue", "line_no")))
+    clues = outlines.select(*KEY, F.size("lines").alias("n_lines"), F.inline(F.arrays_zip("clue", "line_no")))
+    source = ["source", "source_variant"]
     shared = (
         clues.groupBy("clue")
-        .agg(F.count("*").alias("holders"), F.min(F.struct(*KEY)).alias("first"))
+        .agg(F.count("*").alias("holders"), F.min(F.struct(*KEY, "line_no")).alias("first"))
         .where("holders > 1")
-        .select("clue", "holders", F.col("first.ident").alias("source"), F.col("first.variant").alias("source_variant"))
+        .select("clue", "holders", "first.*")
+        .toDF("clue", "holders", *source, "source_line_no")
     )
-    source = ["source", "source_variant"]
+    # A clue says which line of the source the later document's first line would lie over.
+    shift = F.col("source_line_no") - F.col("line_no")
     pairs = checkpoint(
         salted_join(clues, shared, ["clue"], "inner")
         .where("source < ident")
         .groupBy(*KEY, *source)
-        .agg(F.min("holders").alias("holders"), F.collect_list("line_no").alias("clues"))
+        .agg(
+            F.min("holders").alias("holders"),
+            F.collect_list("line_no").alias("clues"),
+            F.greatest(F.min(shift), F.lit(0)).alias("start"),
+            F.max(shift + F.col("n_lines")).alias("end"),
+        )
     )
     with_lines = salted_join(pairs, outlines.select(*KEY, "lines").toDF(*source, "lines"), source, "inner")
-    partner = F.struct("holders", *source, "clues", "lines")
+    stretch = F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start"))
+    partner = F.struct("holders", *source, "clues", stretch.alias("lines"))
     return with_lines.groupBy(*KEY).agg(F.sort_array(F.collect_list(partner)).alias("partners"))
 
 
@@ -79,13 +90,13 @@ def _outline(texts: pa.Array, min_block_bytes: int) -> Arrays:
     usable = (lengths > 0) & (last < lines.bounds[1:][lines.rows()])
     numbers = lines.holding(lines.positions().astype(np.int32)).where(usable)
     clues = hashes_through[last[usable]] - (hashes_through - lines.values)[usable]
-    return {"lines": pack(lines), "clue": numbers.holding(clues).to_arrow(), "line_no": numbers.to_arrow()}
+    return {"lines": lines.to_arrow(), "clue": numbers.holding(clues).to_arrow(), "line_no": numbers.to_arrow()}
 
 
 def _rewrite(column: pa.Array, partners: pa.Array, min_block_bytes: int) -> Arrays:
     spans = Texts(column).lines()
-    lines = spans.hashes()
-    lengths = lines.holding(spans.ends - spans.starts)
+    hashes = spans.hashes()
+    lines, lengths = hashes.holding(hashes.values.view(np.int64)), hashes.holding(spans.ends - spans.starts)
     result = {"text": [], "removed_lines": [], "source_ids": []}
     for row, text in enumerate(column.to_pylist()):
         sources = {}
@@ -105,7 +116,7 @@ def _aligned_lines(lines: list[int], lengths: list[int], partners: list[dict], m
         if all(number in sources for number in partner["clues"]):
             continue
         # Lines that the other side lacks cannot be aligned, so the cost follows the overlap.
-        other = np.frombuffer(partner["lines"], np.uint64).tolist()
+        other = partner["lines"]
         theirs = [number for number, line in enumerate(other) if line in places]
         mine = sorted(number for line in {other[each] for each in theirs} for number in places[line])
         aligned = align([lines[each] for each in mine], [other[each] for each in theirs])
