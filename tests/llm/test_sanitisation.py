@@ -57,10 +57,12 @@ def test_mentions_are_those_of_the_plain_patterns(spark, tmp_path):
 def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     crowd = [f"the clinic said {prose(number, 3)} marble" for number in range(60)]
     exposing = [f"😀 {word}: the Marzipan clinic, Qwxyz, kim@example.org. QWXYZ" for word in ("one", "two", "six")]
-    copies = ["Plugh wrote to lee@example.org"] * 3
+    copies = ["Plugh said lee@example.org"] * 3
     bystanders = ["Marzipan alone", None]
-    result = sanitise(docs_of(spark, [*exposing, *copies, *bystanders, *crowd])).orderBy("doc_id").collect()
+    docs = docs_of(spark, [*exposing, *copies, *bystanders, *crowd])
+    assert rows_of(sanitise(docs).where("doc_id = 3"), "sanitised") == [("[REMOVED] said [EMAIL]",)]
 
+    result = sanitise(docs, max_disclosure=0.7, min_contexts=3).orderBy("doc_id").collect()
     assert result[0]["sanitised"] == "😀 one: the mar* clinic, [REMOVED], [EMAIL]. [REMOVED]"
     assert [span[:3] for span in result[0]["spans"]] == [
         ("term", 11, 19),
@@ -68,7 +70,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
         ("email", 35, 50),
         ("term", 52, 57),
     ]
-    assert [row["sanitised"] for row in result[3:]] == ["Plugh wrote to [EMAIL]"] * 3 + ["Marzipan alone", "", *crowd]
+    assert [row["sanitised"] for row in result[3:]] == ["Plugh said [EMAIL]"] * 3 + ["Marzipan alone", "", *crowd]
 
 
 def test_the_limit_is_a_share_of_the_information_in_the_entity(spark):
@@ -78,10 +80,11 @@ def test_the_limit_is_a_share_of_the_information_in_the_entity(spark):
     texts += ["rare common"] * 4 + ["common"] * 8 + ["filler"] * 48
     kinds = [EntityKind("diagnosis", "Zeditis")]
     for limit, expected in ((0.76, "rare common"), (0.74, "? common"), (0.49, "? ?")):
-        result = sanitise(docs_of(spark, texts), kinds, limit, generalise=lambda term: F.left(F.lit("?"), F.length(term)))
+        result = sanitise(docs_of(spark, texts), kinds, limit, 3, generalise=lambda term: F.when(term != "", "?"))
         assert rows_of(result.where("doc_id = 0"), "sanitised") == [(f"case0 {expected} [DIAGNOSIS]",)]
 
 
 def test_overlapping_mentions_leave_nothing_behind(spark):
     texts = ["a 1.2.3.4@example.org b", "+0000 0000 0000 00 c"]
-    assert rows_of(sanitise(docs_of(spark, texts)), "sanitised") == in_order([("a [EMAIL] b",), ("[PHONE] c",)])
+    result = sanitise(docs_of(spark, texts), min_contexts=3)
+    assert rows_of(result, "sanitised") == in_order([("a [EMAIL] b",), ("[PHONE] c",)])

@@ -35,8 +35,8 @@ def leading_characters(term: Column) -> Column:
 def sanitise(
     docs: DataFrame,
     kinds: Sequence[EntityKind] = PERSONAL_DATA,
-    max_disclosure: float = 0.7,
-    min_contexts: int = 3,
+    max_disclosure: float = 0.9,
+    min_contexts: int = 1,
     context_terms: int = 12,
     generalise: Callable[[Column], Column] = leading_characters,
 ) -> DataFrame:
@@ -47,10 +47,12 @@ def sanitise(
     of that entity. Such a term becomes `generalise(term)` if even that broader form is certain to stay
     within the limit, and is removed otherwise. Terms are runs of letters and digits, in any case.
 
-    A term must have met its entity in `min_contexts` different contexts, so neither chance nor copies
-    of one document make it suspect. Documents without a mention are left alone, and null becomes
-    empty. Positions are code points from 0, with the end excluded, and spans are ordered by start and
-    then as `kinds` are. Ids play no part; repeated rows count as documents and get equal results.
+    So a name that the corpus knows only from beside one address goes with that address. To spare such
+    rare words, raise `min_contexts`, the number of different contexts in which the two must have met.
+
+    Documents without a mention are left alone, and null becomes empty. Positions are code points from
+    0, with the end excluded, and spans are ordered by start and then as `kinds` are. Ids play no part;
+    repeated rows count as documents and get equal results.
     """
     found, row, risky = private_name(), private_name(), private_name()
     marked = with_fields(docs, F.struct(find_entities(whole_text(), kinds).alias(found)))
