@@ -14,7 +14,7 @@ QUESTION = (
 )
 ORIGINAL = {"a": "Ada", "b": "Ben", "c": "Ada", "d": "Ben", "n": "3", "m": "7", "k": "3", "unit": "miles"}
 RECAST = {"a": "Émile", "b": "Noor", "c": "Émile", "d": "Noor", "n": "1,200", "m": "four", "k": "1,200", "unit": "km"}
-ITEMS = [(1, QUESTION.format(**ORIGINAL)), (2, prose("item", 40)), (3, "name the largest moon of Jupiter"), (4, "so what")]
+ITEMS = [QUESTION.format(**ORIGINAL), prose("item", 40), "name the largest moon of Jupiter", "so what"]
 
 CASES = {
     QUESTION.format(**ORIGINAL): ([1], False),
@@ -32,7 +32,7 @@ CASES = {
 
 def test_items_are_found_only_with_their_slots_filled_consistently(spark, monkeypatch):
     docs = docs_of(spark, [f"{prose(text, 9)} {text} {prose(len(text), 9)}" for text in CASES])
-    benchmark = frame(spark, ITEMS * 2, "item_id bigint, text string")
+    benchmark = frame(spark, list(enumerate(ITEMS, start=1)) * 2, "item_id bigint, text string")
     expected = [(number, bool(items), items, changed) for number, (items, changed) in enumerate(CASES.values())]
     columns = ("doc_id", "contaminated", "item_ids", "reparameterised")
     assert rows_of(flag_contamination(docs, benchmark), *columns) == expected
@@ -51,6 +51,6 @@ def test_an_item_is_not_pieced_together_from_neighbouring_documents(spark):
 def test_generated_leaks_are_found_and_other_documents_are_left_alone(spark):
     items = [text for text, in generated("benchmark", "text", scale="sf0.01")]
     docs = generated("documents", "doc_id", "text", scale="sf0.01")
-    flagged = {doc for doc, in rows_of(benchmark_contamination(spark, data_dir("sf0.01")).where("contaminated"), "doc_id")}
+    flagged = {doc for doc, holds, *_ in rows_of(benchmark_contamination(spark, data_dir("sf0.01"))) if holds}
     whole = {doc for doc, text in docs if any(item in text for item in items)}
     assert whole and whole <= flagged and len(flagged - whole) <= 0.1 * len(whole) + 2

@@ -28,7 +28,7 @@ def all_pairs(docs):
         while frontier:
             reached |= frontier
             frontier = {j for i in frontier for j in partners[i]} - reached
-        rows.append((doc, min((docs[i][0] for i in reached if docs[i][0] is not None), default=None), len(partners[start])))
+        rows.append((doc, min({docs[i][0] for i in reached} - {None}, default=None), len(partners[start])))
     return in_order(rows)
 
 

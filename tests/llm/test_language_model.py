@@ -69,7 +69,8 @@ def test_the_gradient_matches_finite_differences(model):
 
     steps = 1e-5 * np.eye(len(model.weights))
     expected = [(loss(model.weights + step) - loss(model.weights - step)) / 2e-5 for step in steps]
-    assert Pass(SHAPE, SHAPE.parts(model.weights), stream, starts.values).gradient() == pytest.approx(expected, abs=1e-6)
+    gradient = Pass(SHAPE, SHAPE.parts(model.weights), stream, starts.values).gradient()
+    assert gradient == pytest.approx(expected, abs=1e-6)
 
 
 def test_sharded_training_learns_a_dependency_that_only_attention_can_see(spark):

@@ -22,12 +22,13 @@ CHATTER = "".join(f"<div><p>{prose(('reader', number), 70)}</p></div>" for numbe
 BLURB = f"<div>{prose('blurb', 15)}</div>"
 
 LAYOUTS = {
-    "no labels at all": f"<div>{LINKS}</div>{BLURB}<div><div>{TITLE}{STORY}</div><div>{LINKS}{BLURB}</div></div>{BLURB}",
+    "no labels": f"<div>{LINKS}</div>{BLURB}<div><div>{TITLE}{STORY}</div><div>{LINKS}{BLURB}</div></div>{BLURB}",
     "a layout table": f"<table><tr><td>{LINKS}<td>{TITLE}{STORY}<td>{BLURB}</table>",
     "long comments": f"<article>{TITLE}{STORY}<section id='readerComments'>{CHATTER}</section></article>",
     "unlabelled comments": f"<main><article>{TITLE}{STORY}</article><div>{CHATTER}</div></main>",
     "links inside": f"<div>{TITLE}{PARAGRAPHS[0]}{LINKS}{''.join(PARAGRAPHS[1:])}</div>",
     "a page-wide form": f"<form><nav>{LINKS}</nav><div class='has-sidebar'>{TITLE}{STORY}</div></form>",
+    "a layout class": f"<div class='with-sidebar'><div><h2>{BLOCKS[0]}</h2>{STORY}</div><p id=sidebar>Other</div>",
     "two headers": f"<header><h1>Site</h1></header><article><header>{TITLE}</header>{STORY}<footer>By x</footer>",
     "the title outside": f"<div>{TITLE}<div>{STORY}</div><div hidden>{CHATTER}</div></div><aside>{CHATTER}</aside>",
     "split by an advert": (
@@ -65,6 +66,7 @@ def test_generated_pages_give_exactly_their_articles(spark, corpora):
     expected = []
     for page, url, source in sorted(generated("pages", "page_id", "url", "html")):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", source)[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", "", each)).split()) for each in blocks)))
+        words = (html.unescape(re.sub("<br?>", "", block)).split() for block in blocks)
+        text = "\n\n".join(" ".join(some) for some in words if some)
         expected.append((page, url, text, len(text)))
     assert rows_of(page_main_texts(spark, corpora["generated"])) == expected

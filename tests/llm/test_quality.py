@@ -40,7 +40,8 @@ def test_the_fixed_rules_at_their_limits(spark):
     repeat = words("repeat", 9)
     texts = [prose(0, 19), prose(0, 20), *(" ".join(repeat + words(1, between) + repeat) for between in (42, 41))]
     judged = judge_quality(docs_of(spark, texts), [])
-    assert rows_of(judged, "doc_id", "n_repeat_words", "kept") == [(0, 0, False), (1, 0, True), (2, 18, True), (3, 18, False)]
+    expected = [(0, 0, False), (1, 0, True), (2, 18, True), (3, 18, False)]
+    assert rows_of(judged, "doc_id", "n_repeat_words", "kept") == expected
 
 
 def test_rules_learned_from_half_of_the_labels_predict_the_other_half(spark):

@@ -16,7 +16,8 @@ def kept_words(texts, width):
     lists = [split(text) for text in texts]
     windows = [[tuple(words[at : at + width]) for at in range(len(words) - width + 1)] for words in lists]
     counts = Counter(window for some in windows for window in some)
-    gone = [{at + step for at, window in enumerate(some) if counts[window] > 1 for step in range(width)} for some in windows]
+    starts = [[at for at, window in enumerate(some) if counts[window] > 1] for some in windows]
+    gone = [{at + step for at in some for step in range(width)} for some in starts]
     return [[word for at, word in enumerate(words) if at not in removed] for words, removed in zip(lists, gone)]
 
 

@@ -32,6 +32,8 @@ _CLUTTER_WORDS = frozenset(
     pager pagination popup promo rail recommended related replies reply respond search share sharing sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# A class such as "has-sidebar" describes the layout around the article.
+_LAYOUT_WORDS = frozenset("has layout no with without".split())
 _LABELS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _LABEL_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
@@ -95,9 +97,8 @@ class _Densities:
         self.link_chars = self._subtree_sums([chars * each.in_link for chars, each in zip(own, elements)])
         self.links = self._subtree_sums([counts and each.tag == "a" for counts, each in zip(counted, elements)])
         tags_below = [tags - 1 for tags in self._subtree_sums(counted)]
-        self.density = [
-            composite_density(*counts, link_share) for counts in zip(self.chars, tags_below, self.link_chars, self.links)
-        ]
+        counts = zip(self.chars, tags_below, self.link_chars, self.links)
+        self.density = [composite_density(*each, link_share) for each in counts]
 
         # Text that stands directly in an element counts like one more child.
         self.sums = [
@@ -193,6 +194,6 @@ def _is_labelled_clutter(element: Element) -> bool:
     attributes = element.attributes
     if element.tag in _CLUTTER_TAGS or not attributes:
         return element.tag in _CLUTTER_TAGS
-    words = _LABEL_WORDS.findall(" ".join(_LABELS.findall(attributes)))
+    labels = [set(map(str.lower, _LABEL_WORDS.findall(each))) for each in " ".join(_LABELS.findall(attributes)).split()]
     hidden = _HIDDEN_BY_STYLE.search(attributes) or _HIDDEN.search(_QUOTED.sub("", attributes))
-    return bool(hidden) or not _CLUTTER_WORDS.isdisjoint(map(str.lower, words))
+    return bool(hidden) or any(words & _CLUTTER_WORDS and not words & _LAYOUT_WORDS for words in labels)

@@ -100,7 +100,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 TEXT_STATISTICS_SQL = rf"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS body, {_WORDS_SQL} AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
 words AS (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 windows AS (
