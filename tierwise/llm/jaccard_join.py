@@ -5,24 +5,27 @@
 3. Within each neighbourhood similarities are computed exactly, so no link is ever false.
 
 A large group of near copies has a number of links that is the square of its size, so links are
-counted and never listed. Texts within half the allowed distance of their neighbourhood's pivot are
-all linked by the triangle inequality, and need no comparing. The others are compared with the whole
-neighbourhood in tiles of bounded size, each a task's worth of matrix products.
+counted and never listed. A few members vote on the shingles of a neighbourhood's *centre*. The texts
+within half the allowed distance of it, its *core*, are all linked by the triangle inequality and need
+no comparing. The others are compared with the whole neighbourhood in tiles of bounded size, each a
+task's worth of matrix products. Any centre gives the same result; a good one saves work.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.llm.chosen_path import SIGNATURE_LENGTH, candidate_links
 from tierwise.llm.frames import KEY, NO_ID, Arrays, attach, keyed_texts, per_row, with_fields
-from tierwise.llm.shingles import jaccard, jaccard_matrix, minhash_signatures, shingles_of
+from tierwise.llm.shingles import jaccard, jaccard_matrix, majority, minhash_signatures, shingles_of
+from tierwise.llm.texts import unpack
 from tierwise.operators.components import connected_components, lowest_connected
 from tierwise.operators.joins import salted_join
 from tierwise.runtime import checkpoint
@@ -30,6 +33,7 @@ from tierwise.runtime import checkpoint
 # Two hashes, 96 bits in all, stand for a text.
 _TEXT = ["digest", "variant"]
 _BLOCK_BYTES = 2 << 20
+_VOTERS = 9
 
 
 @dataclass(frozen=True)
@@ -122,24 +126,28 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _exact_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Rows of a `node`, a `leader` in its class and some of its `links`; a node's rows add up to all of them."""
     width, threshold, block_texts = settings.shingle_words, settings.threshold, settings.block_texts
-    most_copied = F.min(F.struct((-F.col("copies")).alias("rank"), *KEY, "node"))["node"]
-    pivots = members.groupBy("component").agg(most_copied.alias("node")).join(members.select("node", "text"), "node")
-    beside_pivot = salted_join(members, pivots.toDF("pivot", "component", "pivot_text"), ["component"], "inner")
-    near = per_row(partial(_near, width=width, threshold=(1 + threshold) / 2), "core boolean", "text", "pivot_text")
-    members = checkpoint(with_fields(beside_pivot, near).select("component", "node", "copies", "pivot", "core", "text"))
+    draw = F.xxhash64("node")
+    ballot = F.row_number().over(Window.partitionBy("component").orderBy(draw))
+    voters = members.withColumn("ballot", ballot).where(F.col("ballot") <= _VOTERS).groupBy("component")
+    vote = per_row(partial(_centre, width=width), "centre binary", "texts")
+    centres = with_fields(voters.agg(F.collect_list("text").alias("texts")), vote).drop("texts")
+    near = per_row(partial(_near, width=width, threshold=(1 + threshold) / 2), "core boolean", "text", "centre")
+    members = with_fields(salted_join(members, centres, ["component"], "inner"), near)
+    members = checkpoint(members.select("component", "node", "copies", "core", "text"))
 
     core, load = F.col("core"), F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / block_texts))
     shapes = checkpoint(
         members.groupBy("component").agg(
+            F.min(F.when(core, F.col("node"))).alias("core_leader"),
             F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
-            F.ceil(F.sum(F.when(core, load))).alias("core_blocks"),
+            F.ceil(F.sum(F.when(core, load).otherwise(0))).alias("core_blocks"),
             F.ceil(F.sum(F.when(~core, load).otherwise(0))).alias("outer_blocks"),
         )
     )
     members = salted_join(members, shapes, ["component"], "inner")
-    within_core = members.where(core).select("node", "pivot", F.col("core_copies") - F.col("copies"))
+    within_core = members.where(core).select("node", "core_leader", F.col("core_copies") - F.col("copies"))
 
-    outer, draw = F.col("outer_blocks"), F.xxhash64("node")
+    outer = F.col("outer_blocks")
     block = F.when(core, outer + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, outer))
     last_opponent = F.when(core, outer).otherwise(outer + F.col("core_blocks")) - 1
     tiles = (
@@ -162,11 +170,14 @@ def _sign(texts: pa.Array, width: int) -> Arrays:
     return {"signature": minhash_signatures(shingles_of(texts, width), SIGNATURE_LENGTH).to_arrow()}
 
 
-def _near(texts: pa.Array, pivots: pa.Array, width: int, threshold: float) -> Arrays:
-    pivots = pivots.dictionary_encode()
-    own, other = shingles_of(texts, width), shingles_of(pivots.dictionary, width)
-    similarities = [jaccard(own[row], other[pivot]) for row, pivot in enumerate(pivots.indices.to_pylist())]
-    return {"core": np.array(similarities) >= threshold}
+def _centre(voters: pa.ListArray, width: int) -> Arrays:
+    shingles, ends = shingles_of(voters.flatten(), width), np.cumsum(voters.value_lengths()).tolist()
+    return {"centre": [majority([shingles[row] for row in range(*rows)]).tobytes() for rows in pairwise([0, *ends])]}
+
+
+def _near(texts: pa.Array, centres: pa.Array, width: int, threshold: float) -> Arrays:
+    own, centres = shingles_of(texts, width), unpack(centres, np.uint64)
+    return {"core": [jaccard(own[row], centres[row]) >= threshold for row in range(len(own))]}
 
 
 def _links_in_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:

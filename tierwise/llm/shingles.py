@@ -31,8 +31,14 @@ def minhash_signatures(shingles: Ragged, length: int) -> Ragged:
     return Ragged.of_sizes(mix(np.stack(firsts, axis=1).ravel()).astype(np.int32), filled * length)
 
 
+def majority(sets: list[np.ndarray]) -> np.ndarray:
+    """The shingles that over half of the sets have."""
+    shingles, holders = np.unique(np.concatenate([np.unique(each) for each in sets]), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
 def jaccard(left: np.ndarray, right: np.ndarray) -> float:
-    """The similarity of two non-empty sets."""
+    """The similarity of two sets that are not both empty."""
     left, right = set(left.tolist()), set(right.tolist())
     common = len(left & right)
     return common / (len(left) + len(right) - common)

@@ -196,7 +196,13 @@ def unpack(column: pa.Array, dtype: type | str) -> Ragged:
 
 
 def slices(column: pa.Array) -> Iterator[slice]:
-    """Consecutive rows of a string or binary column, about `SLICE_BYTES` at a time."""
-    lengths = pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
+    """Consecutive rows of a column of strings, bytes or lists of them, about `SLICE_BYTES` at a time."""
+    lengths = _byte_lengths(column)
     cuts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // SLICE_BYTES)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(column)]) if stop > start)
+
+
+def _byte_lengths(column: pa.Array) -> np.ndarray:
+    if pa.types.is_list(column.type):
+        return Ragged.of_sizes(_byte_lengths(column.flatten()), column.value_lengths().fill_null(0)).sums()
+    return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
