@@ -36,8 +36,10 @@ from tierwise.sources.events import RejectedInput
 from tierwise.sources.folders import lies_within
 from tierwise.sources.synthetic import DEFAULT_END, DEFAULT_START, generate_events
 from tierwise.sources.tables import PartitionedTable, save_table
+from tierwise.streaming.control import StreamJob
 from tierwise.streaming.csv_ingest import CsvIngestStream
 from tierwise.streaming.daily_report import DailyReportStream
+from tierwise.streaming.erasure import ErasableStreams
 from tierwise.streaming.feed import EventFeed
 from tierwise.streaming.presence import ActiveUserStream, InactivityStream
 from tierwise.streaming.sessions import PromotionStream, SessionStream
@@ -45,7 +47,7 @@ from tierwise.streaming.sessions import PromotionStream, SessionStream
 Arguments = argparse.Namespace
 
 # The options that name what a command only reads, and what it writes over.
-_INPUTS = ("input", "log", "sessions", "batch", "requests", "data")
+_INPUTS = ("input", "log", "sessions", "batch", "uploads", "requests", "data")
 _OUTPUTS = ("output", "quarantine", "root", "store", "save")
 
 _RULE_HELP = {
@@ -168,6 +170,16 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         "active-users": lambda: ActiveUserStream(feed, args.root),
         "inactivity": lambda: InactivityStream(feed, args.root),
     }[args.job]()
+    _run_stream(job, args)
+
+
+def _stream_erasable(spark: SparkSession, args: Arguments) -> None:
+    """Keep all six streaming results under one root, applying erasure requests as they arrive."""
+    feed = EventFeed(spark, args.input, args.tolerance_hours, files_per_batch=args.files_per_batch)
+    _run_stream(ErasableStreams(feed, args.uploads, args.requests, args.root, _rule(args)), args)
+
+
+def _run_stream(job: StreamJob, args: Arguments) -> None:
     if args.every:
         job.run(args.every)
     elif args.finish:
@@ -228,13 +240,18 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    rule, strict, single_file, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    rule, strict, single_file, result, pace = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     for field in fields(TierRule):
         option, meaning = "--" + field.name.replace("_", "-"), f"{_RULE_HELP[field.name]} (default: %(default)s)"
         rule.add_argument(option, type=int, default=field.default, metavar="N", help=meaning)
     strict.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
     single_file.add_argument("--single-file", action="store_true", help="write one file; for small data only")
     result.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its first rows")
+    pace.add_argument("--tolerance-hours", type=int, default=EventFeed.tolerance_hours, metavar="N")
+    pace.add_argument("--files-per-batch", type=int, metavar="N", help="work off a backlog in batches of this size")
+    mode = pace.add_mutually_exclusive_group()
+    mode.add_argument("--every", metavar="INTERVAL", help="keep running with a batch per interval, such as '1 minute'")
+    mode.add_argument("--finish", action="store_true", help="the feed has ended: release open results too")
 
     parser = argparse.ArgumentParser("tierwise", description="Sessions and engagement tiers from user events.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -274,13 +291,9 @@ def _parser() -> argparse.ArgumentParser:
     retain.add_argument("--cutoff", type=dt.date.fromisoformat, metavar="DATE", help="the first date to keep")
     command("upsert-users", _upsert_users, "batch root", rule)
     command("erase", _erase, "requests root", rule, result)
-    stream = command("stream", _stream, "input root", rule)
+    stream = command("stream", _stream, "input root", rule, pace)
     stream.add_argument("job", choices=["csv", "sessions", "promotions", "daily-report", "active-users", "inactivity"])
-    stream.add_argument("--tolerance-hours", type=int, default=EventFeed.tolerance_hours, metavar="N")
-    stream.add_argument("--files-per-batch", type=int, metavar="N", help="work off a backlog in batches of this size")
-    mode = stream.add_mutually_exclusive_group()
-    mode.add_argument("--every", metavar="INTERVAL", help="keep running with a batch per interval, such as '1 minute'")
-    mode.add_argument("--finish", action="store_true", help="the feed has ended: release open results too")
+    command("stream-erasable", _stream_erasable, "input uploads requests root", rule, pace)
     panel = command("panel", _panel, "log output")
     panel.add_argument("--share", type=float, default=0.1)
     panel.add_argument("--seed", type=int, default=0)
