@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
-import uuid
+import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -65,21 +66,28 @@ def physical_plan(result: DataFrame) -> str:
 
 
 @contextmanager
-def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Count what the jobs of a block do: `text_lines` and `rows_read` from files, and `rows_shuffled`."""
-    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
-    context.setLocalProperty("spark.jobGroup.id", group)
+def work_done(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
+    """Count from an event log what the jobs of a block do: `text_lines`, other `rows_read`, and `rows_shuffled`."""
+    jvm, context, work = spark._jvm, spark._jsc.sc(), Counter()
+    folder = Path(tempfile.mkdtemp(prefix="_events-", dir=scratch))
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    writer = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, settings, context.hadoopConfiguration())
+    writer.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(writer)
     try:
         yield work
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        stage = store.lastStageAttempt(number)
-        steps = spark._jvm.org.apache.spark.ui.scope.RDDOperationGraph.makeDotFile(store.operationGraphForStage(number))
-        work["text_lines" if "Scan text" in steps else "rows_read"] += stage.inputRecords()
-        work["rows_shuffled"] += stage.shuffleWriteRecords()
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(writer)
+        writer.stop()
+    for line in (folder / "log").read_text().splitlines():
+        if '"SparkListenerStageCompleted"' in line:
+            totals = {each["Name"]: each["Value"] for each in json.loads(line)["Stage Info"]["Accumulables"]}
+            source = "text_lines" if "Scan text" in line else "rows_read"
+            work[source] += totals.get("internal.metrics.input.recordsRead", 0)
+            work["rows_shuffled"] += totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
 
 
 def data_files(folder: Path) -> dict[str, bytes]:

@@ -241,7 +241,7 @@ def test_every_week_from_a_users_first_is_labelled_and_the_model_is_written(spar
         week = start.date() - dt.timedelta(start.weekday())
         sessions[user, week] += 1
         hours[user, week] += length
-    last = max(week for _, week in sessions)
+    last = max(received for *_, received in events).date()
     weeks = {(user, week + dt.timedelta(n)) for user, week in sessions for n in range(0, (last - week).days + 1, 7)}
     rows = rows_of(learn_states(events_of(spark, events), str(tmp_path)))
     assert [row[:4] for row in rows] == in_order((*key, sessions[key], hours[key]) for key in weeks)

@@ -40,11 +40,11 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
         assert "_shard" in physical_plan(lookup_join(facts, wide, ["key"]))
 
 
-def test_a_semi_join_shuffles_little_more_than_what_is_wanted(spark, no_broadcast):
+def test_a_semi_join_shuffles_little_more_than_what_is_wanted(spark, no_broadcast, tmp_path):
     facts, wanted = (spark.range(0, 50_000, step).selectExpr("nullif(id, 0) AS key") for step in (1, 100))
-    with work_done(spark) as work:
+    with work_done(spark, tmp_path) as work:
         assert rows_of(rows_matching(facts, wanted, ["key"])) == rows_of(wanted)
-    assert work["rows_shuffled"] < 10 * 500
+    assert 0 < work["rows_shuffled"] < 10 * 500
 
 
 def test_null_keys_match_each_other_but_not_empty_text(spark):

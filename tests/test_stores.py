@@ -108,12 +108,12 @@ def test_a_merge_reads_no_sessions_from_before_its_lookback(spark, tmp_path):
     late = [("a", at("2020-03-13 09:00"))]
     records = ActivityRecords(spark, str(tmp_path), rule)
     records.rebuild(delivered(spark, log + [(str(user), at("09:00")) for user in range(2000)]))
-    with work_done(spark) as work:
+    with work_done(spark, tmp_path) as work:
         records.merge("late", delivered(spark, late))
     stored = records.sessions.read().where("user_id = 'a'")
     assert rows_of(stored) == rows_of(label_sessions(events_of(spark, log + late), rule), *stored.columns)
     # The totals are read once; the 2,000 sessions of March 2 are not read at all.
-    assert work["rows_read"] < 2500
+    assert 0 < work["rows_read"] < 2500
 
 
 def test_a_backfill_rewrites_its_range_only_and_can_empty_a_date(spark, tmp_path):
