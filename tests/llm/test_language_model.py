@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import docs_of
 from tests.support import rows_of
-from tierwise.llm.attention import AttentionModel, ModelShape, Pass
+from tierwise.llm.attention import AttentionModel, ModelShape, Pass, exponentiate
 from tierwise.llm.language_model import score_documents
 from tierwise.llm.texts import Ragged
 
@@ -61,6 +61,14 @@ def test_the_probabilities_of_all_next_tokens_sum_to_one(model):
     assert sum(10 ** (score - before) for score in continued) == pytest.approx(1)
 
 
+def test_single_precision_is_close_and_still_sums_to_one(model):
+    powers = np.linspace(-40, 40, 9999)
+    assert exponentiate(powers.astype(np.float32)) == pytest.approx(np.exp(powers), rel=0.011, abs=0)
+    single, texts = replace(model, weights=model.weights.astype(np.float32)), lists(*([token] for token in range(IDS)))
+    assert (10 ** single.log10_probabilities(texts)).sum() == pytest.approx(1)
+    assert single.log10_probabilities(texts) == pytest.approx(model.log10_probabilities(texts), abs=0.03)
+
+
 def test_the_gradient_matches_finite_differences(model):
     stream, starts = model.lay_out(lists(np.arange(IDS), [5, 5, 1, 0]))
 

@@ -24,6 +24,7 @@ from tierwise.llm.texts import Ragged, ranges
 _WINDOWS_PER_BATCH = 1000
 _WARM_UP_STEPS = 5
 _QUERY_RATE = 0.05
+_LOGIT_LIMIT = 40
 
 
 @dataclass(frozen=True)
@@ -148,9 +149,10 @@ class Pass:
         self.keys, self.values = (parts["key_value"] @ self.embedded).reshape(2, shape.head, shape.window, -1)
         self.distances = np.arange(overlap, shape.window)[:, None] - np.arange(shape.window)
         scores = np.einsum("hqb,hkb->qkb", self.queries, self.keys)
-        scores += np.where(self.distances >= 0, parts["distance_bias"][self.distances], -np.inf)[:, :, None]
-        self.attention, totals = _odds(scores)
-        self.attention *= 1 / totals
+        scores += parts["distance_bias"][self.distances][:, :, None]
+        self.attention = _odds(scores)
+        self.attention[self.distances < 0] = 0
+        self.attention *= 1 / self.attention.sum(axis=1, keepdims=True)
         self.read = np.einsum("qkb,hkb->hqb", self.attention, self.values).reshape(shape.head, -1)
         hidden = parts["output"] @ self.read
         hidden += self.current
@@ -173,7 +175,8 @@ class Pass:
         np.matmul(to_group, self.hidden, out=logits[0])
         for group, some in enumerate(self.by_group):
             np.matmul(to_member[group], self.hidden[:, some], out=logits[1, :, some])
-        self.odds, self.totals = _odds(logits)
+        self.odds = _odds(logits)
+        self.totals = self.odds.sum(axis=1, keepdims=True)
 
     def log_likelihoods(self) -> np.ndarray:
         """For each window, the natural log of the probability of the symbols that it predicts."""
@@ -219,7 +222,24 @@ class Pass:
         return np.concatenate([np.ravel(d[name]) for name in parts], dtype=self.hidden.dtype)
 
 
-def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numerators, in place of `logits`, and the denominators of a softmax along the middle axis."""
-    logits -= logits.max(axis=1, keepdims=True)
-    return np.exp(logits, out=logits), logits.sum(axis=1, keepdims=True)
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """The numerators of a softmax, in place of `logits`, which are kept from overflowing."""
+    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
+        np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return exponentiate(logits)
+
+
+def exponentiate(values: np.ndarray) -> np.ndarray:
+    """e to the power of `values`, in place. In single precision it is right to about 1%, at a third of the cost.
+
+    Adding to the bits of 1.0 scales it by roughly a power of two (Schraudolph, 1999), and the errors of
+    doing so by half the power upwards and downwards nearly cancel in the quotient. A softmax divides by
+    the sum of these same numbers, so its probabilities still add up to 1.
+    """
+    if values.dtype != np.float32:
+        return np.exp(values, out=values)
+    values *= 2**23 / math.log(4)
+    one, half_power = np.float32(1).view(np.int32), values.astype(np.int32)
+    np.add(one, half_power, out=values.view(np.int32))
+    values /= np.subtract(one, half_power, out=half_power).view(np.float32)
+    return values
