@@ -30,7 +30,7 @@ _TALLY = "n_tokens bigint, n_known bigint, log_counts double, other_words array<
 class UnigramModel:
     """The counts of the tokens in `texts`: words with A to Z lower-cased, and one end per text."""
 
-    def __init__(self, texts: DataFrame, table_slots: int = 1 << 19):
+    def __init__(self, texts: DataFrame, table_slots: int = 1 << 20):
         partial_counts = texts.select("text").mapInArrow(_count_tokens, "word bigint, count bigint")
         self.counts = checkpoint(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
         self.tokens, self.distinct = self.counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
