@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import string
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Encoding, Tokenizer, pre_tokenizers
 
 from tierwise.llm.texts import Ragged, Spans, Texts, factorize, ranges
 
@@ -64,6 +67,14 @@ class _WordCache:
         self._table = np.zeros(_CACHE_SLOTS, [("hash", "u8"), ("start", "i4"), ("length", "i4")])
         self._pool = np.empty(0, id_type)
 
+        # Words of the letters a to z need no normalising or splitting, which is half of the tokenizer's work.
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        suffix, probe = getattr(tokenizer.model, "end_of_word_suffix", None), f"{string.ascii_lowercase} a"
+        if suffix and _encoding(self._bare, probe).ids == _encoding(tokenizer, probe).ids:
+            self._ends_word[[number for piece, number in tokenizer.get_vocab().items() if piece.endswith(suffix)]] = 1
+
     def is_full(self) -> bool:
         return len(self._pool) > _CACHE_IDS
 
@@ -75,28 +86,40 @@ class _WordCache:
         missed = np.flatnonzero(entries["hash"] != hashes.values)
         codes, examples = factorize(hashes.values[missed])
         new = missed[examples]
-        learned = self._learn(words.strings(new).to_pylist(), hashes.values[new])
+        learned = self._learn(words.strings(new), hashes.values[new])
         entries[missed] = learned[codes]
         self._table[slots[new]] = learned
 
         lengths = entries["length"].astype(np.int64)
         return Ragged.of_sizes(self._pool[ranges(entries["start"], lengths)], hashes.holding(lengths).sums())
 
-    def _learn(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
+    def _learn(self, words: pa.StringArray, hashes: np.ndarray) -> np.ndarray:
         """Encode new words into the pool and return their entries."""
-        entries, ids = np.zeros(len(words), self._table.dtype), [self._pool]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = _encoding(self.tokenizer, " ".join(some))
-            ids.append(np.array(encoding.ids, self._pool.dtype))
-            next_word = np.cumsum([len(word) + 1 for word in some])
-            ids_so_far = np.searchsorted([start for start, _ in encoding.offsets], next_word)
-            entries["length"][first : first + len(some)] = np.diff(ids_so_far, prepend=0)
+        only_letters = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        bare = only_letters & self._ends_word.any()
+        entries, ids, filled = np.zeros(len(words), self._table.dtype), [self._pool], len(self._pool)
         entries["hash"] = hashes
-        entries["start"] = len(self._pool) + np.cumsum(entries["length"]) - entries["length"]
+        for chosen, encode in ((np.flatnonzero(bare), self._encode_bare), (np.flatnonzero(~bare), self._encode_fully)):
+            for first in range(0, len(chosen), _WORDS_PER_CALL):
+                some = chosen[first : first + _WORDS_PER_CALL]
+                found, ends = encode(words.take(some).to_numpy(zero_copy_only=False))
+                lengths = np.diff(ends, prepend=0)
+                entries["start"][some], entries["length"][some] = filled + ends - lengths, lengths
+                ids.append(found)
+                filled += len(found)
         self._pool = np.concatenate(ids)
         return entries
 
+    def _encode_bare(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(_encoding(self._bare, " ".join(words)).ids, self._pool.dtype)
+        return ids, np.flatnonzero(self._ends_word[ids]) + 1
+
+    def _encode_fully(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the words, and where those of each word end."""
+        encoding = _encoding(self.tokenizer, " ".join(words))
+        next_word = np.cumsum([len(word) + 1 for word in words])
+        return np.array(encoding.ids, self._pool.dtype), np.searchsorted([at for at, _ in encoding.offsets], next_word)
+
 
 def _encoding(tokenizer: Tokenizer, text: str) -> Encoding:
     return tokenizer.encode(text, add_special_tokens=False)
