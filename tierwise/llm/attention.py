@@ -22,6 +22,7 @@ import numpy as np
 from tierwise.llm.texts import Ragged, ranges
 
 _WINDOWS_PER_BATCH = 1000
+_WINDOWS_SCORED_AT_ONCE = 4000
 _WARM_UP_STEPS = 5
 _QUERY_RATE = 0.05
 _LOGIT_LIMIT = 40
@@ -96,7 +97,7 @@ class AttentionModel:
         """The log10 probability of each list of ids."""
         stream, starts = self.lay_out(ids)
         parts = self.shape.parts(self.weights)
-        batches = np.array_split(starts.values, math.ceil(len(starts.values) / _WINDOWS_PER_BATCH))
+        batches = np.array_split(starts.values, math.ceil(len(starts.values) / _WINDOWS_SCORED_AT_ONCE))
         per_window = np.concatenate([Pass(self.shape, parts, stream, batch).log_likelihoods() for batch in batches])
         shares = ids.holding(self.log_share[ids.values]).sums(np.float64)
         return (starts.holding(per_window).sums(np.float64) + shares) / math.log(10)
