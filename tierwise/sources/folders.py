@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 8
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is at `path`."""
@@ -39,12 +42,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def move_files(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
     """Move each file to its new path on the same file system, making folders as needed."""
-    to_path, file_system = spark._jvm.org.apache.hadoop.fs.Path, None
-    for source, target in moves:
-        file_system, destination = file_system or _resolve(spark, source)[0], to_path(target)
+    if not (moves := list(moves)):
+        return
+    to_path, (file_system, _) = spark._jvm.org.apache.hadoop.fs.Path, _resolve(spark, moves[0][0])
+
+    def move(source: str, target: str) -> None:
+        destination = to_path(target)
         if not (file_system.mkdirs(destination.getParent()) and file_system.rename(to_path(source), destination)):
             raise OSError(f"could not move {source} to {target}")
 
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(move, *zip(*moves)))
+
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if there is none."""
@@ -90,5 +99,5 @@ def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -43,7 +43,8 @@ def save_table(frame: DataFrame, path: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.read.schema(schema).parquet().limit(0)
+    row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return spark.range(0).select(row.alias("row")).select("row.*").limit(0)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
