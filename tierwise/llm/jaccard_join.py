@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.chosen_path import SIGNATURE_LENGTH, candidate_links
@@ -127,8 +127,8 @@ def _exact_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Rows of a `node`, a `leader` in its class and some of its `links`; a node's rows add up to all of them."""
     width, threshold, block_texts = settings.shingle_words, settings.threshold, settings.block_texts
     draw = F.xxhash64("node")
-    ballot = F.row_number().over(Window.partitionBy("component").orderBy(draw))
-    voters = members.withColumn("ballot", ballot).where(F.col("ballot") <= _VOTERS).groupBy("component")
+    chosen = members.groupBy("component", F.pmod(draw, F.lit(_VOTERS))).agg(F.min("node").alias("node"))
+    voters = members.join(chosen.select("node"), "node").groupBy("component")
     vote = per_row(partial(_centre, width=width), "centre binary", "texts")
     centres = with_fields(voters.agg(F.collect_list("text").alias("texts")), vote).drop("texts")
     near = per_row(partial(_near, width=width, threshold=(1 + threshold) / 2), "core boolean", "text", "centre")
