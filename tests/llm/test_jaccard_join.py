@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_DOCUMENTS, docs_of, generated, prose, split, words
-from tests.support import in_order, rows_of
+from tests.support import frame, in_order, rows_of
 from tierwise.llm.chosen_path import runs_for_recall
 from tierwise.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_classes
+from tierwise.llm.neighbourhoods import exact_links, find_twins, split_large
 
 
 def all_pairs(docs):
@@ -49,16 +51,65 @@ def crowded():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("case", ["generated", "odd", "crowded", "crowded, in small buckets and tiles"])
+def template_pages(count):
+    """Pages that are two thirds template, followed by a near copy of every tenth."""
+    pages = [f"{prose('template', 80)} page{number} {prose(number, 40)}" for number in range(count)]
+    return pages + [f"{page} again" for page in pages[::10]]
+
+
+def numbered_forms(size, count):
+    """One text of `size` words, with another serial number in its middle each time."""
+    form = words(("form", size), size)
+    return [" ".join([*form[:20], f"no{number}", *form[21:]]) for number in range(count)]
+
+
+def templated():
+    """Template pages, and forms that are linked to each other, just so, only through a blank form, or not at all."""
+    forms = [text for size in (120, 49, 48, 30) for text in numbered_forms(size, 25)]
+    signed = [prose("letter", 34), *(f"{prose('letter', 34)} by{number} {prose(number, 5)}" for number in range(25))]
+    return [*template_pages(60), *forms, *signed]
+
+
+def one_neighbourhood(spark, texts):
+    rows = [(0, node, 1, text) for node, text in enumerate(texts)]
+    return frame(spark, rows, "component bigint, node bigint, copies bigint, text string")
+
+
+@pytest.mark.parametrize(
+    "case", ["generated", "odd", "crowded", "crowded, in small buckets and tiles", "templated, in small buckets"]
+)
 def test_classes_and_link_counts_are_those_of_all_pairs(request, side_by_side, case):
     def check(spark, case):
-        docs = {"generated": generated("documents", "doc_id", "text"), "odd": ODD_DOCUMENTS}.get(case) or crowded()
+        docs = {
+            "generated": generated("documents", "doc_id", "text"),
+            "odd": ODD_DOCUMENTS,
+            "crowded": crowded(),
+            "templated": list(enumerate(templated() + templated()[::7])),
+        }[case.split(",")[0]]
         settings = JoinSettings(bucket_limit=4, block_texts=16) if "small" in case else JoinSettings()
         assert rows_of(similarity_classes(docs_of(spark, docs), settings).drop("text")) == all_pairs(docs)
 
     side_by_side(request.node, check)
 
 
+def test_a_neighbourhood_of_unrelated_groups_loses_no_link(spark):
+    texts = sorted({*templated(), *(text for _, text in crowded())})
+    links = exact_links(one_neighbourhood(spark, texts), width=5, threshold=0.8, block_texts=32)
+    expected = [(node, count) for node, _, count in all_pairs(list(enumerate(texts))) if count]
+    assert rows_of(links.groupBy("node").sum("links")) == expected
+
+
+def test_pages_of_one_template_are_compared_only_with_their_near_copies(spark):
+    parts = split_large(one_neighbourhood(spark, template_pages(300)), width=5, threshold=0.8, block_texts=32)
+    groups = parts.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    assert sorted(row.nodes for row in groups.collect()) == [[10 * copy, 300 + copy] for copy in range(30)]
+
+
+def test_one_text_stands_in_for_all_that_differ_in_a_serial_number(spark):
+    twins = find_twins(one_neighbourhood(spark, numbered_forms(48, 300)), width=5, threshold=0.8)
+    assert rows_of(twins, "stand_in", "weight", "twins_linked") == [(0, 300, False)] * 300
+
+
 def test_pairs_right_on_the_threshold_are_found_with_the_promised_recall(spark):
     docs = docs_of(spark, [prose(pair, size) for pair in range(600) for size in (54, 44)])
     linked = similarity_classes(docs, JoinSettings(recall=0.85)).where("n_links = 1").count() / 1200

@@ -37,13 +37,6 @@ def majority(sets: list[np.ndarray]) -> np.ndarray:
     return shingles[2 * holders > len(sets)]
 
 
-def jaccard(left: np.ndarray, right: np.ndarray) -> float:
-    """The similarity of two sets that are not both empty."""
-    left, right = set(left.tolist()), set(right.tolist())
-    common = len(left & right)
-    return common / (len(left) + len(right) - common)
-
-
 def jaccard_matrix(shingles: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The similarity of each of the non-empty sets `left` to each of `right`. A set against itself is undefined.
 
