@@ -62,16 +62,18 @@ def split_large(members: DataFrame, width: int, threshold: float, block_texts: i
 
     This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). Take of each text, rarest first,
     more shingles than a similar text may lack: two similar texts then have one of these in common.
-    The centre's shingles come last and count as one, so only the differences from it are shuffled.
+    The centre's shingles come last and count as one, so only the differences from it are shuffled. The
+    core stays together anyway, so its shingles are only counted, and all of them lead to the centre.
     """
     large = checkpoint(members.groupBy("component").count().where(F.col("count") > block_texts).drop("count"))
     if large.isEmpty():
         return members
     crowded = lookup_join(members, large, ["component"], "inner")
     profiles = _profiles(crowded, width, threshold)
-    repeated = checkpoint(_holders(profiles).where("holders > 1"))
+    first = F.when(F.col("in_core"), F.col("component")).otherwise(F.col("first"))
+    repeated = checkpoint(_holders(profiles).where("holders > 1").withColumn("first", first))
     by_rarity = (
-        salted_join(_extras(profiles), repeated, _SHINGLE, "inner")
+        salted_join(_extras(profiles.where("NOT core")), repeated, _SHINGLE, "inner")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle", "first")))["first"].alias("firsts"))
     )
@@ -80,6 +82,7 @@ def split_large(members: DataFrame, width: int, threshold: float, block_texts: i
     prefix = F.col("size") - F.floor(threshold * F.col("size")) + 1
     after_unique = F.greatest(prefix - (F.size("extras") - F.size(firsts)), F.lit(0)).cast("int")
     partners = F.array_distinct(F.slice(F.array_append(firsts, F.col("component")), 1, after_unique))
+    partners = F.when(F.col("core"), F.array("component")).otherwise(partners)
     edges = profiles.join(by_rarity, "node", "left").select(F.col("node").alias("a"), F.explode(partners).alias("b"))
     parts = connected_components(checkpoint(edges.where("a != b")))
     divided = checkpoint(crowded.drop("component").join(parts.hint("shuffle_hash"), "node"))
@@ -122,12 +125,13 @@ def _profiles(members: DataFrame, width: int, threshold: float) -> DataFrame:
 
 
 def _extras(profiles: DataFrame) -> DataFrame:
-    return profiles.select("component", "node", F.explode("extras").alias("shingle"))
+    return profiles.select("component", "node", "core", F.explode("extras").alias("shingle"))
 
 
 def _holders(profiles: DataFrame) -> DataFrame:
-    """For each shingle beyond a neighbourhood's centre, the number of its `holders` and the `first` of them."""
-    return _extras(profiles).groupBy(*_SHINGLE).agg(F.count("*").alias("holders"), F.min("node").alias("first"))
+    """For each shingle beyond a centre: its number of `holders`, the `first` of them, and whether one is `in_core`."""
+    measures = F.count("*").alias("holders"), F.min("node").alias("first"), F.bool_or("core").alias("in_core")
+    return _extras(profiles).groupBy(*_SHINGLE).agg(*measures)
 
 
 def _links_between(members: DataFrame, texts: DataFrame, width: int, threshold: float, block_texts: int) -> DataFrame:
