@@ -34,6 +34,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = 200_000) -> DataFr
     while remaining := (edges := checkpoint(_contract(edges, steps[-1]))).count():
         full_chunks = edges.coalesce(math.ceil(remaining / chunk_edges))
         steps.append(checkpoint(_choose_leaders(full_chunks, len(steps), chunk_edges)))
+        if remaining <= chunk_edges:
+            # One chunk has seen every edge, so none is left between its leaders.
+            break
 
     resolved = steps.pop()
     for leaders in reversed(steps):
