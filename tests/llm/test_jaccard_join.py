@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_DOCUMENTS, docs_of, generated, prose, split, words
-from tests.support import in_order, rows_of
+from tests.support import frame, in_order, rows_of
+from tierwise.llm import neighbourhoods
 from tierwise.llm.chosen_path import runs_for_recall
 from tierwise.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_classes
+from tierwise.llm.tiles import Comparison, compare_in_tiles
 
 
 def all_pairs(docs):
@@ -68,8 +72,22 @@ def templated():
     return [*template_pages(60), *forms, *signed]
 
 
+def revisions(count):
+    """A text that loses its first words and gains others at its end, so that only close revisions are linked."""
+    history = words("history", 100 + 4 * count)
+    return [" ".join(history[4 * number : 4 * number + 100]) for number in range(count)]
+
+
 @pytest.mark.parametrize(
-    "case", ["generated", "odd", "crowded", "crowded, in small buckets and tiles", "templated, in small buckets"]
+    "case",
+    [
+        "generated",
+        "odd",
+        "crowded",
+        "crowded, in small buckets and tiles",
+        "templated, in small buckets",
+        "revised, in small buckets",
+    ],
 )
 def test_classes_and_link_counts_are_those_of_all_pairs(request, side_by_side, case):
     def check(spark, case):
@@ -78,6 +96,7 @@ def test_classes_and_link_counts_are_those_of_all_pairs(request, side_by_side, c
             "odd": ODD_DOCUMENTS,
             "crowded": crowded(),
             "templated": list(enumerate(templated() + templated()[::7])),
+            "revised": list(enumerate(revisions(200) + revisions(200)[::9] + numbered_forms(49, 100))),
         }[case.split(",")[0]]
         settings = JoinSettings(bucket_limit=4, block_texts=16) if "small" in case else JoinSettings()
         assert rows_of(similarity_classes(docs_of(spark, docs), settings).drop("text")) == all_pairs(docs)
@@ -85,6 +104,26 @@ def test_classes_and_link_counts_are_those_of_all_pairs(request, side_by_side, c
     side_by_side(request.node, check)
 
 
+def test_a_loose_neighbourhood_loses_no_link_and_compares_few_of_its_pairs(spark, monkeypatch):
+    pairs_compared = []
+
+    def counting(members, *settings):
+        groups = members.groupBy("component").agg(F.count_if("core"), F.count_if(~F.col("core")))
+        pairs_compared.extend(core * outer + math.comb(outer, 2) for _, core, outer in rows_of(groups))
+        return compare_in_tiles(members, *settings)
+
+    monkeypatch.setattr(neighbourhoods, "compare_in_tiles", counting)
+    forms = numbered_forms(48, 200) + numbered_forms(49, 200)
+    texts = sorted({*template_pages(400), *revisions(400), *forms, *templated(), *(text for _, text in crowded())})
+    rows = [(0, node, 1, text) for node, text in enumerate(texts)]
+    members = frame(spark, rows, "component bigint, node bigint, copies bigint, text string")
+
+    links = neighbourhoods.exact_links(members, Comparison(width=5, threshold=0.8, block_texts=16))
+    expected = [(node, count) for node, _, count in all_pairs(list(enumerate(texts))) if count]
+    assert rows_of(links.groupBy("node").sum("links")) == expected
+    assert sum(pairs_compared) < 25 * len(texts)
+
+
 def test_pairs_right_on_the_threshold_are_found_with_the_promised_recall(spark):
     docs = docs_of(spark, [prose(pair, size) for pair in range(600) for size in (54, 44)])
     linked = similarity_classes(docs, JoinSettings(recall=0.85)).where("n_links = 1").count() / 1200

@@ -2,38 +2,29 @@
 
 1. Exact copies are reduced to one text with a weight.
 2. The chosen-path search links likely partners; what it connects is a *neighbourhood*.
-3. Within each neighbourhood similarities are computed exactly, so no link is ever false.
-
-A large group of near copies has a number of links that is the square of its size, so links are
-counted and never listed. A few members vote on the shingles of a neighbourhood's *centre*. The texts
-within half the allowed distance of it, its *core*, are all linked by the triangle inequality and need
-no comparing. The others are compared with the whole neighbourhood in tiles of bounded size, each a
-task's worth of matrix products. Any centre gives the same result; a good one saves work.
+3. Within each neighbourhood links are counted exactly, so none is ever false (see `neighbourhoods`).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.chosen_path import SIGNATURE_LENGTH, candidate_links
 from tierwise.llm.frames import KEY, NO_ID, Arrays, attach, keyed_texts, per_row, with_fields
-from tierwise.llm.shingles import jaccard, jaccard_matrix, majority, minhash_signatures, shingles_of
-from tierwise.llm.texts import unpack
-from tierwise.operators.components import connected_components, lowest_connected
+from tierwise.llm.neighbourhoods import exact_links
+from tierwise.llm.shingles import minhash_signatures, shingles_of
+from tierwise.llm.tiles import Comparison
+from tierwise.operators.components import connected_components
 from tierwise.operators.joins import salted_join
 from tierwise.runtime import checkpoint
 
 # Two hashes, 96 bits in all, stand for a text.
 _TEXT = ["digest", "variant"]
-_BLOCK_BYTES = 2 << 20
-_VOTERS = 9
 
 
 @dataclass(frozen=True)
@@ -97,7 +88,8 @@ def _linked_documents(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
     candidates = checkpoint(candidate_links(sets, settings.threshold, settings.recall, settings.bucket_limit))
     members = texts.join(nodes.join(connected_components(candidates), "node").hint("shuffle_hash"), [*KEY, "digest"])
-    links = _exact_links(checkpoint(members.dropDuplicates([*KEY, "digest"])), settings)
+    members = checkpoint(members.dropDuplicates([*KEY, "digest"]).select("component", "node", "copies", "text"))
+    links = exact_links(members, Comparison(settings.shingle_words, settings.threshold, settings.block_texts))
     return checkpoint(
         salted_join(rows.select(*KEY, "digest"), _classes(nodes, links), _TEXT, "inner")
         .groupBy(*KEY)
@@ -123,70 +115,5 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return salted_join(linked, firsts, ["component"], "inner").select(*_TEXT, "first", "n_links")
 
 
-def _exact_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows of a `node`, a `leader` in its class and some of its `links`; a node's rows add up to all of them."""
-    width, threshold, block_texts = settings.shingle_words, settings.threshold, settings.block_texts
-    draw = F.xxhash64("node")
-    chosen = members.groupBy("component", F.pmod(draw, F.lit(_VOTERS))).agg(F.min("node").alias("node"))
-    voters = members.join(chosen.select("node"), "node").groupBy("component")
-    vote = per_row(partial(_centre, width=width), "centre binary", "texts")
-    centres = with_fields(voters.agg(F.collect_list("text").alias("texts")), vote).drop("texts")
-    near = per_row(partial(_near, width=width, threshold=(1 + threshold) / 2), "core boolean", "text", "centre")
-    members = with_fields(salted_join(members, centres, ["component"], "inner"), near)
-    members = checkpoint(members.select("component", "node", "copies", "core", "text"))
-
-    core, load = F.col("core"), F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / block_texts))
-    shapes = checkpoint(
-        members.groupBy("component").agg(
-            F.min(F.when(core, F.col("node"))).alias("core_leader"),
-            F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
-            F.ceil(F.sum(F.when(core, load).otherwise(0))).alias("core_blocks"),
-            F.ceil(F.sum(F.when(~core, load).otherwise(0))).alias("outer_blocks"),
-        )
-    )
-    members = salted_join(members, shapes, ["component"], "inner")
-    within_core = members.where(core).select("node", "core_leader", F.col("core_copies") - F.col("copies"))
-
-    outer = F.col("outer_blocks")
-    block = F.when(core, outer + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, outer))
-    last_opponent = F.when(core, outer).otherwise(outer + F.col("core_blocks")) - 1
-    tiles = (
-        members.where(outer > 0)
-        .withColumn("block", block)
-        .withColumn("opponent", F.explode(F.sequence(F.lit(0).cast("bigint"), last_opponent)))
-        .withColumns({"low": F.least("block", "opponent"), "high": F.greatest("block", "opponent")})
-        .select("component", "low", "high", "block", "node", "copies", "text")
-        .groupBy("component", "low", "high")
-    )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, width, threshold)
-
-    compared = tiles.applyInArrow(compare, "node bigint, leader bigint, links bigint")
-    return checkpoint(compared.union(within_core).where("links > 0"))
-
-
 def _sign(texts: pa.Array, width: int) -> Arrays:
     return {"signature": minhash_signatures(shingles_of(texts, width), SIGNATURE_LENGTH).to_arrow()}
-
-
-def _centre(voters: pa.ListArray, width: int) -> Arrays:
-    shingles, ends = shingles_of(voters.flatten(), width), np.cumsum(voters.value_lengths()).tolist()
-    return {"centre": [majority([shingles[row] for row in range(*rows)]).tobytes() for rows in pairwise([0, *ends])]}
-
-
-def _near(texts: pa.Array, centres: pa.Array, width: int, threshold: float) -> Arrays:
-    own, centres = shingles_of(texts, width), unpack(centres, np.uint64)
-    return {"core": [jaccard(own[row], centres[row]) >= threshold for row in range(len(own))]}
-
-
-def _links_in_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
-    """Compare the texts of one block with those of another, or with each other if there is just one."""
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-    linked = (jaccard_matrix(shingles_of(tile["text"], width), left, right) >= threshold) & (left[:, None] != right)
-    links = np.zeros(len(nodes), np.int64)
-    links[left], links[right] = linked @ copies[right], copies[left] @ linked
-    here, there = np.nonzero(linked)
-    leaders = nodes[lowest_connected(left[here], right[there], len(nodes))]
-    return pa.table({"node": nodes, "leader": leaders, "links": links})

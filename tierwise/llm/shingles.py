@@ -45,7 +45,13 @@ def jaccard(left: np.ndarray, right: np.ndarray) -> float:
 
 
 def jaccard_matrix(shingles: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The similarity of each of the non-empty sets `left` to each of `right`. A set against itself is undefined.
+    """The similarity of each of the non-empty sets `left` to each of `right`. A set against itself is undefined."""
+    overlaps, sizes = overlap_matrix(shingles, left, right)
+    return overlaps / (sizes[left, None] + sizes[right] - overlaps)
+
+
+def overlap_matrix(shingles: Ragged, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles each of the sets `left` shares with each other one of `right`, and the sizes of all sets.
 
     Overlaps are products of a membership matrix. Shingles of a single set get no column, and shingles
     with the same holders share one, so a group of near copies needs few.
@@ -66,4 +72,4 @@ def jaccard_matrix(shingles: Ragged, left: np.ndarray, right: np.ndarray) -> np.
         membership = np.zeros((sets, len(columns)), np.float32)
         membership[columns.values, columns.rows()] = 1
         overlaps += (membership[left] * weights[first : first + len(columns)]) @ membership[right].T
-    return overlaps / (sizes[left, None] + sizes[right] - overlaps)
+    return overlaps, sizes
