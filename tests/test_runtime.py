@@ -45,3 +45,12 @@ def test_a_result_survives_the_loss_of_everything_that_executors_hold(spark, fol
     for stored in list(spark._jsc.getPersistentRDDs().values()):
         environment.blockManager().master().removeRdd(stored.id(), True)
     assert rows_of(result) == expected
+
+
+def test_size_estimates_stay_bounded_through_a_chain_of_joins_and_checkpoints(spark):
+    rows = spark.range(5).selectExpr("id", "1L AS total")
+    for _ in range(8):
+        joined = rows.join(rows.toDF("id", "other"), "id")
+        rows = checkpoint(joined.selectExpr("id", "total + other AS total"))
+        assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+    assert rows_of(rows) == [(number, 2**8) for number in range(5)]

@@ -12,6 +12,8 @@ from tierwise.sources.folders import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -68,7 +70,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
     with session_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         # The projection gives the checkpoint shuffles of its own, so `frame` itself stays usable.
-        return frame.select("*").checkpoint()
+        return _with_bounded_estimate(frame.select("*").checkpoint())
+
+
+def _with_bounded_estimate(held: DataFrame) -> DataFrame:
+    """The same checkpoint, without its size estimate if that has outgrown Spark's value for "unknown".
+
+    A checkpoint inherits the estimate of its plan, and a join's is the product of its sides'. In a chain of
+    joins and checkpoints the number of digits so doubles at each step, until planning takes minutes.
+    """
+    scan = held._jdf.queryExecution().analyzed()
+    if scan.stats().sizeInBytes() <= _UNKNOWN_SIZE:
+        return held
+    spark = held.sparkSession
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(scan.rdd(), scan.schema(), False), spark)
 
 
 @contextmanager
