@@ -54,6 +54,19 @@ def test_shared_blocks_are_deleted_from_the_later_document(spark):
     assert rows_of(remove_shared_blocks(docs), "doc_id", "text", "source_ids") == in_order(expected)
 
 
+def test_a_long_source_is_aligned_as_in_a_diff_of_the_whole_documents(spark):
+    texts, expected = [], []
+    for case in [("HABCDEFGH", "HXH"), ("ABCDEFGHAB", "ABXAB"), ("ACDEFGBHIJA", "BA"), ("HAH", "HXYZH")]:
+        texts += ["\n".join(prose(f"{case}{sign}", 8) for sign in outline) for outline in case]
+        expected += [[], [number for number, _ in align(case[1], case[0])]]
+    assert rows_of(remove_shared_blocks(docs_of(spark, texts)), "doc_id", "removed_lines") == list(enumerate(expected))
+
+
+def test_lines_of_a_long_source_form_a_block_only_where_they_are_neighbours(spark):
+    docs = docs_of(spark, [text("BCDEFGAaHb"), text("Aab")])
+    assert rows_of(remove_shared_blocks(docs), "doc_id", "removed_lines") == [(0, []), (1, [0, 1])]
+
+
 def test_a_line_in_every_document_stays_only_in_the_first(spark):
     docs = docs_of(spark, [f"{prose(number, 5)}\n{text('A')}" for number in range(400)])
     result = rows_of(remove_shared_blocks(docs), "doc_id", "removed_lines")

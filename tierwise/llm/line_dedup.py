@@ -6,9 +6,9 @@ rarer the line, the better the evidence that two documents overlap: a document i
 the partner behind its rarest shared line, and turns to more common lines only while they still stand.
 No line is too common to count.
 
-Partners travel as arrays of line hashes, and only the stretch that the later document could lie over,
-so a huge document with a common line costs its many partners little. Only the document being
-rewritten brings its text.
+Partners travel as numbered line hashes. One that is longer than the later document brings every
+occurrence of the lines that both have and nothing else, so a huge document with a common line costs its
+many partners only their overlap. Only the document being rewritten brings its text.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from tierwise.runtime import checkpoint
 
 _OUTLINE = "lines array<bigint>, clue array<bigint>, line_no array<int>"
 _RESULT = "text string, removed_lines array<int>, source_ids array<bigint>"
+_SOURCE = ["source", "source_variant"]
 
 
 def remove_shared_blocks(docs: DataFrame, min_block_bytes: int = 20) -> DataFrame:
@@ -54,33 +55,44 @@ def remove_shared_blocks(docs: DataFrame, min_block_bytes: int = 20) -> DataFram
 def _partners(outlines: DataFrame) -> DataFrame:
     """For each document, the earlier ones that first held any of its lines, by their rarest such line."""
     clues = outlines.select(*KEY, F.size("lines").alias("n_lines"), F.inline(F.arrays_zip("clue", "line_no")))
-    source = ["source", "source_variant"]
     shared = (
         clues.groupBy("clue")
-        .agg(F.count("*").alias("holders"), F.min(F.struct(*KEY, "line_no")).alias("first"))
+        .agg(F.count("*").alias("holders"), F.min(F.struct(*KEY, "n_lines")).alias("first"))
         .where("holders > 1")
         .select("clue", "holders", "first.*")
-        .toDF("clue", "holders", *source, "source_line_no")
+        .toDF("clue", "holders", *_SOURCE, "source_n_lines")
     )
-    # A clue says which line of the source the later document's first line would lie over.
-    shift = F.col("source_line_no") - F.col("line_no")
     pairs = checkpoint(
         salted_join(clues, shared, ["clue"], "inner")
         .where("source < ident")
-        .groupBy(*KEY, *source)
-        .agg(
-            F.min("holders").alias("holders"),
-            F.collect_list("line_no").alias("clues"),
-            F.greatest(F.min(shift), F.lit(0)).alias("start"),
-            F.max(shift + F.col("n_lines")).alias("end"),
-        )
+        .groupBy(*KEY, *_SOURCE, (F.col("source_n_lines") > F.col("n_lines")).alias("source_is_longer"))
+        .agg(F.min("holders").alias("holders"), F.collect_list("line_no").alias("clues"))
     )
-    with_lines = salted_join(pairs, outlines.select(*KEY, "lines").toDF(*source, "lines"), source, "inner")
-    stretch = F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start"))
-    partner = F.struct("holders", *source, "clues", stretch.alias("lines"))
+    with_lines = _with_source_lines(pairs, outlines.select(*KEY, "lines"))
+    partner = F.struct("holders", *_SOURCE, "clues", "line_nos", "lines")
     return with_lines.groupBy(*KEY).agg(F.sort_array(F.collect_list(partner)).alias("partners"))
 
 
+def _with_source_lines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Add `lines` of the source, among them all that the later document has, and their rising `line_nos`.
+
+    The shorter side of a pair is the one that travels: a source whole, a later document as lines to look up.
+    """
+    sources, longer = outlines.toDF(*_SOURCE, "lines"), pairs.where("source_is_longer")
+    asked = longer.join(outlines, KEY).select(*KEY, *_SOURCE, F.explode(F.array_distinct("lines")).alias("line"))
+    held = sources.join(longer.select(*_SOURCE).distinct(), _SOURCE, "left_semi")
+    held = held.select(*_SOURCE, F.posexplode("lines").alias("line_no", "line"))
+    overlaps = (
+        salted_join(asked, held, [*_SOURCE, "line"], "inner")
+        .groupBy(*KEY, *_SOURCE)
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("common"))
+        .select(*KEY, *_SOURCE, F.col("common.line_no").alias("line_nos"), F.col("common.line").alias("lines"))
+    )
+    whole = salted_join(pairs.where("NOT source_is_longer"), sources, _SOURCE, "inner")
+    whole = whole.withColumn("line_nos", F.sequence(F.lit(0), F.size("lines") - 1))
+    return whole.unionByName(longer.join(overlaps, [*KEY, *_SOURCE]))
+
+
 def _outline(texts: pa.Array, min_block_bytes: int) -> Arrays:
     """Each text's line hashes, and its clues: a line, with as many of the next as make it long enough to delete."""
     spans = Texts(texts).lines()
@@ -116,8 +128,8 @@ def _aligned_lines(lines: list[int], lengths: list[int], partners: list[dict], m
         if all(number in sources for number in partner["clues"]):
             continue
         # Lines that the other side lacks cannot be aligned, so the cost follows the overlap.
-        other = partner["lines"]
-        theirs = [number for number, line in enumerate(other) if line in places]
+        other = dict(zip(partner["line_nos"], partner["lines"]))
+        theirs = [number for number, line in other.items() if line in places]
         mine = sorted(number for line in {other[each] for each in theirs} for number in places[line])
         aligned = align([lines[each] for each in mine], [other[each] for each in theirs])
         matches = [(mine[i] - step, theirs[j] - step, mine[i]) for step, (i, j) in enumerate(aligned)]
