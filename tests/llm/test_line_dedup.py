@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+import random
+from itertools import combinations, pairwise
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,7 +41,7 @@ def test_shared_blocks_are_deleted_from_the_later_document(spark):
         (4, "AIaJB", "IaJ", [1]),
         (5, "Aa.BCD", "", [1]),
         (6, "FKCD", "K", [1, 2]),
-        (7, "CDA", "A", [1]),
+        (7, "CDA", "", [1]),
         (8, "pqr", "pqr", []),
         (9, "LpqrM", "LM", [8]),
         (10, "NpqO", "NpqO", []),
@@ -67,6 +68,28 @@ def test_lines_of_a_long_source_form_a_block_only_where_they_are_neighbours(spar
     assert rows_of(remove_shared_blocks(docs), "doc_id", "removed_lines") == [(0, []), (1, [0, 1])]
 
 
+def test_blocks_go_from_all_documents_that_repeat_or_reorder_them(spark):
+    outlines = ["AB", *["A-A", "B-A", "BAB-AA"] * 40]
+    texts = [text(outline).replace(text("-"), prose(number, 8)) for number, outline in enumerate(outlines)]
+    expected = [[line for line, sign in enumerate(outline) if sign != "-"] for outline in outlines[1:]]
+    result = rows_of(remove_shared_blocks(docs_of(spark, texts)), "doc_id", "removed_lines")
+    assert result == list(enumerate([[], *expected]))
+
+
+def test_exactly_the_blocks_of_all_earlier_documents_go(spark):
+    draw = random.Random(1)
+    outlines = ["X", "Xa.", "Xa.Y", "Z.X", ".X", "rqp", "pqr", "pqr"]
+    outlines += ["".join(draw.choices("ABCDEabcdefg..", k=draw.randint(1, 14))) for _ in range(300)]
+    expected, seen = [], set()
+    for outline in outlines:
+        lines = text(outline).split("\n")
+        runs = {(start, end): tuple(lines[start:end]) for start, end in combinations(range(len(lines) + 1), 2)}
+        expected.append(sorted({number for span, run in runs.items() if run in seen for number in range(*span)}))
+        seen.update(run for run in runs.values() if len("".join(run).encode()) >= 20)
+    result = rows_of(remove_shared_blocks(docs_of(spark, list(map(text, outlines)))), "doc_id", "removed_lines")
+    assert result == list(enumerate(expected))
+
+
 def test_a_line_in_every_document_stays_only_in_the_first(spark):
     docs = docs_of(spark, [f"{prose(number, 5)}\n{text('A')}" for number in range(400)])
     result = rows_of(remove_shared_blocks(docs), "doc_id", "removed_lines")

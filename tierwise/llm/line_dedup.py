@@ -6,6 +6,11 @@ rarer the line, the better the evidence that two documents overlap: a document i
 the partner behind its rarest shared line, and turns to more common lines only while they still stand.
 No line is too common to count.
 
+One diff keeps the order of lines and uses each once, so it leaves repeated and reordered blocks standing.
+Those are matched clue by clue. A clue is the shortest run of lines, from a line onwards or up to it, that
+is long enough to delete. Every line of a shared block lies in a clue within that block, so the first
+holders of a document's clues have all that any earlier document could match.
+
 Partners travel as numbered line hashes. One that is longer than the later document brings every
 occurrence of the lines that both have and nothing else, so a huge document with a common line costs its
 many partners only their overlap. Only the document being rewritten brings its text.
@@ -23,22 +28,25 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.frames import KEY, Arrays, attach, keyed_texts, per_row, with_fields
 from tierwise.llm.patience import align, places_of
-from tierwise.llm.texts import Texts
+from tierwise.llm.texts import Ragged, Texts, mix
 from tierwise.operators.joins import salted_join
 from tierwise.runtime import checkpoint
 
-_OUTLINE = "lines array<bigint>, clue array<bigint>, line_no array<int>"
+_OUTLINE = "lines array<bigint>, clue array<bigint>, start array<int>, end array<int>"
 _RESULT = "text string, removed_lines array<int>, source_ids array<bigint>"
 _SOURCE = ["source", "source_variant"]
 
+# The base of the clues' polynomial hash. It is odd, and so has an inverse in 64 bits.
+_BASE = 0x9E3779B97F4A7C15
+
 
 def remove_shared_blocks(docs: DataFrame, min_block_bytes: int = 20) -> DataFrame:
-    """Delete from `text` the blocks of lines that patience diff aligns with a document of lower id.
+    """Delete from `text` every block of lines that a document of lower id has too.
 
     Lines end at line feeds and must match exactly. A block is consecutive in both documents and holds
-    at least `min_block_bytes`, so short lines go only as part of something longer. A diff keeps the
-    order of lines and uses each once: of two blocks that swapped places, one stays. Documents are
-    compared as they came in, and the first holder of a block always keeps it.
+    at least `min_block_bytes`, so short lines go only as part of something longer. A block goes wherever
+    and however often the later document has it. Documents are compared as they came in, and the first
+    holder of a line always keeps it.
 
     Adds `removed_lines`, numbered from 0, and the `source_ids` of the documents they were aligned with.
     An untouched text, null included, comes back as it was, and a complete copy becomes empty. Rows
@@ -53,8 +61,8 @@ def remove_shared_blocks(docs: DataFrame, min_block_bytes: int = 20) -> DataFram
 
 
 def _partners(outlines: DataFrame) -> DataFrame:
-    """For each document, the earlier ones that first held any of its lines, by their rarest such line."""
-    clues = outlines.select(*KEY, F.size("lines").alias("n_lines"), F.inline(F.arrays_zip("clue", "line_no")))
+    """For each document, the earlier ones that first held any of its clues, by their rarest such clue."""
+    clues = outlines.select(*KEY, F.size("lines").alias("n_lines"), F.inline(F.arrays_zip("clue", "start", "end")))
     shared = (
         clues.groupBy("clue")
         .agg(F.count("*").alias("holders"), F.min(F.struct(*KEY, "n_lines")).alias("first"))
@@ -66,7 +74,7 @@ def _partners(outlines: DataFrame) -> DataFrame:
         salted_join(clues, shared, ["clue"], "inner")
         .where("source < ident")
         .groupBy(*KEY, *_SOURCE, (F.col("source_n_lines") > F.col("n_lines")).alias("source_is_longer"))
-        .agg(F.min("holders").alias("holders"), F.collect_list("line_no").alias("clues"))
+        .agg(F.min("holders").alias("holders"), F.collect_list(F.array("start", "end")).alias("clues"))
     )
     with_lines = _with_source_lines(pairs, outlines.select(*KEY, "lines"))
     partner = F.struct("holders", *_SOURCE, "clues", "line_nos", "lines")
@@ -94,15 +102,32 @@ def _with_source_lines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
 
 
 def _outline(texts: pa.Array, min_block_bytes: int) -> Arrays:
-    """Each text's line hashes, and its clues: a line, with as many of the next as make it long enough to delete."""
+    """Each text's line hashes, and the hash of each of its clues with the range of lines that it spans."""
     spans = Texts(texts).lines()
-    lines, lengths = spans.hashes(), spans.ends - spans.starts
-    bytes_through, hashes_through = np.cumsum(lengths), np.cumsum(lines.values)
-    last = np.searchsorted(bytes_through, bytes_through - lengths + max(min_block_bytes, 1))
-    usable = (lengths > 0) & (last < lines.bounds[1:][lines.rows()])
-    numbers = lines.holding(lines.positions().astype(np.int32)).where(usable)
-    clues = hashes_through[last[usable]] - (hashes_through - lines.values)[usable]
-    return {"lines": lines.to_arrow(), "clue": numbers.holding(clues).to_arrow(), "line_no": numbers.to_arrow()}
+    lines, least = spans.hashes(), max(min_block_bytes, 1)
+    numbers, rows = np.arange(len(lines.values)), lines.rows()
+    bytes_before = np.concatenate([[0], np.cumsum(spans.ends - spans.starts)])
+    onwards = np.searchsorted(bytes_before, bytes_before[:-1] + least)
+    backwards = np.searchsorted(bytes_before, bytes_before[1:] - least, "right") - 1
+    fits_onwards = onwards <= lines.bounds[rows + 1]
+    only_backwards = (backwards >= lines.bounds[rows]) & (onwards[backwards] != numbers + 1)
+    usable = np.column_stack([fits_onwards, only_backwards]).ravel()
+    starts = Ragged(np.column_stack([numbers, backwards]).ravel(), 2 * lines.bounds).where(usable)
+    ends = np.column_stack([onwards, numbers + 1]).ravel()[usable]
+    tops = lines.bounds[starts.rows()]
+    return {
+        "lines": lines.to_arrow(),
+        "clue": starts.holding(_run_hashes(lines.values, starts.values, ends)).to_arrow(),
+        "start": starts.holding((starts.values - tops).astype(np.int32)).to_arrow(),
+        "end": starts.holding((ends - tops).astype(np.int32)).to_arrow(),
+    }
+
+
+def _run_hashes(lines: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A fingerprint of each range of lines, in which their order and empty lines, whose hash is 0, count."""
+    powers, inverses = (np.cumprod(np.full(len(lines), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+    sums_before = np.insert(np.cumsum(mix(lines + np.uint64(1)) * powers), 0, 0)
+    return (sums_before[ends] - sums_before[starts]) * inverses[starts]
 
 
 def _rewrite(column: pa.Array, partners: pa.Array, min_block_bytes: int) -> Arrays:
@@ -125,7 +150,8 @@ def _aligned_lines(lines: list[int], lengths: list[int], partners: list[dict], m
     """The numbers of the lines to delete, each with the id of the partner that has it."""
     places, sources = places_of(lines, 0, len(lines)), {}
     for partner in partners:
-        if all(number in sources for number in partner["clues"]):
+        standing = [number for number in _lines_within(partner["clues"]) if number not in sources]
+        if not standing:
             continue
         # Lines that the other side lacks cannot be aligned, so the cost follows the overlap.
         other = dict(zip(partner["line_nos"], partner["lines"]))
@@ -137,4 +163,14 @@ def _aligned_lines(lines: list[int], lengths: list[int], partners: list[dict], m
             block = [match[2] for match in consecutive]
             if sum(lengths[number] for number in block) >= min_block_bytes:
                 sources |= {number: partner["source"] for number in block if number not in sources}
+        # The partner has each of its clues as a block, also those for which the diff had no place.
+        sources |= dict.fromkeys(standing, partner["source"])
     return sources
+
+
+def _lines_within(clues: list[list[int]]) -> list[int]:
+    """The line numbers in the given ranges, each once however many of them overlap."""
+    numbers = []
+    for start, end in sorted(clues):
+        numbers += range(max(start, numbers[-1] + 1) if numbers else start, end)
+    return numbers
