@@ -41,6 +41,31 @@ def test_items_are_found_only_with_their_slots_filled_consistently(spark, monkey
     assert rows_of(flag_contamination(docs, benchmark), *columns) == expected
 
 
+def test_windows_full_of_slots_extend_an_anchored_match_but_start_none(spark):
+    items = [
+        "What is the mean of 12, 15, 18, 21, 30 and 44?",
+        "Ada, Ben, Cleo, Dev, Eli and Fay sit around a table",
+        "sort 1 2 3 4 5 6 7 8 20 31 42 53 64",
+        prose("item", 12) + " 5 6 7 8 9 9",
+    ]
+    cases = {
+        "What is the mean of 12, 15, 18, 21, 30 and 44?": ([1], 12, False),
+        "What is the mean of 3, 9, 27, 81, 90 and 99?": ([1], 12, True),
+        "What is the mean of 12, 15, 18, 21, 30 and 45?": ([1], 12, True),
+        "What is the mean of 3, 9, 27, 81, 90 or 99?": ([], 0, False),
+        "What is the mean of 3, 9, 27, 81 or else the mean of 3, 9, 27, 81, 90 and 99?": ([], 0, False),
+        "Gus, Hal, Ivy, Jo, Kim and Lee sit around a table": ([2], 11, True),
+        "Gus, Hal, Ivy, Jo, Kim and Gus sit around a table": ([], 0, False),
+        "days 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15": ([], 0, False),
+        prose("item", 12) + " 1 2 3 4 5 5": ([4], 18, True),
+        prose("item", 12) + " 1 2 3 4 5 6": ([4], 16, True),
+    }
+    docs = docs_of(spark, [f"{prose(text, 9)} {text} {prose(len(text), 9)}" for text in cases])
+    flagged = flag_contamination(docs, frame(spark, list(enumerate(items, start=1)), "item_id bigint, text string"))
+    expected = [(number, *outcome) for number, outcome in enumerate(cases.values())]
+    assert rows_of(flagged, "doc_id", "item_ids", "matched_words", "reparameterised") == expected
+
+
 def test_an_item_is_not_pieced_together_from_neighbouring_documents(spark):
     item = prose("item", 14).split()
     docs = docs_of(spark, [" ".join(item[:7]), " ".join(item[7:]), " ".join(item)]).coalesce(1)

@@ -3,6 +3,8 @@
 Every window of words is hashed twice: as it stands, and as a template with typed placeholders. The
 windows of documents and items are joined on those hashes. Matches that line an item up with the same
 place in a document form an alignment, which counts only if it fills the item's slots consistently.
+A template that is mostly slots fits any list of numbers or names, so it is looked up only at the place
+where another window has anchored the item.
 
 A Bloom filter of bounded size keeps nearly all of the corpus's windows out of the join. It decides
 nothing: with a huge benchmark more windows pass it, and the result is the same.
@@ -29,7 +31,11 @@ from tierwise.runtime import checkpoint
 # at its top name bits in that cell.
 _MOST_FILTER_CELLS = 1 << 22
 _BIT_FIELDS = (46, 52, 58)
-_WINDOWS = f"{KEY_SCHEMA}, window bigint, position int, n_words int, words array<bigint>, kinds array<tinyint>"
+_WINDOWS = (
+    f"{KEY_SCHEMA}, window bigint, position int, n_words int, words array<bigint>, kinds array<tinyint>, "
+    "needs_anchor boolean"
+)
+_ITEM = ["item", "item_variant"]
 
 
 def flag_contamination(
@@ -39,9 +45,9 @@ def flag_contamination(
 
     `benchmark` has `item_id` and `text`. A document holds an item if matching windows cover
     `min_matched` of the item's words, or all of a shorter item. Case, white space and punctuation
-    around words do not matter. A window matches word for word, or as a template if at most half of it
-    is slots and its alignment is consistent: what the item repeats, the document repeats, and
-    different names stay different.
+    around words do not matter. A window matches word for word, or as a template if its alignment is
+    consistent: what the item repeats, the document repeats, and different names stay different. A
+    template of which over half is slots counts only in an alignment that also has a window with fewer.
 
     `matched_words` is the largest cover among `item_ids`, and `reparameterised` says that some match
     changed a slot. Items of under `shortest_item` words, null ones included, could match by chance
@@ -78,25 +84,29 @@ def flag_contamination(
 
 def _covers(likely: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each document and item with a window in common, how many of the item's words are matched."""
-    renamed = {"ident": "item", "variant": "item_variant", "position": "item_position", "words": "item_words"}
-    pair = [*KEY, "item", "item_variant", "n_words"]
-    matched_words = salted_join(likely, wanted.withColumnsRenamed(renamed).hint("shuffle_hash"), ["window"], "inner")
-    matched_words = matched_words.select(
+    pair = [*KEY, *_ITEM, "n_words"]
+    matched_words = _matches(likely, wanted).select(
         *pair,
         "item_position",
-        (F.col("position") - F.col("item_position")).alias("alignment"),
+        "alignment",
+        "needs_anchor",
         (F.col("words") == F.col("item_words")).alias("verbatim"),
         F.posexplode(F.arrays_zip("kinds", "item_words", "words")).alias("step", "word"),
     )
     place = F.col("item_position") + F.col("step")
+    filling = F.when(F.col("word.kinds") != LITERAL, F.col("word"))
     alignments = matched_words.groupBy(*pair, "alignment").agg(
         F.collect_set(place).alias("places"),
+        F.collect_set(filling).alias("slots"),
+        F.collect_set(F.when(~F.col("needs_anchor"), place)).alias("core_places"),
+        F.collect_set(F.when(~F.col("needs_anchor"), filling)).alias("core_slots"),
         F.collect_set(F.when(F.col("verbatim"), place)).alias("verbatim_places"),
-        F.collect_set(F.when(F.col("word.kinds") != LITERAL, F.col("word"))).alias("slots"),
     )
-    consistent = _consistent(F.col("slots"))
-    counted = F.when(consistent, F.col("places")).otherwise(F.col("verbatim_places"))
-    changed = consistent & F.exists("slots", lambda slot: slot["item_words"] != slot["words"])
+    # An inconsistent extension takes nothing away from what matches without it.
+    whole, core = _consistent(F.col("slots")), _consistent(F.col("core_slots"))
+    counted = F.when(whole, F.col("places")).when(core, F.col("core_places")).otherwise(F.col("verbatim_places"))
+    slots = F.when(whole, F.col("slots")).otherwise(F.col("core_slots"))
+    changed = core & F.exists(slots, lambda slot: slot["item_words"] != slot["words"])
     return (
         alignments.select(*pair, changed.alias("changed"), F.explode(counted).alias("place"))
         .groupBy(*pair)
@@ -104,6 +114,23 @@ def _covers(likely: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def _matches(likely: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The pairs of equal windows with their `alignment`, the place in the document where the item would begin."""
+    renamed = {"ident": "item", "variant": "item_variant", "position": "item_position", "words": "item_words"}
+    wanted, needs_anchor = wanted.withColumnsRenamed(renamed), F.col("needs_anchor")
+    free, bound = (likely.where(kind).drop("needs_anchor") for kind in (~needs_anchor, needs_anchor))
+    core = salted_join(free, wanted.where(~needs_anchor).hint("shuffle_hash"), ["window"], "inner")
+    core = core.withColumn("alignment", F.col("position") - F.col("item_position"))
+    if wanted.where(needs_anchor).isEmpty():
+        return core
+    core = checkpoint(core)
+    anchors = core.where(2 * F.size(F.filter("kinds", lambda kind: kind != LITERAL)) <= F.size("kinds"))
+    anchored = anchors.select(*KEY, *_ITEM, "alignment").distinct()
+    expected = salted_join(anchored, wanted.where(needs_anchor), _ITEM, "inner")
+    expected = expected.withColumn("position", F.col("alignment") + F.col("item_position"))
+    return core.unionByName(expected.join(bound, [*KEY, "position", "window"]))
+
+
 def _consistent(slots: Column) -> Column:
     """Whether the distinct (item word, document word) pairs map each slot one way, and names one to one."""
 
@@ -143,7 +170,10 @@ def _likely_windows(docs: pa.RecordBatch, widths: list[int], cells: Broadcast) -
 
 
 def _windows(batch: pa.RecordBatch, widths: Iterable[int], choose: Callable[..., np.ndarray]) -> Arrays:
-    """The verbatim and template windows of the given widths that `choose` picks by their hashes."""
+    """The verbatim and template windows of the given widths that `choose` picks by their hashes.
+
+    A text in which all of them need an anchor cannot match, and gives none.
+    """
     words, kinds = tokenize(batch["text"])
     template = with_placeholders(words, kinds)
     parts = []
@@ -153,11 +183,15 @@ def _windows(batch: pa.RecordBatch, widths: Iterable[int], choose: Callable[...,
             starts = choose(hashes, width, words)
             rows = np.searchsorted(words.bounds, starts, "right") - 1
             usable = starts + width <= words.bounds[rows + 1]
+            slots = np.zeros(len(starts), int)
             if form is template:
                 slots = (kinds[starts[:, None] + np.arange(width)] != LITERAL).sum(axis=1)
-                usable &= (slots > 0) & (2 * slots <= width)
-            parts.append([each[usable] for each in (hashes[starts], starts, rows, np.full(len(starts), width))])
-    hashes, starts, rows, sizes = map(np.concatenate, zip(*parts))
+                usable &= slots > 0
+            found = (hashes[starts], starts, rows, np.full(len(starts), width), 2 * slots > width)
+            parts.append([each[usable] for each in found])
+    hashes, starts, rows, sizes, needs_anchor = map(np.concatenate, zip(*parts))
+    kept = np.isin(rows, rows[~needs_anchor])
+    hashes, starts, rows, sizes, needs_anchor = (each[kept] for each in (hashes, starts, rows, sizes, needs_anchor))
     inside = Ragged.of_sizes(ranges(starts, sizes), sizes)
     return {
         **keys_at(batch, rows),
@@ -166,4 +200,5 @@ def _windows(batch: pa.RecordBatch, widths: Iterable[int], choose: Callable[...,
         "n_words": words.sizes()[rows],
         "words": inside.holding(words.values[inside.values]).to_arrow(),
         "kinds": inside.holding(kinds[inside.values]).to_arrow(),
+        "needs_anchor": needs_anchor,
     }
