@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_DOCUMENTS, split
+from tierwise.llm import subwords
 from tierwise.llm.subwords import DEFAULT_TOKENIZER, SubwordEncoder
 from tierwise.llm.texts import SLICE_BYTES, Texts, slices
 
@@ -47,3 +48,18 @@ def test_slices_cover_every_row_and_hold_a_long_text_alone():
     column = pa.array(["a" * 3 * SLICE_BYTES, None, "b", "c" * SLICE_BYTES, ""])
     assert [(part.start, part.stop) for part in slices(column)] == [(0, 1), (1, 4), (4, 5)]
     assert list(slices(column[:0])) == []
+
+
+def test_accents_and_trailing_signs_keep_words_off_the_slow_path(spark, monkeypatch):
+    encode_fully, slow = subwords._WordCache._encode_fully, []
+
+    def noting(cache, words):
+        slow.extend(words)
+        return encode_fully(cache, words)
+
+    monkeypatch.setattr(subwords._WordCache, "_encode_fully", noting)
+    stems = ["".join(letters) for letters in combinations("aBéÜßñzÿ", 3)]
+    text = " ".join(stem + end for stem in stems for end in ("", "!!", "'s", ",", "<|endoftext|>"))
+    expected = Tokenizer.from_file(subwords.default_tokenizer_path()).encode(text, add_special_tokens=False).ids
+    assert SubwordEncoder(spark).encode(pa.array([text]), end_id=2)[0].tolist() == [*expected, 2]
+    assert len(slow) < 10

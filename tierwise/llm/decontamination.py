@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.frames import KEY, KEY_SCHEMA, NO_ID, Arrays, attach, flat_map, keyed_texts, keys_at
+from tierwise.llm.frames import KEY, KEY_SCHEMA, NO_ID, Arrays, attach_sparse, flat_map, keyed_texts, keys_at
 from tierwise.llm.templates import LITERAL, NAME, tokenize, with_placeholders
 from tierwise.llm.texts import Ragged, mix, ranges, rolling_hashes
 from tierwise.operators.joins import salted_join
@@ -69,7 +69,7 @@ def flag_contamination(
             *(F.max(name).alias(name) for name in ("matched_words", "reparameterised")),
         )
     )
-    joined, name = attach(docs, checkpoint(findings))
+    joined, name = attach_sparse(docs, checkpoint(findings))
     found = F.col(name)
     item_ids = F.transform(found["item_ids"], lambda item: F.when(item != NO_ID, item))
     return joined.withColumns(

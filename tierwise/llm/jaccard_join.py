@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.chosen_path import SIGNATURE_LENGTH, candidate_links
-from tierwise.llm.frames import KEY, NO_ID, Arrays, attach, keyed_texts, per_row, with_fields
+from tierwise.llm.frames import KEY, NO_ID, Arrays, attach_sparse, keyed_texts, per_row, with_fields
 from tierwise.llm.neighbourhoods import exact_links
 from tierwise.llm.shingles import minhash_signatures, shingles_of
 from tierwise.llm.tiles import Comparison
 from tierwise.operators.components import connected_components
-from tierwise.operators.joins import salted_join
+from tierwise.operators.joins import salted_join, split_likely
 from tierwise.runtime import checkpoint
 
 # Two hashes, 96 bits in all, stand for a text.
@@ -54,7 +54,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     Words match exactly. A text shorter than a shingle is one shingle. A null, empty or blank text is
     linked to nothing.
     """
-    joined, found = attach(docs, _linked_documents(docs, settings))
+    joined, found = attach_sparse(docs, _linked_documents(docs, settings))
     lowest_id = F.coalesce(F.col(found)["first"]["ident"], F.col("doc_id").cast("bigint"))
     n_links = F.coalesce(F.col(found)["n_links"], F.lit(0))
     return joined.withColumns({"class_id": F.when(lowest_id != NO_ID, lowest_id), "n_links": n_links}).drop(found)
@@ -65,7 +65,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     A hash of the text breaks ties. Of rows equal in both id and text, any one stays.
     """
-    joined, name = attach(docs, _linked_documents(docs, settings))
+    joined, name = attach_sparse(docs, _linked_documents(docs, settings))
     found = F.col(name)
     key = F.struct(*(found[each].alias(each) for each in KEY))
     firsts = joined.where(found.isNull() | (found["first"] == key))
@@ -87,7 +87,9 @@ def _linked_documents(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     nodes = sets.drop("signature")
 
     candidates = checkpoint(candidate_links(sets, settings.threshold, settings.recall, settings.bucket_limit))
-    members = texts.join(nodes.join(connected_components(candidates), "node").hint("shuffle_hash"), [*KEY, "digest"])
+    neighbours = checkpoint(nodes.join(connected_components(candidates), "node"))
+    likely, _ = split_likely(texts, neighbours, ["ident"])
+    members = likely.join(neighbours.hint("shuffle_hash"), [*KEY, "digest"])
     members = checkpoint(members.dropDuplicates([*KEY, "digest"]).select("component", "node", "copies", "text"))
     links = exact_links(members, Comparison(settings.shingle_words, settings.threshold, settings.block_texts))
     return checkpoint(

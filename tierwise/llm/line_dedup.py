@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.frames import KEY, Arrays, attach, keyed_texts, per_row, with_fields
+from tierwise.llm.frames import KEY, Arrays, attach_sparse, keyed_texts, per_row, with_fields
 from tierwise.llm.patience import align, places_of
 from tierwise.llm.texts import Ragged, Texts, mix
 from tierwise.operators.joins import salted_join
@@ -54,7 +54,7 @@ def remove_shared_blocks(docs: DataFrame, min_block_bytes: int = 20) -> DataFram
     """
     outline = per_row(partial(_outline, min_block_bytes=min_block_bytes), _OUTLINE, "text")
     outlines = checkpoint(with_fields(keyed_texts(docs), outline).drop("text").dropDuplicates(KEY))
-    joined, found = attach(docs, checkpoint(_partners(outlines)))
+    joined, found = attach_sparse(docs, checkpoint(_partners(outlines)))
     rewrite = partial(_rewrite, min_block_bytes=min_block_bytes)
     rewritten = per_row(rewrite, _RESULT, F.col("text").cast("string"), F.col(found)["partners"])
     return with_fields(joined, rewritten).drop(found)

@@ -107,11 +107,10 @@ def _measure(column: pa.Array) -> Arrays:
 
     has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
     line_hashes = lines.hashes().where(has_word)
-    distinct_lines = np.bincount(line_hashes.rows()[_number_within_texts(line_hashes)[1]], minlength=len(column))
+    distinct_lines = np.bincount(line_hashes.rows()[factorize(_told_apart(line_hashes))[1]], minlength=len(column))
 
     windows = word_hashes.windows(REPEAT_WINDOW)
-    numbers, _ = _number_within_texts(windows)
-    repeated = ranges(word_hashes.bounds[:-1], windows.sizes())[np.bincount(numbers)[numbers] > 1]
+    repeated = ranges(word_hashes.bounds[:-1], windows.sizes())[_repeats(_told_apart(windows))]
     return {
         "n_words": word_hashes.sizes(),
         "word_chars": byte_counts[:, _WORD_CHARACTERS].sum(axis=1),
@@ -123,6 +122,19 @@ def _measure(column: pa.Array) -> Arrays:
     }
 
 
-def _number_within_texts(hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """`factorize`, with values of different texts never equal."""
-    return factorize(hashes.values + np.repeat(mix(np.arange(len(hashes), dtype=np.uint64)), hashes.sizes()))
+def _told_apart(hashes: Ragged) -> np.ndarray:
+    """The values, changed so that those of different texts are never equal."""
+    return hashes.values + np.repeat(mix(np.arange(len(hashes), dtype=np.uint64)), hashes.sizes())
+
+
+def _repeats(hashes: np.ndarray) -> np.ndarray:
+    """The positions of the values that occur more than once. Only those that share a hash slot are compared."""
+    size, places = 4 << len(hashes).bit_length(), np.arange(len(hashes), dtype=np.int32)
+    slots, holders = (hashes & np.uint64(size - 1)).view(np.int64), np.empty(size, np.int32)
+    holders[slots] = places
+    holder = holders[slots]
+    shares = holder != places
+    shares[holder[shares]] = True
+    suspects = np.flatnonzero(shares)
+    numbers, _ = factorize(hashes[suspects])
+    return suspects[np.bincount(numbers)[numbers] > 1]

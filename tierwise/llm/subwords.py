@@ -21,6 +21,11 @@ _CACHE_SLOTS = 1 << 21
 _CACHE_IDS = 1 << 23
 _WORDS_PER_CALL = 256
 
+# Letters that are normalised one by one, whatever stands beside them.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_ONLY_LETTERS = f"^[{_LETTERS}]+$"
+_STEM_AND_SIGN = f"^([{_LETTERS}]+)([[:punct:]])"
+
 
 def default_tokenizer_path() -> str:
     """The default tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
@@ -67,13 +72,16 @@ class _WordCache:
         self._table = np.zeros(_CACHE_SLOTS, [("hash", "u8"), ("start", "i4"), ("length", "i4")])
         self._pool = np.empty(0, id_type)
 
-        # Words of the letters a to z need no normalising or splitting, which is half of the tokenizer's work.
+        # Words of letters alone need only respelling. Normalising and splitting is most of the tokenizer's work.
         self._bare = Tokenizer(tokenizer.model)
         self._bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        self._spelling = {ord(letter): _spelling(tokenizer, letter) for letter in _LETTERS}
         self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
-        suffix, probe = getattr(tokenizer.model, "end_of_word_suffix", None), f"{string.ascii_lowercase} a"
-        if suffix and _encoding(self._bare, probe).ids == _encoding(tokenizer, probe).ids:
+        suffix, probe = getattr(tokenizer.model, "end_of_word_suffix", None), f"{_LETTERS} a"
+        if suffix and _encoding(self._bare, probe.translate(self._spelling)).ids == _encoding(tokenizer, probe).ids:
             self._ends_word[[number for piece, number in tokenizer.get_vocab().items() if piece.endswith(suffix)]] = 1
+        joined, apart = (" ".join(f"a{gap}{sign}s" for sign in string.punctuation) for gap in ("", " "))
+        self._signs_end_words = _encoding(tokenizer, joined).ids == _encoding(tokenizer, apart).ids
 
     def is_full(self) -> bool:
         return len(self._pool) > _CACHE_IDS
@@ -95,23 +103,34 @@ class _WordCache:
 
     def _learn(self, words: pa.StringArray, hashes: np.ndarray) -> np.ndarray:
         """Encode new words into the pool and return their entries."""
-        only_letters = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
-        bare = only_letters & self._ends_word.any()
-        entries, ids, filled = np.zeros(len(words), self._table.dtype), [self._pool], len(self._pool)
+        bare = _matching(words, _ONLY_LETTERS) & self._ends_word.any()
+        entries, others = np.zeros(len(words), self._table.dtype), np.flatnonzero(~bare)
         entries["hash"] = hashes
-        for chosen, encode in ((np.flatnonzero(bare), self._encode_bare), (np.flatnonzero(~bare), self._encode_fully)):
+
+        # The letters before a punctuation mark, and the rest, are mostly in the cache already.
+        divisible = _matching(words.take(others), _STEM_AND_SIGN) & self._signs_end_words
+        divided, others, encoded = others[divisible], others[~divisible], []
+        if len(divided):
+            both = self.ids_of(Texts(pc.replace_substring_regex(words.take(divided), _STEM_AND_SIGN, r"\1 \2")).words())
+            encoded.append((divided, both.values, both.bounds[1:]))
+        listed = words.to_numpy(zero_copy_only=False)
+        for chosen, encode in ((np.flatnonzero(bare), self._encode_bare), (others, self._encode_fully)):
             for first in range(0, len(chosen), _WORDS_PER_CALL):
                 some = chosen[first : first + _WORDS_PER_CALL]
-                found, ends = encode(words.take(some).to_numpy(zero_copy_only=False))
-                lengths = np.diff(ends, prepend=0)
-                entries["start"][some], entries["length"][some] = filled + ends - lengths, lengths
-                ids.append(found)
-                filled += len(found)
+                encoded.append((some, *encode(listed[some])))
+
+        ids, filled = [self._pool], len(self._pool)
+        for some, found, ends in encoded:
+            lengths = np.diff(ends, prepend=0)
+            entries["start"][some], entries["length"][some] = filled + ends - lengths, lengths
+            ids.append(found)
+            filled += len(found)
         self._pool = np.concatenate(ids)
         return entries
 
     def _encode_bare(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.array(_encoding(self._bare, " ".join(words)).ids, self._pool.dtype)
+        (encoding,) = self._bare.encode_batch_fast([" ".join(words).translate(self._spelling)])
+        ids = np.array(encoding.ids, self._pool.dtype)
         return ids, np.flatnonzero(self._ends_word[ids]) + 1
 
     def _encode_fully(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +144,19 @@ def _encoding(tokenizer: Tokenizer, text: str) -> Encoding:
     return tokenizer.encode(text, add_special_tokens=False)
 
 
+def _spelling(tokenizer: Tokenizer, letter: str) -> str:
+    """A letter as it reaches the tokenizer's model."""
+    if tokenizer.normalizer is not None:
+        letter = tokenizer.normalizer.normalize_str(letter)
+    if tokenizer.pre_tokenizer is None:
+        return letter
+    return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+
+
+def _matching(words: pa.StringArray, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+
+
 def _plain_words(texts: Texts) -> Spans:
     """Words without an ASCII initial capital, cut before a comma or full stop that follows a letter.
 
