@@ -19,6 +19,18 @@ from tierwise.llm.texts import Ragged
 SHAPE = ModelShape(window=5, stride=3, embedding=4, head=2, branches=3)
 IDS = 14
 
+# For each rank that is not a symbol by itself: its symbol, and the side that it takes at each fork.
+BELOW_FORKS = {
+    6: (6, {9: 0}),
+    9: (6, {9: 1, 12: 0}),
+    12: (6, {9: 1, 12: 1}),
+    7: (7, {10: 0}),
+    10: (7, {10: 1, 13: 0}),
+    13: (7, {10: 1, 13: 1}),
+    8: (8, {11: 0}),
+    11: (8, {11: 1}),
+}
+
 
 @pytest.fixture
 def model():
@@ -32,20 +44,22 @@ def lists(*texts):
 
 def one_token_at_a_time(model, ids):
     parts, overlap = SHAPE.parts(model.weights), SHAPE.window - SHAPE.stride
-    symbols, total = [SHAPE.symbols] * (overlap + 1) + model.symbol_of[ids].tolist(), 0
+    ranks, total = [IDS] * (overlap + 1) + model.rank_of[ids].tolist(), 0
 
     def softmax(logits):
         return np.exp(logits) / np.exp(logits).sum()
 
     for place, token in enumerate(ids):
-        seen = parts["embedding"][:, symbols[place - place % SHAPE.stride : place + overlap + 1]]
+        seen = parts["embedding"][ranks[place - place % SHAPE.stride : place + overlap + 1]].T
         keys, values = np.split(parts["key_value"] @ seen, 2)
         attention = softmax(parts["query"] @ seen[:, -1] @ keys + parts["distance_bias"][: seen.shape[1]][::-1])
         hidden = seen[:, -1] + parts["output"] @ values @ attention
-        group, member = divmod(model.symbol_of[token], SHAPE.branches)
+        symbol, turns = BELOW_FORKS.get(model.rank_of[token], (model.rank_of[token], {}))
+        group, member = divmod(symbol, SHAPE.branches)
         total += math.log10(softmax(parts["group"] @ hidden + parts["group_bias"][:, 0])[group])
         total += math.log10(softmax(parts["member"][group] @ hidden + parts["member_bias"][group, :, 0])[member])
-        total += model.log_share[token] / math.log(10)
+        for fork, side in turns.items():
+            total += math.log10(softmax([0, parts["fork"][fork] @ hidden + parts["fork_bias"][fork]])[side])
     return total
 
 
@@ -99,3 +113,14 @@ def test_with_nothing_to_learn_from_all_subwords_are_equally_likely(spark):
     scored = score_documents(docs_of(spark, [None, "two words"]), held_out=F.lit(True))
     expected = [(size, 0, 0.0, pytest.approx(-size * math.log10(49_409), rel=1e-5)) for size in (1, 3)]
     assert rows_of(scored, "n_subwords", "n_known", "base_score", "score") == expected
+
+
+def test_every_subword_is_read_and_predicted_as_itself():
+    # Ids are their own ranks here, and these four rare ones lie below the same symbol.
+    cue, answer, other_cue, other_answer = (40_000 + 64 * number for number in range(4))
+    model = AttentionModel.from_counts(np.zeros(49_409), ModelShape())
+    pairs = np.array([[cue, answer], [other_cue, other_answer]])
+    text = pairs[np.random.default_rng(0).integers(0, 2, 500_000)].ravel()
+    model = replace(model, weights=model.weights_after(lists(text), learning_rate=0.04, seed=0))
+    right, wrong = model.log10_probabilities(lists(*pairs, [cue, other_answer], [other_cue, answer])).reshape(2, 2)
+    assert (right > wrong + 1).all()

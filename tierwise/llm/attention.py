@@ -1,20 +1,24 @@
 """A small causal self-attention language model in numpy, with its gradients.
 
-One attention head with learned distance biases adds what it reads from earlier tokens to the current
-token's embedding. A two-level softmax then predicts the next *symbol*: first its group, then the
-symbol within the group. Frequent subwords are symbols of their own. Rare ones share symbols and divide
-their probability by their corpus counts, so the model is a proper distribution over all subwords.
+Every subword has an embedding of its own. One attention head with learned distance biases adds what it
+reads from earlier tokens to the current token's embedding. A hierarchical softmax then predicts the next
+subword from that: first a group, then a *symbol* within the group. A frequent subword is a symbol by
+itself. The others are the leaves of binary trees below the remaining symbols, and each *fork* on the way
+has learned weights too. So the probability of every subword depends on the context in its own way, while
+a token costs only the logarithm of its rank.
 
 A text is read in windows that overlap. Each predicts its last `stride` tokens, so every token is
 predicted exactly once and, past the start of the text, from more than `window - stride` others.
 
-Arrays have the windows of a batch as their last axis, which keeps numpy's inner loops long.
+Arrays for arithmetic have the windows of a batch as their last axis, which keeps numpy's inner loops long.
+Those that are looked up or reordered have a row per token.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -30,7 +34,7 @@ _LOGIT_LIMIT = 40
 
 @dataclass(frozen=True)
 class ModelShape:
-    """The sizes of a model. The defaults let one core train on about a million tokens a second."""
+    """The sizes of a model, apart from its vocabulary."""
 
     window: int = 8
     stride: int = 6
@@ -40,13 +44,12 @@ class ModelShape:
 
     @property
     def symbols(self) -> int:
-        """The number of symbols. One more, with this number, pads both ends of a text."""
+        """The number of outcomes of the first two choices."""
         return self.branches**2
 
-    def layout(self) -> dict[str, tuple[int, ...]]:
-        """The shape of each part of the weights."""
+    def layout(self, subwords: int) -> dict[str, tuple[int, ...]]:
+        """The shape of each part of the weights. One more embedding than there are subwords pads a text's ends."""
         return {
-            "embedding": (self.embedding, self.symbols + 1),
             "query": (self.head, self.embedding),
             "key_value": (2 * self.head, self.embedding),
             "distance_bias": (self.window,),
@@ -55,43 +58,71 @@ class ModelShape:
             "group_bias": (self.branches, 1),
             "member": (self.branches, self.branches, self.embedding),
             "member_bias": (self.branches, self.branches, 1),
+            "embedding": (subwords + 1, self.embedding),
+            "fork": (subwords, self.embedding),
+            "fork_bias": (subwords,),
         }
 
+    def size(self, subwords: int) -> int:
+        """The number of weights."""
+        return sum(map(math.prod, self.layout(subwords).values()))
+
     def parts(self, weights: np.ndarray) -> dict[str, np.ndarray]:
         """Views of the parts of a flat vector of weights."""
-        ends = np.cumsum([math.prod(shape) for shape in self.layout().values()])
-        pieces = np.split(weights, ends[:-1])
-        return {name: piece.reshape(shape) for (name, shape), piece in zip(self.layout().items(), pieces)}
+        layout = self.layout((len(weights) - self.size(0)) // (self.size(1) - self.size(0)))
+        pieces = np.split(weights, np.cumsum([math.prod(shape) for shape in layout.values()])[:-1])
+        return {name: piece.reshape(shape) for (name, shape), piece in zip(layout.items(), pieces)}
+
+
+@cache
+def _tree(symbols: int, subwords: int) -> tuple[np.ndarray, Ragged]:
+    """For each rank, its symbol and its turns below that: twice the fork's number, plus one towards rarer subwords.
+
+    Three quarters of the symbols are leaves, and later ranks are dealt out to the others in turn. A path
+    searches its symbol's subwords by doubling steps and then by halves. A fork has the number of the first
+    rank on its rarer side. The padding, which follows the last rank, has a symbol past the last.
+    """
+    leaves, ranks = 3 * symbols // 4, np.arange(subwords)
+    step = symbols - leaves
+    symbol = np.where(ranks < leaves, ranks, leaves + (ranks - leaves) % step)
+    place, low = (ranks - symbol) // step, np.zeros(subwords, int)
+    high, levels = np.where(ranks < leaves, 1, -((symbol - subwords) // step)), []
+    while (undecided := high - low > 1).any():
+        middle = np.minimum(2 * low + 1, (low + high) // 2)
+        rarer = place >= middle
+        levels.append(np.where(undecided, 2 * (symbol + step * middle) + rarer, -1))
+        low, high = np.where(rarer, middle, low), np.where(rarer, high, middle)
+    turns = np.array(levels, np.int32).reshape(-1, subwords).T
+    return np.append(symbol, symbols), Ragged.of_sizes(turns[turns >= 0], (turns >= 0).sum(axis=1))
 
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """Flat `weights`, and for each subword id its symbol and the log of its share of that symbol."""
+    """Flat `weights`, and for each subword id its rank by frequency, by which the weights know it."""
 
     shape: ModelShape
     weights: np.ndarray
-    symbol_of: np.ndarray
-    log_share: np.ndarray
+    rank_of: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, shape: ModelShape, seed: int = 0) -> AttentionModel:
         """An untrained model that predicts each id by its add-one frequency, whatever came before."""
         if not 0 < shape.stride <= shape.window or shape.symbols > len(counts):
             raise ValueError("the stride must fit in the window, and there must be an id for every symbol")
-        smoothed, rank = counts + 1.0, np.argsort(np.argsort(-counts, kind="stable"))
-        own = 3 * shape.symbols // 4
-        symbol_of = np.where(rank < own, rank, own + (rank - own) % (shape.symbols - own)).astype(np.int32)
-        mass = np.bincount(symbol_of, smoothed)
+        by_rank = np.argsort(-counts, kind="stable")
+        smoothed, (symbol_of, turns) = counts[by_rank] + 1.0, _tree(shape.symbols, len(counts))
 
-        weights = np.zeros(sum(map(math.prod, shape.layout().values())), np.float32)
+        weights = np.zeros(shape.size(len(counts)), np.float32)
         parts, random = shape.parts(weights), np.random.default_rng(seed)
         for name in ("embedding", "key_value", "output"):
             parts[name][:] = random.normal(0, shape.embedding**-0.5, parts[name].shape)
         parts["distance_bias"][:] = -0.5 * np.abs(np.arange(shape.window) - 1)
-        by_group = mass.reshape(shape.branches, shape.branches, 1)
-        parts["group_bias"][:] = np.log(by_group.sum(axis=1) / mass.sum())
+        by_group = np.bincount(symbol_of[:-1], smoothed).reshape(shape.branches, shape.branches, 1)
+        parts["group_bias"][:] = np.log(by_group.sum(axis=1) / by_group.sum())
         parts["member_bias"][:] = np.log(by_group / by_group.sum(axis=1, keepdims=True))
-        return cls(shape, weights, symbol_of, np.log(smoothed / mass[symbol_of]))
+        by_turn = np.maximum(np.bincount(turns.values, smoothed[turns.rows()], 2 * len(counts)), 1)
+        parts["fork_bias"][:] = np.log(by_turn[1::2] / by_turn[::2])
+        return cls(shape, weights, np.argsort(by_rank).astype(np.int32))
 
     def log10_probabilities(self, ids: Ragged) -> np.ndarray:
         """The log10 probability of each list of ids."""
@@ -99,35 +130,40 @@ class AttentionModel:
         parts = self.shape.parts(self.weights)
         batches = np.array_split(starts.values, math.ceil(len(starts.values) / _WINDOWS_SCORED_AT_ONCE))
         per_window = np.concatenate([Pass(self.shape, parts, stream, batch).log_likelihoods() for batch in batches])
-        shares = ids.holding(self.log_share[ids.values]).sums(np.float64)
-        return (starts.holding(per_window).sums(np.float64) + shares) / math.log(10)
+        return starts.holding(per_window).sums(np.float64) / math.log(10)
 
     def weights_after(self, ids: Ragged, learning_rate: float, seed: int) -> np.ndarray:
-        """The weights after Adam has passed once over every window of `ids`, in random order."""
+        """The weights after Adam has passed once over every window of `ids`, in random order.
+
+        A step moves only the embeddings and forks that its batch used, so its cost is the same for any vocabulary.
+        """
         stream, starts = self.lay_out(ids)
-        weights = self.weights.copy()
-        parts, mean, square = self.shape.parts(weights), np.zeros_like(weights), np.zeros_like(weights)
+        state = [self.weights.copy(), np.zeros_like(self.weights), np.zeros_like(self.weights)]
+        views = [self.shape.parts(each) for each in state]
         # Queries learn slowly, or attention locks on to one position before it has found the useful ones.
-        rates = np.full_like(weights, learning_rate)
+        rates = np.ones_like(self.weights)
         self.shape.parts(rates)["query"][:] *= _QUERY_RATE
         steps = math.ceil(len(starts.values) / _WINDOWS_PER_BATCH)
         for step, batch in enumerate(np.array_split(np.random.default_rng(seed).permutation(starts.values), steps), 1):
-            gradient = Pass(self.shape, parts, stream, batch).gradient()
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
+            common, by_row = Pass(self.shape, views[0], stream, batch).sparse_gradient()
             schedule = min(step / _WARM_UP_STEPS, 1 - (step - 1) / steps)
-            unbiased = math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights -= schedule * unbiased * rates * mean / (np.sqrt(square) + 1e-3)
-        return weights
+            rate = learning_rate * schedule * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            _adam(*(each[: len(common)] for each in state), common, rate * rates[: len(common)])
+            for name, (rows, gradient) in by_row.items():
+                used = [parts[name].take(rows, axis=0) for parts in views]
+                _adam(*used, gradient, rate)
+                for parts, values in zip(views, used):
+                    parts[name][rows] = values
+        return state[0]
 
     def lay_out(self, ids: Ragged) -> tuple[np.ndarray, Ragged]:
-        """All texts as one stream of symbols with padding around each, and where each text's windows start."""
+        """All texts as one stream of ranks with padding around each, and where each text's windows start."""
         stride, lead = self.shape.stride, self.shape.window - self.shape.stride + 1
         counts = -(-ids.sizes() // stride)
         room = lead + counts * stride
         begins = np.cumsum(room) - room
-        stream = np.full(room.sum(), self.shape.symbols, np.int32)
-        stream[ranges(begins + lead, ids.sizes())] = self.symbol_of[ids.values]
+        stream = np.full(room.sum(), len(self.rank_of), np.int32)
+        stream[ranges(begins + lead, ids.sizes())] = self.rank_of.take(ids.values)
         return stream, Ragged.of_sizes(np.repeat(begins, counts) + stride * ranges(0, counts), counts)
 
 
@@ -141,13 +177,13 @@ class Pass:
     def __init__(self, shape: ModelShape, parts: dict[str, np.ndarray], stream: np.ndarray, starts: np.ndarray):
         self.shape, self.parts, self.batch = shape, parts, len(starts)
         overlap = shape.window - shape.stride
-        symbols = stream[np.arange(shape.window + 1)[:, None] + starts].astype(np.intp)
-        self.inputs, targets = symbols[:-1].ravel(), symbols[overlap + 1 :].ravel()
+        ranks = stream.take(np.arange(shape.window + 1)[:, None] + starts).astype(np.intp)
+        self.inputs, targets = ranks[:-1].ravel(), ranks[overlap + 1 :].ravel()
 
-        self.embedded = parts["embedding"].take(self.inputs, axis=1, mode="clip")
-        self.current = self.embedded[:, overlap * self.batch :]
-        self.queries = (parts["query"] @ self.current).reshape(shape.head, shape.stride, -1)
-        self.keys, self.values = (parts["key_value"] @ self.embedded).reshape(2, shape.head, shape.window, -1)
+        self.embedded = parts["embedding"].take(self.inputs, axis=0)
+        self.current = self.embedded[overlap * self.batch :]
+        self.queries = (parts["query"] @ self.current.T).reshape(shape.head, shape.stride, -1)
+        self.keys, self.values = (parts["key_value"] @ self.embedded.T).reshape(2, shape.head, shape.window, -1)
         self.distances = np.arange(overlap, shape.window)[:, None] - np.arange(shape.window)
         scores = np.einsum("hqb,hkb->qkb", self.queries, self.keys)
         scores += parts["distance_bias"][self.distances][:, :, None]
@@ -155,56 +191,86 @@ class Pass:
         self.attention[self.distances < 0] = 0
         self.attention *= 1 / self.attention.sum(axis=1, keepdims=True)
         self.read = np.einsum("qkb,hkb->hqb", self.attention, self.values).reshape(shape.head, -1)
-        hidden = parts["output"] @ self.read
+        hidden = self.read.T @ parts["output"].T
         hidden += self.current
 
         # Sorted by their target's group, the positions of a group are one slice and padding comes last.
-        self.order = np.argsort((targets // shape.branches).astype(np.min_scalar_type(shape.branches)), kind="stable")
-        targets = targets[self.order]
-        groups = targets // shape.branches
-        edges = np.searchsorted(groups, np.arange(shape.branches + 1)).tolist()
+        symbol_of, paths = _tree(shape.symbols, len(parts["fork"]))
+        symbols = symbol_of.take(targets).astype(np.min_scalar_type(shape.symbols))
+        self.order = np.argsort((symbols // shape.branches).astype(np.min_scalar_type(shape.branches)), kind="stable")
+        symbols = symbols.take(self.order)
+        groups = symbols // shape.branches
+        edges = np.searchsorted(groups, np.arange(shape.branches + 1, dtype=groups.dtype)).tolist()
         real = self.order[: edges[-1]]
         self.by_group = [slice(*edge) for edge in pairwise(edges)]
-        true_rows = np.stack([groups, targets + (1 - groups) * shape.branches])[:, : len(real)]
-        self.true_cells = true_rows * len(real) + np.arange(len(real))
-
-        # A last row of ones lets the products add the biases.
-        self.hidden = np.ones((shape.embedding + 1, len(real)), hidden.dtype)
-        hidden.take(real, axis=1, mode="clip", out=self.hidden[:-1])
-        to_group, to_member = (np.concatenate([parts[name], parts[f"{name}_bias"]], -1) for name in ("group", "member"))
-        logits = np.empty((2, shape.branches, len(real)), hidden.dtype)
-        np.matmul(to_group, self.hidden, out=logits[0])
+        true_rows = np.stack([groups, symbols - groups * shape.branches + shape.branches])[:, : len(real)]
+        self.true_cells = true_rows.astype(np.intp) * len(real) + np.arange(len(real))
+
+        self.hidden = hidden.take(real, axis=0)
+        self.odds = np.empty((2, shape.branches, len(real)), hidden.dtype)
+        np.matmul(parts["group"], self.hidden.T, out=self.odds[0])
+        self.odds[0] += parts["group_bias"]
+        of_groups = _odds(self.odds[0]).sum(axis=0)
         for group, some in enumerate(self.by_group):
-            np.matmul(to_member[group], self.hidden[:, some], out=logits[1, :, some])
-        self.odds = _odds(logits)
-        self.totals = self.odds.sum(axis=1, keepdims=True)
+            np.add(parts["member"][group] @ self.hidden[some].T, parts["member_bias"][group], out=self.odds[1, :, some])
+        self.totals = np.stack([of_groups, _odds(self.odds[1]).sum(axis=0)])
+
+        # The positions whose target lies below forks, and one row for each turn on their ways.
+        targets = targets.take(real)
+        self.deep = np.flatnonzero(paths.bounds.take(targets + 1) > paths.bounds.take(targets))
+        self.turns = paths.take(targets.take(self.deep))
+        self.forks, self.signs = self.turns.values >> 1, (1 - 2 * (self.turns.values & 1)).astype(hidden.dtype)
+        self.at_forks = self.hidden.take(np.repeat(self.deep, self.turns.sizes()), axis=0)
+        self.fork_weights = parts["fork"].take(self.forks, axis=0)
+        to_rarer = (self.at_forks * self.fork_weights) @ np.ones(shape.embedding, hidden.dtype)
+        to_rarer += parts["fork_bias"].take(self.forks)
+        self.turn_chances = 1 / (1 + _odds(self.signs * to_rarer))
 
     def log_likelihoods(self) -> np.ndarray:
-        """For each window, the natural log of the probability of the symbols that it predicts."""
-        odds = self.odds.take(self.true_cells) / self.totals[:, 0]
+        """For each window, the natural log of the probability of the subwords that it predicts."""
+        chances = (self.odds.take(self.true_cells) / self.totals).prod(0, np.float64)
+        chances[self.deep] *= np.multiply.reduceat(self.turn_chances.astype(np.float64), self.turns.bounds[:-1])
         logs = np.zeros(len(self.order))
-        logs[self.order[: odds.shape[1]]] = np.log(np.maximum(odds.prod(0, np.float64), np.finfo(np.float64).tiny))
+        logs[self.order[: len(chances)]] = np.log(np.maximum(chances, np.finfo(np.float64).tiny))
         return logs.reshape(-1, self.batch).sum(axis=0)
 
     def gradient(self) -> np.ndarray:
-        """The gradient of the summed negative log likelihood. This uses up the pass."""
+        """The gradient of the summed negative log likelihood, laid out like the weights. This uses up the pass."""
+        common, by_row = self.sparse_gradient()
+        whole = np.zeros(self.shape.size(len(self.parts["fork"])), common.dtype)
+        whole[: len(common)] = common
+        for name, (rows, gradient) in by_row.items():
+            self.shape.parts(whole)[name][rows] = gradient
+        return whole
+
+    def sparse_gradient(self) -> tuple[np.ndarray, dict[str, tuple[np.ndarray, np.ndarray]]]:
+        """The `gradient` of the leading weights, which all subwords share, and that of the other parts' used rows."""
         shape, parts, d = self.shape, self.parts, {}
-        d_group, d_member = np.multiply(self.odds, 1 / self.totals, out=self.odds)
+        d_group, d_member = np.multiply(self.odds, 1 / self.totals[:, None], out=self.odds)
         self.odds.ravel()[self.true_cells] -= 1
-        d["group"], d["group_bias"] = np.split(d_group @ self.hidden.T, [-1], axis=-1)
-        of_members = np.stack([d_member[:, some] @ self.hidden[:, some].T for some in self.by_group])
-        d["member"], d["member_bias"] = np.split(of_members, [-1], axis=-1)
-
         d_logits, d_sorted = self.odds.reshape(2 * shape.branches, -1), np.zeros(self.current.shape, self.hidden.dtype)
         to_logits = np.concatenate([np.broadcast_to(parts["group"], parts["member"].shape), parts["member"]], axis=1)
+        d_to_logits = np.empty(to_logits.shape, to_logits.dtype)
         for group, some in enumerate(self.by_group):
-            np.matmul(to_logits[group].T, d_logits[:, some], out=d_sorted[:, some])
+            np.matmul(d_logits[:, some], self.hidden[some], out=d_to_logits[group])
+            np.matmul(d_logits[:, some].T, to_logits[group], out=d_sorted[some])
+        d["group"], d["member"] = d_to_logits[:, : shape.branches].sum(axis=0), d_to_logits[:, shape.branches :]
+        ones = np.ones(len(self.hidden), self.hidden.dtype)
+        d["group_bias"], d["member_bias"] = d_group @ ones, [d_member[:, some] @ ones[some] for some in self.by_group]
+
+        d_turns = self.signs * (1 - self.turn_chances)
+        forks, places = _used_rows(self.forks, len(parts["fork"]))
+        by_row = {
+            "fork": (forks, _sums_by(places, np.multiply(self.at_forks.T, d_turns, order="C"))),
+            "fork_bias": (forks, _sums_by(places, d_turns[None])[:, 0]),
+        }
+        d_sorted[self.deep] += _sums_by(self.turns.rows(), np.multiply(self.fork_weights.T, d_turns, order="C"))
         places = np.empty_like(self.order)
         places[self.order] = np.arange(len(places))
-        d_hidden = d_sorted.take(places, axis=1, mode="clip")
+        d_hidden = d_sorted.take(places, axis=0)
 
-        d["output"] = d_hidden @ self.read.T
-        d_read = (parts["output"].T @ d_hidden).reshape(self.queries.shape)
+        d["output"] = (self.read @ d_hidden).T
+        d_read = (parts["output"].T @ d_hidden.T).reshape(self.queries.shape)
         d_scores = np.einsum("hqb,hkb->qkb", d_read, self.values)
         d_scores -= np.einsum("qkb,qkb->qb", d_scores, self.attention)[:, None]
         d_scores *= self.attention
@@ -214,18 +280,42 @@ class Pass:
         np.einsum("qkb,hqb->hkb", d_scores, self.queries, out=d_key_value[0])
         np.einsum("qkb,hqb->hkb", self.attention, d_read, out=d_key_value[1])
         d_key_value = d_key_value.reshape(2 * shape.head, -1)
-        d["query"], d["key_value"] = d_queries @ self.current.T, d_key_value @ self.embedded.T
+        d["query"], d["key_value"] = d_queries @ self.current, d_key_value @ self.embedded
+
+        d_embedded = d_key_value.T @ parts["key_value"]
+        d_hidden += d_queries.T @ parts["query"]
+        d_embedded[-len(d_hidden) :] += d_hidden
+        inputs, places = _used_rows(self.inputs, len(parts["embedding"]))
+        by_row["embedding"] = inputs, _sums_by(places, d_embedded.T)
+        return np.concatenate([np.ravel(d[name]) for name in parts if name in d], dtype=self.hidden.dtype), by_row
+
+
+def _used_rows(rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among `rows` of a table of that size, and the place of each row among them."""
+    seen, places = np.zeros(size, bool), np.empty(size, np.intp)
+    seen[rows] = True
+    used = np.flatnonzero(seen)
+    places[used] = np.arange(len(used))
+    return used, places.take(rows)
+
+
+def _sums_by(places: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """One row for each place: the sum of the `columns` that belong to it."""
+    return np.array([np.bincount(places, each) for each in columns]).T.astype(columns.dtype, order="C")
+
 
-        d_embedded = parts["key_value"].T @ d_key_value
-        d_hidden += parts["query"].T @ d_queries
-        d_embedded[:, -d_hidden.shape[1] :] += d_hidden
-        d["embedding"] = [np.bincount(self.inputs, row, shape.symbols + 1) for row in d_embedded]
-        return np.concatenate([np.ravel(d[name]) for name in parts], dtype=self.hidden.dtype)
+def _adam(
+    weights: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float | np.ndarray
+) -> None:
+    """One step in place, which also updates the running `mean` and `square` of the gradient."""
+    mean += 0.1 * (gradient - mean)
+    square += 0.01 * (gradient * gradient - square)
+    weights -= rate * mean / (np.sqrt(square) + 1e-3)
 
 
 def _odds(logits: np.ndarray) -> np.ndarray:
     """The numerators of a softmax, in place of `logits`, which are kept from overflowing."""
-    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
+    if logits.size and max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
         np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
     return exponentiate(logits)
 
