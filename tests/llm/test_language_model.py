@@ -124,3 +124,19 @@ def test_every_subword_is_read_and_predicted_as_itself():
     model = replace(model, weights=model.weights_after(lists(text), learning_rate=0.04, seed=0))
     right, wrong = model.log10_probabilities(lists(*pairs, [cue, other_answer], [other_cue, answer])).reshape(2, 2)
     assert (right > wrong + 1).all()
+
+
+@pytest.mark.parametrize("width", [3, 4])
+def test_a_step_has_gradients_only_for_the_subwords_that_it_meets(width):
+    shape, ids = replace(SHAPE, embedding=width), [3, 900, 3, 900, 900, 20]
+    model = AttentionModel.from_counts(np.zeros(1000), shape)
+    weights, direction = np.random.default_rng(0).normal(0, 0.5, (2, len(model.weights)))
+    stream, starts = model.lay_out(lists(ids))
+
+    def at(distance):
+        return Pass(shape, shape.parts(weights + distance * direction), stream, starts.values)
+
+    _, by_row = at(0).sparse_gradient()
+    assert by_row["embedding"][0].tolist() == [3, 900, 1000] and len(by_row["fork"][0]) < 30
+    slope = (at(-1e-6).log_likelihoods().sum() - at(1e-6).log_likelihoods().sum()) / 2e-6
+    assert at(0).gradient() @ direction == pytest.approx(slope, abs=1e-5)

@@ -220,7 +220,8 @@ class Pass:
         self.deep = np.flatnonzero(paths.bounds.take(targets + 1) > paths.bounds.take(targets))
         self.turns = paths.take(targets.take(self.deep))
         self.forks, self.signs = self.turns.values >> 1, (1 - 2 * (self.turns.values & 1)).astype(hidden.dtype)
-        self.at_forks = self.hidden.take(np.repeat(self.deep, self.turns.sizes()), axis=0)
+        self.turning = np.repeat(self.deep, self.turns.sizes())
+        self.at_forks = self.hidden.take(self.turning, axis=0)
         self.fork_weights = parts["fork"].take(self.forks, axis=0)
         to_rarer = (self.at_forks * self.fork_weights) @ np.ones(shape.embedding, hidden.dtype)
         to_rarer += parts["fork_bias"].take(self.forks)
@@ -259,12 +260,13 @@ class Pass:
         d["group_bias"], d["member_bias"] = d_group @ ones, [d_member[:, some] @ ones[some] for some in self.by_group]
 
         d_turns = self.signs * (1 - self.turn_chances)
+        by_turn = np.repeat(d_turns, shape.embedding).reshape(self.at_forks.shape)
         forks, places = _used_rows(self.forks, len(parts["fork"]))
         by_row = {
-            "fork": (forks, _sums_by(places, np.multiply(self.at_forks.T, d_turns, order="C"))),
-            "fork_bias": (forks, _sums_by(places, d_turns[None])[:, 0]),
+            "fork": (forks, _sums_by(places, self.at_forks * by_turn, len(forks))),
+            "fork_bias": (forks, _sums_by(places, d_turns[:, None], len(forks))[:, 0]),
         }
-        d_sorted[self.deep] += _sums_by(self.turns.rows(), np.multiply(self.fork_weights.T, d_turns, order="C"))
+        _add_rows(d_sorted, self.turning, self.fork_weights * by_turn)
         places = np.empty_like(self.order)
         places[self.order] = np.arange(len(places))
         d_hidden = d_sorted.take(places, axis=0)
@@ -286,7 +288,7 @@ class Pass:
         d_hidden += d_queries.T @ parts["query"]
         d_embedded[-len(d_hidden) :] += d_hidden
         inputs, places = _used_rows(self.inputs, len(parts["embedding"]))
-        by_row["embedding"] = inputs, _sums_by(places, d_embedded.T)
+        by_row["embedding"] = inputs, _sums_by(places, d_embedded, len(inputs))
         return np.concatenate([np.ravel(d[name]) for name in parts if name in d], dtype=self.hidden.dtype), by_row
 
 
@@ -299,9 +301,19 @@ def _used_rows(rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return used, places.take(rows)
 
 
-def _sums_by(places: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """One row for each place: the sum of the `columns` that belong to it."""
-    return np.array([np.bincount(places, each) for each in columns]).T.astype(columns.dtype, order="C")
+def _sums_by(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` places, the sum of the `rows` that belong to it."""
+    sums = np.zeros((size, rows.shape[1]), rows.dtype)
+    _add_rows(sums, places, rows)
+    return sums
+
+
+def _add_rows(sums: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add `rows` to `sums` at `places`, which may repeat. Read as complex numbers, two columns take one pass."""
+    if rows.shape[1] % 2 == 0:
+        sums, rows = (each.view(np.result_type(each, np.complex64)) for each in (sums, rows))
+    for column, values in zip(sums.T, rows.T):
+        np.add.at(column, places, values)
 
 
 def _adam(
