@@ -54,3 +54,9 @@ def test_size_estimates_stay_bounded_through_a_chain_of_joins_and_checkpoints(sp
         rows = checkpoint(joined.selectExpr("id", "total + other AS total"))
         assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
     assert rows_of(rows) == [(number, 2**8) for number in range(5)]
+
+
+def test_a_checkpoint_of_many_nearly_empty_files_is_read_in_one_task_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = checkpoint(spark.range(1000, numPartitions=10 * cores))
+    assert rows.rdd.getNumPartitions() == cores and rows_of(rows) == [(number,) for number in range(1000)]
