@@ -96,3 +96,10 @@ def test_components_of_chains_hubs_and_cycles(spark, chunk_edges):
     members = connected_components(frame(spark, edges, "a string, b string"), chunk_edges)
     found = rows_of(members.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
     assert found == in_order([sorted({node for edge in group for node in edge})] for group in groups)
+
+
+def test_a_semi_join_broadcasts_a_filter_only_where_it_pays_and_no_larger_than_needed(spark, no_broadcast):
+    facts, most, few = (spark.range(0, 16_000, step).selectExpr("nullif(id, 0) AS key") for step in (1, 2, 20))
+    plain, filtered = (rows_matching(facts, wanted, ["key"]) for wanted in (most, few))
+    assert "Broadcast" not in physical_plan(plain) and ", 101)" in physical_plan(filtered)
+    assert rows_of(plain) == rows_of(most) and rows_of(filtered) == rows_of(few)
