@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, END, HOURS, HOURS_SO_FAR, SESSIONS_SO_FAR, START, TIER, USER
-from tierwise.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, bucket, period_start, utc_date
+from tierwise.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, period_start, utc_date
 from tierwise.functions.reshape import one_row_each
 from tierwise.functions.tiers import tier_by_thresholds, tier_of
 from tierwise.operators.joins import lookup_join
 from tierwise.operators.running import percentile_of_counts
-from tierwise.operators.sessions import instants, length_ms, session_bounds, sessionize, sessionize_each_span
+from tierwise.operators.sessions import extents, length_ms, session_bounds, sessionize, sessionize_each_span
 from tierwise.operators.totals import START_MS, history, label_sessions, so_far, with_running_totals
 from tierwise.rules import LAST_30_DAYS, STANDARD, TIERS, TierRule
 from tierwise.sources.tables import distinct_values
@@ -77,11 +77,7 @@ def compare_session_rules(events: DataFrame) -> DataFrame:
     five-hour blocks. None of the three can cut within a half hour of the clock, so they work on
     the first and last event of each half hour, of which a user has at most 48 a day.
     """
-    half_hours = (
-        instants(events)
-        .groupBy(USER, bucket(F.col("ms"), 30 * MINUTE_MS))
-        .agg(F.min("ms").alias("first"), F.max("ms").alias("last"))
-    )
+    half_hours = extents(events, 30 * MINUTE_MS)
     first, in_order = F.col("first"), Window.partitionBy(USER).orderBy("first")
 
     def silences_so_far(at_least_ms: int) -> Column:
