@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from tests.support import physical_plan, rows_of
-from tierwise.analytics import rule_studies
+from tierwise.analytics import activity, rule_studies
 from tierwise.runtime import session_settings
 
 
@@ -22,3 +22,7 @@ def assert_shuffles_follow_the_events(spark, operator):
 
 def test_the_rule_comparison_takes_more_tasks_for_more_events(spark):
     assert_shuffles_follow_the_events(spark, rule_studies.compare_session_rules)
+
+
+def test_user_days_take_more_tasks_for_more_events(spark):
+    assert_shuffles_follow_the_events(spark, activity.summarise_user_days)

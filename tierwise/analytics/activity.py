@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierwise.columns import DATE, USER
 from tierwise.functions.clock import period_start
-from tierwise.operators.busy_users import find_busy_users
+from tierwise.operators.busy_users import find_workload
 from tierwise.operators.dates import active_dates, last_event_date
 from tierwise.operators.sessions import instants
 from tierwise.operators.spells import count_spells, pivot_users
@@ -28,8 +28,9 @@ def summarise_user_days(events: DataFrame) -> DataFrame:
             F.count_distinct("ms").alias("instants"),
         )
 
-    moments, busy = instants(events), find_busy_users(events)
-    return summarise(moments.where(f"NOT ({busy})").repartition(USER)).unionByName(summarise(moments.where(busy)))
+    moments, workload = instants(events), find_workload(events)
+    ordinary = workload.by_user(moments.where(f"NOT ({workload.busy})"))
+    return summarise(ordinary).unionByName(summarise(moments.where(workload.busy)))
 
 
 def rolling_users(events: DataFrame, spans_days: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
