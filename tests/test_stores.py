@@ -309,3 +309,17 @@ def test_a_rolling_table_keeps_the_version_that_a_repeated_batch_starts_from(spa
         table.write(batch_no, table.before(batch_no).union(spark.range(batch_no, batch_no + 1)))
     assert rows_of(table.before(10)) == [(2,), (9,)]
     assert rows_of(table.before(11)) == [(2,), (9,), (10,)]
+
+
+def test_a_first_load_writes_its_log_and_sessions_once_and_compactly(spark, tmp_path, monkeypatch):
+    update, copied = PartitionedTable.update, []
+
+    def noting(table, *args):
+        copied.append(Path(table.path).name)
+        update(table, *args)
+
+    monkeypatch.setattr(PartitionedTable, "update", noting)
+    ActivityRecords(spark, str(tmp_path)).rebuild(delivered(spark, LOG + LATE))
+    assert_equals_a_rebuild(spark, tmp_path, LOG + LATE)
+    assert not {"log", "sessions"} & set(copied)
+    assert all(".zstd." in name for name in data_files(tmp_path / "log"))
