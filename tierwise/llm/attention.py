@@ -225,7 +225,8 @@ class Pass:
         self.fork_weights = parts["fork"].take(self.forks, axis=0)
         to_rarer = (self.at_forks * self.fork_weights) @ np.ones(shape.embedding, hidden.dtype)
         to_rarer += parts["fork_bias"].take(self.forks)
-        self.turn_chances = 1 / (1 + _odds(self.signs * to_rarer))
+        # The errors of the quick exponential would add up along a path.
+        self.turn_chances = 1 / (1 + np.exp(np.minimum(self.signs * to_rarer, _LOGIT_LIMIT)))
 
     def log_likelihoods(self) -> np.ndarray:
         """For each window, the natural log of the probability of the subwords that it predicts."""
