@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from itertools import groupby
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force, odd_tables
@@ -323,3 +324,23 @@ def test_a_first_load_writes_its_log_and_sessions_once_and_compactly(spark, tmp_
     assert_equals_a_rebuild(spark, tmp_path, LOG + LATE)
     assert not {"log", "sessions"} & set(copied)
     assert all(".zstd." in name for name in data_files(tmp_path / "log"))
+
+
+def test_a_correction_does_not_count_the_other_users_of_its_week_again(spark, tmp_path):
+    times = [at(f"2020-03-{day:02} {hour:02}:00") for day in range(4, 9) for hour in range(0, 24, 5)]
+    log = LOG + [(f"user {user}", time) for user in range(100) for time in times]
+    records = ActivityRecords(spark, str(tmp_path))
+    records.rebuild(delivered(spark, log))
+    with work_done(spark, tmp_path) as work:
+        records.erase(frame(spark, [(1, "a", at("13:00"))], odd_tables.SCHEMAS["erasure_requests"]))
+    assert_equals_a_rebuild(spark, tmp_path, [event for event in log if event[0] != "a"])
+    assert 0 < work["rows_shuffled"] < 300
+
+
+def test_rewritten_partitions_stay_in_one_file_each_and_in_order_of_user(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "table"), "user_id string, part int", "part")
+    table.append(spark.range(400).selectExpr("string(id * 7 % 400) AS user_id", "int(id % 40) AS part"))
+    with journal.Journal(spark, str(tmp_path)).step() as step:
+        step.replace(table, table.partitions(), table.read().where("user_id != '7'").coalesce(1))
+    files = [pq.read_table(file)["user_id"].to_pylist() for file in Path(table.path).rglob("part-*")]
+    assert len(files) == 40 and sum(map(len, files)) == 399 and all(users == sorted(users) for users in files)
