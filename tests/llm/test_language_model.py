@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+from concurrent.futures import ProcessPoolExecutor
 from dataclasses import replace
+from multiprocessing import get_context
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +18,9 @@ from tests.llm.corpus import docs_of
 from tests.support import rows_of
 from tierwise.llm.attention import AttentionModel, ModelShape, Pass, exponentiate
 from tierwise.llm.language_model import score_documents
+from tierwise.llm.queries import language_model_scores
 from tierwise.llm.texts import Ragged
+from tierwise.runtime import CHECKPOINT_SETTING, build_session
 
 SHAPE = ModelShape(window=5, stride=3, embedding=4, head=2, branches=3)
 IDS = 14
@@ -140,3 +146,28 @@ def test_a_step_has_gradients_only_for_the_subwords_that_it_meets(width):
     assert by_row["embedding"][0].tolist() == [3, 900, 1000] and len(by_row["fork"][0]) < 30
     slope = (at(-1e-6).log_likelihoods().sum() - at(1e-6).log_likelihoods().sum()) / 2e-6
     assert at(0).gradient() @ direction == pytest.approx(slope, abs=1e-5)
+
+
+def scores_with_a_small_heap(folder):
+    settings = {"spark.driver.memory": "512m", "spark.sql.shuffle.partitions": "2", CHECKPOINT_SETTING: folder}
+    with build_session("local[1]", settings) as spark:
+        return rows_of(language_model_scores(spark, folder), "doc_id", "n_tokens", "n_subwords")
+
+
+def test_long_texts_are_scored_whole_though_together_they_would_fill_the_heap(tmp_path):
+    # Made up for this test: 400 MB of texts that are nearly all blanks, so that little is left to learn.
+    texts = pa.chunked_array([pa.array(["first" + " " * 200_000 + "last"])] * 2000)
+    docs = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(docs, tmp_path / "documents.parquet", use_dictionary=False, compression="zstd")
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        scored = process.submit(scores_with_a_small_heap, str(tmp_path)).result()
+    assert scored == [(number, 3, 3) for number in range(2000)]
+
+
+def test_ids_are_stored_in_small_row_groups_and_the_session_is_left_as_it_was(spark):
+    docs = spark.range(3000, numPartitions=1).select(F.col("id").alias("doc_id"))
+    docs, settings = docs.withColumn("text", F.concat("doc_id", F.lit(" a" * 2000))), spark.conf.getAll
+    (stored,) = map(pq.read_metadata, score_documents(docs, held_out=F.lit(True)).inputFiles())
+    sizes = [stored.row_group(number).total_byte_size for number in range(stored.num_row_groups)]
+    assert sum(sizes) > 12e6 and max(sizes) < 5e6
+    assert spark.conf.getAll == settings

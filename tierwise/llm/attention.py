@@ -96,6 +96,14 @@ def _tree(symbols: int, subwords: int) -> tuple[np.ndarray, Ragged]:
     return np.append(symbol, symbols), Ragged.of_sizes(turns[turns >= 0], (turns >= 0).sum(axis=1))
 
 
+@cache
+def _choices(branches: int, subwords: int) -> np.ndarray:
+    """A column per rank: where its group and its member stand among a position's logits, and its number of turns."""
+    symbols, paths = _tree(branches**2, subwords)
+    choices = np.stack([symbols // branches, symbols % branches + branches, np.append(paths.sizes(), 0)])
+    return choices.astype(np.min_scalar_type(choices.max()))
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """Flat `weights`, and for each subword id its rank by frequency, by which the weights know it."""
@@ -138,10 +146,13 @@ class AttentionModel:
         A step moves only the embeddings and forks that its batch used, so its cost is the same for any vocabulary.
         """
         stream, starts = self.lay_out(ids)
-        state = [self.weights.copy(), np.zeros_like(self.weights), np.zeros_like(self.weights)]
+        # An array that was pickled for a task has a copy of its data type, with which `np.add.at` is far slower.
+        weights = self.weights.astype(self.weights.dtype.type)
+        state = [weights, np.zeros_like(weights), np.zeros_like(weights)]
         views = [self.shape.parts(each) for each in state]
+        tables = {name: [_whole_rows(parts[name]) for parts in views] for name in ("embedding", "fork", "fork_bias")}
         # Queries learn slowly, or attention locks on to one position before it has found the useful ones.
-        rates = np.ones_like(self.weights)
+        rates = np.ones_like(weights)
         self.shape.parts(rates)["query"][:] *= _QUERY_RATE
         steps = math.ceil(len(starts.values) / _WINDOWS_PER_BATCH)
         for step, batch in enumerate(np.array_split(np.random.default_rng(seed).permutation(starts.values), steps), 1):
@@ -152,9 +163,9 @@ class AttentionModel:
             for name, (rows, gradient) in by_row.items():
                 used = [parts[name].take(rows, axis=0) for parts in views]
                 _adam(*used, gradient, rate)
-                for parts, values in zip(views, used):
-                    parts[name][rows] = values
-        return state[0]
+                for table, values in zip(tables[name], used):
+                    table.put(rows, np.frombuffer(values, table.dtype))
+        return weights
 
     def lay_out(self, ids: Ragged) -> tuple[np.ndarray, Ragged]:
         """All texts as one stream of ranks with padding around each, and where each text's windows start."""
@@ -162,8 +173,10 @@ class AttentionModel:
         counts = -(-ids.sizes() // stride)
         room = lead + counts * stride
         begins = np.cumsum(room) - room
-        stream = np.full(room.sum(), len(self.rank_of), np.int32)
-        stream[ranges(begins + lead, ids.sizes())] = self.rank_of.take(ids.values)
+        stream = np.full(room.sum(), len(self.rank_of), np.min_scalar_type(len(self.rank_of)))
+        stretches = np.stack([np.full(len(ids), lead), ids.sizes(), room - lead - ids.sizes()], axis=1)
+        in_text = np.repeat(np.tile([False, True, False], len(ids)), stretches.ravel())
+        stream[in_text] = self.rank_of.astype(stream.dtype)[ids.values]
         return stream, Ragged.of_sizes(np.repeat(begins, counts) + stride * ranges(0, counts), counts)
 
 
@@ -179,7 +192,40 @@ class Pass:
         overlap = shape.window - shape.stride
         ranks = stream.take(np.arange(shape.window + 1)[:, None] + starts).astype(np.intp)
         self.inputs, targets = ranks[:-1].ravel(), ranks[overlap + 1 :].ravel()
+        self._route(targets)
+        # Each step uses what the one before has made while that is still in the processor's cache.
+        hidden = self._attend()
+        self._turn(hidden)
+        hidden = self._sorted_with_ones(hidden)
+        self._choose(hidden)
+        self.hidden = hidden[:, :-1]
+
+    def _route(self, targets: np.ndarray) -> None:
+        """Sort the positions by their target's group, padding last, and find the choices that lead to each target."""
+        shape, subwords = self.shape, len(self.parts["fork"])
+        choices, (_, paths) = _choices(shape.branches, subwords), _tree(shape.symbols, subwords)
+        self.order = choices[0].take(targets).argsort(kind="stable")
+        self.places, positions = np.empty_like(self.order), np.arange(len(targets))
+        self.places[self.order] = positions
+        targets = targets.take(self.order)
+        choices = choices.take(targets, axis=1)
+        edges = choices[0].searchsorted(np.arange(shape.branches + 1, dtype=choices.dtype)).tolist()
+        self.by_group, real = [slice(*edge) for edge in pairwise(edges)], edges[-1]
+        self.true_cells = (real * np.arange(2 * shape.branches)).take(choices[:2, :real])
+        self.true_cells += positions[:real]
 
+        # The positions whose target lies below forks, and one row for each turn on their ways.
+        (self.deep,) = (choices[2] > 0).nonzero()
+        depths = choices[2].take(self.deep).astype(np.intp)
+        self.first_turns, ways = depths.cumsum() - depths, positions[: len(depths)].repeat(depths)
+        offsets = paths.bounds.take(targets.take(self.deep)) - self.first_turns
+        turns = paths.values.take(offsets.take(ways) + np.arange(len(ways)))
+        self.forks, self.signs = (turns >> 1).astype(np.intp), (1 - 2 * (turns & 1)).astype(self.parts["fork"].dtype)
+        self.turning = self.deep.take(ways)
+
+    def _attend(self) -> np.ndarray:
+        """The hidden state of each predicting position."""
+        shape, parts, overlap = self.shape, self.parts, self.shape.window - self.shape.stride
         self.embedded = parts["embedding"].take(self.inputs, axis=0)
         self.current = self.embedded[overlap * self.batch :]
         self.queries = (parts["query"] @ self.current.T).reshape(shape.head, shape.stride, -1)
@@ -193,48 +239,44 @@ class Pass:
         self.read = np.einsum("qkb,hkb->hqb", self.attention, self.values).reshape(shape.head, -1)
         hidden = self.read.T @ parts["output"].T
         hidden += self.current
-
-        # Sorted by their target's group, the positions of a group are one slice and padding comes last.
-        symbol_of, paths = _tree(shape.symbols, len(parts["fork"]))
-        symbols = symbol_of.take(targets).astype(np.min_scalar_type(shape.symbols))
-        self.order = np.argsort((symbols // shape.branches).astype(np.min_scalar_type(shape.branches)), kind="stable")
-        symbols = symbols.take(self.order)
-        groups = symbols // shape.branches
-        edges = np.searchsorted(groups, np.arange(shape.branches + 1, dtype=groups.dtype)).tolist()
-        real = self.order[: edges[-1]]
-        self.by_group = [slice(*edge) for edge in pairwise(edges)]
-        true_rows = np.stack([groups, symbols - groups * shape.branches + shape.branches])[:, : len(real)]
-        self.true_cells = true_rows.astype(np.intp) * len(real) + np.arange(len(real))
-
-        self.hidden = hidden.take(real, axis=0)
-        self.odds = np.empty((2, shape.branches, len(real)), hidden.dtype)
-        np.matmul(parts["group"], self.hidden.T, out=self.odds[0])
-        self.odds[0] += parts["group_bias"]
-        of_groups = _odds(self.odds[0]).sum(axis=0)
-        for group, some in enumerate(self.by_group):
-            np.add(parts["member"][group] @ self.hidden[some].T, parts["member_bias"][group], out=self.odds[1, :, some])
-        self.totals = np.stack([of_groups, _odds(self.odds[1]).sum(axis=0)])
-
-        # The positions whose target lies below forks, and one row for each turn on their ways.
-        targets = targets.take(real)
-        self.deep = np.flatnonzero(paths.bounds.take(targets + 1) > paths.bounds.take(targets))
-        self.turns = paths.take(targets.take(self.deep))
-        self.forks, self.signs = self.turns.values >> 1, (1 - 2 * (self.turns.values & 1)).astype(hidden.dtype)
-        self.turning = np.repeat(self.deep, self.turns.sizes())
-        self.at_forks = self.hidden.take(self.turning, axis=0)
-        self.fork_weights = parts["fork"].take(self.forks, axis=0)
-        to_rarer = (self.at_forks * self.fork_weights) @ np.ones(shape.embedding, hidden.dtype)
-        to_rarer += parts["fork_bias"].take(self.forks)
+        return hidden
+
+    def _sorted_with_ones(self, hidden: np.ndarray) -> np.ndarray:
+        """The states by group and without padding. A one follows each, so that a product can add a bias too."""
+        extended = np.ones((len(hidden), self.shape.embedding + 1), hidden.dtype)
+        _whole_rows(extended[:, :-1])[self.places] = _whole_rows(hidden)
+        return extended[: self.by_group[-1].stop]
+
+    def _turn(self, hidden: np.ndarray) -> None:
+        """Find the chance of each turn at a fork."""
+        self.at_forks = hidden.take(self.order.take(self.turning), axis=0)
+        self.fork_weights = self.parts["fork"].take(self.forks, axis=0)
+        to_rarer = (self.at_forks * self.fork_weights) @ np.ones(self.shape.embedding, hidden.dtype)
+        to_rarer += self.parts["fork_bias"].take(self.forks)
         # The errors of the quick exponential would add up along a path.
         self.turn_chances = 1 / (1 + np.exp(np.minimum(self.signs * to_rarer, _LOGIT_LIMIT)))
 
+    def _choose(self, extended: np.ndarray) -> None:
+        """Find the odds of all groups and of the true group's members, by one product per group."""
+        branches = self.shape.branches
+        to_logits = np.empty((branches, 2, branches, extended.shape[1]), extended.dtype)
+        for choice, name in enumerate(("group", "member")):
+            to_logits[:, choice] = np.concatenate([self.parts[name], self.parts[f"{name}_bias"]], axis=-1)
+        self.to_logits = to_logits.reshape(branches, 2 * branches, -1)
+        logits = np.empty((2 * branches, len(extended)), extended.dtype)
+        for weights, some in zip(self.to_logits, self.by_group):
+            np.matmul(weights, extended[some].T, out=logits[:, some])
+        self.odds = _odds(logits).reshape(2, branches, len(extended))
+        self.totals = self.odds.sum(axis=1)
+
     def log_likelihoods(self) -> np.ndarray:
         """For each window, the natural log of the probability of the subwords that it predicts."""
-        chances = (self.odds.take(self.true_cells) / self.totals).prod(0, np.float64)
-        chances[self.deep] *= np.multiply.reduceat(self.turn_chances.astype(np.float64), self.turns.bounds[:-1])
-        logs = np.zeros(len(self.order))
-        logs[self.order[: len(chances)]] = np.log(np.maximum(chances, np.finfo(np.float64).tiny))
-        return logs.reshape(-1, self.batch).sum(axis=0)
+        of_group, of_member = self.odds.take(self.true_cells) / self.totals
+        chances = np.ones(len(self.order))
+        np.multiply(of_group, of_member, out=chances[: len(of_group)], dtype=np.float64)
+        chances[self.deep] *= np.multiply.reduceat(self.turn_chances.astype(np.float64), self.first_turns)
+        logs = np.log(np.maximum(chances, np.finfo(np.float64).tiny, out=chances), out=chances)
+        return logs.take(self.places).reshape(-1, self.batch).sum(axis=0)
 
     def gradient(self) -> np.ndarray:
         """The gradient of the summed negative log likelihood, laid out like the weights. This uses up the pass."""
@@ -249,28 +291,32 @@ class Pass:
         """The `gradient` of the leading weights, which all subwords share, and that of the other parts' used rows."""
         shape, parts, d = self.shape, self.parts, {}
         d_group, d_member = np.multiply(self.odds, 1 / self.totals[:, None], out=self.odds)
-        self.odds.ravel()[self.true_cells] -= 1
-        d_logits, d_sorted = self.odds.reshape(2 * shape.branches, -1), np.zeros(self.current.shape, self.hidden.dtype)
-        to_logits = np.concatenate([np.broadcast_to(parts["group"], parts["member"].shape), parts["member"]], axis=1)
+        np.subtract.at(self.odds.ravel(), self.true_cells.ravel(), self.odds.dtype.type(1))
+        d_logits, d_sorted = self.odds.reshape(2 * shape.branches, -1), np.empty(self.current.shape, self.hidden.dtype)
+        d_sorted[len(self.hidden) :] = 0
+        to_logits = self.to_logits[:, :, :-1]
         d_to_logits = np.empty(to_logits.shape, to_logits.dtype)
+        ones, d["member_bias"] = np.ones(len(self.hidden), self.hidden.dtype), np.empty_like(parts["member_bias"])
         for group, some in enumerate(self.by_group):
             np.matmul(d_logits[:, some], self.hidden[some], out=d_to_logits[group])
             np.matmul(d_logits[:, some].T, to_logits[group], out=d_sorted[some])
+            np.matmul(d_member[:, some], ones[some], out=d["member_bias"][group, :, 0])
         d["group"], d["member"] = d_to_logits[:, : shape.branches].sum(axis=0), d_to_logits[:, shape.branches :]
-        ones = np.ones(len(self.hidden), self.hidden.dtype)
-        d["group_bias"], d["member_bias"] = d_group @ ones, [d_member[:, some] @ ones[some] for some in self.by_group]
+        d["group_bias"] = d_group @ ones
+        # Large arrays go as soon as they are used up, so that the next ones take their place in the cache.
+        del d_group, d_member, d_logits, self.odds
 
         d_turns = self.signs * (1 - self.turn_chances)
         by_turn = np.repeat(d_turns, shape.embedding).reshape(self.at_forks.shape)
         forks, places = _used_rows(self.forks, len(parts["fork"]))
         by_row = {
-            "fork": (forks, _sums_by(places, self.at_forks * by_turn, len(forks))),
+            "fork": (forks, _sums_by(places, np.multiply(self.at_forks, by_turn, out=self.at_forks), len(forks))),
             "fork_bias": (forks, _sums_by(places, d_turns[:, None], len(forks))[:, 0]),
         }
-        _add_rows(d_sorted, self.turning, self.fork_weights * by_turn)
-        places = np.empty_like(self.order)
-        places[self.order] = np.arange(len(places))
-        d_hidden = d_sorted.take(places, axis=0)
+        _add_rows(d_sorted, self.turning, np.multiply(self.fork_weights, by_turn, out=by_turn))
+        del by_turn, self.at_forks, self.fork_weights
+        d_hidden = d_sorted.take(self.places, axis=0)
+        del d_sorted
 
         d["output"] = (self.read @ d_hidden).T
         d_read = (parts["output"].T @ d_hidden.T).reshape(self.queries.shape)
@@ -284,6 +330,7 @@ class Pass:
         np.einsum("qkb,hqb->hkb", self.attention, d_read, out=d_key_value[1])
         d_key_value = d_key_value.reshape(2 * shape.head, -1)
         d["query"], d["key_value"] = d_queries @ self.current, d_key_value @ self.embedded
+        del d_scores, d_read, self.attention, self.queries, self.keys, self.values
 
         d_embedded = d_key_value.T @ parts["key_value"]
         d_hidden += d_queries.T @ parts["query"]
@@ -293,11 +340,16 @@ class Pass:
         return np.concatenate([np.ravel(d[name]) for name in parts if name in d], dtype=self.hidden.dtype), by_row
 
 
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view in which each row is one element, which numpy moves much faster than the row's numbers."""
+    return table if table.ndim == 1 else table.view(f"V{table.shape[1] * table.itemsize}")[:, 0]
+
+
 def _used_rows(rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ones among `rows` of a table of that size, and the place of each row among them."""
     seen, places = np.zeros(size, bool), np.empty(size, np.intp)
     seen[rows] = True
-    used = np.flatnonzero(seen)
+    (used,) = seen.nonzero()
     places[used] = np.arange(len(used))
     return used, places.take(rows)
 
@@ -312,7 +364,7 @@ def _sums_by(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 def _add_rows(sums: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
     """Add `rows` to `sums` at `places`, which may repeat. Read as complex numbers, two columns take one pass."""
     if rows.shape[1] % 2 == 0:
-        sums, rows = (each.view(np.result_type(each, np.complex64)) for each in (sums, rows))
+        sums, rows = sums.view(f"c{2 * sums.itemsize}"), rows.view(f"c{2 * rows.itemsize}")
     for column, values in zip(sums.T, rows.T):
         np.add.at(column, places, values)
 
